@@ -1,11 +1,16 @@
-"""Keyed merge, expressed as the row-level changes that a source makes to a target."""
+"""Merge, update and delete as DataFrame operators.
+
+Each returns the target's columns plus ``_change_type``: null for a row that stays as it is, and otherwise
+``insert``, ``delete``, or a pair of ``update_preimage`` and ``update_postimage``. So one pass yields both
+the new content (:func:`is_present`) and the list of changes. An update that alters no value is no change.
+"""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructType
 
 from varve.functions.columns import quoted
 
@@ -18,7 +23,7 @@ POSTIMAGE = "update_postimage"
 
 @dataclass(frozen=True)
 class MergeRule:
-    """The clauses of a merge. Values and conditions are SQL over the names ``target`` and ``source``.
+    """The clauses of a merge. Values and conditions are SQL over ``target.<column>`` and ``source.<column>``.
 
     Attributes:
         on: The key columns.
@@ -27,7 +32,8 @@ class MergeRule:
         update_when: Which matched rows are updated.
         delete_when: Which matched rows are deleted. This is tested before ``update_when``.
         insert_when: Which unmatched source rows are inserted.
-        match_nulls: Whether a null key matches a null key, as the keys of a grouped report do.
+        grouped: Whether both sides are known to have one row per key, as the result of a grouping has.
+            A null key then matches a null key, and no key can be ambiguous or hot.
     """
 
     on: Sequence[str]
@@ -36,11 +42,11 @@ class MergeRule:
     update_when: str = "true"
     delete_when: str = "false"
     insert_when: str = "true"
-    match_nulls: bool = False
+    grouped: bool = False
 
     def keys_match(self) -> Column:
         """The join condition between ``target`` and ``source``."""
-        equals = "<=>" if self.match_nulls else "="
+        equals = "<=>" if self.grouped else "="
         return F.expr(" AND ".join(f"target.{key} {equals} source.{key}" for key in map(quoted, self.on)))
 
     def insert_values(self, source: DataFrame) -> Mapping[str, str]:
@@ -54,16 +60,26 @@ class MergeRule:
         return self.update if self.update is not None else self.insert_values(source)
 
 
-def repeated_keys(source: DataFrame, rule: MergeRule) -> DataFrame:
-    """The keys that several source rows share, with their number in ``source_rows``."""
-    return source.groupBy(*rule.on).agg(F.expr("count(*) AS source_rows")).where("source_rows > 1")
+def adds_row() -> Column:
+    """True for a change that puts a row into a table, false for one that takes a row out, else null."""
+    return F.expr(f"{CHANGE_TYPE} IN ('{INSERT}', '{POSTIMAGE}')")
+
+
+def is_present() -> Column:
+    """Whether a row is part of the table after the change."""
+    return F.coalesce(adds_row(), F.lit(True))
 
 
 def ambiguous_keys(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
     """The keys for which several source rows match a target row, with the row counts of both sides."""
-    held = target.groupBy(*rule.on).agg(F.expr("count(*) AS target_rows"))
-    pairs = held.alias("target").join(repeated_keys(source, rule).alias("source"), rule.keys_match())
-    return pairs.select("source.*", "target_rows")
+    offered = source.groupBy(*rule.on).agg(F.expr("count(*) AS source_rows")).where("source_rows > 1")
+    matched = target.alias("target").join(offered.alias("source"), rule.keys_match()).select("source.*")
+    return matched.groupBy(*matched.columns).agg(F.expr("count(*) AS target_rows"))
+
+
+def matched_rows(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
+    """The target rows that a source row matches."""
+    return target.alias("target").join(source.alias("source"), rule.keys_match(), "semi")
 
 
 def rows_to_insert(source: DataFrame, rule: MergeRule) -> DataFrame:
@@ -72,67 +88,62 @@ def rows_to_insert(source: DataFrame, rule: MergeRule) -> DataFrame:
     return source.alias("source").where(rule.insert_when).selectExpr(*values)
 
 
-def merge_changes(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
-    """The target's columns plus ``_change_type``, for every row that the merge inserts, updates or deletes.
+def merge_rows(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
+    """Apply ``source``, which must have no ambiguous keys, to ``target``."""
+    before = _stored_values(target.schema, "target.")
+    after = _assigned(target.schema, rule.update_values(source), before)
+    inserted = _assigned(target.schema, rule.insert_values(source), dict.fromkeys(before, "NULL"))
+    outcome = f"""
+        CASE WHEN target IS NULL THEN array({_image(inserted, INSERT)})
+             WHEN source IS NULL THEN array({_image(before, None)})
+             WHEN {rule.delete_when} THEN array({_image(before, DELETE)})
+             ELSE {_updated_if(rule.update_when, before, after)}
+        END"""
+    pairs = _pair_up(target, source, rule).where(f"target IS NOT NULL OR ({rule.insert_when})")
+    return pairs.selectExpr(f"inline({outcome})")
 
-    The source must have no ambiguous keys. The target takes part only in an inner and a semi join, so a
-    small source is broadcast and the target is never shuffled, and a hot target key can be split.
-    """
-    target, source = target.alias("target"), source.alias("source")
-    fields = target.schema.fields
-    matched = target.join(source, rule.keys_match())
-    edits = _edits(matched, fields, rule.update_values(source), rule.update_when, rule.delete_when)
 
-    known_keys = target.join(source, rule.keys_match(), "semi").select(*rule.on).distinct()
-    unmatched = source.join(known_keys.alias("target"), rule.keys_match(), "anti")
-    values = rule.insert_values(source)
-    inserts = unmatched.where(rule.insert_when).selectExpr(
-        *[_as_field(values.get(field.name, "NULL"), field) for field in fields], f"'{INSERT}' AS {CHANGE_TYPE}"
-    )
-    return edits.unionByName(inserts)
+def update_rows(target: DataFrame, values: Mapping[str, str], condition: str) -> DataFrame:
+    """Set columns to SQL expressions in the rows for which ``condition`` is true."""
+    before = _stored_values(target.schema, "")
+    return target.selectExpr(f"inline({_updated_if(condition, before, _assigned(target.schema, values, before))})")
 
 
-def update_changes(target: DataFrame, values: Mapping[str, str], condition: str) -> DataFrame:
-    """Before and after images of the rows that setting ``values`` where ``condition`` holds would alter."""
-    return _edits(target.alias("target"), target.schema.fields, values, condition, "false")
+def delete_rows(target: DataFrame, condition: str) -> DataFrame:
+    """Delete the rows for which ``condition`` is true."""
+    return target.withColumn(CHANGE_TYPE, F.when(F.expr(condition), DELETE))
 
 
-def delete_changes(target: DataFrame, condition: str | Column) -> DataFrame:
-    """The rows for which ``condition`` holds, marked as deleted."""
-    return target.where(condition).withColumn(CHANGE_TYPE, F.lit(DELETE))
+def _pair_up(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
+    """The full outer join of both sides, as the structs ``target`` and ``source``."""
+    targets, sources = target.selectExpr("struct(*) AS target"), source.selectExpr("struct(*) AS source")
+    if rule.grouped:
+        return targets.join(sources, rule.keys_match(), "full")
+    # Spark cannot split a hot key in a full outer join, but it can in its two halves.
+    known_keys = target.select(*rule.on).distinct().selectExpr("struct(*) AS target")
+    unmatched = sources.join(known_keys.hint("rebalance"), rule.keys_match(), "anti")
+    return targets.join(sources, rule.keys_match(), "left").unionByName(unmatched, allowMissingColumns=True)
 
 
-def adds_row() -> Column:
-    """True for the changes that put a row into a table, false for those that take one out."""
-    return F.expr(f"{CHANGE_TYPE} IN ('{INSERT}', '{POSTIMAGE}')")
+def _stored_values(schema: StructType, prefix: str) -> dict[str, str]:
+    return {name: prefix + quoted(name) for name in schema.names}
 
 
-def _edits(
-    rows: DataFrame, fields: Sequence[StructField], values: Mapping[str, str], update_when: str, delete_when: str
-) -> DataFrame:
-    """Deletes and update images of the ``target`` rows. An update that alters no value is no change."""
-    unknown = set(values) - {field.name for field in fields}
+def _assigned(schema: StructType, values: Mapping[str, str], otherwise: Mapping[str, str]) -> dict[str, str]:
+    unknown = set(values) - set(schema.names)
     if unknown:
-        raise ValueError(f"The target has no columns named {sorted(unknown)}")
-    stored = {field.name: f"target.{quoted(field.name)}" for field in fields}
-    before = ", ".join(stored.values())
-    after = ", ".join(_as_field(values.get(field.name, stored[field.name]), field) for field in fields)
-    unaltered = " AND ".join(
-        f"{stored[field.name]} <=> {_cast(values[field.name], field)}" for field in fields if field.name in values
-    )
-
-    def image(columns: str, change_type: str) -> str:
-        return f"struct({columns}, '{change_type}' AS {CHANGE_TYPE})"
-
-    deleted = f"array({image(before, DELETE)})"
-    updated = f"array({image(before, PREIMAGE)}, {image(after, POSTIMAGE)})"
-    changed = rows.where(f"({delete_when}) OR (({update_when}) AND NOT ({unaltered or 'true'}))")
-    return changed.selectExpr(f"inline(IF({delete_when}, {deleted}, {updated}))")
+        raise ValueError(f"The target has no column {', '.join(sorted(unknown))}")
+    chosen = {**otherwise, **values}
+    return {column.name: f"CAST({chosen[column.name]} AS {column.dataType.simpleString()})" for column in schema}
 
 
-def _cast(value: str, field: StructField) -> str:
-    return f"CAST({value} AS {field.dataType.simpleString()})"
+def _updated_if(condition: str, before: Mapping[str, str], after: Mapping[str, str]) -> str:
+    unaltered = " AND ".join(f"{before[name]} <=> {after[name]}" for name in before)
+    images = f"array({_image(before, PREIMAGE)}, {_image(after, POSTIMAGE)})"
+    return f"IF(({condition}) AND NOT ({unaltered}), {images}, array({_image(before, None)}))"
 
 
-def _as_field(value: str, field: StructField) -> str:
-    return f"{_cast(value, field)} AS {quoted(field.name)}"
+def _image(values: Mapping[str, str], change_type: str | None) -> str:
+    columns = ", ".join(f"{value} AS {quoted(name)}" for name, value in values.items())
+    label = f"'{change_type}'" if change_type else "CAST(NULL AS STRING)"
+    return f"struct({columns}, {label} AS {CHANGE_TYPE})"

@@ -9,14 +9,15 @@ from varve.functions.columns import CHANGE_TIME, MONTH_KEY, timestamp_literal
 from varve.functions.months import month_text
 
 
-def newest_change() -> Column:
-    """The aggregate that a watermark is made of, as a wall-clock time."""
-    return F.expr(f"max(CAST({CHANGE_TIME} AS TIMESTAMP_NTZ))")
+def change_time() -> Column:
+    """When the source changed a row, as a wall-clock time."""
+    return F.expr(f"CAST({CHANGE_TIME} AS TIMESTAMP_NTZ)")
 
 
 def high_watermark(rows: DataFrame) -> datetime | None:
-    """The greatest change time among ``rows``; None if there are none."""
-    return rows.agg(newest_change()).first()[0]
+    """The greatest change time among ``rows``; None if there are none. It takes one scan and no shuffle."""
+    newest = rows.select(change_time().alias("time")).orderBy(F.desc("time")).first()
+    return newest.time if newest else None
 
 
 def changed_after(rows: DataFrame, watermark: datetime | None) -> DataFrame:

@@ -48,13 +48,17 @@ class Layer(TableSource):
         """False if a table is known to hold no row changed after ``watermark``."""
         return self.table(name).may_have_rows_after(watermark)
 
-    def replace(self, name: str, rows: DataFrame) -> int:
+    def is_clustered(self, name: str) -> bool:
+        """Every file of a layer holds a single month."""
+        return True
+
+    def replace(self, name: str, rows: DataFrame, clustered: bool = False) -> int:
         """Make a table hold exactly ``rows``, under their schema. Returns their number."""
-        return self.table(name).overwrite(rows, overwrite_schema=True)
+        return self.table(name).overwrite(rows, overwrite_schema=True, clustered=clustered)
 
-    def extend(self, name: str, rows: DataFrame) -> int:
+    def extend(self, name: str, rows: DataFrame, clustered: bool = False) -> int:
         """Append ``rows`` to a table, which stays as it is if there are none. Returns their number."""
-        return self.table(name).append(rows, skip_empty=True)
+        return self.table(name).append(rows, skip_empty=True, clustered=clustered)
 
     def create_views(self) -> list[str]:
         """Offer each table's current rows to SQL as a temporary view of its stored name."""
@@ -73,11 +77,11 @@ class LandingLayer(Layer):
     def table(self, name: str) -> MonthFolder:
         return MonthFolder(self.spark, self.path_of(name))
 
-    def replace(self, name: str, rows: DataFrame) -> int:
-        return self.table(name).overwrite(rows)
+    def replace(self, name: str, rows: DataFrame, clustered: bool = False) -> int:
+        return self.table(name).overwrite(rows, clustered=clustered)
 
-    def extend(self, name: str, rows: DataFrame) -> int:
-        return self.table(name).append(rows)
+    def extend(self, name: str, rows: DataFrame, clustered: bool = False) -> int:
+        return self.table(name).append(rows, clustered=clustered)
 
 
 class Lake:

@@ -112,7 +112,8 @@ class Load:
             return TableOutcome(layer.name, name, OK, 0, watermark)
         rows = stamp(build(upstream.read(facts, watermark), *map(upstream.read, others)), self.load_time)
         write = layer.extend if self.mode == Mode.INCREMENTAL else layer.replace
-        return TableOutcome(layer.name, name, OK, write(name, rows), watermark)
+        clustered = not others and upstream.is_clustered(facts)
+        return TableOutcome(layer.name, name, OK, write(name, rows, clustered), watermark)
 
 
 def _inputs(layer: Layer, name: str) -> Sequence[str]:

@@ -1,5 +1,7 @@
 """Merges into stored tables, and what can be done with the changes that they record."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from varve.functions.columns import CHANGE_TIME, LOAD_STAMP, MONTH_KEY, stamp
@@ -158,7 +160,7 @@ def price_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     prices, replica = new_table(spark, "prices", **CHANGE_FEED_ON), new_table(spark, "price_replica")
     for batches in ([first], later):
         for batch in batches:
-            prices.merge(batch, PRICE_UPSERT)
+            prices.merge(batch, replace(PRICE_UPSERT, grouped=True))
         replicate(prices, replica, PRICE_UPSERT.on)
     return replica.read()
 

@@ -69,3 +69,7 @@ class TableSource(Protocol):
     def may_have_rows_after(self, name: str, watermark: datetime) -> bool:
         """False only if it is known, without reading rows, that none was changed after ``watermark``."""
         return True
+
+    def is_clustered(self, name: str) -> bool:
+        """Whether the table is read in pieces that can be written by month as they are, without a shuffle."""
+        return False

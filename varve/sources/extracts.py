@@ -93,6 +93,10 @@ class ExtractFolder(TableSource):
             rows = self._file(name)
         return changed_after(arrived_between(rows, None, self.arrived_before), after)
 
+    def is_clustered(self, name: str) -> bool:
+        """True for the stacked tables: they are small, and one task reads and writes all their months."""
+        return name in _STACKED_TABLES
+
     def _file(self, name: str) -> DataFrame:
         """List a file and read its schema only once, however many tables and threads ask for it."""
         with self._locks.setdefault(name, threading.Lock()):

@@ -68,5 +68,5 @@ def to_daily_country_sales(
         .groupBy(F.upper("name").alias("country"), "modified_day")
         .agg(F.sum(WEIGHT).alias("sales_quantity"), weighted_sales().alias("total_sales"))
     )
-    rule = MergeRule(on=["country", "modified_day"], match_nulls=True)
+    rule = MergeRule(on=["country", "modified_day"], grouped=True)
     return run.start(totals, lambda batch, _: gold.merge(batch, rule), [gold], output_mode="update")

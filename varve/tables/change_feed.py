@@ -14,9 +14,9 @@ from varve.functions.columns import quoted
 from varve.operators.latest import latest_per_key
 from varve.operators.merge import CHANGE_TYPE, DELETE, INSERT, MergeRule, adds_row
 from varve.sources.literal import literal_rows
-from varve.tables.commits import CHANGE_FEED_PROPERTY, WRITE_ID, Commit, Progress, Segment
+from varve.tables.commits import CHANGE_FEED_PROPERTY, Commit, Progress, Segment
 from varve.tables.schemas import schema_after_append
-from varve.tables.segments import SegmentFolder, partition_value
+from varve.tables.segments import PARTITION_VALUE, WRITE_ID, partition_value
 from varve.tables.upserts import add_totals
 from varve.tables.versioned import VersionedTable
 
@@ -79,7 +79,7 @@ def replicate(table: VersionedTable, replica: VersionedTable, key: Sequence[str]
         insert={**values, CHANGED_IN_VERSION: f"source.{COMMIT_VERSION}"},
         insert_when="source._is_present",
         delete_when="NOT source._is_present",
-        match_nulls=True,
+        grouped=True,
     )
     replica.merge(latest_per_key(ranked, key, [COMMIT_VERSION, "_is_present"]), rule, progress)
 
@@ -113,9 +113,10 @@ def _unseen_changes(table: VersionedTable, follower: VersionedTable) -> tuple[Da
 def _events(previous: Commit, commit: Commit) -> Iterator[tuple[str | None, _Event]]:
     """What a commit changed, each with the partition column of the files that hold it."""
     when = (commit.version, commit.committed_at)
-    if commit.changes:
-        yield None, _Event(Segment(commit.changes, "", 1, None), None, *when)
-    elif commit.operation != "compact":
+    if commit.changes is not None:
+        for segment in commit.changes:
+            yield commit.partition_by, _Event(segment, None, *when)
+    else:
         replaces_all = commit.operation in ("overwrite", "restore")
         kept = set() if replaces_all else set(previous.segments) & set(commit.segments)
         for state, change_type in ((previous, DELETE), (commit, INSERT)):
@@ -127,8 +128,7 @@ def _rows_of(table: VersionedTable, events: list[_Event], schema: StructType, pa
     """The rows of the events' segments, labelled by joining them to the short list of events."""
     segments = list({event.segment for event in events})
     if events[0].change_type is None:
-        listed = StructType(list(schema)).add(CHANGE_TYPE, "string")
-        rows, change_type = SegmentFolder(table.changes_folder).scan(segments, listed), f"stored.{CHANGE_TYPE}"
+        rows, change_type = table.data.scan_changes(segments, schema), f"stored.{CHANGE_TYPE}"
     else:
         rows, change_type = table.data.scan(segments, schema), f"label.{CHANGE_TYPE}"
     labels = literal_rows(
@@ -136,8 +136,8 @@ def _rows_of(table: VersionedTable, events: list[_Event], schema: StructType, pa
         [(segment.write, segment.value, *label) for segment, *label in events],
         f"write string, value string, {_FEED_COLUMNS}",
     )
-    rows = rows.withColumn("_value", partition_value(partition_by))
-    same_segment = F.expr(f"stored.{WRITE_ID} = label.write AND stored._value <=> label.value")
+    rows = rows.select("*", partition_value(partition_by))
+    same_segment = F.expr(f"stored.{WRITE_ID} = label.write AND stored.{PARTITION_VALUE} <=> label.value")
     return (
         rows.alias("stored")
         .join(labels.alias("label"), same_segment)

@@ -5,6 +5,7 @@ import secrets
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from varve.functions.columns import MONTH_KEY
@@ -13,7 +14,7 @@ from varve.operators.watermarks import changed_after, high_watermark
 from varve.sources.literal import literal_rows
 from varve.storage import Folder
 from varve.tables.schemas import SchemaMismatchError, schema_after_append
-from varve.tables.writing import rebalanced, write_parquet
+from varve.tables.writing import measured, rebalanced
 
 _MONTH_PREFIX = f"{MONTH_KEY}="
 _SCHEMA_PREFIX = "_schema-"
@@ -61,13 +62,13 @@ class MonthFolder:
         months = _months(self._folder.names())
         return not months or months[-1] >= month_text(watermark)
 
-    def overwrite(self, rows: DataFrame) -> int:
+    def overwrite(self, rows: DataFrame, *, clustered: bool = False) -> int:
         """Replace the whole content, months that ``rows`` lack included. Returns the number written."""
-        written = self._write(rows, "overwrite", {"partitionOverwriteMode": "static"})
+        written = self._write(rows, clustered, "overwrite", {"partitionOverwriteMode": "static"})
         self._note_schema(rows.schema, [])
         return written
 
-    def append(self, rows: DataFrame, merge_schema: bool = False) -> int:
+    def append(self, rows: DataFrame, *, merge_schema: bool = False, clustered: bool = False) -> int:
         """Add files to the months of ``rows``; none if there are no rows. Returns the number written."""
         names = self._folder.names()
         if any(_is_visible(name) and not name.startswith(_MONTH_PREFIX) for name in names):
@@ -81,10 +82,12 @@ class MonthFolder:
             "mapreduce.job.application.attempt.id": str(secrets.randbits(31)),
             "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         }
-        return self._write(rows, "append", options)
+        return self._write(rows, clustered, "append", options)
 
-    def _write(self, rows: DataFrame, mode: str, options: dict[str, str]) -> int:
-        return write_parquet(rebalanced(rows, MONTH_KEY), self.path, MONTH_KEY, mode, options)["rows"]
+    def _write(self, rows: DataFrame, clustered: bool, mode: str, options: dict[str, str]) -> int:
+        rows, figures = measured(rebalanced(rows, MONTH_KEY, clustered), written=F.count("*"))
+        rows.write.save(self.path, "parquet", mode, MONTH_KEY, **options)
+        return figures.get["written"]
 
     def _read_months(self, months: list[str], schema: StructType) -> DataFrame:
         if not months:

@@ -1,9 +1,10 @@
-"""The Parquet folders of a versioned table: ``_write=<id>/<partition>/``, each written once."""
+"""The Parquet folders of a versioned table: ``_write=<id>/_kind=<rows or changes>/<partition>/``."""
 
 import uuid
 from collections import Counter
 from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,56 +12,91 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from varve.functions.columns import CHANGE_TIME, MONTH_KEY
 from varve.functions.months import month_text
-from varve.operators.watermarks import newest_change
+from varve.operators.merge import CHANGE_TYPE, adds_row, is_present
+from varve.operators.watermarks import change_time
 from varve.sources.literal import literal_rows
 from varve.storage import Folder
-from varve.tables.commits import WRITE_ID, Commit, Segment
-from varve.tables.writing import rebalanced, write_parquet
+from varve.tables.commits import Commit, Segment
+from varve.tables.writing import measured, rebalanced
 
+WRITE_ID = "_write"
 PARTITION_VALUE = "_partition"
 
+_KIND, _ROWS, _CHANGES = "_kind", "rows", "changes"
 _NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+class Written(NamedTuple):
+    """The new segments of a write, how many rows it adds and removes, and the segments that list its changes."""
+
+    segments: list[Segment]
+    rows_added: int
+    rows_removed: int = 0
+    changes: Sequence[Segment] = ()
+
+
 class SegmentFolder:
-    """Writes rows as new segments and reads any choice of segments in a single scan."""
+    """Writes rows where no reader looks until a commit names them, and reads any segments in a single scan."""
 
     def __init__(self, folder: Folder):
         self._folder = folder
         self._spark = folder.spark
 
-    def write(self, rows: DataFrame, partition_by: str | None, rebalance: bool = True) -> tuple[list[Segment], int]:
-        """Store ``rows`` where no reader looks until a commit names them. Returns the segments and the count."""
+    def write(self, rows: DataFrame, partition_by: str | None, clustered: bool = False) -> Written:
+        """Store ``rows`` as new segments."""
         write = uuid.uuid4().hex
-        name = f"{WRITE_ID}={write}"
-        has_clock = dict(rows.dtypes).get(CHANGE_TIME, "").startswith(("timestamp", "date"))
-        metrics = {"newest": newest_change()} if has_clock else {}
-        if rebalance:
-            rows = rebalanced(rows, partition_by)
-        written = write_parquet(rows, self._folder.path_of(name), partition_by, options=_NO_MARKER, **metrics)
-        if not written["rows"]:
-            return [], 0
-        newest = written["newest"].isoformat() if written.get("newest") else None
-        partitions = [entry for entry in self._folder.names(name) if "=" in entry] if partition_by else [""]
-        return [Segment(write, partition, len(partitions), newest) for partition in partitions], written["rows"]
+        rows, figures = measured(rebalanced(rows, partition_by, clustered), added=F.count("*"), newest=_newest(rows))
+        rows.write.save(self._folder.path_of(_folder_of(write, _ROWS)), "parquet", None, partition_by, **_NO_MARKER)
+        added, newest = figures.get.values()
+        return Written(self._segments(write, _ROWS, partition_by, newest) if added else [], added)
+
+    def write_edited(self, edited: DataFrame, partition_by: str | None, clustered: bool, keep_changes: bool) -> Written:
+        """Store the result of a merge, update or delete and, if asked, its changes, both in one job."""
+        write = uuid.uuid4().hex
+        edited, figures = measured(
+            rebalanced(edited, partition_by, clustered),
+            added=F.count_if(adds_row()),
+            removed=F.count_if(~adds_row()),
+            newest=_newest(edited, is_present()),
+        )
+        is_kept_change = F.col(CHANGE_TYPE).isNotNull() & F.lit(keep_changes)
+        kinds = F.array_compact(F.array(F.when(is_present(), _ROWS), F.when(is_kept_change, _CHANGES)))
+        folders = [_KIND, partition_by] if partition_by else [_KIND]
+        path = self._folder.path_of(f"{WRITE_ID}={write}")
+        edited.withColumn(_KIND, F.explode(kinds)).write.save(path, "parquet", None, folders, **_NO_MARKER)
+        added, removed, newest = figures.get.values()
+        segments = self._segments(write, _ROWS, partition_by, newest)
+        return Written(segments, added, removed, self._segments(write, _CHANGES, partition_by, None))
 
     def scan(self, segments: Sequence[Segment], schema: StructType) -> DataFrame:
         """The rows of ``segments`` under ``schema``, followed by the id of the write that each came from."""
-        return self._load(segments, "parquet", schema.fields)
+        return self._load(segments, _ROWS, "parquet", schema.fields)
+
+    def scan_changes(self, segments: Sequence[Segment], schema: StructType) -> DataFrame:
+        """Like :meth:`scan`, for segments that list changes. Each row also has its ``_change_type``."""
+        return self._load(segments, _CHANGES, "parquet", [*schema, StructField(CHANGE_TYPE, StringType())])
 
     def files(self, commit: Commit) -> DataFrame:
         """One row per data file of a version: its write, partition value and ``size_bytes``. No file is opened."""
         partition = [commit.schema[commit.partition_by]] if commit.partition_by else []
-        listing = self._load(commit.segments, "binaryFile", [*StructType.fromDDL(_FILE_COLUMNS), *partition])
+        listing = self._load(commit.segments, _ROWS, "binaryFile", [*StructType.fromDDL(_FILE_COLUMNS), *partition])
         return listing.select(WRITE_ID, partition_value(commit.partition_by), F.col("length").alias("size_bytes"))
 
-    def _load(self, segments: Sequence[Segment], file_format: str, columns: Sequence[StructField]) -> DataFrame:
+    def _segments(self, write: str, kind: str, partition_by: str | None, newest: datetime | None) -> list[Segment]:
+        folder = _folder_of(write, kind)
+        if partition_by:
+            partitions = [name for name in self._folder.names(folder) if "=" in name]
+        else:
+            partitions = [""] if self._folder.exists(folder) else []
+        return [Segment(write, name, len(partitions), newest and newest.isoformat()) for name in partitions]
+
+    def _load(self, segments: Sequence[Segment], kind: str, file_format: str, columns: list[StructField]) -> DataFrame:
         schema = StructType([*columns, StructField(WRITE_ID, StringType())])
         if not segments:
             return literal_rows(self._spark, [], schema)
         whole = _whole_writes(segments)
-        names = {f"{WRITE_ID}={s.write}" + ("" if s.write in whole else f"/{s.partition}") for s in segments}
+        names = {_folder_of(s.write, kind) + ("" if s.write in whole else f"/{s.partition}") for s in segments}
         paths = [self._folder.path_of(name) for name in sorted(names)]
         return self._spark.read.load(paths, file_format, schema, basePath=self._folder.path)
 
@@ -70,6 +106,13 @@ def partition_value(partition_by: str | None) -> Column:
     return (F.col(partition_by) if partition_by else F.lit(None)).cast("string").alias(PARTITION_VALUE)
 
 
+def segments_holding(commit: Commit, scanned: DataFrame) -> list[Segment]:
+    """The segments of a version from which some of the ``scanned`` rows come."""
+    found = scanned.select(WRITE_ID, partition_value(commit.partition_by)).distinct()
+    places = {tuple(place) for place in found.collect()}
+    return [segment for segment in commit.segments if (segment.write, segment.value) in places]
+
+
 def segments_after(commit: Commit, watermark: datetime | None) -> list[Segment]:
     """The segments that may hold a row changed strictly after ``watermark``."""
     if watermark is None:
@@ -87,6 +130,16 @@ def recorded_watermark(commit: Commit) -> datetime | None:
     return max(times, default=None)
 
 
+def _folder_of(write: str, kind: str) -> str:
+    return f"{WRITE_ID}={write}/{_KIND}={kind}"
+
+
+def _newest(rows: DataFrame, counts: Column | None = None) -> Column:
+    """The aggregate for the greatest change time among the rows that count; null if they have no such column."""
+    time = change_time() if CHANGE_TIME in map(str.lower, rows.columns) else F.lit(None).cast("timestamp_ntz")
+    return F.max(time if counts is None else F.when(counts, time))
+
+
 def _whole_writes(segments: Sequence[Segment]) -> set[str]:
     present = Counter(segment.write for segment in segments)
     return {segment.write for segment in segments if present[segment.write] == segment.parts}

@@ -25,7 +25,7 @@ def upsert_latest(
     table: VersionedTable, rows: DataFrame, key: Sequence[str], order: Sequence[str], progress: Progress | None = None
 ) -> None:
     """Keep each key's row with the greatest ``order``. Repeats and the order of arrival do not matter."""
-    rule = MergeRule(on=key, update_when=source_is_newer(order), match_nulls=True)
+    rule = MergeRule(on=key, update_when=source_is_newer(order), grouped=True)
     table.merge(latest_per_key(rows, key, order), rule, progress)
 
 
@@ -44,7 +44,7 @@ def add_totals(
         update=sums,
         delete_when=f"{sums[count]} = 0",
         insert_when=f"source.{quoted(count)} != 0",
-        match_nulls=True,
+        grouped=True,
     )
     table.merge(totals, rule, progress)
 

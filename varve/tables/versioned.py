@@ -1,26 +1,21 @@
 """A table of Parquet files with numbered versions, all of which stay readable."""
 
-import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
-from contextlib import nullcontext
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from varve.functions.columns import quoted
 from varve.operators import merge
 from varve.operators.merge import MergeRule
 from varve.operators.watermarks import changed_after, high_watermark
 from varve.storage import Folder
-from varve.tables.commits import WRITE_ID, Commit, CommitLog, Progress, Segment, UnknownVersionError
+from varve.tables.commits import Commit, CommitLog, Progress, Segment, UnknownVersionError
 from varve.tables.schemas import SchemaMismatchError, require_same_columns, schema_after_append
-from varve.tables.segments import PARTITION_VALUE, SegmentFolder, partition_value, recorded_watermark, segments_after
-from varve.tables.writing import write_parquet
-
-# Together these tell apart any two stored rows, even equal ones.
-_ROW_ADDRESS = ["_file", "_row"]
+from varve.tables.segments import SegmentFolder, recorded_watermark, segments_after, segments_holding
 
 
 class AmbiguousMergeError(ValueError):
@@ -39,7 +34,8 @@ class VersionedTable:
     A table takes one writer at a time.
 
     ``partition_by`` and ``properties`` describe the table that the first write creates. A write that is
-    given a ``progress`` which the table has already reached does nothing.
+    given a ``progress`` which the table has already reached does nothing. For ``clustered`` see
+    :func:`varve.tables.writing.rebalanced`.
     """
 
     def __init__(
@@ -53,7 +49,6 @@ class VersionedTable:
         self.path = str(path).rstrip("/")
         self.log = CommitLog(Folder(spark, f"{self.path}/_commits"))
         self.data = SegmentFolder(Folder(spark, f"{self.path}/_data"))
-        self.changes_folder = Folder(spark, f"{self.path}/_changes")
         self._unborn = Commit(partition_by=partition_by, properties=dict(properties or {}))
 
     def exists(self) -> bool:
@@ -92,8 +87,19 @@ class VersionedTable:
         """The last position that ``writer`` committed; None if it never has."""
         return self.log.latest().progress.get(writer)
 
+    def create(self, schema: StructType) -> None:
+        """Make an empty version 0 with a declared schema, unless the table exists."""
+        if not self.exists():
+            self.commit(replace(self._unborn, schema=schema), "create", [])
+
     def append(
-        self, rows: DataFrame, merge_schema: bool = False, skip_empty: bool = False, progress: Progress | None = None
+        self,
+        rows: DataFrame,
+        *,
+        merge_schema: bool = False,
+        skip_empty: bool = False,
+        clustered: bool = False,
+        progress: Progress | None = None,
     ) -> int:
         """Add ``rows`` as one version and return their number. Stored files are not rewritten.
 
@@ -103,27 +109,25 @@ class VersionedTable:
         base = self._base()
         if base.has_applied(progress):
             return 0
-        schema = schema_after_append(base.schema, rows.schema, merge_schema or not base.exists)
-        added, count = self.data.write(rows, base.partition_by)
-        if count or not skip_empty or not base.exists:
-            self.commit(replace(base, schema=schema), "append", [*base.segments, *added], count, 0, progress)
-        return count
+        base = replace(base, schema=schema_after_append(base.schema, rows.schema, merge_schema or not base.exists))
+        written = self.data.write(rows, base.partition_by, clustered)
+        if written.rows_added or not skip_empty or not base.exists:
+            self.commit(base, "append", [*base.segments, *written.segments], written.rows_added, 0, progress)
+        return written.rows_added
 
-    def overwrite(self, rows: DataFrame, overwrite_schema: bool = False, progress: Progress | None = None) -> int:
+    def overwrite(self, rows: DataFrame, *, overwrite_schema: bool = False, clustered: bool = False) -> int:
         """Replace all rows in one version and return the new number. ``rows`` may read from this table.
 
         Other columns are refused unless ``overwrite_schema`` is set, which also applies ``partition_by`` anew.
         """
         base = self._base()
-        if base.has_applied(progress):
-            return 0
         if overwrite_schema or not base.exists:
             kept_layout = base.partition_by if base.partition_by in rows.columns else None
             base = replace(base, schema=rows.schema, partition_by=self._unborn.partition_by or kept_layout)
         require_same_columns(base.schema, rows.schema)
-        added, count = self.data.write(rows, base.partition_by)
-        self.commit(base, "overwrite", added, count, base.rows_total, progress)
-        return count
+        written = self.data.write(rows, base.partition_by, clustered)
+        self.commit(base, "overwrite", written.segments, written.rows_added, base.rows_total)
+        return written.rows_added
 
     def replace_partitions(self, rows: DataFrame, values: Collection[str]) -> int:
         """In one version, make the partitions ``values`` hold exactly their share of ``rows``.
@@ -134,11 +138,11 @@ class VersionedTable:
         if base.partition_by is None:
             raise SchemaMismatchError(f"{self.path} has no partitions")
         schema_after_append(base.schema, rows.schema, may_grow=False)
-        added, count = self.data.write(rows.where(F.col(base.partition_by).isin(*values)), base.partition_by)
+        written = self.data.write(rows.where(F.col(base.partition_by).isin(*values)), base.partition_by)
         kept = [segment for segment in base.segments if segment.value not in values]
         removed = self._rows(base, [segment for segment in base.segments if segment.value in values]).count()
-        self.commit(base, "replace_partitions", [*kept, *added], count, removed)
-        return count
+        self.commit(base, "replace_partitions", [*kept, *written.segments], written.rows_added, removed)
+        return written.rows_added
 
     def restore(self, version: int) -> None:
         """Make a new version with the rows and schema of an earlier one. No row is read or copied."""
@@ -151,16 +155,22 @@ class VersionedTable:
         base = self.snapshot()
         self.commit(replace(base, properties={**base.properties, **properties}), "set_properties", base.segments)
 
-    def delete(self, condition: str | Column) -> None:
-        """Remove, in one version, the rows for which ``condition`` is true."""
-        self._apply(self.snapshot(), "delete", lambda target: merge.delete_changes(target, condition))
+    def delete(self, condition: str) -> None:
+        """Remove, in one version, the rows for which the SQL ``condition`` is true."""
+        base = self.snapshot()
+        touched = self._segments_where(base, condition)
+        self._rewrite(base, "delete", touched, merge.delete_rows(self._rows(base, touched), condition))
 
     def update(self, values: Mapping[str, str], condition: str = "true") -> None:
         """Set columns to SQL expressions, in one version, in the rows for which ``condition`` is true."""
-        self._apply(self.snapshot(), "update", lambda target: merge.update_changes(target, values, condition))
+        base = self.snapshot()
+        touched = self._segments_where(base, condition)
+        self._rewrite(base, "update", touched, merge.update_rows(self._rows(base, touched), values, condition))
 
     def merge(self, source: DataFrame, rule: MergeRule, progress: Progress | None = None) -> None:
-        """Apply ``source`` by ``rule`` in one version, rewriting only the segments in which a row changes.
+        """Apply ``source`` by ``rule`` in one version.
+
+        A scan of the key columns finds the segments that hold a matching row. Only those are rewritten.
 
         Raises:
             AmbiguousMergeError: If several source rows match one target row.
@@ -171,26 +181,28 @@ class VersionedTable:
         if not base.exists:
             self.append(merge.rows_to_insert(source, rule), progress=progress)
             return
-        with self.changes_folder.scratch() as name:
-            # Stored once, the source has a known size and stays the same however often it is read.
-            path = self.changes_folder.path_of(name)
-            source.write.parquet(path)
-            staged = self.spark.read.schema(source.schema).parquet(path)
-            if not merge.repeated_keys(staged, rule).isEmpty():
-                held = self._rows(base, base.segments)
-                if not merge.ambiguous_keys(held, staged, rule).isEmpty():
-                    raise AmbiguousMergeError(self.path, merge.ambiguous_keys(held, source, rule))
-            self._apply(base, "merge", lambda target: merge.merge_changes(target, staged, rule), progress)
+        with Folder(self.spark, self.path).scratch() as name:
+            touched, steady = base.segments, source
+            if len(touched) > 1 or not rule.grouped:
+                # A source that is read more than once is stored first, so that it is the same each time.
+                source.write.parquet(f"{self.path}/{name}")
+                steady = self.spark.read.schema(source.schema).parquet(f"{self.path}/{name}")
+            if len(touched) > 1:
+                touched = segments_holding(base, merge.matched_rows(self.data.scan(touched, base.schema), steady, rule))
+            target = self._rows(base, touched)
+            if not rule.grouped and not merge.ambiguous_keys(target, steady, rule).isEmpty():
+                raise AmbiguousMergeError(self.path, merge.ambiguous_keys(target, source, rule))
+            self._rewrite(base, "merge", touched, merge.merge_rows(target, steady, rule), progress)
 
     def commit(
         self,
         base: Commit,
         operation: str,
-        segments: Sequence[Segment],
+        segments: Iterable[Segment],
         rows_added: int = 0,
         rows_removed: int = 0,
         progress: Progress | None = None,
-        changes: str | None = None,
+        changes: tuple[Segment, ...] | None = None,
     ) -> None:
         """Publish ``segments`` as the version after ``base``."""
         self.log.add(
@@ -216,43 +228,19 @@ class VersionedTable:
     def _rows(self, commit: Commit, segments: Sequence[Segment]) -> DataFrame:
         return self.data.scan(segments, commit.schema).selectExpr(*map(quoted, commit.schema.names))
 
-    def _addressed_rows(self, commit: Commit, segments: Sequence[Segment]) -> DataFrame:
-        """Rows with the segment and the place in a file where each is stored."""
-        address = ("_metadata.file_path", "_metadata.row_index") if segments else ("''", "0L")
-        return self.data.scan(segments, commit.schema).select(
-            "*",
-            partition_value(commit.partition_by),
-            *[F.expr(f"{value} AS {name}") for value, name in zip(address, _ROW_ADDRESS)],
-        )
+    def _segments_where(self, base: Commit, condition: str) -> list[Segment]:
+        return segments_holding(base, self.data.scan(base.segments, base.schema).where(condition))
 
-    def _apply(
+    def _rewrite(
         self,
         base: Commit,
         operation: str,
-        changes_of: Callable[[DataFrame], DataFrame],
+        touched: Sequence[Segment],
+        edited: DataFrame,
         progress: Progress | None = None,
     ) -> None:
-        """Store the row-level changes, then rewrite the segments that lose a row. The feed keeps the changes."""
-        feed_write = uuid.uuid4().hex if base.change_feed_on else None
-        with nullcontext(f"{WRITE_ID}={feed_write}") if feed_write else self.changes_folder.scratch() as name:
-            planned = changes_of(self._addressed_rows(base, base.segments))
-            found = write_parquet(
-                planned,
-                self.changes_folder.path_of(name),
-                added=F.count_if(merge.adds_row()),
-                touched=F.collect_set(F.struct(WRITE_ID, PARTITION_VALUE)),
-            )
-            changes = self.spark.read.schema(planned.schema).parquet(self.changes_folder.path_of(name))
-            places = {tuple(place) for place in found["touched"]}
-            segments = [segment for segment in base.segments if (segment.write, segment.value) not in places]
-            if found["rows"]:
-                touched = [segment for segment in base.segments if (segment.write, segment.value) in places]
-                segments += self._rewrite(base, touched, changes)
-        self.commit(base, operation, segments, found["added"], found["rows"] - found["added"], progress, feed_write)
-
-    def _rewrite(self, base: Commit, touched: Sequence[Segment], changes: DataFrame) -> list[Segment]:
-        columns = [quoted(name) for name in base.schema.names]
-        leaving = changes.where(~merge.adds_row()).select(_ROW_ADDRESS)
-        staying = self._addressed_rows(base, touched).join(leaving, _ROW_ADDRESS, "anti")
-        rows = staying.selectExpr(*columns).union(changes.where(merge.adds_row()).selectExpr(*columns))
-        return self.data.write(rows, base.partition_by)[0]
+        """Commit ``edited`` in place of the ``touched`` segments. If no row changes, they stay."""
+        clustered = operation != "merge"
+        new, added, removed, changes = self.data.write_edited(edited, base.partition_by, clustered, base.change_feed_on)
+        segments = sorted(set(base.segments).difference(touched).union(new)) if added or removed else base.segments
+        self.commit(base, operation, segments, added, removed, progress, tuple(changes))

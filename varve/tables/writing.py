@@ -1,32 +1,22 @@
-"""Writing Parquet files and measuring the rows in the same pass."""
+"""Shaping and measuring rows on their way into files."""
 
 from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql import functions as F
 
 
-def rebalanced(rows: DataFrame, partition_by: str | None) -> DataFrame:
+def rebalanced(rows: DataFrame, partition_by: str | None, clustered: bool = False) -> DataFrame:
     """Arrange rows so that they are written as well-sized files.
 
     A small partition gets one file instead of one per task, and a partition that holds much of the table
-    is spread over as many tasks as its size needs.
+    is spread over as many tasks as its size needs. Rows are ``clustered`` if each task's share already
+    falls into few partitions, as when they are read from a table with the same layout. They need no shuffle.
     """
-    return rows.hint("rebalance", partition_by) if partition_by else rows
+    return rows if clustered or not partition_by else rows.hint("rebalance", partition_by)
 
 
-def write_parquet(
-    rows: DataFrame,
-    path: str,
-    partition_by: str | None = None,
-    mode: str = "error",
-    options: dict[str, str] | None = None,
-    **metrics: Column,
-) -> dict:
-    """Write ``rows``. Returns their count under the key ``rows``, and the aggregates given as ``metrics``.
+def measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
+    """``rows``, and the aggregates ``metrics`` that writing them will yield without a second pass.
 
-    The figures are taken in the job's last stage, where a task that runs twice is counted once.
+    Call it after the last shuffle: only in a job's final stage is a task that runs twice counted once.
     """
     observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    observed = rows.observe(observation, F.expr("count(*) AS rows"), *named)
-    observed.write.save(path, "parquet", mode, partition_by, **(options or {}))
-    return observation.get
+    return rows.observe(observation, *[metric.alias(name) for name, metric in metrics.items()]), observation
