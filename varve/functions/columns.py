@@ -43,10 +43,10 @@ def or_unknown(column: str) -> Column:
 
 
 def with_month_key(rows: DataFrame) -> DataFrame:
-    """Add or replace the partition key: the month in which the row was changed."""
-    return rows.withColumn(MONTH_KEY, month_of(CHANGE_TIME))
+    """Add the partition key, the month in which a row was changed, unless the rows have it from a stored table."""
+    return rows if MONTH_KEY in rows.columns else rows.withColumn(MONTH_KEY, month_of(CHANGE_TIME))
 
 
 def stamp(rows: DataFrame, load_time: datetime) -> DataFrame:
-    """Add or replace the month partition key and the load stamp."""
-    return rows.withColumns({MONTH_KEY: month_of(CHANGE_TIME), LOAD_STAMP: timestamp_literal(load_time)})
+    """Give rows their month key, and add or replace their load stamp."""
+    return with_month_key(rows).withColumn(LOAD_STAMP, timestamp_literal(load_time))

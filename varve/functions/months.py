@@ -1,6 +1,11 @@
-"""Arithmetic on month keys, which are ``yyyy-MM`` text."""
+"""The clock, and arithmetic on month keys, which are ``yyyy-MM`` text."""
 
-from datetime import datetime
+from datetime import UTC, datetime
+
+
+def utc_now() -> datetime:
+    """The time in UTC, without a zone as all times in the lake are."""
+    return datetime.now(UTC).replace(tzinfo=None)
 
 
 def month_text(moment: datetime) -> str:

@@ -1,7 +1,6 @@
 """Which orders will count as delayed deliveries, judged by what is known when they are placed."""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -34,8 +33,8 @@ def placed_orders(orders: DataFrame) -> DataFrame:
     return earliest_per_key(orders, ORDER_KEY, ORDER_REVISION).withColumn("is_delayed", is_delayed())
 
 
-def train_delay_model(placed: DataFrame) -> PipelineModel:
-    """Fit a logistic regression on the orders of known outcome. Save it with ``model.save(path)``.
+def train_delay_model(placed: DataFrame, path: str) -> None:
+    """Fit a logistic regression on the orders of known outcome, and save it at the new ``path``.
 
     The orders are read once and counted per combination of predictors and outcome. The optimiser iterates
     over those weighted combinations, which gives the same fit as iterating over the orders.
@@ -51,16 +50,20 @@ def train_delay_model(placed: DataFrame) -> PipelineModel:
     cells = materialize(cells.unionByName(prior, allowMissingColumns=True), "delay-training")
     order_count = cells.agg(F.sum("weight")).first()[0]
 
-    hasher = FeatureHasher(inputCols=list(PREDICTORS), outputCol="features", numFeatures=_HASH_SLOTS)
-    regression = LogisticRegression(weightCol="weight", regParam=_PRIOR_ORDERS / order_count, tol=1e-4)
-    return PipelineModel([hasher, regression.fit(hasher.transform(cells))])
+    regression = LogisticRegression(weightCol="weight", regParam=_PRIOR_ORDERS / order_count, tol=1e-3)
+    regression.fit(_with_features(cells)).save(path)
 
 
-def score_orders(model: PipelineModel, orders: DataFrame) -> DataFrame:
-    """Add ``delay_probability``. A predictor value that is null or was never seen has no effect on it."""
-    scored = model.transform(orders.selectExpr("*", *_predictor_columns()))
+def score_orders(model_path: str, orders: DataFrame) -> DataFrame:
+    """Add a saved model's ``delay_probability``. A predictor value that is null or was never seen has no effect."""
+    model = LogisticRegressionModel.load(model_path)
+    scored = model.transform(_with_features(orders.selectExpr("*", *_predictor_columns())))
     return scored.select(*orders.columns, vector_to_array(F.col("probability"))[1].alias("delay_probability"))
 
 
+def _with_features(rows: DataFrame) -> DataFrame:
+    return FeatureHasher(inputCols=list(PREDICTORS), outputCol="features", numFeatures=_HASH_SLOTS).transform(rows)
+
+
 def _predictor_columns() -> list[str]:
     return [f"CAST({value} AS STRING) AS {name}" for name, value in PREDICTORS.items()]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.operators.joins import lookup
-from varve.storage import materialize
+from varve.storage import Draft, materialize, shared_folder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,20 +24,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named by one of its nodes. Each pass is stored in the shared folder, so that a lost
     executor costs part of one pass only.
     """
-    passes = []
-    for seed in itertools.count():
-        links = materialize(_contract_within_tasks(edges, seed), "graph-links")
-        labels = links.groupBy("node").agg(F.expr(f"min_by(root, xxhash64(root, {seed})) AS component"))
-        passes.append(materialize(labels, "graph-labels"))
-        edges = materialize(_edges_between_labels(links, passes[-1]), "graph-edges")
-        if edges.isEmpty():
-            break
-
-    components = passes.pop()
-    for labels in reversed(passes):
-        merged = lookup(labels, components.withColumnRenamed("component", "merged_into"), "component", "node")
-        components = materialize(merged.selectExpr("node", "coalesce(merged_into, component) AS component"), "graph")
-    return components
+    with Draft(shared_folder(edges.sparkSession), "graph-") as scratch:
+        passes = []
+        for seed in itertools.count():
+            links = scratch.hold(_contract_within_tasks(edges, seed))
+            labels = links.groupBy("node").agg(F.expr(f"min_by(root, xxhash64(root, {seed})) AS component"))
+            edges = scratch.hold(_edges_between_labels(links, labels))
+            passes.append(labels)
+            if edges.isEmpty():
+                break
+
+        components = passes.pop()
+        for labels in reversed(passes):
+            later = scratch.hold(components.withColumnRenamed("component", "merged_into"))
+            merged = lookup(labels, later, "component", "node")
+            components = merged.selectExpr("node", "coalesce(merged_into, component) AS component")
+        return materialize(components, "components")
 
 
 def _edges_between_labels(links: DataFrame, labels: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """The rule of incremental loading: take the rows changed strictly after the newest one already held."""
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.functions.columns import CHANGE_TIME, MONTH_KEY, timestamp_literal
-from varve.functions.months import month_text
+from varve.functions.columns import CHANGE_TIME, MONTH_KEY, month_of, timestamp_literal
+from varve.functions.months import month_start, month_text, shift_month
 
 
 def change_time() -> Column:
@@ -30,3 +31,12 @@ def changed_after(rows: DataFrame, watermark: datetime | None) -> DataFrame:
     if MONTH_KEY in rows.columns:
         rows = rows.where(f"{MONTH_KEY} >= '{month_text(watermark)}'")
     return rows.where(F.col(CHANGE_TIME) > timestamp_literal(watermark))
+
+
+def changed_in(rows: DataFrame, months: Collection[str]) -> DataFrame:
+    """The rows changed in one of ``months``, by filters that a partitioned folder or a database can apply."""
+    if MONTH_KEY in rows.columns:
+        return rows.where(F.col(MONTH_KEY).isin(*months))
+    start, end = month_start(min(months)), month_start(shift_month(max(months), 1))
+    in_range = (F.col(CHANGE_TIME) >= timestamp_literal(start)) & (F.col(CHANGE_TIME) < timestamp_literal(end))
+    return rows.where(in_range & month_of(CHANGE_TIME).isin(*months))

@@ -5,8 +5,8 @@ row of each table that it is joined to. Each report has the facts' change time i
 lets an incremental load append to it. Rows are grouped by the stored spelling of a name and shown in upper
 case, so two rows may look alike. For figures on current orders see :mod:`varve.reports`.
 
-Matches are counted as weights and never spelled out as pairs. Before a join to a table that grows, the
-facts are summed per key and change time, so that a hot key is small by the time it is shuffled.
+Where a table repeats its keys, the matches are counted as weights and never spelled out as pairs. Before a
+join to a table that grows, the facts are summed per key and change time, which shrinks a hot key.
 """
 
 from collections.abc import Callable
@@ -34,7 +34,7 @@ def sales_by_country(orders: DataFrame, territories: DataFrame, countries: DataF
 def sales_per_customer(orders: DataFrame, customers: DataFrame, persons: DataFrame) -> DataFrame:
     """Value of sales per buying person. Customers without a person, such as stores, drop out."""
     sales = weighted_join(_summed_per(orders, "customerid"), customers, "customerid", "personid")
-    sales = weighted_join(sales, persons, "personid", "firstname", "lastname", key="businessentityid")
+    sales = lookup(sales, _person_names(persons), "personid", "businessentityid", "inner")
     return (
         sales.groupBy("personid", "firstname", "lastname", CHANGE_TIME)
         .agg(weighted_sales().alias("total"))
@@ -47,11 +47,8 @@ def sales_per_employee(
 ) -> DataFrame:
     """Number of sales per salesperson who is an employee. Orders without a salesperson drop out."""
     entity = "businessentityid"
-    staff = lookup(persons, salespersons.select(entity), entity, how="semi")
-    sales = _summed_per(orders, "salespersonid")
-    sales = weighted_join(sales, salespersons, "salespersonid", key=entity)
-    sales = weighted_join(sales, employees, "salespersonid", key=entity)
-    sales = weighted_join(sales, staff, "salespersonid", "firstname", "lastname", key=entity)
+    staff = weighted_join(weighted_join(_person_names(persons), salespersons, entity), employees, entity)
+    sales = lookup(_summed_per(orders, "salespersonid"), staff, "salespersonid", entity, "inner")
     return (
         sales.groupBy(F.col("salespersonid").alias("employee_id"), "firstname", "lastname", CHANGE_TIME)
         .agg(_weighted_sum("order_rows").alias("quantity_sales"))
@@ -63,8 +60,8 @@ def sales_per_city_country(
     orders: DataFrame, addresses: DataFrame, states: DataFrame, countries: DataFrame
 ) -> DataFrame:
     """Number and value of sales per city and country of the delivery address."""
-    sales = _summed_per(orders, "shiptoaddressid")
-    sales = weighted_join(sales, addresses, "shiptoaddressid", "city", "stateprovinceid", key="addressid")
+    places = addresses.select("addressid", "city", "stateprovinceid")
+    sales = lookup(_summed_per(orders, "shiptoaddressid"), places, "shiptoaddressid", "addressid", "inner")
     sales = weighted_join(sales, states, "stateprovinceid", "countryregioncode")
     sales = weighted_join(sales, countries, "countryregioncode", "name")
     return (
@@ -101,8 +98,9 @@ def sales_per_card_type(orders: DataFrame, cards: DataFrame) -> DataFrame:
 
 def sales_per_stored_card_type(orders: DataFrame, cards: DataFrame) -> DataFrame:
     """The card report with each type spelled as stored, so that type and change time identify a row."""
-    sales = weighted_join(_summed_per(orders, "creditcardid"), cards, "creditcardid", "cardtype")
-    return sales.groupBy("cardtype", CHANGE_TIME).agg(_weighted_sum("order_rows").alias("sales_quantity"))
+    card_types = cards.select("creditcardid", "cardtype")
+    sales = lookup(_summed_per(orders, "creditcardid"), card_types, "creditcardid", how="inner")
+    return sales.groupBy("cardtype", CHANGE_TIME).agg(F.sum("order_rows").alias("sales_quantity"))
 
 
 def quantity_sales_per_product(lines: DataFrame, offer_products: DataFrame, products: DataFrame) -> DataFrame:
@@ -114,16 +112,16 @@ def quantity_sales_per_product(lines: DataFrame, offer_products: DataFrame, prod
     sold = lines.groupBy("productid", CHANGE_TIME).agg(
         F.sum("orderqty").alias("units"), F.count("specialofferid").alias("offer_lines")
     )
-    sold = weighted_join(weighted_join(sold, offer_products, "productid"), products, "productid", "name")
+    offered = weighted_join(products.select("productid", "name"), offer_products, "productid")
+    sold = lookup(sold, offered, "productid", how="inner")
     return (
         sold.groupBy(F.col("productid").alias("product_id"), "name", CHANGE_TIME)
         .agg(
             _weighted_sum("units").alias("quantity_sales"),
             _weighted_sum("offer_lines").alias("quantity_sales_discount"),
         )
-        .select(
-            "product_id", F.upper("name").alias("product_name"), "quantity_sales", "quantity_sales_discount", CHANGE_TIME
-        )
+        .withColumn("product_name", F.upper("name"))
+        .select("product_id", "product_name", "quantity_sales", "quantity_sales_discount", CHANGE_TIME)
     )
 
 
@@ -142,6 +140,10 @@ def _weighted_sum(column: str) -> Column:
     return F.expr(f"sum({column} * {WEIGHT})")
 
 
+def _person_names(persons: DataFrame) -> DataFrame:
+    return persons.select("businessentityid", "firstname", "lastname")
+
+
 def _summed_per(orders: DataFrame, key: str) -> DataFrame:
     return orders.groupBy(key, CHANGE_TIME).agg(F.expr("count(*) AS order_rows"), F.expr("sum(subtotal) AS subtotal"))
 

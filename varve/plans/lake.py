@@ -1,10 +1,12 @@
 """Where the four layers and their tables lie."""
 
+from collections.abc import Collection
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varve.functions.columns import MONTH_KEY
+from varve.functions.columns import MONTH_KEY, quoted, stamp
 from varve.sources.catalog import TableSource
 from varve.storage import Folder
 from varve.tables.month_folder import MonthFolder
@@ -13,6 +15,18 @@ from varve.tables.versioned import VersionedTable
 LANDING, BRONZE, SILVER, GOLD = LAYERS = ("landing", "bronze", "silver", "gold")
 
 
+class Delivery(NamedTuple):
+    """Rows on their way into a layer. For ``clustered`` see :func:`varve.tables.writing.rebalanced`."""
+
+    rows: DataFrame
+    load_time: datetime
+    clustered: bool = False
+
+    def stamped(self) -> DataFrame:
+        """The rows as they are stored."""
+        return stamp(self.rows, self.load_time)
+
+
 class Layer(TableSource):
     """Versioned tables partitioned by month, each stored as ``<root>/<layer>_<name>``."""
 
@@ -52,13 +66,19 @@ class Layer(TableSource):
         """Every file of a layer holds a single month."""
         return True
 
-    def replace(self, name: str, rows: DataFrame, clustered: bool = False) -> int:
-        """Make a table hold exactly ``rows``, under their schema. Returns their number."""
-        return self.table(name).overwrite(rows, overwrite_schema=True, clustered=clustered)
+    def replace(self, name: str, delivery: Delivery) -> int:
+        """Make a table hold exactly the delivered rows, under their schema. Returns their number."""
+        return self.table(name).overwrite(delivery.stamped(), overwrite_schema=True, clustered=delivery.clustered)
+
+    def extend(self, name: str, delivery: Delivery, merge_schema: bool = False) -> int:
+        """Append the delivered rows to a table, which stays as it is if there are none. Returns their number."""
+        return self.table(name).append(
+            delivery.stamped(), merge_schema=merge_schema, skip_empty=True, clustered=delivery.clustered
+        )
 
-    def extend(self, name: str, rows: DataFrame, clustered: bool = False) -> int:
-        """Append ``rows`` to a table, which stays as it is if there are none. Returns their number."""
-        return self.table(name).append(rows, skip_empty=True, clustered=clustered)
+    def replace_months(self, name: str, delivery: Delivery, months: Collection[str]) -> int:
+        """Make ``months`` of a table hold exactly the delivered rows. Returns their number."""
+        return self.table(name).replace_partitions(delivery.stamped(), months)
 
     def create_views(self) -> list[str]:
         """Offer each table's current rows to SQL as a temporary view of its stored name."""
@@ -77,11 +97,20 @@ class LandingLayer(Layer):
     def table(self, name: str) -> MonthFolder:
         return MonthFolder(self.spark, self.path_of(name))
 
-    def replace(self, name: str, rows: DataFrame, clustered: bool = False) -> int:
-        return self.table(name).overwrite(rows, clustered=clustered)
+    def replace(self, name: str, delivery: Delivery) -> int:
+        return self.table(name).overwrite(delivery.stamped(), clustered=delivery.clustered)
 
-    def extend(self, name: str, rows: DataFrame, clustered: bool = False) -> int:
-        return self.table(name).append(rows, clustered=clustered)
+    def extend(self, name: str, delivery: Delivery, merge_schema: bool = False) -> int:
+        """An append to a plain folder is not atomic, so rows that a stopped one has landed are left out."""
+        folder = self.table(name)
+        landed = folder.unfinished_rows()
+        if landed is None:
+            return folder.append(delivery.stamped(), merge_schema=merge_schema, clustered=delivery.clustered)
+        rows = delivery.rows
+        missing = Delivery(rows.exceptAll(landed.select(*map(quoted, rows.columns))), delivery.load_time)
+        written = folder.append(missing.stamped(), merge_schema=merge_schema)
+        folder.settle()
+        return written
 
 
 class Lake:
@@ -98,6 +127,7 @@ class Lake:
         self.bronze = Layer(spark, BRONZE, pattern.replace("{layer}", BRONZE))
         self.silver = Layer(spark, SILVER, pattern.replace("{layer}", SILVER))
         self.gold = Layer(spark, GOLD, pattern.replace("{layer}", GOLD))
+        self.layers = (self.landing, self.bronze, self.silver, self.gold)
 
 
 def open_table(spark: SparkSession, path: str) -> VersionedTable | MonthFolder:

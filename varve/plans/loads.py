@@ -1,9 +1,9 @@
-"""Full and incremental loads of each layer, and the run that takes a source through all four.
+"""The loads of each layer, and the run that takes a source through all four.
 
 A full load replaces a table. An incremental load appends the rows changed strictly after the table's own
 greatest change time, or all rows if it has none. Since a table's content is its only state, a stopped run
-is resumed by starting it again. Rows that turn up late, at or before the watermark, are not picked up;
-:mod:`varve.plans.repairs` has the loads that catch them.
+is resumed by starting it again. Rows that turn up late, at or before the watermark, are not picked up by
+it; a backfill of their months does that.
 """
 
 import logging
@@ -12,14 +12,17 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 from enum import StrEnum
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.util import inheritable_thread_target
 
-from varve.functions.columns import stamp
+from varve.functions.columns import MONTH_KEY, with_month_key
+from varve.operators.cleaning import CleaningRule
+from varve.operators.watermarks import changed_in
 from varve.plans.gold import GOLD_REPORTS, gold_report
-from varve.plans.lake import GOLD, LAYERS, SILVER, Lake, Layer
+from varve.plans.lake import GOLD, LAYERS, SILVER, Delivery, Lake, Layer
 from varve.plans.outcomes import FAILED, OK, SKIPPED, LoadReport, TableOutcome
 from varve.plans.silver import silver_rule
 from varve.sources.catalog import TableSource
@@ -28,10 +31,11 @@ logger = logging.getLogger(__name__)
 
 
 class Mode(StrEnum):
-    """Whether a load replaces its tables or appends to them."""
+    """Whether a load replaces its tables, appends to them, or replaces some of their months."""
 
     FULL = "full"
     INCREMENTAL = "incremental"
+    BACKFILL = "backfill"
 
 
 class _Recipe(NamedTuple):
@@ -46,16 +50,24 @@ class Load:
     """One run's settings.
 
     Attributes:
-        mode: Full or incremental.
+        mode: Full, incremental or backfill.
         load_time: The stamp that every written row gets as ``last_update``.
+        months: The months, as ``yyyy-MM``, that a backfill replaces.
+        merge_schema: Whether an incremental load adds columns that are new in its input, or refuses them.
         parallel_tables: How many tables are submitted to Spark at a time, so that small ones fill the
             executors that a large one leaves idle.
     """
 
     mode: Mode
     load_time: datetime
+    months: Collection[str] = ()
+    merge_schema: bool = False
     parallel_tables: int = 8
 
+    def __post_init__(self) -> None:
+        if (Mode(self.mode) == Mode.BACKFILL) != bool(self.months):
+            raise ValueError("A backfill needs months, and no other load takes them")
+
     def fill(self, layer: Layer, upstream: TableSource, names: Iterable[str]) -> LoadReport:
         """Load the tables ``names`` of one layer from ``upstream``.
 
@@ -110,10 +122,19 @@ class Load:
         watermark = layer.table(name).watermark() if self.mode == Mode.INCREMENTAL else None
         if watermark is not None and not upstream.may_have_rows_after(facts, watermark):
             return TableOutcome(layer.name, name, OK, 0, watermark)
-        rows = stamp(build(upstream.read(facts, watermark), *map(upstream.read, others)), self.load_time)
-        write = layer.extend if self.mode == Mode.INCREMENTAL else layer.replace
+        changed = upstream.read(facts, watermark)
+        if self.mode == Mode.BACKFILL:
+            changed = changed_in(changed, self.months)
         clustered = not others and upstream.is_clustered(facts)
-        return TableOutcome(layer.name, name, OK, write(name, rows, clustered), watermark)
+        delivery = Delivery(build(changed, *map(upstream.read, others)), self.load_time, clustered)
+        return TableOutcome(layer.name, name, OK, self._store(layer, name, delivery), watermark)
+
+    def _store(self, layer: Layer, name: str, delivery: Delivery) -> int:
+        if self.mode == Mode.INCREMENTAL:
+            return layer.extend(name, delivery, self.merge_schema)
+        if self.mode == Mode.BACKFILL:
+            return layer.replace_months(name, delivery, self.months)
+        return layer.replace(name, delivery)
 
 
 def _inputs(layer: Layer, name: str) -> Sequence[str]:
@@ -125,10 +146,14 @@ def _recipe(layer: Layer, name: str) -> _Recipe:
         report = gold_report(name)
         return _Recipe(report.build, report.inputs)
     if layer.name == SILVER:
-        return _Recipe(silver_rule(name).apply, (name,))
+        return _Recipe(partial(_cleaned_with_month, silver_rule(name)), (name,))
     return _Recipe(lambda rows: rows, (name,))
 
 
+def _cleaned_with_month(rule: CleaningRule, rows: DataFrame) -> DataFrame:
+    return rule.apply(with_month_key(rows), also_keep=[MONTH_KEY])
+
+
 def _skipped(layer: Layer, name: str, inputs: Collection[str]) -> TableOutcome:
     reason = f"{name}: its input {', '.join(sorted(inputs))} was not loaded"
     logger.warning("%s %s", layer.name, reason)

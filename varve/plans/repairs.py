@@ -4,11 +4,10 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from varve.functions.columns import CHANGE_TIME, MONTH_KEY, stamp, timestamp_literal
-from varve.functions.months import month_range, month_start, shift_month
-from varve.operators.watermarks import changed_after
+from varve.functions.columns import stamp
+from varve.functions.months import month_range
+from varve.operators.watermarks import changed_after, changed_in
 from varve.tables.upserts import missing_rows
 from varve.tables.versioned import VersionedTable
 
@@ -35,8 +34,5 @@ def backfill_months(table: VersionedTable, source: DataFrame, first: str, last:
 
     Returns the number of rows that those months now hold.
     """
-    if MONTH_KEY in source.columns:
-        source = source.where(F.col(MONTH_KEY).between(first, last))
-    start, end = timestamp_literal(month_start(first)), timestamp_literal(month_start(shift_month(last, 1)))
-    in_range = source.where((F.col(CHANGE_TIME) >= start) & (F.col(CHANGE_TIME) < end))
-    return table.replace_partitions(stamp(in_range, load_time), month_range(first, last))
+    months = month_range(first, last)
+    return table.replace_partitions(stamp(changed_in(source, months), load_time), months)

@@ -70,7 +70,9 @@ SILVER_RULES = {
         also_named={"offertype": "type"},
     ),
     "sales_store": CleaningRule(keep=_columns("businessentityid name salespersonid")),
-    "humanresources_employee": CleaningRule(keep=_columns("businessentityid nationalidnumber jobtitle gender hiredate")),
+    "humanresources_employee": CleaningRule(
+        keep=_columns("businessentityid nationalidnumber jobtitle gender hiredate")
+    ),
     "person_person": CleaningRule(keep=_columns("businessentityid persontype firstname lastname")),
     "person_stateprovince": CleaningRule(
         keep=_columns("stateprovinceid stateprovincecode countryregioncode name territoryid")

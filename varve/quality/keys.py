@@ -67,10 +67,18 @@ def join_losses(tables: TableSource, links: Sequence[Link] = GOLD_LINKS) -> Data
 
 
 def repeated_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table, exact counts of its rows, distinct rows and keys. A table's key is its first column."""
+    """Per table, exact counts of its rows, distinct rows and keys. A table's key is its first column.
+
+    Whole rows are compared. Where a few columns are known to identify a row, pass only those.
+    """
     return reduce(DataFrame.union, (_repeats_in(name, rows) for name, rows in tables.items()))
 
 
+def piled_up_versions(tables: TableSource) -> DataFrame:
+    """:func:`repeated_keys` for the tables that arrive as appended versions, from two columns of each."""
+    return repeated_keys({name: tables.read(name).select(*ids) for name, ids in catalog.VERSION_IDS.items()})
+
+
 def _repeats_in(name: str, rows: DataFrame) -> DataFrame:
     columns = [quoted(column) for column in rows.columns]
     distinct_rows = rows.groupBy(*columns).agg(F.expr("count(*) AS _copies"))

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from varve.functions.columns import ARRIVAL_TIME, CHANGE_TIME, MONTH_KEY, month_of, quoted
+from varve.functions.columns import ARRIVAL_TIME, CHANGE_TIME, MONTH_KEY, quoted, with_month_key
 from varve.operators.joins import lookup
 
 
@@ -30,25 +30,37 @@ def missed_by_weekly_runs(tables: Mapping[str, DataFrame], run_day: str = "Sunda
     return (
         lookup(arrivals, watermarks, "run")
         .groupBy("table_name", "run_at", "watermark")
-        .agg(F.expr("sum(count) AS rows_arrived"), F.expr(f"sum(IF({CHANGE_TIME} <= watermark, count, 0)) AS rows_missed"))
+        .agg(
+            F.expr("sum(count) AS rows_arrived"),
+            F.expr(f"sum(IF({CHANGE_TIME} <= watermark, count, 0)) AS rows_missed"),
+        )
     )
 
 
-def reconcile_months(source: DataFrame, layer: DataFrame, key: Sequence[str], amount: str) -> DataFrame:
-    """Per month of the source: both row counts, the ``amount`` that the layer lacks, and whether it lacks any row.
+def differing_months(source: DataFrame, layer: DataFrame, key: Sequence[str]) -> list[str]:
+    """The months in which two tables do not hold the same rows, and which a backfill should reload.
 
-    Rows that share ``key`` must be copies. Copies are counted on both sides, so a surplus of one row never
-    hides the loss of another. Months that are not ``in_sync`` are those to backfill.
+    Rows that share ``key`` must be copies. Each month is reduced to a count and a sum of key hashes where
+    it is read, so no row is shuffled.
     """
+    fingerprint = F.xxhash64(*key).cast("decimal(20,0)")
+    balance = F.expr("in_source - in_layer")
+    months = _both_sides(source, layer, key).groupBy(MONTH_KEY)
+    uneven = months.agg(F.sum(balance).alias("rows"), F.sum(balance * fingerprint).alias("hashes"))
+    uneven = uneven.where(f"{MONTH_KEY} IS NOT NULL AND (rows != 0 OR hashes != 0)")
+    return sorted(month for month, *_ in uneven.collect())
+
 
-    def counted(rows: DataFrame, in_source: int) -> DataFrame:
-        sides = F.lit(in_source).alias("in_source"), F.lit(1 - in_source).alias("in_layer")
-        return rows.select(month_of(CHANGE_TIME).alias(MONTH_KEY), *key, amount, *sides)
+def reconcile_months(source: DataFrame, layer: DataFrame, key: Sequence[str], amount: str) -> DataFrame:
+    """Per month of the source: both row counts, the ``amount`` that the layer lacks, and whether it lacks any row.
 
+    Only the :func:`differing_months` are compared row by row, so that a surplus of one row never hides the
+    loss of another. Every other month is a single group.
+    """
+    differs = F.col(MONTH_KEY).isin(differing_months(source, layer, key))
     per_row = (
-        counted(source, 1)
-        .union(counted(layer, 0))
-        .groupBy(MONTH_KEY, *key, amount)
+        _both_sides(source, layer, [*key, amount])
+        .groupBy(MONTH_KEY, *[F.when(differs, F.col(name)).alias(name) for name in (*key, amount)])
         .agg(F.sum("in_source").alias("in_source"), F.sum("in_layer").alias("in_layer"))
     )
     lacking = f"sum({quoted(amount)} * greatest(in_source - in_layer, 0))"
@@ -66,9 +78,15 @@ def reconcile_months(source: DataFrame, layer: DataFrame, key: Sequence[str], am
 
 def report_drift(stored: DataFrame, rebuilt: DataFrame, key: Sequence[str], quantity: str) -> DataFrame:
     """The keys whose ``quantity`` differs between a stored report and its rebuild; a missing row counts 0."""
-    both = stored.selectExpr(*key, f"{quantity} AS stored", "0 AS rebuilt").union(rebuilt.selectExpr(*key, "0", quantity))
     return (
-        both.groupBy(*key)
+        stored.selectExpr(*key, f"{quantity} AS stored", "0 AS rebuilt")
+        .union(rebuilt.selectExpr(*key, "0", quantity))
+        .groupBy(*key)
         .agg(F.sum("stored").alias("stored_quantity"), F.sum("rebuilt").alias("rebuilt_quantity"))
         .where("stored_quantity != rebuilt_quantity")
     )
+
+
+def _both_sides(source: DataFrame, layer: DataFrame, columns: Sequence[str]) -> DataFrame:
+    source, layer = (with_month_key(rows).select(MONTH_KEY, *columns) for rows in (source, layer))
+    return source.selectExpr("*", "1 AS in_source", "0 AS in_layer").union(layer.selectExpr("*", "0", "1"))

@@ -18,7 +18,7 @@ _AMOUNTS = ("subtotal", "taxamt", "freight", "totaldue")
 
 # What is wrong with an order row, by the name under which it is reported.
 ORDER_FAULTS = {
-    "amount_too_wide": " OR ".join(f"({name} IS NOT NULL AND try_cast({name} AS {CENTS}) IS NULL)" for name in _AMOUNTS),
+    "amount_too_wide": " OR ".join(f"{name} IS NOT NULL AND try_cast({name} AS {CENTS}) IS NULL" for name in _AMOUNTS),
     "subtotal_missing": "subtotal IS NULL",
     "total_mismatch": "abs(totaldue - (subtotal + taxamt + freight)) > 0.01",
     "due_before_order": "duedate < orderdate",

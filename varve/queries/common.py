@@ -49,6 +49,7 @@ LAST_LOAD_SQL = f"TIMESTAMP '{LAST_LOAD}'"
 NO_WATERMARK_SQL = "TIMESTAMP '-infinity'"
 
 IN_FIRST_LOAD_SQL = f"(arrived_at < {FIRST_LOAD_SQL})"
+STAMP_BY_ARRIVAL_SQL = f"CASE WHEN {IN_FIRST_LOAD_SQL} THEN {FIRST_LOAD_SQL} ELSE {LAST_LOAD_SQL} END AS last_update"
 MONTH_KEY_SQL = "strftime(modifieddate, '%Y-%m') AS month_key"
 ORDER_MONTH_SQL = "strftime(orderdate, '%Y-%m') AS order_month"
 LINE_TOTALS_SQL = "count(*) AS line_rows, CAST(sum(orderqty) AS BIGINT) AS units"

@@ -2,7 +2,6 @@
 
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +36,8 @@ def delay_probabilities(spark: SparkSession, data_dir: str, train_before: dateti
     placed = delays.placed_orders(ExtractFolder(spark, data_dir).read(catalog.ORDERS))
     is_earlier = F.col("orderdate") < timestamp_literal(train_before)
     model_path = new_work_folder(spark, "delay_model")
-    delays.train_delay_model(placed.where(is_earlier)).save(model_path)
-    scored = delays.score_orders(PipelineModel.load(model_path), placed.where(~is_earlier))
+    delays.train_delay_model(placed.where(is_earlier), model_path)
+    scored = delays.score_orders(model_path, placed.where(~is_earlier))
     return scored.select("salesorderid", "is_delayed", "delay_probability")
 
 

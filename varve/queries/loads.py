@@ -17,7 +17,8 @@ from varve.plans.lake import Layer
 from varve.plans.loads import Load, Mode
 from varve.plans.outcomes import LoadReport
 from varve.plans.silver import CleanedSource
-from varve.quality.inventory import null_counts, report_totals, stored_rows
+from varve.quality.inventory import null_counts, orders_per_layer, report_totals, stored_rows
+from varve.quality.lateness import differing_months
 from varve.queries.common import (
     FIRST_LOAD,
     FIRST_LOAD_SQL,
@@ -28,6 +29,7 @@ from varve.queries.common import (
     NO_WATERMARK_SQL,
     SECOND_LOAD,
     SECOND_LOAD_SQL,
+    STAMP_BY_ARRIVAL_SQL,
     after_run_sql,
     first_load_sql,
     narrowed_sql,
@@ -45,7 +47,6 @@ _SOURCE_ROWS_SQL = union_sql(
     f"SELECT '{name}' AS source_table, modifieddate, arrived_at FROM {source_sql(name)}" for name in EXTRACTED_TABLES
 )
 _FIRST_WATERMARK_SQL = f"max(modifieddate) FILTER {IN_FIRST_LOAD_SQL}"
-_STAMP_BY_ARRIVAL_SQL = f"CASE WHEN {IN_FIRST_LOAD_SQL} THEN {FIRST_LOAD_SQL} ELSE {LAST_LOAD_SQL} END AS last_update"
 _REPORT_TOTALS_SQL = """
     count(*) AS row_count, CAST(sum(quantity) AS BIGINT) AS quantity, CAST(sum(amount) AS DECIMAL(29,0)) AS amount"""
 
@@ -164,7 +165,7 @@ def incremental_bronze(
 
 
 INCREMENTAL_BRONZE_SQL = f"""
-    SELECT 'bronze_' || source_table AS table_name, {MONTH_KEY_SQL}, {_STAMP_BY_ARRIVAL_SQL},
+    SELECT 'bronze_' || source_table AS table_name, {MONTH_KEY_SQL}, {STAMP_BY_ARRIVAL_SQL},
            count(*) AS row_count, max(modifieddate) AS last_modified
     FROM (SELECT *, {_FIRST_WATERMARK_SQL} OVER (PARTITION BY source_table) AS watermark FROM ({_SOURCE_ROWS_SQL}))
     WHERE {IN_FIRST_LOAD_SQL} OR watermark IS NULL OR modifieddate > watermark
@@ -185,7 +186,7 @@ def incremental_silver(
 
 INCREMENTAL_SILVER_SQL = f"""
     SELECT salesorderid, coalesce(salespersonid, -1) AS salespersonid, {narrowed_sql("subtotal")} AS subtotal,
-           modifieddate, {MONTH_KEY_SQL}, {_STAMP_BY_ARRIVAL_SQL}
+           modifieddate, {MONTH_KEY_SQL}, {STAMP_BY_ARRIVAL_SQL}
     FROM {after_run_sql(first_load_sql(catalog.ORDERS), catalog.ORDERS)}"""
 
 
@@ -247,6 +248,41 @@ WEEKLY_RUNS_SQL = "SELECT * FROM " + after_run_sql(
 )
 
 
+def late_order_repair(
+    spark: SparkSession, data_dir: str, first_load: datetime = FIRST_LOAD, load_time: datetime = LAST_LOAD
+) -> DataFrame:
+    """Find the months in which a lake lacks orders, and backfill them from landing to the country report.
+
+    Returns the orders per layer and month, which are then those of a full load.
+    """
+    lake, extracts, report = new_lake(spark), ExtractFolder(spark, data_dir), "sales_by_country"
+    _, *places = GOLD_REPORTS[report].inputs
+    _replace(lake.silver, extracts, load_time, places)
+
+    def load_orders(load: Load, source: TableSource) -> None:
+        load.run(source, lake, [catalog.ORDERS]).raise_on_problems()
+        load.fill(lake.gold, lake.silver, [report]).raise_on_problems()
+
+    load_orders(Load(Mode.FULL, first_load), extracts.as_of(first_load))
+    delivered, landed = extracts.read(catalog.ORDERS), lake.landing.read(catalog.ORDERS)
+    months = differing_months(delivered, landed, catalog.VERSION_IDS[catalog.ORDERS])
+    if months:
+        load_orders(Load(Mode.BACKFILL, load_time, months), extracts)
+    return orders_per_layer(lake)
+
+
+def orders_per_layer_sql(orders: str, country_report: str) -> str:
+    """SQL for the orders per layer and month of a lake that holds these orders and this country report."""
+    return f"""
+        SELECT unnest(['landing', 'bronze', 'silver']) AS layer, month_key, order_rows
+        FROM (SELECT {MONTH_KEY_SQL}, count(*) AS order_rows FROM {orders} GROUP BY ALL)
+        UNION ALL
+        SELECT 'gold', {MONTH_KEY_SQL}, CAST(sum(sales_quantity) AS BIGINT) FROM {country_report} GROUP BY ALL"""
+
+
+LATE_ORDER_REPAIR_SQL = orders_per_layer_sql(catalog.ORDERS, f"({report_sql('sales_by_country')})")
+
+
 def _replace(
     layer: Layer, upstream: TableSource, load_time: datetime, names: Iterable[str] = EXTRACTED_TABLES
 ) -> LoadReport:

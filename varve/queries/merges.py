@@ -11,13 +11,12 @@ from varve.operators.merge import CHANGE_TYPE, MergeRule
 from varve.queries.common import (
     CHANGE_FEED_ON,
     FIRST_LOAD,
-    FIRST_LOAD_SQL,
     IN_FIRST_LOAD_SQL,
     LAST_LOAD,
-    LAST_LOAD_SQL,
     LIVE_ORDERS_SQL,
     MONTH_KEY_SQL,
     ORDER_MONTH_SQL,
+    STAMP_BY_ARRIVAL_SQL,
     TOTAL_SALES_SQL,
     new_table,
     price_batches,
@@ -25,7 +24,7 @@ from varve.queries.common import (
 from varve.reports.current import ORDER_KEY, ORDER_REVISION
 from varve.reports.sales import refresh_monthly_territory_sales
 from varve.sources import catalog
-from varve.sources.extracts import ExtractFolder, split_by_arrival
+from varve.sources.extracts import PRICE_LIST, ExtractFolder, split_by_arrival
 from varve.sources.literal import literal_rows
 from varve.tables.change_feed import COMMIT_TIMESTAMP, COMMIT_VERSION, read_changes, replicate
 from varve.tables.upserts import upsert_latest
@@ -93,8 +92,7 @@ def order_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ORDER_REVISIONS_SQL = f"""
-    SELECT salesorderid, revisionnumber, status, subtotal, modifieddate, {MONTH_KEY_SQL},
-           CASE WHEN {IN_FIRST_LOAD_SQL} THEN {FIRST_LOAD_SQL} ELSE {LAST_LOAD_SQL} END AS last_update
+    SELECT salesorderid, revisionnumber, status, subtotal, modifieddate, {MONTH_KEY_SQL}, {STAMP_BY_ARRIVAL_SQL}
     FROM {_MERGED_ORDERS_SQL}"""
 
 
@@ -136,6 +134,21 @@ CHANGES_OF_MERGE_SQL = f"""
         SELECT *, 'delete', 2 FROM merged WHERE status = 6)"""
 
 
+def changes_of_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The before and after images of trimming the stray spaces off the names in a stored price list."""
+    table = new_table(spark, "prices", **CHANGE_FEED_ON)
+    table.append(ExtractFolder(spark, data_dir).read(PRICE_LIST))
+    table.update({"product_name": "trim(product_name)"}, "product_name != trim(product_name)")
+    return read_changes(table, 1).select("entry_id", "product_name", "price", CHANGE_TYPE)
+
+
+CHANGES_OF_UPDATE_SQL = """
+    SELECT entry_id, unnest([name, trim(name, ' ')]) AS product_name, price,
+           unnest(['update_preimage', 'update_postimage']) AS _change_type
+    FROM (SELECT entry_id, product_name AS name, price FROM price_list)
+    WHERE name <> trim(name, ' ')"""
+
+
 def report_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales per territory, kept exact through a merge and a delete from the changes alone."""
     first, later = _order_deliveries(spark, data_dir)

@@ -28,13 +28,6 @@ from varve.reports.current import ORDER_KEY, ORDER_REVISION
 from varve.sources import catalog
 from varve.sources.extracts import ExtractFolder
 
-# The tables that are delivered as appended versions, with the key of each.
-VERSIONED_KEYS = {
-    catalog.ORDERS: "salesorderid",
-    catalog.ORDER_LINES: "salesorderdetailid",
-    catalog.CUSTOMERS: "customerid",
-}
-
 
 def late_rows_missed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table and Sunday run, the rows that arrive at or before its watermark and are never loaded."""
@@ -42,7 +35,7 @@ def late_rows_missed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _ARRIVALS_SQL = union_sql(
-    f"SELECT '{name}' AS table_name, modifieddate, arrived_at FROM {name}" for name in VERSIONED_KEYS
+    f"SELECT '{name}' AS table_name, modifieddate, arrived_at FROM {name}" for name in catalog.VERSION_IDS
 )
 
 LATE_ROWS_MISSED_SQL = f"""
@@ -151,7 +144,7 @@ JOIN_LOSSES_SQL = union_sql(
 
 def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many repeats and superseded versions each versioned source table holds."""
-    return keys.repeated_keys(_versioned_tables(spark, data_dir))
+    return keys.piled_up_versions(ExtractFolder(spark, data_dir))
 
 
 REPEATED_KEYS_SQL = union_sql(
@@ -160,7 +153,7 @@ REPEATED_KEYS_SQL = union_sql(
            CAST(coalesce(sum(versions), 0) AS BIGINT) AS distinct_rows, count(*) AS distinct_keys,
            count(*) FILTER (versions > 1) AS keys_with_versions, coalesce(max(copies), 0) AS max_rows_per_key
     FROM (SELECT count(*) AS copies, count(DISTINCT whole_row) AS versions FROM {name} whole_row GROUP BY {key})"""
-    for name, key in VERSIONED_KEYS.items()
+    for name, (key, _) in catalog.VERSION_IDS.items()
 )
 
 
@@ -215,4 +208,4 @@ def load_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _versioned_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     extracts = ExtractFolder(spark, data_dir)
-    return {name: extracts.read(name) for name in VERSIONED_KEYS}
+    return {name: extracts.read(name) for name in catalog.VERSION_IDS}

@@ -20,7 +20,7 @@ from varve.sources.literal import literal_rows
 STATUS_LABELS = [(1, "in process"), (2, "approved"), (5, "shipped"), (6, "cancelled")]
 
 
-def current_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_lines_with_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order line's latest version, with how many versions it has and how many rows that drops."""
     lines = ExtractFolder(spark, data_dir).read(catalog.ORDER_LINES)
     return current.current_lines_with_counts(

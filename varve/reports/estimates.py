@@ -46,7 +46,8 @@ def order_value_quantiles(orders: DataFrame, accuracy: int = 10_000) -> DataFram
         F.min(F.when(as_double >= F.col("estimates")[index], F.col("subtotal"))).alias(name)
         for index, name in enumerate(QUANTILES)
     ]
-    return lookup(values, estimates, "territoryid").groupBy("territoryid").agg(F.count("*").alias("order_count"), *quantiles)
+    territories = lookup(values, estimates, "territoryid").groupBy("territoryid")
+    return territories.agg(F.count("*").alias("order_count"), *quantiles)
 
 
 def frequent_products(lines: DataFrame, min_share: float = 0.005) -> DataFrame:
@@ -54,6 +55,6 @@ def frequent_products(lines: DataFrame, min_share: float = 0.005) -> DataFrame:
 
     Counting per task before the shuffle costs no more than a sketch would, so the counts are exact.
     """
-    total = lines.count()
-    counts = lines.groupBy("productid").agg(F.count("*").alias("approx_rows"))
-    return counts.withColumn("total_rows", F.lit(total).cast("bigint")).where(f"approx_rows >= {min_share}BD * total_rows")
+    total = F.lit(lines.count()).cast("bigint").alias("total_rows")
+    counts = lines.groupBy("productid").agg(F.count("*").alias("approx_rows"), total)
+    return counts.where(f"approx_rows >= {min_share}BD * total_rows")

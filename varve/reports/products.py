@@ -45,8 +45,9 @@ def sales_line_fact(tables: TableSource) -> DataFrame:
     orders = current_orders(tables.read(catalog.ORDERS))
     orders = lookup(orders, cards, "creditcardid")
     orders = lookup(orders, cities, "shiptoaddressid", "addressid")
-    orders = lookup(orders, customers, "customerid")
-    orders = orders.select("salesorderid", "orderdate", "status", "customerid", "customer_name", "city_sale", "card_type")
+    orders = lookup(orders, customers, "customerid").select(
+        "salesorderid", "orderdate", "status", "customerid", "customer_name", "city_sale", "card_type"
+    )
 
     lines = current_lines(tables.read(catalog.ORDER_LINES))
     lines = lookup(lines.select("salesorderdetailid", "salesorderid", "productid", "orderqty"), orders, "salesorderid")

@@ -52,9 +52,8 @@ def sales_by_assigned_territory(orders: DataFrame, assignments: DataFrame) -> Da
     """
     attributed = live_orders(orders).where("salespersonid IS NOT NULL")
     sales = _count_and_value(attributed, "salespersonid", "orderdate")
-    periods = assignments.select(
-        "businessentityid", "territoryid", "startdate", F.coalesce("enddate", timestamp_literal(OPEN_END)).alias("until")
-    )
+    until = F.coalesce("enddate", timestamp_literal(OPEN_END)).alias("until")
+    periods = assignments.select("businessentityid", "territoryid", "startdate", until)
     in_force = F.expr("salespersonid <=> businessentityid AND orderdate BETWEEN startdate AND until")
     # Inverting the bits reverses the order of the ids, and a null sorts below them all.
     winner = F.expr("max_by(territoryid, struct(startdate, ~territoryid))")

@@ -54,6 +54,14 @@ ADDRESSES = "person_address"
 SHIP_METHODS = "purchasing_shipmethod"
 PRODUCTS = "production_product"
 
+# The tables that arrive as appended versions: each one's key, and the column that orders a key's versions.
+# Rows that agree in both are copies.
+VERSION_IDS = {
+    ORDERS: ("salesorderid", "revisionnumber"),
+    ORDER_LINES: ("salesorderdetailid", "modifieddate"),
+    CUSTOMERS: ("customerid", "modifieddate"),
+}
+
 
 def lake_name(source_table: str) -> str:
     """``sales.store`` becomes ``sales_store``, which is safe as a folder and as a view name."""

@@ -3,8 +3,10 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timedelta
+from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType, StructType
@@ -19,6 +21,21 @@ _DEFAULT_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestamp
 _CATALOGUED = {lake_name(table): table for table in SOURCE_TABLES}
 
 
+class _Extent(NamedTuple):
+    """The range of a relation's split column and its greatest change time, as far as it has them."""
+
+    low: int | None = None
+    high: int | None = None
+    newest: datetime | None = None
+
+    def ranges(self, column: str | None, connections: int) -> dict[str, object]:
+        """The options that make Spark read the relation in ranges of ``column``."""
+        if self.low == self.high:
+            return {}
+        parts = min(connections, self.high - self.low)
+        return {"partitionColumn": column, "lowerBound": self.low, "upperBound": self.high, "numPartitions": parts}
+
+
 @dataclass(frozen=True)
 class Database(TableSource):
     """A database that the caller describes with Spark's JDBC options: ``url``, ``user``, ``password``, ...
@@ -33,9 +50,10 @@ class Database(TableSource):
     @classmethod
     def from_session(cls, spark: SparkSession) -> "Database | None":
         """The database named by the ``spark.varve.jdbc.*`` settings; None if they give no URL."""
-        settings = spark.conf.getAll
         options = {
-            key.removeprefix(SETTINGS_PREFIX): value for key, value in settings.items() if key.startswith(SETTINGS_PREFIX)
+            key.removeprefix(SETTINGS_PREFIX): value
+            for key, value in spark.conf.getAll.items()
+            if key.startswith(SETTINGS_PREFIX)
         }
         connections = int(options.pop("connections", cls.connections))
         return cls(spark, options, connections) if "url" in options else None
@@ -47,21 +65,28 @@ class Database(TableSource):
     def read(self, name: str, after: datetime | None = None, split_by: str | None = None) -> DataFrame:
         """A table with the schema that the database gives it, read over several connections at once.
 
+        The connections see the table at different moments. So they all stop at the change time that is
+        the greatest now, or a row that one of them has missed could end up below the next watermark.
+
         Args:
             name: A catalogued table by its name in the lake, or any table by its name in the database.
             after: Keep only rows changed strictly later. The database applies this filter.
             split_by: The integer column whose range is shared out; by default the table's first one.
                 Rows where it is null are read too.
         """
-        relation = _CATALOGUED.get(name, name)
-        schema = self._load(dbtable=relation).schema
-        if after is not None:
-            is_newer = f"{_identifier(schema, CHANGE_TIME)} > {{ts '{after.isoformat(sep=' ')}'}}"
-            relation = f"(SELECT * FROM {relation} WHERE {is_newer}) changed"
+        table = _CATALOGUED.get(name, name)
+        schema = self._load(dbtable=table).schema
         integers = (column.name for column in schema if isinstance(column.dataType, IntegralType))
         split_by = split_by or next(integers, None)
-        ranges = self._ranges(relation, schema, split_by) if split_by and self.connections > 1 else {}
-        return self._load(dbtable=relation, **ranges)
+        has_clock = after is not None or CHANGE_TIME in map(str.lower, schema.names)
+        key = _identifier(schema, split_by) if split_by else None
+        clock = _identifier(schema, CHANGE_TIME) if has_clock else None
+
+        wanted = f"{table} WHERE " + ("1 = 1" if after is None else f"{clock} > {_timestamp(after)}")
+        extent = self._extent(wanted, key, clock)
+        if isinstance(extent.newest, datetime):
+            wanted += f" AND ({clock} IS NULL OR {clock} < {_timestamp(extent.newest + timedelta.resolution)})"
+        return self._load(dbtable=f"(SELECT * FROM {wanted}) wanted", **extent.ranges(split_by, self.connections))
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Add ``rows`` to a table, which is created if it is missing. A retried task may add its rows twice."""
@@ -92,27 +117,36 @@ class Database(TableSource):
     def _load(self, **options: object) -> DataFrame:
         return self.spark.read.load(format="jdbc", **{**_DEFAULT_OPTIONS, **self.options, **options})
 
-    def _ranges(self, relation: str, schema: StructType, split_by: str) -> dict[str, object]:
-        column = _identifier(schema, split_by)
-        low, high = self._load(query=f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {relation}").first()
-        if low is None or low == high:
-            return {}
-        parts = min(self.connections, high - low)
-        return {"partitionColumn": split_by, "lowerBound": low, "upperBound": high, "numPartitions": parts}
+    def _extent(self, relation: str, key: str | None, clock: str | None) -> _Extent:
+        figures = {"low": f"MIN({key})", "high": f"MAX({key})"} if key else {}
+        if clock:
+            figures["newest"] = f"MAX({clock})"
+        if not figures:
+            return _Extent()
+        columns = ", ".join(f"{value} AS {name}" for name, value in figures.items())
+        return _Extent(**dict(zip(figures, self._load(query=f"SELECT {columns} FROM {relation}").first())))
 
     @contextmanager
-    def _statement(self) -> Iterator:
+    def _statement(self) -> Iterator[JavaObject]:
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for key, value in self.options.items():
             properties.setProperty(key, str(value))
-        connection = java.sql.DriverManager.getConnection(self.options["url"], properties)
+        # Java's own lookup by URL does not see a JDBC client that came with --jars, so a named one is asked directly.
+        client = self.options.get("driver")
+        connect = getattr(self.spark._jvm, client)().connect if client else java.sql.DriverManager.getConnection
+        connection = connect(self.options["url"], properties)
         try:
             yield connection.createStatement()
         finally:
             connection.close()
 
 
+def _timestamp(moment: datetime) -> str:
+    """A timestamp in JDBC's escape syntax, which every database accepts."""
+    return f"{{ts '{moment.isoformat(sep=' ')}'}}"
+
+
 def _identifier(schema: StructType, name: str) -> str:
     """A column as the database spells it, in standard SQL quotes."""
     spelling = {column.lower(): column for column in schema.names}

@@ -4,17 +4,17 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import cached_property
+from typing import Self
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 class Folder:
-    """Listing and small text files below ``path``. Rows never pass through this class."""
+    """Listing and small text files below ``path``, through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -37,7 +37,7 @@ class Folder:
         if not self.exists(name):
             return []
         entries = self._file_system.listStatus(self._entry(name))
-        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -53,37 +53,60 @@ class Folder:
         Raises:
             FileExistsError: If the name is taken.
         """
-        with self.scratch() as draft:
-            stream = self._file_system.create(self._entry(draft), False)
+        with Draft(self) as draft:
+            stream = self._file_system.create(self._entry(draft.name), False)
             try:
                 stream.write(text.encode())
             finally:
                 stream.close()
-            if self.exists(name) or not self._file_system.rename(self._entry(draft), self._entry(name)):
+            if self.exists(name) or not self._file_system.rename(self._entry(draft.name), self._entry(name)):
                 raise FileExistsError(self.path_of(name))
 
-    @contextmanager
-    def scratch(self) -> Iterator[str]:
-        """A new hidden entry name. What the block writes under that name is removed afterwards."""
-        name = f"_scratch-{uuid.uuid4().hex}"
-        try:
-            yield name
-        finally:
-            self._file_system.delete(self._entry(name), True)
-
-    def _entry(self, name: str):
+    def _entry(self, name: str) -> JavaObject:
         return self._path_class(self.path_of(name))
 
     @cached_property
-    def _path_class(self):
+    def _path_class(self) -> JavaClass:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
 
     @cached_property
-    def _file_system(self):
+    def _file_system(self) -> JavaObject:
         return self._entry("").getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
-def shared_folder(spark: SparkSession) -> str:
+class Draft:
+    """An entry under a random name that this run has just chosen. Nothing else is ever deleted.
+
+    As a context manager, it discards what was written there when the block ends.
+    """
+
+    def __init__(self, parent: Folder, prefix: str = "_draft-"):
+        self._parent = parent
+        self.id = uuid.uuid4().hex
+        self.name = prefix + self.id
+        self.path = parent.path_of(self.name)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.discard()
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, for rows that are only needed until the draft is discarded."""
+        return _stored(rows, f"{self.path}/{uuid.uuid4().hex}")
+
+    def discard(self) -> None:
+        """Delete the entry, if anything was written to it."""
+        self._parent._file_system.delete(self._parent._entry(self.name), True)
+
+
+def is_visible(name: str) -> bool:
+    """Whether Spark takes a file of this name for data."""
+    return not name.startswith(("_", "."))
+
+
+def shared_folder(spark: SparkSession) -> Folder:
     """The folder that all executors share, as named by ``spark.checkpoint.dir``.
 
     Only a session on a single machine may leave it unset; it then gets a temporary folder that lasts until
@@ -92,23 +115,25 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
-        return configured.rstrip("/")
+        return Folder(spark, configured)
     if not context.master.startswith("local"):
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     temporary = tempfile.mkdtemp(prefix="varve-")
     atexit.register(shutil.rmtree, temporary, ignore_errors=True)
     context.setCheckpointDir(temporary)
-    return context.getCheckpointDir()
+    return Folder(spark, context.getCheckpointDir())
 
 
 def new_work_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return Draft(shared_folder(spark), f"{label}-").path
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder. The result has no lineage and outlives any executor."""
-    spark = rows.sparkSession
-    path = new_work_folder(spark, label)
+    return _stored(rows, new_work_folder(rows.sparkSession, label))
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

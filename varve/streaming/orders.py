@@ -1,12 +1,13 @@
 """Jobs on the stream of order rows. They go by files and keys, not by a watermark, so they lose no late row."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from varve.functions.columns import CHANGE_TIME, MONTH_KEY, cents, with_month_key
+from varve.functions.months import utc_now
 from varve.operators.joins import WEIGHT
 from varve.operators.merge import MergeRule
 from varve.plans.gold import weighted_sales, with_country
@@ -30,8 +31,7 @@ def to_silver_orders(
     key = [*ORDER_KEY, *ORDER_REVISION]
 
     def append_new(batch: DataFrame, progress: Progress) -> None:
-        stamp = load_time or datetime.now(UTC).replace(tzinfo=None)
-        rows = to_silver(catalog.ORDERS, batch, stamp, also_keep=ORDER_REVISION)
+        rows = to_silver(catalog.ORDERS, batch, load_time or utc_now(), also_keep=ORDER_REVISION)
         held = rows.limit(0)
         if silver.exists():
             months = rows.agg(F.collect_set(MONTH_KEY)).first()[0]

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from varve.functions.columns import quoted
+from varve.functions.columns import quoted, timestamp_literal
 from varve.operators.latest import latest_per_key
 from varve.operators.merge import CHANGE_TYPE, DELETE, INSERT, MergeRule, adds_row
 from varve.sources.literal import literal_rows
 from varve.tables.commits import CHANGE_FEED_PROPERTY, Commit, Progress, Segment
-from varve.tables.schemas import schema_after_append
+from varve.tables.schemas import require_same_types
 from varve.tables.segments import PARTITION_VALUE, WRITE_ID, partition_value
 from varve.tables.upserts import add_totals
 from varve.tables.versioned import VersionedTable
@@ -35,31 +35,37 @@ class _Event(NamedTuple):
     """A segment that a commit added or removed as a whole, or, without a type, one that lists changes."""
 
     segment: Segment
+    partition_by: str | None
     change_type: str | None
     version: int
     committed_at: datetime
 
+    def scan_key(self) -> tuple:
+        """Equal for events whose segments can be read in one scan. Retired files differ from version to version."""
+        own_scan = (self.version, self.change_type) if self.segment.retired else None
+        return self.change_type is None, self.partition_by, own_scan
+
 
 def read_changes(table: VersionedTable, start: int, end: int | None = None) -> DataFrame:
     """The changes of versions ``start`` to ``end``, both inclusive, under the schema of the last of them.
 
     Appended rows are inserts. An overwrite or restore deletes every old row and inserts every new one.
-    A merge, update or delete gives only the rows that it changed. Compaction changes nothing. However many
-    versions are read, the plan scans the table's data and its stored changes once each.
+    A merge, update or delete gives only the rows that it changed. Compaction changes nothing. The versions
+    share their scans, so the plan stays small over a long run of appends and merges.
     """
     last = table.snapshot(end)
-    by_place = defaultdict(list)
+    scans = defaultdict(list)
     previous = table.snapshot(start - 1) if table.snapshot(start).version else Commit()
     for commit in map(table.snapshot, range(start, last.version + 1)):
         if not commit.change_feed_on:
             raise ChangeFeedOffError(f"{CHANGE_FEED_PROPERTY} was not set at version {commit.version} of {table.path}")
-        schema_after_append(last.schema, previous.schema, may_grow=True)
-        for partition_by, event in _events(previous, commit):
-            by_place[event.change_type is None, partition_by].append(event)
+        require_same_types(last.schema, previous.schema)
+        for event in _events(previous, commit):
+            scans[event.scan_key()].append(event)
         previous = commit
 
     feed_schema = StructType([*last.schema, *StructType.fromDDL(_FEED_COLUMNS)])
-    parts = [_rows_of(table, events, last.schema, partition_by) for (_, partition_by), events in by_place.items()]
+    parts = [_rows_of(table, events, last.schema) for events in scans.values()]
     return reduce(DataFrame.unionByName, parts, literal_rows(table.spark, [], feed_schema))
 
 
@@ -103,28 +109,34 @@ def maintain_totals(
 
 
 def _unseen_changes(table: VersionedTable, follower: VersionedTable) -> tuple[DataFrame | None, Progress]:
+    """What ``follower`` has yet to apply. A new one gets the current rows as inserts, not the whole history."""
     latest = table.snapshot()
     progress = Progress(latest.table_id, latest.version)
     applied = follower.position_of(progress.writer)
-    start = 0 if applied is None else applied + 1
-    return (read_changes(table, start, latest.version) if start <= latest.version else None), progress
+    if applied is None:
+        as_inserts = {
+            CHANGE_TYPE: F.lit(INSERT),
+            COMMIT_VERSION: F.lit(latest.version).cast("bigint"),
+            COMMIT_TIMESTAMP: timestamp_literal(latest.committed_at),
+        }
+        return table.read(latest.version).withColumns(as_inserts), progress
+    return (read_changes(table, applied + 1, latest.version) if applied < latest.version else None), progress
 
 
-def _events(previous: Commit, commit: Commit) -> Iterator[tuple[str | None, _Event]]:
-    """What a commit changed, each with the partition column of the files that hold it."""
+def _events(previous: Commit, commit: Commit) -> Iterator[_Event]:
     when = (commit.version, commit.committed_at)
     if commit.changes is not None:
         for segment in commit.changes:
-            yield commit.partition_by, _Event(segment, None, *when)
+            yield _Event(segment, commit.partition_by, None, *when)
     else:
         replaces_all = commit.operation in ("overwrite", "restore")
         kept = set() if replaces_all else set(previous.segments) & set(commit.segments)
         for state, change_type in ((previous, DELETE), (commit, INSERT)):
             for segment in set(state.segments) - kept:
-                yield state.partition_by, _Event(segment, change_type, *when)
+                yield _Event(segment, state.partition_by, change_type, *when)
 
 
-def _rows_of(table: VersionedTable, events: list[_Event], schema: StructType, partition_by: str | None) -> DataFrame:
+def _rows_of(table: VersionedTable, events: list[_Event], schema: StructType) -> DataFrame:
     """The rows of the events' segments, labelled by joining them to the short list of events."""
     segments = list({event.segment for event in events})
     if events[0].change_type is None:
@@ -133,10 +145,10 @@ def _rows_of(table: VersionedTable, events: list[_Event], schema: StructType, pa
         rows, change_type = table.data.scan(segments, schema), f"label.{CHANGE_TYPE}"
     labels = literal_rows(
         table.spark,
-        [(segment.write, segment.value, *label) for segment, *label in events],
+        [(segment.write, segment.value, *label) for segment, _, *label in events],
         f"write string, value string, {_FEED_COLUMNS}",
     )
-    rows = rows.select("*", partition_value(partition_by))
+    rows = rows.select("*", partition_value(events[0].partition_by))
     same_segment = F.expr(f"stored.{WRITE_ID} = label.write AND stored.{PARTITION_VALUE} <=> label.value")
     return (
         rows.alias("stored")

@@ -3,17 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.sources.literal import literal_rows
+from varve.functions.columns import timestamp_literal
 from varve.tables.segments import PARTITION_VALUE
 from varve.tables.versioned import VersionedTable
 
-_HISTORY_SCHEMA = (
-    "version bigint, operation string, mode string, rows_added bigint, rows_removed bigint, "
-    "rows_total bigint, committed_at timestamp_ntz"
-)
-_DETAIL_SCHEMA = (
-    "location string, version bigint, committed_at timestamp_ntz, partition_column string, "
-    "row_count bigint, file_count bigint, size_bytes bigint, properties map<string,string>"
+_COMMIT_FIELDS = (
+    "version bigint, operation string, rows_added bigint, rows_removed bigint, rows_total bigint, "
+    "committed_at timestamp_ntz"
 )
 
 
@@ -22,20 +18,10 @@ def history(table: VersionedTable) -> DataFrame:
 
     ``mode`` is ``overwrite`` for every commit that replaced all rows, a restore too, and else the operation.
     """
-    commits = (table.snapshot(version) for version in range(table.snapshot().version, -1, -1))
-    rows = [
-        (
-            commit.version,
-            commit.operation,
-            "overwrite" if commit.operation == "restore" else commit.operation,
-            commit.rows_added,
-            commit.rows_removed,
-            commit.rows_total,
-            commit.committed_at,
-        )
-        for commit in commits
-    ]
-    return literal_rows(table.spark, rows, _HISTORY_SCHEMA)
+    latest = table.snapshot().version
+    commits = table.log.to_frame(_COMMIT_FIELDS).where(F.col("version") <= latest)
+    mode = F.expr("IF(operation = 'restore', 'overwrite', operation) AS mode")
+    return commits.select("version", mode, *commits.columns[1:]).orderBy(F.desc("version"))
 
 
 def partition_files(table: VersionedTable, version: int | None = None) -> DataFrame:
@@ -49,18 +35,17 @@ def partition_files(table: VersionedTable, version: int | None = None) -> DataFr
 def detail(table: VersionedTable) -> DataFrame:
     """One row that describes the current version: layout, row count, stored size and properties."""
     commit = table.snapshot()
-    file_count, size_bytes = table.data.files(commit).agg(F.count("*"), F.sum("size_bytes")).first()
-    row = (
-        table.path,
-        commit.version,
-        commit.committed_at,
-        commit.partition_by,
-        commit.rows_total,
-        file_count,
-        size_bytes or 0,
-        list(commit.properties.items()),
+    entries = [F.lit(text) for entry in commit.properties.items() for text in entry]
+    return table.data.files(commit).agg(
+        F.lit(table.path).alias("location"),
+        F.lit(commit.version).cast("bigint").alias("version"),
+        timestamp_literal(commit.committed_at).alias("committed_at"),
+        F.lit(commit.partition_by).cast("string").alias("partition_column"),
+        F.lit(commit.rows_total).cast("bigint").alias("row_count"),
+        F.count("*").alias("file_count"),
+        F.expr("coalesce(sum(size_bytes), 0) AS size_bytes"),
+        F.create_map(*entries).cast("map<string,string>").alias("properties"),
     )
-    return literal_rows(table.spark, [row], _DETAIL_SCHEMA)
 
 
 def properties(table: VersionedTable) -> DataFrame:

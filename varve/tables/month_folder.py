@@ -2,7 +2,9 @@
 
 import json
 import secrets
+from collections.abc import Collection
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,19 +14,27 @@ from varve.functions.columns import MONTH_KEY
 from varve.functions.months import month_text
 from varve.operators.watermarks import changed_after, high_watermark
 from varve.sources.literal import literal_rows
-from varve.storage import Folder
+from varve.storage import Folder, is_visible
 from varve.tables.schemas import SchemaMismatchError, schema_after_append
-from varve.tables.writing import measured, rebalanced
+from varve.tables.writing import NO_SUCCESS_FILE, measured, newest_change, rebalanced
 
 _MONTH_PREFIX = f"{MONTH_KEY}="
-_SCHEMA_PREFIX = "_schema-"
+_NOTE_PREFIX = "_loaded-"
+
+
+class _Note(NamedTuple):
+    """The folder's columns and greatest change time when a write finished."""
+
+    schema: StructType
+    newest: datetime | None
 
 
 class MonthFolder:
     """Rows under ``<path>/month_key=yyyy-MM/``. It keeps no history.
 
-    The schema is noted in a hidden file, so that a table without rows still has columns and opening the
-    folder runs no Spark job. A folder written by another tool is read with the schema of its files.
+    Each finished write leaves a hidden note of the schema and the greatest change time. So a table without
+    rows still has columns, opening the folder runs no Spark job, and a write that stopped while it moved
+    its files into place does not advance the watermark. A folder without notes is described by its files.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -33,8 +43,8 @@ class MonthFolder:
         self.path = self._folder.path
 
     def exists(self) -> bool:
-        """Whether a write to the folder has finished."""
-        return any(name.startswith(_SCHEMA_PREFIX) or _is_visible(name) for name in self._folder.names())
+        """Whether anything has been written to the folder."""
+        return _has_content(self._folder.names())
 
     def schema(self) -> StructType:
         """The columns, with the month key last."""
@@ -49,45 +59,76 @@ class MonthFolder:
         return changed_after(self._read_months(months, self._schema(names)), after)
 
     def watermark(self) -> datetime | None:
-        """The greatest change time, found by reading one column of the latest month; None without rows."""
+        """The greatest change time of the finished writes; None without rows."""
         names = self._folder.names()
-        for month in reversed(_months(names)):
-            newest = high_watermark(self._read_months([month], self._schema(names)))
-            if newest is not None:
-                return newest
-        return None
+        return self._state(names).newest if _has_content(names) else None
 
     def may_have_rows_after(self, watermark: datetime) -> bool:
-        """False if the folder's months all end before ``watermark``."""
-        months = _months(self._folder.names())
-        return not months or months[-1] >= month_text(watermark)
+        """False if no finished write holds a row changed after ``watermark``."""
+        newest = self._state(self._folder.names()).newest
+        return newest is not None and newest > watermark
+
+    def unfinished_rows(self) -> DataFrame | None:
+        """The rows beyond the watermark that a stopped write left behind; None if there are none."""
+        if not self.exists():
+            return None
+        rows = self.read(after=self.watermark())
+        return None if rows.isEmpty() else rows
 
     def overwrite(self, rows: DataFrame, *, clustered: bool = False) -> int:
         """Replace the whole content, months that ``rows`` lack included. Returns the number written."""
-        written = self._write(rows, clustered, "overwrite", {"partitionOverwriteMode": "static"})
-        self._note_schema(rows.schema, [])
+        written, newest, _ = self._write(rows, clustered, "overwrite", partitionOverwriteMode="static")
+        self._add_note(_Note(rows.schema, newest))
         return written
 
     def append(self, rows: DataFrame, *, merge_schema: bool = False, clustered: bool = False) -> int:
         """Add files to the months of ``rows``; none if there are no rows. Returns the number written."""
+        before = self._open_for_adding(rows.schema)
+        schema = schema_after_append(before.schema, rows.schema, merge_schema)
+        if schema != before.schema:
+            self._add_note(before._replace(schema=schema))
+        written, newest, _ = self._write(rows, clustered, "append")
+        if written:
+            self._add_note(_Note(schema, max(filter(None, (before.newest, newest)), default=None)))
+        return written
+
+    def replace_partitions(self, rows: DataFrame, months: Collection[str]) -> int:
+        """Make ``months`` hold exactly their share of ``rows``, and leave all others alone."""
+        schema = schema_after_append(self.schema(), rows.schema, may_grow=False)
+        rows = rows.where(F.col(MONTH_KEY).isin(*months))
+        written, _, filled = self._write(rows, False, "overwrite", partitionOverwriteMode="dynamic")
+        for emptied in set(_months(self._folder.names())).intersection(months).difference(filled):
+            no_rows = literal_rows(self.spark, [], schema).drop(MONTH_KEY)
+            no_rows.write.parquet(self._folder.path_of(_MONTH_PREFIX + emptied), mode="overwrite")
+        self.settle()
+        return written
+
+    def settle(self) -> None:
+        """Declare all stored rows finished, which moves the watermark to the newest of them."""
+        names = self._folder.names()
+        self._add_note(_Note(self._schema(names), self._stored_watermark(names)))
+
+    def _open_for_adding(self, schema: StructType) -> _Note:
         names = self._folder.names()
-        if any(_is_visible(name) and not name.startswith(_MONTH_PREFIX) for name in names):
+        if any(is_visible(name) and not name.startswith(_MONTH_PREFIX) for name in names):
             raise SchemaMismatchError(f"{self.path} is not partitioned by {MONTH_KEY}; an append would hide its rows")
-        stored = self._schema(names) if _months(names) or _schema_notes(names) else None
-        schema = rows.schema if stored is None else schema_after_append(stored, rows.schema, merge_schema)
-        if schema != stored:
-            self._note_schema(schema, names)
-        options = {
-            # Under the default id, this job would also publish the files that a killed one left pending.
-            "mapreduce.job.application.attempt.id": str(secrets.randbits(31)),
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
-        }
-        return self._write(rows, clustered, "append", options)
-
-    def _write(self, rows: DataFrame, clustered: bool, mode: str, options: dict[str, str]) -> int:
-        rows, figures = measured(rebalanced(rows, MONTH_KEY, clustered), written=F.count("*"))
-        rows.write.save(self.path, "parquet", mode, MONTH_KEY, **options)
-        return figures.get["written"]
+        state = self._state(names) if _has_content(names) else _Note(schema, None)
+        if not _notes(names):
+            self._add_note(state)
+        return state
+
+    def _write(self, rows: DataFrame, clustered: bool, mode: str, **options: str) -> tuple[int, datetime | None, list]:
+        """Returns the number of rows written, their greatest change time and their months."""
+        rows, figures = measured(
+            rebalanced(rows, MONTH_KEY, clustered),
+            written=F.count("*"),
+            newest=newest_change(rows),
+            months=F.collect_set(MONTH_KEY),
+        )
+        # Under the default id, this job would also publish the files that a killed one left pending.
+        own_attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
+        rows.write.save(self.path, "parquet", mode, MONTH_KEY, **options, **own_attempt, **NO_SUCCESS_FILE)
+        return tuple(figures.get.values())
 
     def _read_months(self, months: list[str], schema: StructType) -> DataFrame:
         if not months:
@@ -95,19 +136,30 @@ class MonthFolder:
         paths = [self._folder.path_of(_MONTH_PREFIX + month) for month in months]
         return self.spark.read.load(paths, "parquet", schema, basePath=self.path)
 
+    def _stored_watermark(self, names: list[str]) -> datetime | None:
+        """The greatest change time in the files, found by reading one column of the latest month with rows."""
+        schema = self._schema(names)
+        newest_by_month = (high_watermark(self._read_months([month], schema)) for month in reversed(_months(names)))
+        return next(filter(None, newest_by_month), None)
+
     def _schema(self, names: list[str]) -> StructType:
-        notes = _schema_notes(names)
-        if not notes:
-            return self.spark.read.parquet(self.path).schema
-        return StructType.fromJson(json.loads(self._folder.read_text(notes[-1])))
+        return self._last_note(names).schema if _notes(names) else self.spark.read.parquet(self.path).schema
+
+    def _state(self, names: list[str]) -> _Note:
+        return self._last_note(names) if _notes(names) else _Note(self._schema(names), self._stored_watermark(names))
+
+    def _last_note(self, names: list[str]) -> _Note:
+        note = json.loads(self._folder.read_text(_notes(names)[-1]))
+        return _Note(StructType.fromJson(note["schema"]), note["newest"] and datetime.fromisoformat(note["newest"]))
 
-    def _note_schema(self, schema: StructType, names: list[str]) -> None:
-        month_last = StructType(sorted(schema.fields, key=lambda column: column.name == MONTH_KEY))
-        self._folder.write_text(f"{_SCHEMA_PREFIX}{len(_schema_notes(names)):04d}.json", month_last.json())
+    def _add_note(self, note: _Note) -> None:
+        month_last = StructType(sorted(note.schema.toNullable(), key=lambda column: column.name == MONTH_KEY))
+        text = json.dumps({"schema": month_last.jsonValue(), "newest": note.newest and note.newest.isoformat()})
+        self._folder.write_text(f"{_NOTE_PREFIX}{len(_notes(self._folder.names())):06d}.json", text)
 
 
-def _is_visible(name: str) -> bool:
-    return not name.startswith(("_", "."))
+def _has_content(names: list[str]) -> bool:
+    return any(is_visible(name) or name.startswith(_NOTE_PREFIX) for name in names)
 
 
 def _months(names: list[str]) -> list[str]:
@@ -116,5 +168,5 @@ def _months(names: list[str]) -> list[str]:
     return [value for value in values if value[0].isdigit()]
 
 
-def _schema_notes(names: list[str]) -> list[str]:
-    return [name for name in names if name.startswith(_SCHEMA_PREFIX)]
+def _notes(names: list[str]) -> list[str]:
+    return [name for name in names if name.startswith(_NOTE_PREFIX)]

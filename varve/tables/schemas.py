@@ -9,17 +9,22 @@ class SchemaMismatchError(ValueError):
 
 def schema_after_append(stored: StructType, incoming: StructType, may_grow: bool) -> StructType:
     """The table's schema once ``incoming`` rows are appended. Columns that they lack read as null."""
-    held, arriving = _types(stored), _types(incoming)
-    retyped = [f"{name} ({held[name]} to {kind})" for name, kind in arriving.items() if held.get(name, kind) != kind]
-    if retyped:
-        raise SchemaMismatchError(f"An append cannot change the type of {', '.join(retyped)}")
-    added = [column for column in incoming if column.name.lower() not in held]
+    require_same_types(stored, incoming)
+    added = [column for column in incoming if column.name.lower() not in _types(stored)]
     if added and not may_grow:
         names = ", ".join(column.name for column in added)
         raise SchemaMismatchError(f"The table has no column {names}; pass merge_schema=True to add it")
     return StructType([*stored.fields, *added])
 
 
+def require_same_types(stored: StructType, other: StructType) -> None:
+    """Refuse to mix rows in which a column of one name has different types."""
+    held = _types(stored)
+    retyped = [f"{name} ({held[name]}, {kind})" for name, kind in _types(other).items() if held.get(name, kind) != kind]
+    if retyped:
+        raise SchemaMismatchError(f"A column cannot have two types: {', '.join(retyped)}")
+
+
 def require_same_columns(stored: StructType, incoming: StructType) -> None:
     """Refuse rows whose column names or types differ from the table's. Their order does not matter."""
     if _types(stored) != _types(incoming):

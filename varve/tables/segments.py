@@ -1,7 +1,5 @@
 """The Parquet folders of a versioned table: ``_write=<id>/_kind=<rows or changes>/<partition>/``."""
 
-import uuid
-from collections import Counter
 from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
@@ -10,28 +8,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from varve.functions.columns import CHANGE_TIME, MONTH_KEY
-from varve.functions.months import month_text
+from varve.functions.columns import quoted
 from varve.operators.merge import CHANGE_TYPE, adds_row, is_present
-from varve.operators.watermarks import change_time
 from varve.sources.literal import literal_rows
-from varve.storage import Folder
-from varve.tables.commits import Commit, Segment
-from varve.tables.writing import measured, rebalanced
+from varve.storage import Draft, Folder, is_visible
+from varve.tables.commits import Commit, Segment, whole_writes
+from varve.tables.writing import NO_SUCCESS_FILE, measured, newest_change, rebalanced
 
 WRITE_ID = "_write"
 PARTITION_VALUE = "_partition"
 
 _KIND, _ROWS, _CHANGES = "_kind", "rows", "changes"
-_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class Written(NamedTuple):
     """The new segments of a write, how many rows it adds and removes, and the segments that list its changes."""
 
-    segments: list[Segment]
-    rows_added: int
+    segments: Sequence[Segment] = ()
+    rows_added: int = 0
     rows_removed: int = 0
     changes: Sequence[Segment] = ()
 
@@ -44,33 +39,47 @@ class SegmentFolder:
         self._spark = folder.spark
 
     def write(self, rows: DataFrame, partition_by: str | None, clustered: bool = False) -> Written:
-        """Store ``rows`` as new segments."""
-        write = uuid.uuid4().hex
-        rows, figures = measured(rebalanced(rows, partition_by, clustered), added=F.count("*"), newest=_newest(rows))
-        rows.write.save(self._folder.path_of(_folder_of(write, _ROWS)), "parquet", None, partition_by, **_NO_MARKER)
+        """Store ``rows`` as new segments. Without rows, nothing is left behind."""
+        write = Draft(self._folder, f"{WRITE_ID}=")
+        rows = rebalanced(rows, partition_by, clustered)
+        rows, figures = measured(rows, added=F.count("*"), newest=newest_change(rows))
+        rows.write.save(f"{write.path}/{_KIND}={_ROWS}", "parquet", partitionBy=partition_by, **NO_SUCCESS_FILE)
         added, newest = figures.get.values()
-        return Written(self._segments(write, _ROWS, partition_by, newest) if added else [], added)
+        if not added:
+            write.discard()
+            return Written()
+        return Written(self._segments(write.id, _ROWS, partition_by, newest), added)
 
     def write_edited(self, edited: DataFrame, partition_by: str | None, clustered: bool, keep_changes: bool) -> Written:
         """Store the result of a merge, update or delete and, if asked, its changes, both in one job."""
-        write = uuid.uuid4().hex
+        write = Draft(self._folder, f"{WRITE_ID}=")
         edited, figures = measured(
             rebalanced(edited, partition_by, clustered),
             added=F.count_if(adds_row()),
             removed=F.count_if(~adds_row()),
-            newest=_newest(edited, is_present()),
+            newest=newest_change(edited, is_present()),
         )
-        is_kept_change = F.col(CHANGE_TYPE).isNotNull() & F.lit(keep_changes)
-        kinds = F.array_compact(F.array(F.when(is_present(), _ROWS), F.when(is_kept_change, _CHANGES)))
+        if keep_changes:
+            kinds = F.array(F.when(is_present(), _ROWS), F.when(F.col(CHANGE_TYPE).isNotNull(), _CHANGES))
+            stored = edited.withColumn(_KIND, F.explode(kinds)).where(F.col(_KIND).isNotNull())
+        else:
+            stored = edited.where(is_present()).withColumn(_KIND, F.lit(_ROWS)).drop(CHANGE_TYPE)
         folders = [_KIND, partition_by] if partition_by else [_KIND]
-        path = self._folder.path_of(f"{WRITE_ID}={write}")
-        edited.withColumn(_KIND, F.explode(kinds)).write.save(path, "parquet", None, folders, **_NO_MARKER)
+        stored.write.save(write.path, "parquet", partitionBy=folders, **NO_SUCCESS_FILE)
         added, removed, newest = figures.get.values()
-        segments = self._segments(write, _ROWS, partition_by, newest)
-        return Written(segments, added, removed, self._segments(write, _CHANGES, partition_by, None))
+        if not added and not removed:
+            write.discard()
+            return Written()
+        segments = self._segments(write.id, _ROWS, partition_by, newest)
+        return Written(segments, added, removed, self._segments(write.id, _CHANGES, partition_by, None))
+
+    def rows(self, segments: Sequence[Segment], schema: StructType, files: Sequence[str] = ()) -> DataFrame:
+        """The rows of ``segments`` under ``schema``; with ``files``, only those in the files of these ids."""
+        scanned = self.scan(segments, schema)
+        return (scanned.where(_is_among(files)) if files else scanned).selectExpr(*map(quoted, schema.names))
 
     def scan(self, segments: Sequence[Segment], schema: StructType) -> DataFrame:
-        """The rows of ``segments`` under ``schema``, followed by the id of the write that each came from."""
+        """Like :meth:`rows`, followed by the id of the write that each row came from."""
         return self._load(segments, _ROWS, "parquet", schema.fields)
 
     def scan_changes(self, segments: Sequence[Segment], schema: StructType) -> DataFrame:
@@ -83,6 +92,10 @@ class SegmentFolder:
         listing = self._load(commit.segments, _ROWS, "binaryFile", [*StructType.fromDDL(_FILE_COLUMNS), *partition])
         return listing.select(WRITE_ID, partition_value(commit.partition_by), F.col("length").alias("size_bytes"))
 
+    def files_written(self, segment: Segment) -> int:
+        """How many files a segment has, retired ones included."""
+        return sum(map(is_visible, self._folder.names(f"{_folder_of(segment.write, _ROWS)}/{segment.partition}")))
+
     def _segments(self, write: str, kind: str, partition_by: str | None, newest: datetime | None) -> list[Segment]:
         folder = _folder_of(write, kind)
         if partition_by:
@@ -95,51 +108,28 @@ class SegmentFolder:
         schema = StructType([*columns, StructField(WRITE_ID, StringType())])
         if not segments:
             return literal_rows(self._spark, [], schema)
-        whole = _whole_writes(segments)
+        whole = whole_writes(segments)
         names = {_folder_of(s.write, kind) + ("" if s.write in whole else f"/{s.partition}") for s in segments}
         paths = [self._folder.path_of(name) for name in sorted(names)]
-        return self._spark.read.load(paths, file_format, schema, basePath=self._folder.path)
+        rows = self._spark.read.load(paths, file_format, schema, basePath=self._folder.path)
+        retired = [file for segment in segments for file in segment.retired]
+        return rows.where(~_is_among(retired)) if retired else rows
 
 
 def partition_value(partition_by: str | None) -> Column:
-    """A row's counterpart of :attr:`Segment.value`."""
-    return (F.col(partition_by) if partition_by else F.lit(None)).cast("string").alias(PARTITION_VALUE)
-
-
-def segments_holding(commit: Commit, scanned: DataFrame) -> list[Segment]:
-    """The segments of a version from which some of the ``scanned`` rows come."""
-    found = scanned.select(WRITE_ID, partition_value(commit.partition_by)).distinct()
-    places = {tuple(place) for place in found.collect()}
-    return [segment for segment in commit.segments if (segment.write, segment.value) in places]
+    """A scanned row's counterpart of :attr:`Segment.value`."""
+    return (F.col(quoted(partition_by)) if partition_by else F.lit(None)).cast("string").alias(PARTITION_VALUE)
 
 
-def segments_after(commit: Commit, watermark: datetime | None) -> list[Segment]:
-    """The segments that may hold a row changed strictly after ``watermark``."""
-    if watermark is None:
-        return list(commit.segments)
-    newer = [s for s in commit.segments if s.newest and datetime.fromisoformat(s.newest) > watermark]
-    if commit.partition_by != MONTH_KEY:
-        return newer
-    return [s for s in newer if (s.value or "") >= month_text(watermark)]
+def file_id() -> Column:
+    """A scanned row's file and the folder around it. It is unique in a table and stays true if the table moves."""
+    return F.substring_index("_metadata.file_path", "/", -2)
 
 
-def recorded_watermark(commit: Commit) -> datetime | None:
-    """The greatest change time among the writes that the table still holds in full."""
-    whole = _whole_writes(commit.segments)
-    times = (datetime.fromisoformat(s.newest) for s in commit.segments if s.newest and s.write in whole)
-    return max(times, default=None)
+def _is_among(files: Sequence[str]) -> Column:
+    """A filter that Spark applies to its list of files, so that the others are never opened."""
+    return file_id().isin(*files)
 
 
 def _folder_of(write: str, kind: str) -> str:
     return f"{WRITE_ID}={write}/{_KIND}={kind}"
-
-
-def _newest(rows: DataFrame, counts: Column | None = None) -> Column:
-    """The aggregate for the greatest change time among the rows that count; null if they have no such column."""
-    time = change_time() if CHANGE_TIME in map(str.lower, rows.columns) else F.lit(None).cast("timestamp_ntz")
-    return F.max(time if counts is None else F.when(counts, time))
-
-
-def _whole_writes(segments: Sequence[Segment]) -> set[str]:
-    present = Counter(segment.write for segment in segments)
-    return {segment.write for segment in segments if present[segment.write] == segment.parts}

@@ -50,5 +50,9 @@ def add_totals(
 
 
 def missing_rows(rows: DataFrame, held: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row for each key of ``rows`` that ``held`` lacks. Repeats are dropped before the join."""
-    return rows.dropDuplicates(list(key)).join(held.select(*key).distinct(), list(key), "anti")
+    """One row for each key of ``rows`` that ``held`` lacks.
+
+    ``held`` is first narrowed to the keys of ``rows``, so it is not shuffled for a batch small enough to broadcast.
+    """
+    known = held.select(*key).join(rows.select(*key), list(key), "semi")
+    return rows.dropDuplicates(list(key)).join(known, list(key), "anti")

@@ -1,21 +1,22 @@
 """A table of Parquet files with numbered versions, all of which stay readable."""
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from varve.functions.columns import quoted
+from varve.functions.months import utc_now
 from varve.operators import merge
 from varve.operators.merge import MergeRule
 from varve.operators.watermarks import changed_after, high_watermark
-from varve.storage import Folder
+from varve.storage import Draft, Folder
 from varve.tables.commits import Commit, CommitLog, Progress, Segment, UnknownVersionError
+from varve.tables.rewrites import Rewrite, files_to_rewrite, is_single_file
 from varve.tables.schemas import SchemaMismatchError, require_same_columns, schema_after_append
-from varve.tables.segments import SegmentFolder, recorded_watermark, segments_after, segments_holding
+from varve.tables.segments import SegmentFolder
 
 
 class AmbiguousMergeError(ValueError):
@@ -47,8 +48,8 @@ class VersionedTable:
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self.log = CommitLog(Folder(spark, f"{self.path}/_commits"))
-        self.data = SegmentFolder(Folder(spark, f"{self.path}/_data"))
+        self.log = CommitLog(Folder(spark, f"{self.path}/commits"))
+        self.data = SegmentFolder(Folder(spark, f"{self.path}/data"))
         self._unborn = Commit(partition_by=partition_by, properties=dict(properties or {}))
 
     def exists(self) -> bool:
@@ -65,7 +66,7 @@ class VersionedTable:
     def read(self, version: int | None = None, after: datetime | None = None) -> DataFrame:
         """The rows of a version under the schema it had; with ``after``, only those changed strictly later."""
         commit = self.snapshot(version)
-        return changed_after(self._rows(commit, segments_after(commit, after)), after)
+        return changed_after(self.data.rows(commit.segments_after(after), commit.schema), after)
 
     def watermark(self) -> datetime | None:
         """The greatest change time; None without rows.
@@ -73,15 +74,15 @@ class VersionedTable:
         The commits record it for each write. Rows are read only where part of a write was since replaced.
         """
         commit = self.log.latest()
-        recorded = recorded_watermark(commit)
-        unsettled = segments_after(commit, recorded)
+        recorded = commit.recorded_watermark()
+        unsettled = commit.segments_after(recorded)
         if not unsettled:
             return recorded
-        return high_watermark(changed_after(self._rows(commit, unsettled), recorded)) or recorded
+        return high_watermark(changed_after(self.data.rows(unsettled, commit.schema), recorded)) or recorded
 
     def may_have_rows_after(self, watermark: datetime) -> bool:
         """False if the commits show that no row was changed after ``watermark``."""
-        return bool(segments_after(self.snapshot(), watermark))
+        return bool(self.snapshot().segments_after(watermark))
 
     def position_of(self, writer: str) -> int | None:
         """The last position that ``writer`` committed; None if it never has."""
@@ -140,7 +141,7 @@ class VersionedTable:
         schema_after_append(base.schema, rows.schema, may_grow=False)
         written = self.data.write(rows.where(F.col(base.partition_by).isin(*values)), base.partition_by)
         kept = [segment for segment in base.segments if segment.value not in values]
-        removed = self._rows(base, [segment for segment in base.segments if segment.value in values]).count()
+        removed = self.data.rows([segment for segment in base.segments if segment.value in values], base.schema).count()
         self.commit(base, "replace_partitions", [*kept, *written.segments], written.rows_added, removed)
         return written.rows_added
 
@@ -158,19 +159,17 @@ class VersionedTable:
     def delete(self, condition: str) -> None:
         """Remove, in one version, the rows for which the SQL ``condition`` is true."""
         base = self.snapshot()
-        touched = self._segments_where(base, condition)
-        self._rewrite(base, "delete", touched, merge.delete_rows(self._rows(base, touched), condition))
+        rewrite = files_to_rewrite(self.data, base, lambda rows: rows.where(condition))
+        self._commit_edit(base, "delete", rewrite, merge.delete_rows(rewrite.rows, condition))
 
     def update(self, values: Mapping[str, str], condition: str = "true") -> None:
         """Set columns to SQL expressions, in one version, in the rows for which ``condition`` is true."""
         base = self.snapshot()
-        touched = self._segments_where(base, condition)
-        self._rewrite(base, "update", touched, merge.update_rows(self._rows(base, touched), values, condition))
+        rewrite = files_to_rewrite(self.data, base, lambda rows: rows.where(condition))
+        self._commit_edit(base, "update", rewrite, merge.update_rows(rewrite.rows, values, condition))
 
     def merge(self, source: DataFrame, rule: MergeRule, progress: Progress | None = None) -> None:
-        """Apply ``source`` by ``rule`` in one version.
-
-        A scan of the key columns finds the segments that hold a matching row. Only those are rewritten.
+        """Apply ``source`` by ``rule`` in one version. Only the files that hold a matching row are rewritten.
 
         Raises:
             AmbiguousMergeError: If several source rows match one target row.
@@ -181,18 +180,13 @@ class VersionedTable:
         if not base.exists:
             self.append(merge.rows_to_insert(source, rule), progress=progress)
             return
-        with Folder(self.spark, self.path).scratch() as name:
-            touched, steady = base.segments, source
-            if len(touched) > 1 or not rule.grouped:
-                # A source that is read more than once is stored first, so that it is the same each time.
-                source.write.parquet(f"{self.path}/{name}")
-                steady = self.spark.read.schema(source.schema).parquet(f"{self.path}/{name}")
-            if len(touched) > 1:
-                touched = segments_holding(base, merge.matched_rows(self.data.scan(touched, base.schema), steady, rule))
-            target = self._rows(base, touched)
-            if not rule.grouped and not merge.ambiguous_keys(target, steady, rule).isEmpty():
-                raise AmbiguousMergeError(self.path, merge.ambiguous_keys(target, source, rule))
-            self._rewrite(base, "merge", touched, merge.merge_rows(target, steady, rule), progress)
+        with Draft(Folder(self.spark, self.path)) as scratch:
+            # A source that is read more than once is stored first, so that it is the same each time.
+            steady = source if rule.grouped and is_single_file(self.data, base) else scratch.hold(source)
+            rewrite = files_to_rewrite(self.data, base, lambda rows: merge.matched_rows(rows, steady, rule))
+            if not rule.grouped and not merge.ambiguous_keys(rewrite.rows, steady, rule).isEmpty():
+                raise AmbiguousMergeError(self.path, merge.ambiguous_keys(rewrite.rows, source, rule))
+            self._commit_edit(base, "merge", rewrite, merge.merge_rows(rewrite.rows, steady, rule), progress)
 
     def commit(
         self,
@@ -209,7 +203,7 @@ class VersionedTable:
             replace(
                 base,
                 version=base.version + 1,
-                committed_at=max(base.committed_at, datetime.now(UTC).replace(tzinfo=None)),
+                committed_at=max(base.committed_at, utc_now()),
                 operation=operation,
                 schema=base.schema.toNullable(),
                 segments=tuple(segments),
@@ -225,22 +219,11 @@ class VersionedTable:
         latest = self.log.latest()
         return latest if latest.exists else self._unborn
 
-    def _rows(self, commit: Commit, segments: Sequence[Segment]) -> DataFrame:
-        return self.data.scan(segments, commit.schema).selectExpr(*map(quoted, commit.schema.names))
-
-    def _segments_where(self, base: Commit, condition: str) -> list[Segment]:
-        return segments_holding(base, self.data.scan(base.segments, base.schema).where(condition))
-
-    def _rewrite(
-        self,
-        base: Commit,
-        operation: str,
-        touched: Sequence[Segment],
-        edited: DataFrame,
-        progress: Progress | None = None,
+    def _commit_edit(
+        self, base: Commit, operation: str, rewrite: Rewrite, edited: DataFrame, progress: Progress | None = None
     ) -> None:
-        """Commit ``edited`` in place of the ``touched`` segments. If no row changes, they stay."""
+        """Commit ``edited`` in place of the rows of ``rewrite``. If no row changes, their files stay."""
         clustered = operation != "merge"
         new, added, removed, changes = self.data.write_edited(edited, base.partition_by, clustered, base.change_feed_on)
-        segments = sorted(set(base.segments).difference(touched).union(new)) if added or removed else base.segments
+        segments = [*rewrite.kept, *new] if added or removed else base.segments
         self.commit(base, operation, segments, added, removed, progress, tuple(changes))

@@ -1,6 +1,12 @@
 """Shaping and measuring rows on their way into files."""
 
 from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+from varve.functions.columns import CHANGE_TIME
+from varve.operators.watermarks import change_time
+
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 def rebalanced(rows: DataFrame, partition_by: str | None, clustered: bool = False) -> DataFrame:
@@ -20,3 +26,9 @@ def measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation
     """
     observation = Observation()
     return rows.observe(observation, *[metric.alias(name) for name, metric in metrics.items()]), observation
+
+
+def newest_change(rows: DataFrame, counts: Column | None = None) -> Column:
+    """The aggregate for the greatest change time among the rows that count; null if they have no such column."""
+    time = change_time() if CHANGE_TIME in map(str.lower, rows.columns) else F.lit(None).cast("timestamp_ntz")
+    return F.max(time if counts is None else F.when(counts, time))
