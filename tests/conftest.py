@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 from tests import awkward_data
 from varve.sources.database import Database
 
+# Thousands of tiny jobs end before the JVM's optimising compiler could pay off.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,7 +21,7 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} {QUICK_JVM}",
         "spark.checkpoint.dir": str(home / "shared"),
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.sql.shuffle.partitions": "4",
@@ -26,7 +29,8 @@ def spark(tmp_path_factory):
         # Far from UTC and with summer time, so that a time which passes through a zone shows up.
         "spark.sql.session.timeZone": "America/Santiago",
     }
-    session = SparkSession.builder.master("local[*]").appName("varve-tests").config(map=settings).getOrCreate()
+    # A task gets two tries, as it gets several on a cluster.
+    session = SparkSession.builder.master("local[*, 2]").appName("varve-tests").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

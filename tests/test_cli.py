@@ -9,6 +9,7 @@ from varve.cli import build_parser, main
 from varve.plans.analyses import ANALYSES
 from varve.plans.gold import GOLD_REPORTS
 from varve.plans.lake import Lake
+from varve.plans.loads import Load, Mode
 from varve.queries import streams
 from varve.queries.common import CURRENT_ORDERS_SQL
 from varve.sources import catalog
@@ -56,6 +57,28 @@ def test_a_load_that_cannot_start_says_why(spark, tmp_path, capsys, options, com
     assert complaint in capsys.readouterr().err
 
 
+def test_the_months_that_reconcile_names_are_in_sync_after_a_backfill(spark, tmp_path, awkward_extracts, capsys):
+    seen_so_far = ExtractFolder(spark, awkward_extracts).as_of(at("2024-09-15"))
+    Load(Mode.FULL, at("2024-09-15")).fill(Lake(spark, tmp_path).landing, seen_so_far, catalog.VERSION_IDS)
+    places = f"--lake {tmp_path} --extracts {awkward_extracts}"
+
+    def verdict_on_orders() -> list[str]:
+        assert varve(f"reconcile {places}") == 0
+        return capsys.readouterr().out.splitlines()[0].removeprefix(f"{catalog.ORDERS}:").split()
+
+    first, *_, last = verdict_on_orders()
+    backfill = f"--mode backfill --months {first} {last} --tables {catalog.ORDERS} --layers landing"
+    assert varve(f"load {places} {backfill}") == 0
+    assert verdict_on_orders() == ["in", "sync"]
+
+
+def test_a_lookback_load_holds_each_version_once(spark, tmp_path, awkward_extracts):
+    for _ in range(2):
+        assert varve(f"lookback sales_customer --table {tmp_path} --extracts {awkward_extracts}") == 0
+    versions = VersionedTable(spark, tmp_path).read().select("customerid", "modifieddate")
+    assert_matches_sql(versions, "SELECT DISTINCT customerid, modifieddate FROM sales_customer", awkward_extracts)
+
+
 def test_sql_sees_all_layers(spark, root, tmp_path):
     text = "SELECT name FROM sales_store UNION ALL SELECT name FROM silver_sales_store"
     assert varve(f"sql --lake {root} '{text}' --append-to {tmp_path}") == 0
@@ -64,8 +87,9 @@ def test_sql_sees_all_layers(spark, root, tmp_path):
 
 
 @pytest.mark.parametrize("name", ANALYSES)
-def test_every_report_can_be_built_from_bronze(spark, root, name):
-    assert varve(f"report {name} --lake {root}") == 0
+def test_every_report_can_be_built(spark, root, awkward_extracts, name):
+    source = f"--extracts {awkward_extracts}" if name.startswith("web_order") else ""
+    assert varve(f"report {name} --lake {root} {source}") == 0
     assert Lake(spark, root).gold.table(name).snapshot().rows_total > 0
 
 
@@ -131,6 +155,13 @@ def test_car_streams_read_json_files(spark, tmp_path, database, configure):
     assert stored("counts", "situation", "line_count") == bag([("sold", 1)])
 
 
+def test_validated_orders_and_their_quarantine_share_the_landed_rows(spark, root, tmp_path):
+    tables = f"--table {tmp_path}/good --quarantine {tmp_path}/bad --checkpoint {tmp_path}/progress"
+    assert varve(f"stream validated-orders --lake {root} {tables} --until-caught-up") == 0
+    stored = sum(VersionedTable(spark, tmp_path / name).read().count() for name in ("good", "bad"))
+    assert stored == Lake(spark, root).landing.read(catalog.ORDERS).count()
+
+
 PARQUET_STREAMS = {
     "latest-cars": streams.LATEST_CARS_SQL,
     "silver-orders": streams.SILVER_ORDERS_SQL,

@@ -52,30 +52,44 @@ def test_only_one_complete_object_has_members(spark):
     # Broken on purpose; made up for the test.
     broken = ["", "7", "null", "[]", '[{"a":1}]', '{"a":1', '{"a":1}x', '{"a":1},{"b":2}', '{"a":1}]', "{'a':1}"]
     broken += ['{"a":01}', '{"a":1.}', '{"a":NaN}', '{"a":1,}', '{a:1}', '{"a":"\\x"}', None]
-    members = values(spark, [(text,) for text in broken], "text string", json_objects.object_members("text"))
-    assert dict(zip(broken, members)) == dict.fromkeys(broken)
+    texts = literal_rows(spark, [(text,) for text in broken], "text string")
+    parsed = json_objects.with_object(texts, "text", "fields", {"a": "string", "b": "variant"})
+    assert bag(parsed.select("*", json_objects.object_members("text"))) == bag((text, None, None) for text in broken)
 
 
 @pytest.mark.parametrize(
-    ("text", "as_text", "as_number"),
+    ("text", "as_text", "as_number", "as_integer"),
     [
-        ('{"a": 12.50}', "12.50", "12.50"),
-        ('{"a":-1E+400}', "-1E+400", "-1E+400"),
-        ('{"a": "7"}', "7", None),
-        ('{"a": "x\\": 5"}', 'x": 5', None),
-        ('{"a": 1, "a": "last"}', "last", None),
-        ('{"a": {"b": 1.10}}', '{"b":1.10}', None),
-        ('{"b": {"a": 1}}', None, None),
-        ('{"a": true}', "true", None),
+        ('{"a": 7}', "7", "7", 7),
+        ('{"a": -0}', "-0", "-0", 0),
+        ('{"b": 0.5, "a": 7}', "7", "7", 7),
+        ('{"a": 7.0}', "7.0", "7.0", None),
+        ('{"a": 12.50}', "12.50", "12.50", None),
+        ('{"a":-1E+400}', "-1E+400", "-1E+400", None),
+        (f'{{"a": {10**45}}}', str(10**45), str(10**45), None),
+        ('{"a": "7"}', "7", None, None),
+        ('{"a": "x\\": 5.0"}', 'x": 5.0', None, None),
+        ('{"a": 1, "a": "last"}', "last", None, None),
+        ('{"a": {"b": 1.10}}', '{"b":1.10}', None, None),
+        ('{"a": 1, "a": null}', None, None, None),
+        ('{"a": true}', "true", None, None),
     ],
 )
-def test_json_values_keep_their_kind_and_digits(spark, text, as_text, as_number):
-    value = json_objects.member_value(json_objects.object_members("text"), "a")
-    both = F.array(json_objects.value_text(value), json_objects.number_text(value))
-    assert values(spark, [(text,)], "text string", both) == [[as_text, as_number]]
+def test_json_values_keep_their_kind_and_digits(spark, text, as_text, as_number, as_integer):
+    rows = literal_rows(spark, [(text,)], "text string")
+    for kind in ("string", "variant"):
+        rows = json_objects.with_object(rows, "text", kind, {"a": kind})
+    member = json_objects.last_per_key(json_objects.object_members("text"))[0]["value"]
+    readings = rows.select(
+        json_objects.value_text(F.col("string.a")),
+        json_objects.value_text(member),
+        json_objects.number_text(member),
+        json_objects.integer_value(F.col("variant.a")),
+    )
+    assert readings.first() == (as_text, as_text, as_number, as_integer)
 
 
 def test_very_long_objects_are_read_whole(spark):
     text = json.dumps({**{f"text{n}": '\\"' * 5 for n in range(20_000)}, "long": 'x"' * 200_000, "last": 1.5})
-    last = json_objects.number_text(json_objects.member_value(json_objects.object_members("text"), "last"))
+    last = json_objects.number_text(F.element_at(json_objects.object_members("text"), -1)["value"])
     assert values(spark, [(text,)], "text string", last) == ["1.5"]

@@ -129,6 +129,14 @@ def test_a_backfill_brings_late_rows_of_its_months_into_every_layer(lake, source
         Load(Mode.BACKFILL, at("2024-10-01"))
 
 
+def test_loading_one_table_refreshes_the_reports_that_read_it(spark, lake, awkward_extracts):
+    extracts = ExtractFolder(spark, awkward_extracts)
+    FULL.run(extracts, lake, [catalog.CARDS]).raise_on_problems()
+    assert lake.gold.table_names() == []
+    FULL.run(extracts, lake, [catalog.ORDERS]).raise_on_problems()
+    assert lake.gold.table_names() == ["sales_per_card_type"]
+
+
 def test_a_new_source_column_is_loaded_only_with_consent(lake, source):
     FULL.run(source, lake, [CURRENCIES])
     source.rows.append(("c", "2024-09-20"))

@@ -40,9 +40,11 @@ def test_a_hot_key_is_split_in_a_join_to_a_grouped_table(spark, as_if_large, ske
     assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max("value"), F.sum("weight")))
 
 
-def test_a_hot_key_is_split_in_a_merge(spark, as_if_large, skewed):
-    source = spark.range(ROWS).selectExpr("id AS key", "0L AS value")
-    assert "skew=true" in final_plan(merge_rows(skewed, source, MergeRule(on=["key"])))
+@pytest.mark.parametrize("hot_side", ["target", "source"])
+def test_a_hot_key_is_split_in_a_merge(spark, as_if_large, skewed, hot_side):
+    even = spark.range(1, ROWS).selectExpr("id AS key", "0L AS value")
+    sides = {"target": even, "source": even, hot_side: skewed}
+    assert "skew=true" in final_plan(merge_rows(**sides, rule=MergeRule(on=["key"])))
 
 
 def test_a_hot_month_is_written_by_several_tasks(spark, tmp_path, as_if_large, skewed):

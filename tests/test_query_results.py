@@ -1,39 +1,50 @@
 """Every job that has a SQL statement beside it returns exactly what DuckDB gives for that statement."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.support import assert_matches_sql
 from varve.queries import gold, loads, merges, quality, reports, silver, sql_access, streams, versions
 
-JOBS = [
-    (module, name, job)
-    for module in (silver, gold, reports, quality, versions, merges, sql_access, streams, loads)
+# The statement of the job ``name`` is the constant ``NAME_SQL`` of its module.
+STATEMENTS = {
+    job: getattr(module, f"{name.upper()}_SQL", None)
+    for module in (loads, streams, merges, versions, sql_access, quality, reports, gold, silver)
     for name, job in inspect.getmembers(module, inspect.isfunction)
     if job.__module__ == module.__name__ and not name.startswith("_") and not name.endswith("_sql")
-]
-STATED_JOBS = [
-    pytest.param(job, getattr(module, f"{name.upper()}_SQL"), id=f"{module.__name__.rpartition('.')[2]}.{name}")
-    for module, name, job in JOBS
-    if hasattr(module, f"{name.upper()}_SQL")
-]
+}
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The outcome of each selected case. One job leaves most cores idle, so several run at a time."""
+
+    def compare(job, folder):
+        assert_matches_sql(job(spark, folder), STATEMENTS[job], folder)
+
+    cases = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["job"], case["extracts"]): pool.submit(compare, case["job"], request.getfixturevalue(case["extracts"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("job", [job for job, sql in STATEMENTS.items() if sql])
 @pytest.mark.parametrize("extracts", ["medium_extracts", "awkward_extracts"])
-@pytest.mark.parametrize(("job", "sql"), STATED_JOBS)
-def test_job_matches_its_sql(spark, request, job, sql, extracts):
-    folder = request.getfixturevalue(extracts)
-    assert_matches_sql(job(spark, folder), sql, folder)
+def test_job_matches_its_sql(comparisons, job, extracts):
+    comparisons[job, extracts].result()
 
 
 def test_only_jobs_with_clock_times_sizes_or_estimates_lack_sql():
-    unstated = {name for module, name, _ in JOBS if not hasattr(module, f"{name.upper()}_SQL")}
-    assert unstated == {
-        "history",
-        "detail_properties",
-        "compaction",
-        "changes_of_writes",
-        "order_profile",
-        "load_anomalies",
+    assert {job for job, sql in STATEMENTS.items() if not sql} == {
+        versions.history,
+        versions.detail_properties,
+        versions.compaction,
+        merges.changes_of_writes,
+        quality.order_profile,
+        quality.load_anomalies,
     }

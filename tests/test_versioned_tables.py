@@ -4,6 +4,7 @@ import shutil
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from varve.tables import inspection, rewrites
 from varve.tables.commits import ConcurrentWriteError, Progress, UnknownVersionError
 from varve.tables.compaction import compact
 from varve.tables.schemas import SchemaMismatchError
-from varve.tables.upserts import upsert_latest
+from varve.tables.upserts import newer_wins
 from varve.tables.versioned import AmbiguousMergeError, VersionedTable
 
 FIRST = [("A", 300), ("B", 250), ("C", 150)]
@@ -120,6 +121,17 @@ def test_a_write_that_fails_halfway_is_never_seen(spark, four_files):
     assert bag(four_files.read()) == bag((key, 0) for key in range(40))
 
 
+def test_a_task_that_is_lost_halfway_and_retried_counts_once(spark, monthly):
+    def lost_on_first_try(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose")
+
+    rows = spark.range(0, 50_000, numPartitions=2).mapInArrow(lost_on_first_try, "id bigint")
+    assert monthly.append(rows.withColumn(MONTH_KEY, F.lit("2024-01")), clustered=True) == 50_000
+    assert monthly.read().count() == 50_000
+
+
 def test_the_second_of_two_writers_is_refused(spark, table, prices):
     table.append(prices(FIRST))
     outdated = table.snapshot()
@@ -170,6 +182,13 @@ def test_an_edit_rewrites_only_the_files_that_it_touches(spark, four_files):
     assert bag(four_files.read(0)) == bag((key, 0) for key in range(40))
 
 
+@pytest.mark.parametrize("source", [[], [(None, 1)], [(None, 1), (39, 1)]])
+def test_a_grouped_merge_finds_a_null_key_in_any_file(spark, four_files, source):
+    four_files.append(literal_rows(spark, [(None, 0)], "id bigint, value int"))
+    four_files.merge(literal_rows(spark, source, "id bigint, value int"), MergeRule(on=["id"], grouped=True))
+    assert bag(four_files.read()) == bag({**dict.fromkeys([None, *range(40)], 0), **dict(source)}.items())
+
+
 def test_a_segment_that_would_lose_too_many_files_is_rewritten_whole(four_files, monkeypatch):
     monkeypatch.setattr(rewrites, "MAX_RETIRED_FILES", 1)
     four_files.delete("id IN (0, 10, 20)")
@@ -187,8 +206,8 @@ def test_an_edited_table_can_be_copied_elsewhere_and_compacted(spark, four_files
 
 
 def test_an_updated_row_leaves_its_month_and_an_older_version_does_not_return(monthly, events):
-    upsert_latest(monthly, events((1, "2024-01-05"), (2, "2024-02-05")), ["id"], ["modifieddate"])
-    upsert_latest(monthly, events((1, "2024-03-05"), (2, "2024-01-05")), ["id"], ["modifieddate"])
+    monthly.merge(events((1, "2024-01-05"), (2, "2024-02-05")), newer_wins(["id"], ["modifieddate"]))
+    monthly.merge(events((1, "2024-03-05"), (2, "2024-01-05")), newer_wins(["id"], ["modifieddate"]))
     assert bag(monthly.read().select("id", MONTH_KEY)) == bag([(1, "2024-03"), (2, "2024-02")])
 
 

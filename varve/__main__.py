@@ -1,4 +1,4 @@
-"""The file to hand to ``spark-submit``, and what ``python -m varve`` runs."""
+"""What ``python -m varve`` runs."""
 
 import sys
 

@@ -11,8 +11,9 @@ from varve.functions.columns import timestamp_literal
 from varve.models import delays, demand
 from varve.plans.analyses import ANALYSES
 from varve.plans.lake import Lake
-from varve.plans.sql_reports import sql_over_paths
+from varve.plans.sql_reports import sql_over_lake
 from varve.sources import catalog
+from varve.sources.extracts import ExtractFolder
 from varve.tables.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -24,7 +25,9 @@ def add_commands(commands: Commands) -> None:
     sql.add_argument("text", help="a query over the tables by their folder names, such as silver_sales_store")
     sql.add_argument("--append-to", help="a versioned table that gets the result instead of the screen")
 
-    add_command(commands, "report", _report, lake=True).add_argument("names", nargs="+", choices=ANALYSES)
+    report = add_command(commands, "report", _report, lake=True)
+    report.add_argument("names", nargs="+", choices=ANALYSES, metavar="name", help="any of %(choices)s")
+    report.add_argument("--extracts", help="a folder of Parquet extracts to read instead of bronze")
 
     models = add_group(commands, "model", "Fit or apply a model.")
     train = add_command(models, "train-delays", _train_delays, lake=True)
@@ -39,9 +42,7 @@ def add_commands(commands: Commands) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run SQL over the tables of all layers."""
-    for layer in Lake(spark, args.lake).layers:
-        layer.create_views()
-    result = sql_over_paths(spark, args.text)
+    result = sql_over_lake(Lake(spark, args.lake), args.text)
     if args.append_to:
         logger.info("%d rows appended", VersionedTable(spark, args.append_to).append(result))
     else:
@@ -51,8 +52,9 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Build reports or checks from bronze, and store each as a gold table of its name."""
     lake = Lake(spark, args.lake)
+    tables = ExtractFolder(spark, args.extracts) if args.extracts else lake.bronze
     for name in args.names:
-        _publish(lake, name, ANALYSES[name](lake.bronze))
+        _publish(lake, name, ANALYSES[name](tables))
 
 
 def _train_delays(spark: SparkSession, args: Namespace) -> None:

@@ -1,38 +1,55 @@
-"""The command that loads the layers."""
+"""The commands that load the layers, and those that find and catch late rows."""
 
+import logging
 from argparse import Namespace
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
 from varve.cli.common import Commands, UsageError, add_command, configured_database, moment
-from varve.functions.columns import timestamp_literal
+from varve.functions.columns import MONTH_KEY, timestamp_literal
 from varve.functions.months import month_range, utc_now
 from varve.plans.lake import LANDING, LAYERS, Lake, Layer
 from varve.plans.loads import Load, Mode
+from varve.plans.repairs import load_with_lookback
+from varve.quality.lateness import differing_months
+from varve.sources.catalog import VERSION_IDS
 from varve.sources.database import Database
 from varve.sources.extracts import ExtractFolder
 from varve.tables.versioned import VersionedTable
 
+logger = logging.getLogger(__name__)
+
 
 def add_commands(commands: Commands) -> None:
-    """Add ``load``."""
-    parser = add_command(commands, "load", _load, lake=True)
-    parser.add_argument("--mode", required=True, type=Mode, choices=list(Mode))
-    parser.add_argument("--load-time", type=moment, help="the stamp of the written rows (default: now, in UTC)")
-    parser.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS, help="default: all, in order")
-    parser.add_argument("--tables", nargs="+", help="source tables such as sales_store (default: all)")
-    parser.add_argument("--extracts", help="a folder of Parquet extracts to read instead of the database")
-    parser.add_argument("--months", nargs=2, metavar=("FIRST", "LAST"), help="the yyyy-MM range of a backfill")
-    parser.add_argument("--merge-schema", action="store_true", help="let an incremental load add new columns")
-    parser.add_argument("--parallel-tables", type=int, default=Load.parallel_tables)
-    parser.add_argument("--outcomes", help="a versioned table to which the outcome of each table is appended")
+    """Add ``load``, ``reconcile`` and ``lookback``."""
+    load = add_command(commands, "load", _load, lake=True)
+    load.add_argument("--mode", required=True, type=Mode, choices=list(Mode))
+    load.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS, help="default: all, in order")
+    load.add_argument("--tables", nargs="+", help="source tables such as sales_store (default: all)")
+    load.add_argument("--months", nargs=2, metavar=("FIRST", "LAST"), help="the yyyy-MM range of a backfill")
+    load.add_argument("--merge-schema", action="store_true", help="let an incremental load add new columns")
+    load.add_argument("--parallel-tables", type=int, default=Load.parallel_tables)
+    load.add_argument("--outcomes", help="a versioned table to which the outcome of each table is appended")
+
+    reconcile = add_command(commands, "reconcile", _reconcile, lake=True)
+
+    lookback = add_command(commands, "lookback", _lookback)
+    lookback.add_argument("name", choices=VERSION_IDS, help="the source table")
+    lookback.add_argument("--table", required=True, help="the path of the versioned table to write")
+    lookback.add_argument("--days", type=int, default=30, help="how far to look behind the watermark (default: 30)")
+
+    for parser in (load, reconcile, lookback):
+        parser.add_argument("--extracts", help="a folder of Parquet extracts to read instead of the database")
+    for parser in (load, lookback):
+        parser.add_argument("--load-time", type=moment, default=utc_now(), help="the rows' stamp (default: now, UTC)")
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Take the source tables through landing, bronze and silver to the gold reports."""
     try:
         months = month_range(*args.months) if args.months else ()
-        load = Load(args.mode, args.load_time or utc_now(), months, args.merge_schema, args.parallel_tables)
+        load = Load(args.mode, args.load_time, months, args.merge_schema, args.parallel_tables)
     except ValueError as mistake:
         raise UsageError(str(mistake)) from mistake
     lake = Lake(spark, args.lake)
@@ -48,8 +65,27 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     report.raise_on_problems()
 
 
+def _reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Print the months in which the landed orders, lines and customers differ from the source."""
+    source, landing = _source(spark, args), Lake(spark, args.lake).landing
+    for name, version_id in VERSION_IDS.items():
+        months = differing_months(source.read(name), landing.read(name), version_id)
+        print(f"{name}: {' '.join(months) or 'in sync'}")
+
+
+def _lookback(spark: SparkSession, args: Namespace) -> None:
+    """Append each version of a source table's rows once, those that came a little late included."""
+    table, rows = VersionedTable(spark, args.table, MONTH_KEY), _source(spark, args).read(args.name)
+    added = load_with_lookback(table, rows, VERSION_IDS[args.name], timedelta(days=args.days), args.load_time)
+    logger.info("%s: %d rows written", args.name, added)
+
+
 def _first_input(lake: Lake, args: Namespace) -> Database | ExtractFolder | Layer:
     """What the first of the chosen layers reads."""
     if LANDING not in args.layers:
         return lake.layers[min(map(LAYERS.index, args.layers)) - 1]
-    return ExtractFolder(lake.spark, args.extracts) if args.extracts else configured_database(lake.spark)
+    return _source(lake.spark, args)
+
+
+def _source(spark: SparkSession, args: Namespace) -> Database | ExtractFolder:
+    return ExtractFolder(spark, args.extracts) if args.extracts else configured_database(spark)

@@ -24,6 +24,8 @@ def add_commands(commands: Commands) -> None:
     _add_job(jobs, "car-counts", _car_counts).add_argument("--window", default=cars.DEFAULT_WINDOW)
     _add_job(jobs, "latest-cars", _latest_cars)
     _add_job(jobs, "silver-orders", _silver_orders, lake=True)
+    validated = _add_job(jobs, "validated-orders", _validated_orders, lake=True)
+    validated.add_argument("--quarantine", required=True, help="a table for the rows that break a rule")
     _add_job(jobs, "current-orders", _current_orders, lake=True)
     _add_job(jobs, "country-sales", _country_sales, lake=True)
 
@@ -77,6 +79,12 @@ def _silver_orders(spark: SparkSession, args: Namespace) -> None:
     orders.to_silver_orders(_landed_orders(spark, args), table, _run(args)).awaitTermination()
 
 
+def _validated_orders(spark: SparkSession, args: Namespace) -> None:
+    """Clean the landed orders into a table, and set aside those that break a rule."""
+    tables = VersionedTable(spark, args.table, MONTH_KEY), VersionedTable(spark, args.quarantine)
+    orders.to_validated_orders(_landed_orders(spark, args), *tables, _run(args)).awaitTermination()
+
+
 def _current_orders(spark: SparkSession, args: Namespace) -> None:
     """Keep the highest revision of each landed order."""
     table = VersionedTable(spark, args.table, MONTH_KEY)

@@ -1,4 +1,8 @@
-"""One row per key out of appended versions and repeats."""
+"""One row per key out of appended versions and repeats.
+
+These are aggregations and not windows, so a hot key shrinks to one row per task before the shuffle.
+The ``order`` columns must not be null.
+"""
 
 from collections.abc import Sequence
 
@@ -11,20 +15,45 @@ from varve.functions.columns import quoted
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], *extras: Column) -> DataFrame:
     """Each key's row with the greatest ``order``, plus any further aggregates over all the key's rows.
 
-    This is an aggregation and not a window, so a hot key shrinks to one row per task before the shuffle,
-    and columns that the caller does not use are never read. The ``order`` columns must not be null.
+    Each column is picked by itself, so those that the caller does not use are never read.
     """
-    return _pick_per_key(rows, key, order, "max_by", extras)
+    return _pick_columns(rows, key, order, "max_by", extras)
 
 
 def earliest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the least ``order``; see :func:`latest_per_key`."""
-    return _pick_per_key(rows, key, order, "min_by", ())
+    return _pick_columns(rows, key, order, "min_by", ())
+
+
+def latest_whole_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str], *extras: Column) -> DataFrame:
+    """:func:`latest_per_key` for a caller that keeps every column. On rows with text it is about twice as fast."""
+    return _pick_whole_row(rows, key, F.max_by(_packed(rows, key), F.expr(_rank(order))), extras)
+
 
+def any_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One of each key's rows: ``dropDuplicates`` at the speed of :func:`latest_whole_rows`."""
+    return _pick_whole_row(rows, key, F.first(_packed(rows, key)), ())
 
-def _pick_per_key(
+
+def _pick_columns(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: str, extras: Sequence[Column]
 ) -> DataFrame:
-    rank = quoted(order[0]) if len(order) == 1 else f"struct({', '.join(map(quoted, order))})"
-    values = [quoted(name) for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*[F.expr(f"{pick}({name}, {rank}) AS {name}") for name in values], *extras)
+    picked = [F.expr(f"{pick}({name}, {_rank(order)}) AS {name}") for name in _values(rows, key)]
+    return rows.groupBy(*key).agg(*picked, *extras)
+
+
+def _pick_whole_row(rows: DataFrame, key: Sequence[str], pick: Column, extras: Sequence[Column]) -> DataFrame:
+    picked = rows.groupBy(*key).agg(pick.alias("_row"), *extras)
+    return picked.select(["_row.*" if name == "_row" else quoted(name) for name in picked.columns])
+
+
+def _packed(rows: DataFrame, key: Sequence[str]) -> Column:
+    return F.expr(f"struct({', '.join(_values(rows, key))})")
+
+
+def _values(rows: DataFrame, key: Sequence[str]) -> list[str]:
+    return [quoted(name) for name in rows.columns if name not in key]
+
+
+def _rank(order: Sequence[str]) -> str:
+    return quoted(order[0]) if len(order) == 1 else f"struct({', '.join(map(quoted, order))})"

@@ -44,11 +44,6 @@ class MergeRule:
     insert_when: str = "true"
     grouped: bool = False
 
-    def keys_match(self) -> Column:
-        """The join condition between ``target`` and ``source``."""
-        equals = "<=>" if self.grouped else "="
-        return F.expr(" AND ".join(f"target.{key} {equals} source.{key}" for key in map(quoted, self.on)))
-
     def insert_values(self, source: DataFrame) -> Mapping[str, str]:
         """The columns that an insert fills, with their expressions."""
         if self.insert is not None:
@@ -73,13 +68,13 @@ def is_present() -> Column:
 def ambiguous_keys(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
     """The keys for which several source rows match a target row, with the row counts of both sides."""
     offered = source.groupBy(*rule.on).agg(F.expr("count(*) AS source_rows")).where("source_rows > 1")
-    matched = target.alias("target").join(offered.alias("source"), rule.keys_match()).select("source.*")
-    return matched.groupBy(*matched.columns).agg(F.expr("count(*) AS target_rows"))
+    return offered.join(target.groupBy(*rule.on).agg(F.expr("count(*) AS target_rows")), list(rule.on))
 
 
 def matched_rows(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
     """The target rows that a source row matches."""
-    return target.alias("target").join(source.alias("source"), rule.keys_match(), "semi")
+    keys = _one_per_key(source.select(*rule.on), rule)
+    return target.alias("target").join(keys.alias("source"), _keys_match(rule), "semi")
 
 
 def rows_to_insert(source: DataFrame, rule: MergeRule) -> DataFrame:
@@ -116,13 +111,29 @@ def delete_rows(target: DataFrame, condition: str) -> DataFrame:
 
 def _pair_up(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
     """The full outer join of both sides, as the structs ``target`` and ``source``."""
-    targets, sources = target.selectExpr("struct(*) AS target"), source.selectExpr("struct(*) AS source")
+    targets, sources, same_key = _nested(target, "target"), _nested(source, "source"), _keys_match(rule)
     if rule.grouped:
-        return targets.join(sources, rule.keys_match(), "full")
+        return targets.join(sources, same_key, "full")
     # Spark cannot split a hot key in a full outer join, but it can in its two halves.
-    known_keys = target.select(*rule.on).distinct().selectExpr("struct(*) AS target")
-    unmatched = sources.join(known_keys.hint("rebalance"), rule.keys_match(), "anti")
-    return targets.join(sources, rule.keys_match(), "left").unionByName(unmatched, allowMissingColumns=True)
+    kept = targets.join(_nested(_one_per_key(source, rule), "source"), same_key, "left")
+    new = sources.join(_nested(_one_per_key(target.select(*rule.on), rule), "target"), same_key, "anti")
+    return kept.unionByName(new, allowMissingColumns=True)
+
+
+def _nested(rows: DataFrame, name: str) -> DataFrame:
+    return rows.selectExpr(f"struct(*) AS {name}")
+
+
+def _one_per_key(rows: DataFrame, rule: MergeRule) -> DataFrame:
+    """One row for each key that can match. As the right side of a join it has no hot key."""
+    if rule.grouped:
+        return rows
+    return rows.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in rule.on)).dropDuplicates(list(rule.on))
+
+
+def _keys_match(rule: MergeRule) -> Column:
+    """Null-safe, for the reason given in :func:`varve.operators.joins.lookup`."""
+    return F.expr(" AND ".join(f"target.{key} <=> source.{key}" for key in map(quoted, rule.on)))
 
 
 def _stored_values(schema: StructType, prefix: str) -> dict[str, str]:

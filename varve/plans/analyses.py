@@ -1,4 +1,4 @@
-"""The reports and checks that are built on demand from tables as they were delivered, as bronze holds them."""
+"""The reports and checks that are built on demand from tables as they were delivered: bronze, or extracts."""
 
 from collections.abc import Callable, Mapping
 
@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 
 from varve.models import segments
 from varve.quality import anomalies, keys, lateness, orders, profile
-from varve.reports import current, estimates, households, products, sales
+from varve.reports import current, estimates, households, order_documents, products, sales
 from varve.sources import catalog
 from varve.sources.catalog import TableSource
+from varve.sources.extracts import ORDER_DOCUMENTS
 
 Analysis = Callable[[TableSource], DataFrame]
 
@@ -22,6 +23,7 @@ def _of_versioned_tables(build: Callable[[Mapping[str, DataFrame]], DataFrame])
 
 
 ANALYSES: dict[str, Analysis] = {
+    "current_lines": _of(current.current_lines_with_counts, catalog.ORDER_LINES),
     "customer_history": _of(current.customer_periods, catalog.CUSTOMERS),
     "product_discount_lines": _of(products.monthly_discount_lines, catalog.ORDER_LINES, catalog.PRODUCTS),
     "sales_line_fact": products.sales_line_fact,
@@ -32,6 +34,8 @@ ANALYSES: dict[str, Analysis] = {
     "customer_segments": _of(lambda rows: segments.segment_customers(segments.buying_profiles(rows)), catalog.ORDERS),
     "order_value_quantiles": _of(estimates.order_value_quantiles, catalog.ORDERS),
     "frequent_products": _of(estimates.frequent_products, catalog.ORDER_LINES),
+    "web_order_totals": _of(order_documents.order_totals, ORDER_DOCUMENTS),
+    "web_order_entries": _of(order_documents.order_entries, ORDER_DOCUMENTS),
     "order_profile": _of(profile.profile_columns, catalog.ORDERS),
     "join_losses": keys.join_losses,
     "repeated_keys": keys.piled_up_versions,

@@ -80,13 +80,6 @@ class Layer(TableSource):
         """Make ``months`` of a table hold exactly the delivered rows. Returns their number."""
         return self.table(name).replace_partitions(delivery.stamped(), months)
 
-    def create_views(self) -> list[str]:
-        """Offer each table's current rows to SQL as a temporary view of its stored name."""
-        names = self.table_names()
-        for name in names:
-            self.read(name).createOrReplaceTempView(self.stored_name(name))
-        return [self.stored_name(name) for name in names]
-
 
 class LandingLayer(Layer):
     """Plain month folders, each stored as ``<root>/<name>``."""

@@ -86,16 +86,15 @@ class Load:
     ) -> LoadReport:
         """Take the source tables ``names`` through ``layers`` in order, each reading what the last one stored.
 
-        Gold gets the reports that those tables suffice for. A table whose input was not loaded in this run
+        Gold gets the reports that read any of those tables. A table whose input failed to load in this run
         is skipped: built on stale input, it would move its watermark past rows that it then never gets.
         So a layer that fails as a whole stops all later ones.
         """
-        reports = [name for name, report in GOLD_REPORTS.items() if set(report.inputs) <= set(names)]
         hops = (
             (source, lake.landing, names),
             (lake.landing, lake.bronze, names),
             (lake.bronze, lake.silver, names),
-            (lake.silver, lake.gold, reports),
+            (lake.silver, lake.gold, _reports_reading(names, lake.silver)),
         )
         outcomes, stale = [], set()
         for upstream, layer, wanted in hops:
@@ -137,6 +136,16 @@ class Load:
         return layer.replace(name, delivery)
 
 
+def _reports_reading(names: Collection[str], silver: Layer) -> list[str]:
+    """The reports that read any of the tables ``names``, and whose other tables silver already holds."""
+    return [
+        report_name
+        for report_name, report in GOLD_REPORTS.items()
+        if any(name in names for name in report.inputs)
+        and all(name in names or silver.table(name).exists() for name in report.inputs)
+    ]
+
+
 def _inputs(layer: Layer, name: str) -> Sequence[str]:
     return gold_report(name).inputs if layer.name == GOLD else (name,)
 

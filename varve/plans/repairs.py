@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from varve.functions.columns import stamp
 from varve.functions.months import month_range
+from varve.operators.latest import any_per_key
 from varve.operators.watermarks import changed_after, changed_in
 from varve.tables.upserts import missing_rows
 from varve.tables.versioned import VersionedTable
@@ -22,7 +23,7 @@ def load_with_lookback(
     """
     watermark = table.watermark()
     if watermark is None:
-        new_rows = source.dropDuplicates(list(key))
+        new_rows = any_per_key(source, key)
     else:
         since = watermark - lookback
         new_rows = missing_rows(changed_after(source, since), table.read(after=since), key)

@@ -1,6 +1,5 @@
 """The cleaning rule of every silver table."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -92,9 +91,9 @@ def silver_rule(name: str) -> CleaningRule:
     return SILVER_RULES[name]
 
 
-def to_silver(name: str, rows: DataFrame, load_time: datetime, also_keep: Sequence[str] = ()) -> DataFrame:
+def to_silver(name: str, rows: DataFrame, load_time: datetime) -> DataFrame:
     """A table's rows as silver stores them: cleaned, with their month key and the load stamp."""
-    return stamp(silver_rule(name).apply(rows, also_keep), load_time)
+    return stamp(silver_rule(name).apply(rows), load_time)
 
 
 class CleanedSource(TableSource):

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from varve.operators.watermarks import changed_after
-from varve.plans.lake import open_table
+from varve.plans.lake import Lake, open_table
 
 LAYER_ROOT_SLOT = "{layer_root}"
 
@@ -65,3 +65,12 @@ def sql_over_views(spark: SparkSession, text: str, views: Mapping[str, DataFrame
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     return spark.sql(text)
+
+
+def sql_over_lake(lake: Lake, text: str) -> DataFrame:
+    """Run SQL in which the lake's tables go by their folder names. Only those that it mentions are opened."""
+    for layer in lake.layers:
+        for name in layer.table_names():
+            if re.search(rf"\b{re.escape(layer.stored_name(name))}\b", text, re.IGNORECASE):
+                layer.read(name).createOrReplaceTempView(layer.stored_name(name))
+    return sql_over_paths(lake.spark, text)

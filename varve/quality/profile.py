@@ -1,43 +1,71 @@
 """Per-column statistics for a data catalog."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, TimestampNTZType, TimestampType
 
 from varve.functions.columns import quoted
+from varve.sources.literal import literal_rows
 
 # 2**14 registers give a distinct count a standard error of 0.8%.
 SKETCH_LOG_SIZE = 14
 
+# The tasks' sketches are merged in this many groups first, so that no task has to take in all of them.
+_MERGE_GROUPS = 256
+
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column: exact null count and extremes, and an estimate of its distinct values.
 
-    All columns are profiled in a single scan, and each task sends on just one row of small summaries.
+    All columns are profiled in a single scan, and each task sends on just one row of summaries.
     """
-    profiles = [F.struct(F.lit(column.name).alias("column_name"), *_statistics(column)) for column in rows.schema]
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    summaries = F.array(*map(_summary, rows.schema)).alias("summaries")
+    return (
+        rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(summaries)
+        .select(F.inline("summaries"))
+        .unionByName(_no_rows_yet(rows), allowMissingColumns=True)
+        .groupBy("column_name")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.sum("null_count").alias("null_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
+            F.min("min_time").alias("min_time"),
+            F.max("max_time").alias("max_time"),
+            F.min("min_amount").alias("min_amount"),
+            F.max("max_amount").alias("max_amount"),
+            F.max("max_length").alias("max_length"),
+        )
+        .orderBy(F.array_position(F.lit(rows.columns), F.col("column_name")))
+    )
+
+
+def _no_rows_yet(rows: DataFrame) -> DataFrame:
+    """A summary of nothing for each column, which gives an empty table a profile too."""
+    zeros = [(name, 0, 0) for name in rows.columns]
+    return literal_rows(rows.sparkSession, zeros, "column_name string, row_count bigint, null_count bigint")
 
 
-def _statistics(column: StructField) -> list:
+def _summary(column: StructField) -> Column:
     name = quoted(column.name)
     time = name if isinstance(column.dataType, TimestampNTZType | TimestampType) else None
     amount = name if isinstance(column.dataType, DecimalType) else None
     length = f"char_length({name})" if isinstance(column.dataType, StringType) else None
 
     def extreme(function: str, value: str | None, result_type: str) -> str:
-        return f"try_cast({f'{function}({value})' if value else 'NULL'} AS {result_type})"
+        found = f"{function}({value})" if value else "NULL"
+        return f"try_cast({found} AS {result_type})"
 
-    # The sketch takes few types and skips empty text, so it is fed a hash of each value.
-    sketch = f"hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name})), {SKETCH_LOG_SIZE})"
-    statistics = {
+    figures = {
         "row_count": "count(*)",
         "null_count": f"count(*) - count({name})",
-        "approx_distinct": f"hll_sketch_estimate({sketch})",
+        # The sketch takes few types and skips empty text, so it is fed a hash of each value.
+        "sketch": f"hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name})), {SKETCH_LOG_SIZE})",
         "min_time": extreme("min", time, "timestamp_ntz"),
         "max_time": extreme("max", time, "timestamp_ntz"),
         "min_amount": extreme("min", amount, "decimal(18,4)"),
         "max_amount": extreme("max", amount, "decimal(18,4)"),
         "max_length": extreme("max", length, "int"),
     }
-    return [F.expr(f"{value} AS {label}") for label, value in statistics.items()]
+    named = [F.expr(value).alias(label) for label, value in figures.items()]
+    return F.struct(F.lit(column.name).alias("column_name"), *named)

@@ -255,19 +255,13 @@ def late_order_repair(
 
     Returns the orders per layer and month, which are then those of a full load.
     """
-    lake, extracts, report = new_lake(spark), ExtractFolder(spark, data_dir), "sales_by_country"
-    _, *places = GOLD_REPORTS[report].inputs
-    _replace(lake.silver, extracts, load_time, places)
-
-    def load_orders(load: Load, source: TableSource) -> None:
-        load.run(source, lake, [catalog.ORDERS]).raise_on_problems()
-        load.fill(lake.gold, lake.silver, [report]).raise_on_problems()
-
-    load_orders(Load(Mode.FULL, first_load), extracts.as_of(first_load))
+    lake, extracts = new_lake(spark), ExtractFolder(spark, data_dir)
+    _replace(lake.silver, extracts, load_time, [catalog.TERRITORIES, catalog.COUNTRIES])
+    Load(Mode.FULL, first_load).run(extracts.as_of(first_load), lake, [catalog.ORDERS]).raise_on_problems()
     delivered, landed = extracts.read(catalog.ORDERS), lake.landing.read(catalog.ORDERS)
     months = differing_months(delivered, landed, catalog.VERSION_IDS[catalog.ORDERS])
     if months:
-        load_orders(Load(Mode.BACKFILL, load_time, months), extracts)
+        Load(Mode.BACKFILL, load_time, months).run(extracts, lake, [catalog.ORDERS]).raise_on_problems()
     return orders_per_layer(lake)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from varve.functions.columns import CHANGE_TIME, LOAD_STAMP, MONTH_KEY, stamp
 from varve.functions.sales import CANCELLED_STATUS
-from varve.operators.latest import latest_per_key
+from varve.operators.latest import latest_whole_rows
 from varve.operators.merge import CHANGE_TYPE, MergeRule
 from varve.queries.common import (
     CHANGE_FEED_ON,
@@ -21,13 +21,13 @@ from varve.queries.common import (
     new_table,
     price_batches,
 )
-from varve.reports.current import ORDER_KEY, ORDER_REVISION
+from varve.reports.current import ORDER_KEY, ORDER_REVISION, current_orders
 from varve.reports.sales import refresh_monthly_territory_sales
 from varve.sources import catalog
 from varve.sources.extracts import PRICE_LIST, ExtractFolder, split_by_arrival
 from varve.sources.literal import literal_rows
 from varve.tables.change_feed import COMMIT_TIMESTAMP, COMMIT_VERSION, read_changes, replicate
-from varve.tables.upserts import upsert_latest
+from varve.tables.upserts import newer_wins
 from varve.tables.versioned import AmbiguousMergeError
 
 PRICE_UPSERT = MergeRule(
@@ -35,6 +35,7 @@ PRICE_UPSERT = MergeRule(
     update={"price": "source.price"},
     insert={"product_name": "source.product_name", "price": "source.price"},
 )
+REVISION_UPSERT = newer_wins(ORDER_KEY, ORDER_REVISION)
 
 _ORDER_COLUMNS = [*ORDER_KEY, *ORDER_REVISION, "status", "territoryid", "subtotal"]
 _IS_CANCELLED = f"status = {CANCELLED_STATUS}"
@@ -87,7 +88,7 @@ def order_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of current orders after the revisions that arrived since its first load have been merged in."""
     table = new_table(spark, "current_orders", MONTH_KEY)
     for delivery, load_time in zip(_order_deliveries(spark, data_dir), (FIRST_LOAD, LAST_LOAD)):
-        upsert_latest(table, stamp(delivery, load_time), ORDER_KEY, ORDER_REVISION)
+        table.merge(stamp(delivery, load_time), REVISION_UPSERT)
     return table.read().select(*ORDER_KEY, *ORDER_REVISION, "status", "subtotal", CHANGE_TIME, MONTH_KEY, LOAD_STAMP)
 
 
@@ -111,7 +112,7 @@ def changes_of_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row-level changes of merging new order revisions and then deleting the cancelled orders."""
     table = new_table(spark, "current_orders", **CHANGE_FEED_ON)
     for delivery in _order_deliveries(spark, data_dir):
-        upsert_latest(table, delivery, ORDER_KEY, ORDER_REVISION)
+        table.merge(delivery, REVISION_UPSERT)
     table.delete(_IS_CANCELLED)
     return read_changes(table, 1).select(*_ORDER_COLUMNS, CHANGE_TYPE, COMMIT_VERSION)
 
@@ -153,9 +154,9 @@ def report_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales per territory, kept exact through a merge and a delete from the changes alone."""
     first, later = _order_deliveries(spark, data_dir)
     orders, report = new_table(spark, "current_orders", **CHANGE_FEED_ON), new_table(spark, "gold_territory_sales")
-    upsert_latest(orders, first, ORDER_KEY, ORDER_REVISION)
+    orders.merge(first, REVISION_UPSERT)
     refresh_monthly_territory_sales(orders, report)
-    upsert_latest(orders, later, ORDER_KEY, ORDER_REVISION)
+    orders.merge(later, REVISION_UPSERT)
     orders.delete(_IS_CANCELLED)
     refresh_monthly_territory_sales(orders, report)
     return report.read()
@@ -192,9 +193,10 @@ PRICE_REPLICA_SQL = f"""
 
 
 def _latest_named_prices(entries: DataFrame) -> DataFrame:
-    return latest_per_key(entries.where("product_name IS NOT NULL"), ["product_name"], ["batch_no", "entry_id"])
+    return latest_whole_rows(entries.where("product_name IS NOT NULL"), ["product_name"], ["batch_no", "entry_id"])
 
 
 def _order_deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """Each order's highest revision among the rows of the first load, and among all later ones."""
     deliveries = split_by_arrival(ExtractFolder(spark, data_dir).read(catalog.ORDERS), FIRST_LOAD)
-    return [delivery.select(*_ORDER_COLUMNS, "orderdate", CHANGE_TIME) for delivery in deliveries]
+    return [current_orders(delivery).select(*_ORDER_COLUMNS, "orderdate", CHANGE_TIME) for delivery in deliveries]

@@ -4,12 +4,21 @@ Each job takes the rows that had arrived by the first load, stops, and resumes o
 """
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from varve.functions.columns import ARRIVAL_TIME, CHANGE_TIME, MONTH_KEY
-from varve.queries.common import FIRST_LOAD, LIVE_ORDERS_SQL, MONTH_KEY_SQL, narrowed_sql, new_table, source_sql
+from varve.queries.common import (
+    FIRST_LOAD,
+    LIVE_ORDERS_SQL,
+    MONTH_KEY_SQL,
+    SECOND_LOAD,
+    narrowed_sql,
+    new_table,
+    source_sql,
+)
 from varve.reports.current import uncancelled
 from varve.sources import catalog
 from varve.sources.extracts import CAR_FEED, ExtractFolder, split_by_arrival
@@ -104,7 +113,7 @@ def live_order_table(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = "salesorderid", "revisionnumber", "status", "territoryid", "subtotal", CHANGE_TIME
     table = new_table(spark, "current_orders", MONTH_KEY)
     rows = ExtractFolder(spark, data_dir).read(catalog.ORDERS).select(*columns, ARRIVAL_TIME)
-    _stream(rows, lambda stream, run: orders.to_current_orders(stream, table, run))
+    _stream(rows, lambda stream, run: orders.to_current_orders(stream, table, run), SECOND_LOAD)
     return uncancelled(table.read()).select(*columns)
 
 
@@ -130,5 +139,5 @@ DAILY_COUNTRY_SALES_SQL = f"""
     GROUP BY ALL"""
 
 
-def _stream(rows: DataFrame, job: Callable[[DataFrame, StreamRun], StreamingQuery]) -> None:
-    replay(split_by_arrival(rows, FIRST_LOAD), new_work_folder(rows.sparkSession, "stream"), job)
+def _stream(rows: DataFrame, job: Callable[[DataFrame, StreamRun], StreamingQuery], *later_stops: datetime) -> None:
+    replay(split_by_arrival(rows, FIRST_LOAD, *later_stops), new_work_folder(rows.sparkSession, "stream"), job)

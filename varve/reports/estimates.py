@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.columns import month_of, or_unknown
-from varve.operators.joins import lookup
 from varve.quality.profile import SKETCH_LOG_SIZE
 from varve.reports.current import live_orders
 
@@ -31,23 +30,23 @@ def active_customers(sketches: DataFrame) -> DataFrame:
     )
 
 
-def order_value_quantiles(orders: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Median and tail of live orders' subtotals per territory, to within ``1 / accuracy`` in rank.
+def order_value_quantiles(orders: DataFrame, sketch_size: int = 4096) -> DataFrame:
+    """Median and tail of live orders' subtotals per territory; by default to about 0.1% in rank.
 
-    Spark's quantile summary holds doubles, which cannot carry all 18 digits of an amount. So each estimate
-    is replaced by the smallest real subtotal that reaches it.
+    Amounts enter a KLL sketch as whole ten-thousandths, so each estimate is a real subtotal to the last digit.
     """
-    values = live_orders(orders).where("subtotal IS NOT NULL").select(or_unknown("territoryid"), "subtotal")
-    as_double = F.col("subtotal").cast("double")
-    estimates = values.groupBy("territoryid").agg(
-        F.percentile_approx(as_double, list(QUANTILES.values()), accuracy).alias("estimates")
-    )
+    sketch = f"kll_sketch_agg_bigint(CAST(subtotal * 10000 AS BIGINT), {sketch_size}) AS sketch"
     quantiles = [
-        F.min(F.when(as_double >= F.col("estimates")[index], F.col("subtotal"))).alias(name)
-        for index, name in enumerate(QUANTILES)
+        f"CAST(kll_sketch_get_quantile_bigint(sketch, {share}D) * 0.0001 AS DECIMAL(18,4)) AS {name}"
+        for name, share in QUANTILES.items()
     ]
-    territories = lookup(values, estimates, "territoryid").groupBy("territoryid")
-    return territories.agg(F.count("*").alias("order_count"), *quantiles)
+    return (
+        live_orders(orders)
+        .where("subtotal IS NOT NULL")
+        .groupBy(or_unknown("territoryid"))
+        .agg(F.count("*").alias("order_count"), F.expr(sketch))
+        .selectExpr("territoryid", "order_count", *quantiles)
+    )
 
 
 def frequent_products(lines: DataFrame, min_share: float = 0.005) -> DataFrame:

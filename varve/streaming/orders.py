@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from varve.functions.columns import CHANGE_TIME, MONTH_KEY, cents, with_month_key
+from varve.functions.columns import CHANGE_TIME, MONTH_KEY, cents, month_of, stamp, with_month_key
 from varve.functions.months import utc_now
 from varve.operators.joins import WEIGHT
+from varve.operators.latest import any_per_key, latest_whole_rows
 from varve.operators.merge import MergeRule
 from varve.plans.gold import weighted_sales, with_country
-from varve.plans.silver import to_silver
+from varve.plans.silver import silver_rule
+from varve.quality.validation import load_validated_orders
 from varve.reports.current import ORDER_KEY, ORDER_REVISION
 from varve.sources import catalog
 from varve.streaming.runner import StreamRun
 from varve.tables.commits import Progress
-from varve.tables.upserts import missing_rows, upsert_latest
+from varve.tables.upserts import missing_rows, newer_wins
 from varve.tables.versioned import VersionedTable
 
 
@@ -31,14 +33,25 @@ def to_silver_orders(
     key = [*ORDER_KEY, *ORDER_REVISION]
 
     def append_new(batch: DataFrame, progress: Progress) -> None:
-        rows = to_silver(catalog.ORDERS, batch, load_time or utc_now(), also_keep=ORDER_REVISION)
-        held = rows.limit(0)
         if silver.exists():
-            months = rows.agg(F.collect_set(MONTH_KEY)).first()[0]
-            held = silver.read().where(F.col(MONTH_KEY).isin(months))
-        silver.append(missing_rows(rows, held, key), progress=progress)
+            months = batch.agg(F.collect_set(month_of(CHANGE_TIME))).first()[0]
+            new_rows = missing_rows(batch, silver.read().where(F.col(MONTH_KEY).isin(months)), key)
+        else:
+            new_rows = any_per_key(batch, key)
+        silver.append(stamp(new_rows, load_time or utc_now()), progress=progress)
 
-    return run.start(orders, append_new, [silver])
+    return run.start(silver_rule(catalog.ORDERS).apply(orders, also_keep=ORDER_REVISION), append_new, [silver])
+
+
+def to_validated_orders(
+    orders: DataFrame, silver: VersionedTable, quarantine: VersionedTable, run: StreamRun
+) -> StreamingQuery:
+    """Append sound order rows, cleaned, to ``silver``, and the others with their reasons to ``quarantine``."""
+
+    def route(batch: DataFrame, progress: Progress) -> None:
+        load_validated_orders(batch, silver, quarantine, utc_now(), progress)
+
+    return run.start(orders, route, [silver, quarantine])
 
 
 def to_current_orders(orders: DataFrame, table: VersionedTable, run: StreamRun) -> StreamingQuery:
@@ -49,9 +62,10 @@ def to_current_orders(orders: DataFrame, table: VersionedTable, run: StreamRun)
     """
 
     def upsert(batch: DataFrame, progress: Progress) -> None:
-        upsert_latest(table, batch, ORDER_KEY, ORDER_REVISION, progress)
+        revisions = latest_whole_rows(batch, ORDER_KEY, ORDER_REVISION)
+        table.merge(with_month_key(revisions), newer_wins(ORDER_KEY, ORDER_REVISION), progress)
 
-    return run.start(with_month_key(orders), upsert, [table])
+    return run.start(orders, upsert, [table])
 
 
 def to_daily_country_sales(

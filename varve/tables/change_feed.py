@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from varve.functions.columns import quoted, timestamp_literal
-from varve.operators.latest import latest_per_key
+from varve.operators.latest import latest_whole_rows
 from varve.operators.merge import CHANGE_TYPE, DELETE, INSERT, MergeRule, adds_row
 from varve.sources.literal import literal_rows
 from varve.tables.commits import CHANGE_FEED_PROPERTY, Commit, Progress, Segment
@@ -87,7 +87,7 @@ def replicate(table: VersionedTable, replica: VersionedTable, key: Sequence[str]
         delete_when="NOT source._is_present",
         grouped=True,
     )
-    replica.merge(latest_per_key(ranked, key, [COMMIT_VERSION, "_is_present"]), rule, progress)
+    replica.merge(latest_whole_rows(ranked, key, [COMMIT_VERSION, "_is_present"]), rule, progress)
 
 
 def maintain_totals(

@@ -5,9 +5,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from varve.functions.columns import quoted
+from varve.operators.merge import MergeRule, matched_rows
+from varve.storage import Draft
 from varve.tables.commits import Commit, Segment
 from varve.tables.segments import PARTITION_VALUE, WRITE_ID, SegmentFolder, file_id, partition_value
+from varve.tables.writing import measured
 
 # A segment that would lose more files than this is rewritten whole, which keeps the commit files small.
 MAX_RETIRED_FILES = 1000
@@ -20,18 +25,13 @@ class Rewrite(NamedTuple):
     kept: Sequence[Segment]
 
 
-def is_single_file(data: SegmentFolder, commit: Commit) -> bool:
-    """Whether a version has at most one file, so that a search for rows cannot spare any."""
-    return len(commit.segments) <= 1 and sum(map(data.files_written, commit.segments)) <= 1
-
-
 def files_to_rewrite(data: SegmentFolder, commit: Commit, affected: Callable[[DataFrame], DataFrame]) -> Rewrite:
     """Set apart the files that hold a row which the filter ``affected`` keeps.
 
     The search reads only the columns that the filter needs, and yields one short list of files per segment.
     """
-    if is_single_file(data, commit):
-        return Rewrite(data.rows(commit.segments, commit.schema), ())
+    if _is_single_file(data, commit):
+        return _everything(data, commit)
     found = _files_with_rows(data, commit, affected)
     kept, whole, partial, files = [], [], [], []
     for segment in commit.segments:
@@ -49,6 +49,38 @@ def files_to_rewrite(data: SegmentFolder, commit: Commit, affected: Callable[[Da
     return Rewrite(rows.union(data.rows(partial, commit.schema, files)) if partial else rows, kept)
 
 
+def files_to_merge_into(
+    data: SegmentFolder, commit: Commit, source: DataFrame, rule: MergeRule, scratch: Draft
+) -> tuple[Rewrite, DataFrame]:
+    """Set apart the files that hold a row which ``source`` matches. Also returns the source to merge.
+
+    A source that will be read more than once is stored in ``scratch`` first, so that it is the same each
+    time. The range of its integer keys, measured on the way, lets the search skip Parquet row groups.
+    """
+    if rule.grouped and _is_single_file(data, commit):
+        return _everything(data, commit), source
+    integers = [quoted(key) for key in rule.on if isinstance(commit.schema[key].dataType, IntegralType)]
+    extents = [f"array(bigint(min({key})), bigint(max({key})))" for key in integers]
+    source, figures = measured(source, extents=F.expr(f"array({', '.join(extents)})"))
+    source = scratch.hold(source)
+
+    def matched(rows: DataFrame) -> DataFrame:
+        for key, (low, high) in zip(integers, figures.get["extents"]):
+            rows = rows.where(F.col(key).between(low, high) | F.col(key).isNull())
+        return matched_rows(rows, source, rule)
+
+    return files_to_rewrite(data, commit, matched), source
+
+
+def _is_single_file(data: SegmentFolder, commit: Commit) -> bool:
+    """Whether a version has at most one file, so that a search for rows cannot spare any."""
+    return len(commit.segments) <= 1 and sum(map(data.files_written, commit.segments)) <= 1
+
+
+def _everything(data: SegmentFolder, commit: Commit) -> Rewrite:
+    return Rewrite(data.rows(commit.segments, commit.schema), ())
+
+
 def _files_with_rows(
     data: SegmentFolder, commit: Commit, affected: Callable[[DataFrame], DataFrame]
 ) -> dict[tuple[str, str | None], list[str]]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.columns import quoted
-from varve.operators.latest import latest_per_key
+from varve.operators.latest import any_per_key
 from varve.operators.merge import MergeRule
 from varve.tables.commits import Progress
 from varve.tables.versioned import VersionedTable
@@ -21,12 +21,9 @@ def source_is_newer(order: Sequence[str]) -> str:
     return f"{rank('source')} > {rank('target')}"
 
 
-def upsert_latest(
-    table: VersionedTable, rows: DataFrame, key: Sequence[str], order: Sequence[str], progress: Progress | None = None
-) -> None:
-    """Keep each key's row with the greatest ``order``. Repeats and the order of arrival do not matter."""
-    rule = MergeRule(on=key, update_when=source_is_newer(order), grouped=True)
-    table.merge(latest_per_key(rows, key, order), rule, progress)
+def newer_wins(key: Sequence[str], order: Sequence[str]) -> MergeRule:
+    """The merge that keeps each key's row with the greatest ``order``. Both sides must have one row per key."""
+    return MergeRule(on=key, update_when=source_is_newer(order), grouped=True)
 
 
 def add_totals(
@@ -54,5 +51,6 @@ def missing_rows(rows: DataFrame, held: DataFrame, key: Sequence[str]) -> DataFr
 
     ``held`` is first narrowed to the keys of ``rows``, so it is not shuffled for a batch small enough to broadcast.
     """
-    known = held.select(*key).join(rows.select(*key), list(key), "semi")
-    return rows.dropDuplicates(list(key)).join(known, list(key), "anti")
+    offered = any_per_key(rows, key)
+    known = held.select(*key).join(offered.select(*key), list(key), "semi")
+    return offered.join(known, list(key), "anti")

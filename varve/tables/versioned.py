@@ -14,7 +14,7 @@ from varve.operators.merge import MergeRule
 from varve.operators.watermarks import changed_after, high_watermark
 from varve.storage import Draft, Folder
 from varve.tables.commits import Commit, CommitLog, Progress, Segment, UnknownVersionError
-from varve.tables.rewrites import Rewrite, files_to_rewrite, is_single_file
+from varve.tables.rewrites import Rewrite, files_to_merge_into, files_to_rewrite
 from varve.tables.schemas import SchemaMismatchError, require_same_columns, schema_after_append
 from varve.tables.segments import SegmentFolder
 
@@ -181,9 +181,7 @@ class VersionedTable:
             self.append(merge.rows_to_insert(source, rule), progress=progress)
             return
         with Draft(Folder(self.spark, self.path)) as scratch:
-            # A source that is read more than once is stored first, so that it is the same each time.
-            steady = source if rule.grouped and is_single_file(self.data, base) else scratch.hold(source)
-            rewrite = files_to_rewrite(self.data, base, lambda rows: merge.matched_rows(rows, steady, rule))
+            rewrite, steady = files_to_merge_into(self.data, base, source, rule, scratch)
             if not rule.grouped and not merge.ambiguous_keys(rewrite.rows, steady, rule).isEmpty():
                 raise AmbiguousMergeError(self.path, merge.ambiguous_keys(rewrite.rows, source, rule))
             self._commit_edit(base, "merge", rewrite, merge.merge_rows(rewrite.rows, steady, rule), progress)
