@@ -17,6 +17,7 @@ from varve.tables.change_feed import (
 )
 from varve.tables.commits import CHANGE_FEED_PROPERTY, UnknownVersionError
 from varve.tables.compaction import compact
+from varve.tables.upserts import sync_with_snapshot
 from varve.tables.versioned import VersionedTable
 
 FEED_ON = {CHANGE_FEED_PROPERTY: "true"}
@@ -107,6 +108,16 @@ def test_totals_follow_moves_and_emptied_groups_vanish(spark, tmp_path, stock):
     assert bag(report.read()) == bag([("b", 1, 1), (None, 2, 12)])
 
 
+def test_a_snapshot_leaves_only_real_changes_in_the_feed(spark, tmp_path, stock):
+    table = VersionedTable(spark, tmp_path, "shelf", FEED_ON)
+    later = stock((1, None, None), (2, "b", 2), (4, "a", 4))
+    for snapshot in (stock((1, None, None), (2, "a", 2), (3, "a", 3)), later, later):
+        sync_with_snapshot(table, snapshot, ["id"])
+    assert bag(table.read()) == bag(later)
+    changes = read_changes(table, 1).select("id", CHANGE_TYPE)
+    assert bag(changes) == bag([(2, "update_preimage"), (2, POSTIMAGE), (3, "delete"), (4, INSERT)])
+
+
 def test_an_overwrite_deletes_every_old_row(spark, awkward_extracts):
     changes = merges.changes_of_writes(spark, awkward_extracts)
     expected = """

@@ -129,6 +129,14 @@ def test_a_backfill_brings_late_rows_of_its_months_into_every_layer(lake, source
         Load(Mode.BACKFILL, at("2024-10-01"))
 
 
+def test_a_backfill_beyond_the_watermark_skips_no_rows(lake, source):
+    FULL.run(source, lake, [CURRENCIES])
+    source.rows += [("c", "2024-09-20"), ("d", "2024-10-20"), ("e", "2024-11-20"), ("f", "2024-12-20")]
+    Load(Mode.BACKFILL, at("2025-01-01"), ["2024-11"]).run(source, lake, [CURRENCIES]).raise_on_problems()
+    INCREMENTAL.run(source, lake, [CURRENCIES])
+    assert codes(lake.silver) == "abcdef"
+
+
 def test_loading_one_table_refreshes_the_reports_that_read_it(spark, lake, awkward_extracts):
     extracts = ExtractFolder(spark, awkward_extracts)
     FULL.run(extracts, lake, [catalog.CARDS]).raise_on_problems()

@@ -189,6 +189,14 @@ def test_a_grouped_merge_finds_a_null_key_in_any_file(spark, four_files, source)
     assert bag(four_files.read()) == bag({**dict.fromkeys([None, *range(40)], 0), **dict(source)}.items())
 
 
+def test_a_replaced_file_is_not_opened_again(four_files):
+    (first_file,) = files_under(four_files.path, "part-00000-*")
+    four_files.delete("id = 0")
+    # Corrupted on purpose; made up for the test.
+    first_file.write_bytes(b"not Parquet")
+    assert four_files.read().agg(F.sum("id")).first()[0] == sum(range(40))
+
+
 def test_a_segment_that_would_lose_too_many_files_is_rewritten_whole(four_files, monkeypatch):
     monkeypatch.setattr(rewrites, "MAX_RETIRED_FILES", 1)
     four_files.delete("id IN (0, 10, 20)")

@@ -22,6 +22,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """A string as it must be written inside a Spark SQL expression."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def timestamp_literal(moment: datetime) -> Column:
     """A wall-clock time that neither the session's nor the machine's time zone can shift."""
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")

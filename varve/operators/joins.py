@@ -4,7 +4,7 @@ Nothing here forces a broadcast. Spark broadcasts a side after checking its size
 ``spark.sql.autoBroadcastJoinThreshold``, and otherwise shuffles and splits the hot partitions.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.columns import quoted
@@ -29,7 +29,7 @@ def weighted_join(rows: DataFrame, table: DataFrame, on: str, *columns: str, key
     """An inner join that counts equal matches in a ``weight`` column instead of repeating the row.
 
     ``columns`` are taken from ``table``. Weights multiply along a chain of such joins, so that
-    ``sum(weight * x)`` equals ``sum(x)`` after ordinary joins, at a cost that does not grow with the
+    :func:`weighted_sum` equals a plain sum after ordinary joins, at a cost that does not grow with the
     number of versions and repeats that a key has.
     """
     distinct = table.groupBy(key or on, *columns).agg(F.expr("count(*) AS _matches"))
@@ -37,3 +37,8 @@ def weighted_join(rows: DataFrame, table: DataFrame, on: str, *columns: str, key
     if WEIGHT not in rows.columns:
         return joined.withColumnRenamed("_matches", WEIGHT)
     return joined.withColumn(WEIGHT, F.expr(f"{WEIGHT} * _matches")).drop("_matches")
+
+
+def weighted_sum(value: str) -> Column:
+    """The sum of a SQL expression over all the matches that weighted joins have counted."""
+    return F.expr(f"sum(({value}) * {WEIGHT})")

@@ -5,8 +5,8 @@ row of each table that it is joined to. Each report has the facts' change time i
 lets an incremental load append to it. Rows are grouped by the stored spelling of a name and shown in upper
 case, so two rows may look alike. For figures on current orders see :mod:`varve.reports`.
 
-Where a table repeats its keys, the matches are counted as weights and never spelled out as pairs. Before a
-join to a table that grows, the facts are summed per key and change time, which shrinks a hot key.
+The facts are summed per key and change time before any join, which shrinks a hot key. Where a table repeats
+its keys, the matches are counted as weights and never spelled out as pairs.
 """
 
 from collections.abc import Callable
@@ -17,16 +17,16 @@ from pyspark.sql import functions as F
 
 from varve.functions.columns import CHANGE_TIME
 from varve.functions.sales import display_name, is_delayed, whole_amount
-from varve.operators.joins import WEIGHT, lookup, weighted_join
+from varve.operators.joins import lookup, weighted_join, weighted_sum
 from varve.sources import catalog
 
 
 def sales_by_country(orders: DataFrame, territories: DataFrame, countries: DataFrame) -> DataFrame:
     """Number and value of sales per country of the order's territory."""
-    sales = with_country(orders.select("territoryid", "subtotal", CHANGE_TIME), territories, countries)
+    sales = with_country(_summed_per(orders, "territoryid"), territories, countries)
     return (
         sales.groupBy("name", CHANGE_TIME)
-        .agg(F.sum(WEIGHT).alias("sales_quantity"), weighted_sales().alias("total_sales"))
+        .agg(weighted_sum("order_rows").alias("sales_quantity"), _total_sales().alias("total_sales"))
         .select(F.upper("name").alias("country"), "sales_quantity", "total_sales", CHANGE_TIME)
     )
 
@@ -37,7 +37,7 @@ def sales_per_customer(orders: DataFrame, customers: DataFrame, persons: DataFra
     sales = lookup(sales, _person_names(persons), "personid", "businessentityid", "inner")
     return (
         sales.groupBy("personid", "firstname", "lastname", CHANGE_TIME)
-        .agg(weighted_sales().alias("total"))
+        .agg(_total_sales().alias("total"))
         .select(F.col("personid").alias("customer_id"), display_name().alias("customer_name"), "total", CHANGE_TIME)
     )
 
@@ -51,7 +51,7 @@ def sales_per_employee(
     sales = lookup(_summed_per(orders, "salespersonid"), staff, "salespersonid", entity, "inner")
     return (
         sales.groupBy(F.col("salespersonid").alias("employee_id"), "firstname", "lastname", CHANGE_TIME)
-        .agg(_weighted_sum("order_rows").alias("quantity_sales"))
+        .agg(weighted_sum("order_rows").alias("quantity_sales"))
         .select("employee_id", display_name().alias("employee_name"), "quantity_sales", CHANGE_TIME)
     )
 
@@ -66,7 +66,7 @@ def sales_per_city_country(
     sales = weighted_join(sales, countries, "countryregioncode", "name")
     return (
         sales.groupBy("name", "city", CHANGE_TIME)
-        .agg(_weighted_sum("order_rows").alias("quantity_sales"), weighted_sales().alias("total_sales"))
+        .agg(weighted_sum("order_rows").alias("quantity_sales"), _total_sales().alias("total_sales"))
         .select(
             F.upper("name").alias("country_sale"),
             F.upper("city").alias("city_sale"),
@@ -79,11 +79,11 @@ def sales_per_city_country(
 
 def quantity_sales_per_ship_method(orders: DataFrame, ship_methods: DataFrame) -> DataFrame:
     """Number of sales and of delayed deliveries per ship method name and tariff."""
-    sales = orders.select("shipmethodid", F.when(is_delayed(), 1).otherwise(0).alias("delayed"), CHANGE_TIME)
+    sales = _summed_per(orders, "shipmethodid", F.count_if(is_delayed()).alias("delayed"))
     sales = weighted_join(sales, ship_methods, "shipmethodid", "name", "shipbase", "shiprate")
     return (
         sales.groupBy("name", F.col("shipbase").alias("ship_base"), F.col("shiprate").alias("ship_rate"), CHANGE_TIME)
-        .agg(F.sum(WEIGHT).alias("quantity"), _weighted_sum("delayed").alias("delayed_deliveries"))
+        .agg(weighted_sum("order_rows").alias("quantity"), weighted_sum("delayed").alias("delayed_deliveries"))
         .select(
             F.upper("name").alias("ship_name"), "ship_base", "ship_rate", "quantity", "delayed_deliveries", CHANGE_TIME
         )
@@ -117,8 +117,8 @@ def quantity_sales_per_product(lines: DataFrame, offer_products: DataFrame, prod
     return (
         sold.groupBy(F.col("productid").alias("product_id"), "name", CHANGE_TIME)
         .agg(
-            _weighted_sum("units").alias("quantity_sales"),
-            _weighted_sum("offer_lines").alias("quantity_sales_discount"),
+            weighted_sum("units").alias("quantity_sales"),
+            weighted_sum("offer_lines").alias("quantity_sales_discount"),
         )
         .withColumn("product_name", F.upper("name"))
         .select("product_id", "product_name", "quantity_sales", "quantity_sales_discount", CHANGE_TIME)
@@ -131,21 +131,18 @@ def with_country(sales: DataFrame, territories: DataFrame, countries: DataFrame)
     return weighted_join(sales, countries, "countryregioncode", "name")
 
 
-def weighted_sales() -> Column:
+def _total_sales() -> Column:
     """The whole-number sum of subtotals over all matches; null if there is nothing to add."""
-    return whole_amount(_weighted_sum("subtotal"))
-
-
-def _weighted_sum(column: str) -> Column:
-    return F.expr(f"sum({column} * {WEIGHT})")
+    return whole_amount(weighted_sum("subtotal"))
 
 
 def _person_names(persons: DataFrame) -> DataFrame:
     return persons.select("businessentityid", "firstname", "lastname")
 
 
-def _summed_per(orders: DataFrame, key: str) -> DataFrame:
-    return orders.groupBy(key, CHANGE_TIME).agg(F.expr("count(*) AS order_rows"), F.expr("sum(subtotal) AS subtotal"))
+def _summed_per(orders: DataFrame, key: str, *extras: Column) -> DataFrame:
+    sums = F.count("*").alias("order_rows"), F.sum("subtotal").alias("subtotal")
+    return orders.groupBy(key, CHANGE_TIME).agg(*sums, *extras)
 
 
 class GoldReport(NamedTuple):

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.util import inheritable_thread_target
 
 from varve.functions.columns import MONTH_KEY, with_month_key
+from varve.functions.months import month_range, month_text
 from varve.operators.cleaning import CleaningRule
 from varve.operators.watermarks import changed_in
 from varve.plans.gold import GOLD_REPORTS, gold_report
@@ -81,9 +82,7 @@ class Load:
             ]
         return LoadReport(outcome.result() for outcome in pending)
 
-    def run(
-        self, source: TableSource | None, lake: Lake, names: Sequence[str], layers: Collection[str] = LAYERS
-    ) -> LoadReport:
+    def run(self, source: TableSource, lake: Lake, names: Sequence[str], layers: Sequence[str] = LAYERS) -> LoadReport:
         """Take the source tables ``names`` through ``layers`` in order, each reading what the last one stored.
 
         Gold gets the reports that read any of those tables. A table whose input failed to load in this run
@@ -118,22 +117,29 @@ class Load:
 
     def _load_table(self, layer: Layer, upstream: TableSource, name: str) -> TableOutcome:
         build, (facts, *others) = _recipe(layer, name)
-        watermark = layer.table(name).watermark() if self.mode == Mode.INCREMENTAL else None
-        if watermark is not None and not upstream.may_have_rows_after(facts, watermark):
-            return TableOutcome(layer.name, name, OK, 0, watermark)
-        changed = upstream.read(facts, watermark)
-        if self.mode == Mode.BACKFILL:
-            changed = changed_in(changed, self.months)
-        clustered = not others and upstream.is_clustered(facts)
-        delivery = Delivery(build(changed, *map(upstream.read, others)), self.load_time, clustered)
-        return TableOutcome(layer.name, name, OK, self._store(layer, name, delivery), watermark)
-
-    def _store(self, layer: Layer, name: str, delivery: Delivery) -> int:
-        if self.mode == Mode.INCREMENTAL:
-            return layer.extend(name, delivery, self.merge_schema)
-        if self.mode == Mode.BACKFILL:
-            return layer.replace_months(name, delivery, self.months)
-        return layer.replace(name, delivery)
+
+        def delivery(changed: DataFrame) -> Delivery:
+            clustered = not others and upstream.is_clustered(facts)
+            return Delivery(build(changed, *map(upstream.read, others)), self.load_time, clustered)
+
+        watermark = None if self.mode == Mode.FULL else layer.table(name).watermark()
+        if self.mode == Mode.FULL:
+            written = layer.replace(name, delivery(upstream.read(facts)))
+        elif self.mode == Mode.BACKFILL:
+            months = _without_gap(self.months, watermark)
+            written = layer.replace_months(name, delivery(changed_in(upstream.read(facts), months)), months)
+        elif watermark is None or upstream.may_have_rows_after(facts, watermark):
+            written = layer.extend(name, delivery(upstream.read(facts, watermark)), self.merge_schema)
+        else:
+            written = 0
+        return TableOutcome(layer.name, name, OK, written, watermark)
+
+
+def _without_gap(months: Collection[str], watermark: datetime | None) -> list[str]:
+    """``months``, and all those between the watermark and the last of them, which it would otherwise jump."""
+    if watermark is None or max(months) <= month_text(watermark):
+        return sorted(months)
+    return sorted({*months, *month_range(month_text(watermark), max(months))})
 
 
 def _reports_reading(names: Collection[str], silver: Layer) -> list[str]:

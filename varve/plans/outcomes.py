@@ -20,7 +20,7 @@ class LoadFailedError(RuntimeError):
 
 
 class TableOutcome(NamedTuple):
-    """The result for one table of one layer. ``watermark`` is where an incremental load started."""
+    """The result for one table of one layer. ``watermark`` is the one it had before; a full load has none."""
 
     layer: str
     table_name: str

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.sales import line_amount
-from varve.operators.joins import WEIGHT, lookup, weighted_join
+from varve.operators.joins import lookup, weighted_join, weighted_sum
 from varve.reports.current import current_lines, current_orders
 
 
@@ -53,5 +53,5 @@ def offer_breaches(orders: DataFrame, lines: DataFrame, offers: DataFrame, offer
         "off_quantity_lines": "orderqty < minqty OR orderqty > nullif(maxqty, 0)",
     }
     return used.groupBy("specialofferid").agg(
-        *[F.expr(f"sum(IF({condition}, {WEIGHT}, 0)) AS {name}") for name, condition in counted.items()]
+        *[weighted_sum(f"IF({condition}, 1, 0)").alias(name) for name, condition in counted.items()]
     )

@@ -46,7 +46,8 @@ def load_validated_orders(
     """
     checked = with_reasons(orders, ORDER_FAULTS)
     sound = to_silver(catalog.ORDERS, checked.where(f"size({REASONS}) = 0"), load_time)
-    faulty = checked.where(f"size({REASONS}) > 0")
+    # Faulty rows are few and scattered; without the rebalance, every task would write a tiny file.
+    faulty = checked.where(f"size({REASONS}) > 0").hint("rebalance")
     return silver.append(sound, progress=progress), quarantine.append(faulty, progress=progress)
 
 

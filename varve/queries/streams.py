@@ -127,7 +127,7 @@ def daily_country_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     territories, countries = tables.read(catalog.TERRITORIES), tables.read(catalog.COUNTRIES)
     rows = tables.read(catalog.ORDERS).select("territoryid", "subtotal", CHANGE_TIME, ARRIVAL_TIME)
     _stream(rows, lambda stream, run: orders.to_daily_country_sales(stream, territories, countries, gold, run))
-    return gold.read()
+    return gold.read().drop("exact_sales")
 
 
 DAILY_COUNTRY_SALES_SQL = f"""

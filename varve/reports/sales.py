@@ -1,11 +1,11 @@
 """Sales by country, customer, salesperson and status. Each function takes the order rows as delivered."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.functions.columns import OPEN_END, UNKNOWN_KEY, cents, month_of, or_unknown, timestamp_literal
 from varve.functions.sales import SALES_TOTAL, total_sales
-from varve.operators.joins import WEIGHT
+from varve.operators.joins import weighted_sum
 from varve.plans.gold import with_country
 from varve.reports.current import current_orders, live_orders
 from varve.tables.change_feed import maintain_totals
@@ -21,8 +21,8 @@ def monthly_country_rollup(orders: DataFrame, territories: DataFrame, countries:
         .rollup("country", "order_month")
         .agg(
             F.expr("CASE grouping_id() WHEN 0 THEN 'month' WHEN 1 THEN 'country' ELSE 'all' END").alias("grain"),
-            F.expr(f"sum(order_count * {WEIGHT})").alias("order_count"),
-            F.expr(f"sum(total_sales * {WEIGHT})").cast(SALES_TOTAL).alias("total_sales"),
+            weighted_sum("order_count").alias("order_count"),
+            weighted_sum("total_sales").cast(SALES_TOTAL).alias("total_sales"),
         )
         .select("grain", "country", "order_month", "order_count", "total_sales")
     )
@@ -90,5 +90,5 @@ def refresh_monthly_territory_sales(orders: VersionedTable, report: VersionedTab
     maintain_totals(orders, report, contribution, ["territoryid", "order_month"], "order_count")
 
 
-def _count_and_value(orders: DataFrame, *keys) -> DataFrame:
+def _count_and_value(orders: DataFrame, *keys: str | Column) -> DataFrame:
     return orders.groupBy(*keys).agg(F.count("*").alias("order_count"), total_sales().alias("total_sales"))

@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from varve.functions.columns import CHANGE_TIME, MONTH_KEY, cents, month_of, stamp, with_month_key
 from varve.functions.months import utc_now
-from varve.operators.joins import WEIGHT
+from varve.functions.sales import whole_amount
+from varve.operators.joins import weighted_sum
 from varve.operators.latest import any_per_key, latest_whole_rows
 from varve.operators.merge import MergeRule
-from varve.plans.gold import weighted_sales, with_country
+from varve.plans.gold import with_country
 from varve.plans.silver import silver_rule
 from varve.quality.validation import load_validated_orders
 from varve.reports.current import ORDER_KEY, ORDER_REVISION
@@ -73,14 +74,33 @@ def to_daily_country_sales(
 ) -> StreamingQuery:
     """Keep the number and value of sales per country and day of change current in ``gold``.
 
-    The exact sums are streaming state: one small entry per country and day. Each batch yields the new totals
-    of the groups that it touched, so writing a replayed batch again changes nothing.
+    The running sums are kept in the table, with ``exact_sales`` in cents beside the rounded total. As
+    streaming state they would cost a file per shuffle partition in every batch, for a few thousand rows.
     """
-    day = F.to_date(CHANGE_TIME).alias("modified_day")
-    totals = (
-        with_country(orders.select("territoryid", cents("subtotal").alias("subtotal"), day), territories, countries)
+    exact_sales = "coalesce(target.exact_sales + source.exact_sales, target.exact_sales, source.exact_sales)"
+    sums = {
+        "sales_quantity": "target.sales_quantity + source.sales_quantity",
+        "total_sales": f"round({exact_sales})",
+        "exact_sales": exact_sales,
+    }
+    rule = MergeRule(on=["country", "modified_day"], update=sums, grouped=True)
+
+    def add(batch: DataFrame, progress: Progress) -> None:
+        gold.merge(_daily_country_sales(batch, territories, countries), rule, progress)
+
+    return run.start(orders.select("territoryid", "subtotal", CHANGE_TIME), add, [gold])
+
+
+def _daily_country_sales(orders: DataFrame, territories: DataFrame, countries: DataFrame) -> DataFrame:
+    daily = orders.groupBy("territoryid", F.to_date(CHANGE_TIME).alias("modified_day")).agg(
+        F.count("*").alias("order_rows"), F.sum(cents("subtotal")).alias("subtotal")
+    )
+    return (
+        with_country(daily, territories, countries)
         .groupBy(F.upper("name").alias("country"), "modified_day")
-        .agg(F.sum(WEIGHT).alias("sales_quantity"), weighted_sales().alias("total_sales"))
+        .agg(
+            weighted_sum("order_rows").alias("sales_quantity"),
+            whole_amount(weighted_sum("subtotal")).alias("total_sales"),
+            weighted_sum("subtotal").cast("decimal(28,2)").alias("exact_sales"),
+        )
     )
-    rule = MergeRule(on=["country", "modified_day"], grouped=True)
-    return run.start(totals, lambda batch, _: gold.merge(batch, rule), [gold], output_mode="update")

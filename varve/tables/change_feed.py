@@ -12,12 +12,12 @@ from pyspark.sql.types import StructType
 
 from varve.functions.columns import quoted, timestamp_literal
 from varve.operators.latest import latest_whole_rows
-from varve.operators.merge import CHANGE_TYPE, DELETE, INSERT, MergeRule, adds_row
+from varve.operators.merge import CHANGE_TYPE, DELETE, INSERT, adds_row
 from varve.sources.literal import literal_rows
 from varve.tables.commits import CHANGE_FEED_PROPERTY, Commit, Progress, Segment
 from varve.tables.schemas import require_same_types
 from varve.tables.segments import PARTITION_VALUE, WRITE_ID, partition_value
-from varve.tables.upserts import add_totals
+from varve.tables.upserts import IS_PRESENT, add_totals, mirroring
 from varve.tables.versioned import VersionedTable
 
 COMMIT_VERSION = "_commit_version"
@@ -78,16 +78,9 @@ def replicate(table: VersionedTable, replica: VersionedTable, key: Sequence[str]
     changes, progress = _unseen_changes(table, replica)
     if changes is None:
         return
-    ranked = changes.withColumn("_is_present", adds_row())
+    last_changes = latest_whole_rows(changes.withColumn(IS_PRESENT, adds_row()), key, [COMMIT_VERSION, IS_PRESENT])
     values = {name: f"source.{quoted(name)}" for name in table.snapshot(progress.position).schema.names}
-    rule = MergeRule(
-        on=key,
-        insert={**values, CHANGED_IN_VERSION: f"source.{COMMIT_VERSION}"},
-        insert_when="source._is_present",
-        delete_when="NOT source._is_present",
-        grouped=True,
-    )
-    replica.merge(latest_whole_rows(ranked, key, [COMMIT_VERSION, "_is_present"]), rule, progress)
+    replica.merge(last_changes, mirroring(key, {**values, CHANGED_IN_VERSION: f"source.{COMMIT_VERSION}"}), progress)
 
 
 def maintain_totals(

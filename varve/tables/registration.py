@@ -1,6 +1,6 @@
 """Making stored tables available to SQL users by name."""
 
-from varve.functions.columns import MONTH_KEY
+from varve.functions.columns import MONTH_KEY, text_literal
 from varve.storage import Folder
 from varve.tables.month_folder import MonthFolder
 
@@ -16,10 +16,9 @@ def register_folder(folder: MonthFolder, name: str) -> None:
     spark = folder.spark
     location = Folder(spark, folder.path).uri()
     if not spark.catalog.tableExists(name):
-        escaped = location.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(
             f"CREATE TABLE {name} ({folder.schema().toNullable().toDDL()}) "
-            f"USING parquet PARTITIONED BY ({MONTH_KEY}) LOCATION '{escaped}'"
+            f"USING parquet PARTITIONED BY ({MONTH_KEY}) LOCATION {text_literal(location)}"
         )
     elif _location_of(folder, name) != location:
         raise ValueError(f"{name} is already registered for something other than {folder.path}")

@@ -11,7 +11,7 @@ from varve.functions.columns import quoted
 from varve.operators.merge import MergeRule, matched_rows
 from varve.storage import Draft
 from varve.tables.commits import Commit, Segment
-from varve.tables.segments import PARTITION_VALUE, WRITE_ID, SegmentFolder, file_id, partition_value
+from varve.tables.segments import FILE_ID, PARTITION_VALUE, WRITE_ID, SegmentFolder, partition_value
 from varve.tables.writing import measured
 
 # A segment that would lose more files than this is rewritten whole, which keeps the commit files small.
@@ -60,7 +60,7 @@ def files_to_merge_into(
     if rule.grouped and _is_single_file(data, commit):
         return _everything(data, commit), source
     integers = [quoted(key) for key in rule.on if isinstance(commit.schema[key].dataType, IntegralType)]
-    extents = [f"array(bigint(min({key})), bigint(max({key})))" for key in integers]
+    extents = [f"array(min(bigint({key})), max(bigint({key})))" for key in integers]
     source, figures = measured(source, extents=F.expr(f"array({', '.join(extents)})"))
     source = scratch.hold(source)
 
@@ -86,7 +86,7 @@ def _files_with_rows(
 ) -> dict[tuple[str, str | None], list[str]]:
     """The ids of the files, by write and partition value. A list is cut off once it is over the limit."""
     scanned = data.scan(commit.segments, commit.schema)
-    located = scanned.select("*", partition_value(commit.partition_by), file_id().alias("_file"))
+    located = scanned.select("*", partition_value(commit.partition_by), F.expr(FILE_ID).alias("_file"))
     files = F.slice(F.collect_set("_file"), 1, MAX_RETIRED_FILES + 1)
     per_segment = affected(located).groupBy(WRITE_ID, PARTITION_VALUE).agg(files)
     return {(write, value): sorted(hit) for write, value, hit in per_segment.collect()}

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from varve.functions.columns import quoted
+from varve.functions.columns import quoted, text_literal
 from varve.operators.merge import CHANGE_TYPE, adds_row, is_present
 from varve.sources.literal import literal_rows
 from varve.storage import Draft, Folder, is_visible
@@ -17,6 +17,8 @@ from varve.tables.writing import NO_SUCCESS_FILE, measured, newest_change, rebal
 
 WRITE_ID = "_write"
 PARTITION_VALUE = "_partition"
+# A scanned row's file and the folder around it. It is unique in a table and stays true if the table moves.
+FILE_ID = "substring_index(_metadata.file_path, '/', -2)"
 
 _KIND, _ROWS, _CHANGES = "_kind", "rows", "changes"
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
@@ -121,14 +123,9 @@ def partition_value(partition_by: str | None) -> Column:
     return (F.col(quoted(partition_by)) if partition_by else F.lit(None)).cast("string").alias(PARTITION_VALUE)
 
 
-def file_id() -> Column:
-    """A scanned row's file and the folder around it. It is unique in a table and stays true if the table moves."""
-    return F.substring_index("_metadata.file_path", "/", -2)
-
-
 def _is_among(files: Sequence[str]) -> Column:
     """A filter that Spark applies to its list of files, so that the others are never opened."""
-    return file_id().isin(*files)
+    return F.expr(f"{FILE_ID} IN ({', '.join(map(text_literal, files))})")
 
 
 def _folder_of(write: str, kind: str) -> str:

@@ -1,16 +1,18 @@
 """The usual ways to fold new rows into a versioned table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.columns import quoted
-from varve.operators.latest import any_per_key
+from varve.operators.latest import any_per_key, latest_whole_rows
 from varve.operators.merge import MergeRule
 from varve.tables.commits import Progress
 from varve.tables.versioned import VersionedTable
 
+IS_PRESENT = "_is_present"
+
 
 def source_is_newer(order: Sequence[str]) -> str:
     """The merge condition that the source row ranks above the target row by ``order``."""
@@ -26,6 +28,28 @@ def newer_wins(key: Sequence[str], order: Sequence[str]) -> MergeRule:
     return MergeRule(on=key, update_when=source_is_newer(order), grouped=True)
 
 
+def mirroring(key: Sequence[str], values: Mapping[str, str]) -> MergeRule:
+    """The merge that gives a key the ``values`` if its one source row has ``_is_present`` set, and else deletes it."""
+    is_present = f"source.{IS_PRESENT}"
+    return MergeRule(on=key, insert=values, insert_when=is_present, delete_when=f"NOT {is_present}", grouped=True)
+
+
+def sync_with_snapshot(table: VersionedTable, snapshot: DataFrame, key: Sequence[str]) -> None:
+    """Make a table equal to a full ``snapshot`` of its source, changing only the rows that differ.
+
+    Unlike a load by watermark this notices deleted rows, and unlike an overwrite it leaves unchanged rows
+    out of the change feed. Both sides must have one row per ``key``.
+    """
+    if not table.exists():
+        table.append(snapshot)
+        return
+    columns = [quoted(name) for name in snapshot.columns]
+    both = snapshot.withColumn(IS_PRESENT, F.lit(True)).union(table.read().select(*columns, F.lit(False)))
+    sides = both.groupBy(*columns).agg(F.max(IS_PRESENT).alias(IS_PRESENT), F.count("*").alias("_sides"))
+    differences = latest_whole_rows(sides.where("_sides = 1").drop("_sides"), key, [IS_PRESENT])
+    table.merge(differences, mirroring(key, {name: f"source.{quoted(name)}" for name in snapshot.columns}))
+
+
 def add_totals(
     table: VersionedTable, deltas: DataFrame, key: Sequence[str], count: str, progress: Progress | None = None
 ) -> None:
