@@ -73,9 +73,10 @@ def test_watermark_is_strict_and_absent_without_rows(spark):
     assert bag(changed_in(rows, ["2024-08", "2024-10"])) == bag([(times[0],), (times[3],)])
 
 
-def test_validity_periods_equal_a_walk_through_the_versions(spark):
+@pytest.mark.parametrize("gap", [timedelta(minutes=13), timedelta(hours=5)])
+def test_validity_periods_equal_a_walk_through_the_versions(spark, gap):
     chance = random.Random(5)
-    times = [at("2024-01-01") + timedelta(hours=5 * step) for step in range(25)]
+    times = [at("2024-09-07 22:00") + gap * step for step in range(25)]
     states = {(chance.randrange(25), chance.choice(times)): chance.choice([None, 1, 1]) for _ in range(500)}
     expected = []
     for (key, time), state in sorted(states.items()):

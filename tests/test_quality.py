@@ -24,19 +24,21 @@ def test_planted_load_incidents_are_flagged(spark):
         rows += [(None if day == blanks else 1, changed, arrival)] * {surge: 200, outage: 0}.get(day, usual)
     table = literal_rows(spark, rows, "id int, modifieddate timestamp_ntz, arrived_at timestamp_ntz")
     flagged = anomalies.load_anomalies({"orders": table}).where("is_anomaly").collect()
-    assert {((row.load_day - start.date()).days, row.metric, row.column_name) for row in flagged} == {
-        (surge, anomalies.VOLUME, None),
-        (outage, anomalies.VOLUME, None),
-        (backlog, anomalies.LATENESS, None),
-        (blanks, anomalies.NULL_RATE, "id"),
+    assert {(load.load_day - start.date()).days: load.reasons for load in flagged} == {
+        surge: "high row_count",
+        outage: "low row_count",
+        backlog: "high late_rate",
+        blanks: "high id null_rate",
     }
 
 
 def test_the_days_on_which_the_sample_backlog_arrives_are_flagged_and_few_others(spark, large_extracts):
-    scores = quality.load_anomalies(spark, large_extracts).toPandas()
-    late = scores[(scores.metric == anomalies.LATENESS) & (scores.table_name == catalog.ORDERS)]
-    assert late[late.load_day.between(date(2024, 9, 18), date(2024, 10, 1))].is_anomaly.sum() == 14
-    assert scores[scores.load_day < date(2024, 7, 1)].is_anomaly.mean() < 0.01
+    loads = quality.load_anomalies(spark, large_extracts).toPandas()
+    backlog = loads[loads.load_day.between(date(2024, 9, 18), date(2024, 10, 1))]
+    assert len(backlog) == 3 * 14 and backlog.reasons.str.contains("high late_rate").all()
+    calm = loads[loads.load_day < date(2024, 7, 1)]
+    for metric in (anomalies.VOLUME, anomalies.LATENESS, anomalies.NULL_RATE):
+        assert calm.reasons.str.contains(metric).mean() < 0.02
 
 
 def test_a_surplus_row_does_not_hide_a_missing_one(spark):

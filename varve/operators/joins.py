@@ -4,6 +4,8 @@ Nothing here forces a broadcast. Spark broadcasts a side after checking its size
 ``spark.sql.autoBroadcastJoinThreshold``, and otherwise shuffles and splits the hot partitions.
 """
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,17 +14,27 @@ from varve.functions.columns import quoted
 WEIGHT = "weight"
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str, key: str | None = None, how: str = "left") -> DataFrame:
-    """Add the columns of ``table`` to the ``rows`` whose ``on`` equals its ``key``. Nulls match nothing.
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], key: str | None = None, how: str = "left"
+) -> DataFrame:
+    """Add the columns of ``table`` to the ``rows`` that agree with it in ``on``. Nulls match nothing.
+
+    ``key`` is the table's name for a single ``on`` column, if it has another one.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle and no later
     step relies on the join's partitioning. A plain join to a table that was just grouped by its key fails
     that test. Null-safe equality hashes differently from a grouping, so this join always qualifies.
     """
-    keyed = table.withColumnRenamed(key or on, "_lookup_key").where("_lookup_key IS NOT NULL")
-    if how in ("inner", "semi"):
-        rows = rows.where(f"{quoted(on)} IS NOT NULL")
-    return rows.join(keyed, F.expr(f"{quoted(on)} <=> _lookup_key"), how).drop("_lookup_key")
+    columns = [on] if isinstance(on, str) else on
+    keys = {name: f"_key_{name}" for name in columns}
+    keyed = without_nulls(table.withColumnsRenamed({key: keys[on]} if key else keys), keys.values())
+    same_key = F.expr(" AND ".join(f"{quoted(name)} <=> {quoted(keys[name])}" for name in columns))
+    return (without_nulls(rows, columns) if how == "inner" else rows).join(keyed, same_key, how).drop(*keys.values())
+
+
+def without_nulls(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The rows that have no null in ``columns``."""
+    return rows.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
 
 
 def weighted_join(rows: DataFrame, table: DataFrame, on: str, *columns: str, key: str | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from varve.functions.columns import quoted
+from varve.operators.joins import without_nulls
 
 CHANGE_TYPE = "_change_type"
 INSERT = "insert"
@@ -126,9 +127,7 @@ def _nested(rows: DataFrame, name: str) -> DataFrame:
 
 def _one_per_key(rows: DataFrame, rule: MergeRule) -> DataFrame:
     """One row for each key that can match. As the right side of a join it has no hot key."""
-    if rule.grouped:
-        return rows
-    return rows.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in rule.on)).dropDuplicates(list(rule.on))
+    return rows if rule.grouped else without_nulls(rows, rule.on).dropDuplicates(list(rule.on))
 
 
 def _keys_match(rule: MergeRule) -> Column:

@@ -12,30 +12,31 @@ def validity_periods(versions: DataFrame, key: str, time: str, tracked: Sequence
     The result has ``key``, ``valid_from``, ``valid_to`` (exclusive; null for the last period) and the
     tracked columns. A key must have one set of values per ``time``; repeats of it count once.
 
-    No task sorts all versions of a key. Changes are first found within each key and day. Only the first
-    and last change of each day are then compared across days, which is at most two rows per day.
+    No task sorts all versions of a key. Changes are first found within each key and hour. Only the first
+    and last change of each hour are then compared across hours, which is at most two rows per hour.
     """
     states = versions.select(key, F.col(time).alias("valid_from"), *tracked).distinct()
-    states = states.select(key, "valid_from", F.to_date("valid_from").alias("day"), F.struct(*tracked).alias("state"))
+    hour = F.unix_date(F.to_date("valid_from")) * 24 + F.hour("valid_from")
+    states = states.select(key, "valid_from", hour.alias("hour"), F.struct(*tracked).alias("state"))
 
-    within_day = Window.partitionBy(key, "day").orderBy("valid_from")
+    within_hour = Window.partitionBy(key, "hour").orderBy("valid_from")
     changes = (
-        states.withColumn("before", F.lag("state").over(within_day))
+        states.withColumn("before", F.lag("state").over(within_hour))
         .where("NOT (state <=> before)")
-        .withColumn("next_in_day", F.lead("valid_from").over(within_day))
+        .withColumn("next_in_hour", F.lead("valid_from").over(within_hour))
     )
 
-    # A change with a neighbour on both sides within its day is settled; it stays in a group of that day.
-    settled_day = F.expr("IF(before IS NOT NULL AND next_in_day IS NOT NULL, day, NULL)")
-    across_days = Window.partitionBy(key, "settled_day").orderBy("valid_from")
-    is_start = F.col("before").isNotNull() | ~F.col("state").eqNullSafe(F.lag("state").over(across_days))
-    # A day's first version may only continue the last period; the next start is then the change after it.
+    # A change with a neighbour on both sides within its hour is settled; it stays in a group of that hour.
+    settled_hour = F.expr("IF(before IS NOT NULL AND next_in_hour IS NOT NULL, hour, NULL)")
+    across_hours = Window.partitionBy(key, "settled_hour").orderBy("valid_from")
+    is_start = F.col("before").isNotNull() | ~F.col("state").eqNullSafe(F.lag("state").over(across_hours))
+    # An hour's first version may only continue the last period; the next start is then the change after it.
     return (
-        changes.withColumn("settled_day", settled_day)
+        changes.withColumn("settled_hour", settled_hour)
         .withColumn("is_start", is_start)
-        .withColumn("next_start", F.expr("IF(is_start, valid_from, next_in_day)"))
+        .withColumn("next_start", F.expr("IF(is_start, valid_from, next_in_hour)"))
         .where("next_start IS NOT NULL")
-        .withColumn("valid_to", F.coalesce("next_in_day", F.lead("next_start").over(across_days)))
+        .withColumn("valid_to", F.coalesce("next_in_hour", F.lead("next_start").over(across_hours)))
         .where("is_start")
         .select(key, "valid_from", "valid_to", "state.*")
     )

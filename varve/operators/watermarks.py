@@ -35,6 +35,8 @@ def changed_after(rows: DataFrame, watermark: datetime | None) -> DataFrame:
 
 def changed_in(rows: DataFrame, months: Collection[str]) -> DataFrame:
     """The rows changed in one of ``months``, by filters that a partitioned folder or a database can apply."""
+    if not months:
+        return rows.where(F.lit(False))
     if MONTH_KEY in rows.columns:
         return rows.where(F.col(MONTH_KEY).isin(*months))
     start, end = month_start(min(months)), month_start(shift_month(max(months), 1))

@@ -14,9 +14,33 @@ NULL_RATE = "null_rate"
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_RANGE = 1.349
+# The quartiles of n days often lie close together by chance, so their distance is widened by 1 + this / n.
+_FEW_DAYS_ALLOWANCE = 6
 
 
-def load_anomalies(
+def load_anomalies(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table and day of arrivals: its figures beside the usual ones, and the ``reasons`` for a flag."""
+
+    def figure(metric: str, value: str) -> Column:
+        return F.max(F.when(F.col("metric") == metric, F.col(value)))
+
+    reason = F.expr("IF(is_anomaly, concat_ws(' ', IF(score > 0, 'high', 'low'), column_name, metric), NULL)")
+    return (
+        metric_scores(tables)
+        .groupBy("table_name", "load_day")
+        .agg(
+            figure(VOLUME, "observed").cast("bigint").alias(VOLUME),
+            figure(VOLUME, "expected").alias(f"usual_{VOLUME}"),
+            figure(LATENESS, "observed").alias(LATENESS),
+            figure(LATENESS, "expected").alias(f"usual_{LATENESS}"),
+            F.max(F.abs("score")).alias("worst_score"),
+            F.bool_or("is_anomaly").alias("is_anomaly"),
+            F.array_join(F.sort_array(F.collect_list(reason)), ", ").alias("reasons"),
+        )
+    )
+
+
+def metric_scores(
     tables: Mapping[str, DataFrame], history_days: int = 182, min_history: int = 8, threshold: float = 4.0
 ) -> DataFrame:
     """Score every table's every day of arrivals on each metric against the ``history_days`` before it.
@@ -43,7 +67,8 @@ def load_anomalies(
     ).withColumn("expected", F.col("quartiles")[1])
 
     chance = f"IF(metric = '{VOLUME}', sqrt(expected + 1), sqrt(rows * expected * (1 - expected) + 1) / rows)"
-    deviation = f"greatest((quartiles[2] - quartiles[0]) / {_QUARTILE_RANGE}, {chance})"
+    spread = f"(quartiles[2] - quartiles[0]) / {_QUARTILE_RANGE} * (1 + try_divide({_FEW_DAYS_ALLOWANCE}, days_seen))"
+    deviation = f"greatest({spread}, {chance})"
     score = F.expr(f"IF(days_seen >= {min_history}, (observed - expected) / {deviation}, NULL)")
     return compared.withColumn("score", score).selectExpr(
         "table_name",

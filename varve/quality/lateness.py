@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from varve.functions.columns import ARRIVAL_TIME, CHANGE_TIME, MONTH_KEY, quoted, with_month_key
 from varve.operators.joins import lookup
+from varve.operators.watermarks import changed_in
+from varve.storage import materialize
 
 
 def missed_by_weekly_runs(tables: Mapping[str, DataFrame], run_day: str = "Sunday") -> DataFrame:
     """Per table and weekly run at 00:00: its watermark, the rows that arrived for it, and those it misses.
 
-    A row belongs to the first run strictly after its arrival. The only window is over one row per week.
+    A row belongs to the first run strictly after its arrival. The watermarks, one row per table and week, are
+    stored first. Spark then knows that they are small, and joins them to the rows without shuffling those.
     """
     run_at = F.next_day(ARRIVAL_TIME, run_day).cast("timestamp_ntz").alias("run_at")
     rows = reduce(
@@ -24,16 +27,12 @@ def missed_by_weekly_runs(tables: Mapping[str, DataFrame], run_day: str = "Sunda
     watermarks = (
         rows.groupBy("table_name", "run_at")
         .agg(F.max(CHANGE_TIME).alias("newest"))
-        .select(F.struct("table_name", "run_at").alias("run"), F.max("newest").over(earlier_runs).alias("watermark"))
+        .select("table_name", "run_at", F.max("newest").over(earlier_runs).alias("watermark"))
     )
-    arrivals = rows.groupBy(*rows.columns).count().withColumn("run", F.struct("table_name", "run_at"))
     return (
-        lookup(arrivals, watermarks, "run")
+        lookup(rows, materialize(watermarks, "watermarks"), ["table_name", "run_at"])
         .groupBy("table_name", "run_at", "watermark")
-        .agg(
-            F.expr("sum(count) AS rows_arrived"),
-            F.expr(f"sum(IF({CHANGE_TIME} <= watermark, count, 0)) AS rows_missed"),
-        )
+        .agg(F.count("*").alias("rows_arrived"), F.expr(f"count_if({CHANGE_TIME} <= watermark) AS rows_missed"))
     )
 
 
@@ -43,36 +42,31 @@ def differing_months(source: DataFrame, layer: DataFrame, key: Sequence[str]) ->
     Rows that share ``key`` must be copies. Each month is reduced to a count and a sum of key hashes where
     it is read, so no row is shuffled.
     """
-    fingerprint = F.xxhash64(*key).cast("decimal(20,0)")
-    balance = F.expr("in_source - in_layer")
-    months = _both_sides(source, layer, key).groupBy(MONTH_KEY)
-    uneven = months.agg(F.sum(balance).alias("rows"), F.sum(balance * fingerprint).alias("hashes"))
-    uneven = uneven.where(f"{MONTH_KEY} IS NOT NULL AND (rows != 0 OR hashes != 0)")
-    return sorted(month for month, *_ in uneven.collect())
+    return _differing(_monthly_balance(source, layer, key))
 
 
 def reconcile_months(source: DataFrame, layer: DataFrame, key: Sequence[str], amount: str) -> DataFrame:
     """Per month of the source: both row counts, the ``amount`` that the layer lacks, and whether it lacks any row.
 
-    Only the :func:`differing_months` are compared row by row, so that a surplus of one row never hides the
-    loss of another. Every other month is a single group.
+    Only the :func:`differing_months` are read again and compared row by row, so that a surplus of one row
+    never hides the loss of another.
     """
-    differs = F.col(MONTH_KEY).isin(differing_months(source, layer, key))
-    per_row = (
-        _both_sides(source, layer, [*key, amount])
-        .groupBy(MONTH_KEY, *[F.when(differs, F.col(name)).alias(name) for name in (*key, amount)])
-        .agg(F.sum("in_source").alias("in_source"), F.sum("in_layer").alias("in_layer"))
+    balance = materialize(_monthly_balance(source, layer, key), "monthly-balance")
+    months = _differing(balance)
+    losses = (
+        _both_sides(changed_in(source, months), changed_in(layer, months), [*key, amount])
+        .groupBy(MONTH_KEY, *key, amount)
+        .agg(F.expr("sum(in_source - in_layer) AS lost_copies"))
+        .where("lost_copies > 0")
+        .groupBy(MONTH_KEY)
+        .agg(F.expr(f"coalesce(sum({quoted(amount)} * lost_copies), 0) AS lost"))
     )
-    lacking = f"sum({quoted(amount)} * greatest(in_source - in_layer, 0))"
-    return (
-        per_row.groupBy(MONTH_KEY)
-        .agg(
-            F.sum("in_source").alias("source_rows"),
-            F.sum("in_layer").alias("layer_rows"),
-            F.expr(f"CAST(coalesce({lacking}, 0) AS DECIMAL(28,4))").alias(f"missing_{amount}"),
-            F.expr("every(in_layer >= in_source)").alias("in_sync"),
-        )
-        .where("source_rows > 0")
+    return lookup(balance.where("source_rows > 0"), losses, MONTH_KEY).select(
+        MONTH_KEY,
+        "source_rows",
+        "layer_rows",
+        F.expr("CAST(coalesce(lost, 0) AS DECIMAL(28,4))").alias(f"missing_{amount}"),
+        F.col("lost").isNull().alias("in_sync"),
     )
 
 
@@ -87,6 +81,18 @@ def report_drift(stored: DataFrame, rebuilt: DataFrame, key: Sequence[str], quan
     )
 
 
+def _monthly_balance(source: DataFrame, layer: DataFrame, key: Sequence[str]) -> DataFrame:
+    fingerprint = F.xxhash64(*key).cast("decimal(20,0)")
+    signed = F.when(F.col("in_source") == 1, fingerprint).otherwise(-fingerprint)
+    counts = F.sum("in_source").alias("source_rows"), F.sum("in_layer").alias("layer_rows")
+    return _both_sides(source, layer, key).groupBy(MONTH_KEY).agg(*counts, F.sum(signed).alias("hash_gap"))
+
+
+def _differing(balance: DataFrame) -> list[str]:
+    uneven = balance.where("source_rows != layer_rows OR hash_gap != 0").select(MONTH_KEY).dropna()
+    return sorted(month for (month,) in uneven.collect())
+
+
 def _both_sides(source: DataFrame, layer: DataFrame, columns: Sequence[str]) -> DataFrame:
     source, layer = (with_month_key(rows).select(MONTH_KEY, *columns) for rows in (source, layer))
     return source.selectExpr("*", "1 AS in_source", "0 AS in_layer").union(layer.selectExpr("*", "0", "1"))

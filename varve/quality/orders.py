@@ -40,11 +40,9 @@ def offer_breaches(orders: DataFrame, lines: DataFrame, offers: DataFrame, offer
     A maximum quantity of zero or null is no limit, and a comparison with a null is no breach.
     """
     order_dates = current_orders(orders).select("salesorderid", "orderdate")
-    listed = offer_products.selectExpr("struct(specialofferid, productid) AS listing", "true AS is_listed").distinct()
-    used = current_lines(lines).selectExpr(
-        "salesorderid", "specialofferid", "orderqty", "struct(specialofferid, productid) AS listing"
-    )
-    used = lookup(lookup(used, order_dates, "salesorderid", how="inner"), listed, "listing")
+    listing = ["specialofferid", "productid"]
+    used = lookup(current_lines(lines), order_dates, "salesorderid", how="inner")
+    used = lookup(used, offer_products.selectExpr(*listing, "true AS is_listed").distinct(), listing)
     used = weighted_join(used, offers, "specialofferid", "startdate", "enddate", "minqty", "maxqty")
     counted = {
         "line_count": "true",

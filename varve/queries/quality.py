@@ -202,7 +202,7 @@ def order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's volume, lateness and null rates per table, flagged where they depart from the usual."""
+    """Each table's daily loads, flagged where their volume, lateness or null rates depart from the usual."""
     return anomalies.load_anomalies(_versioned_tables(spark, data_dir))
 
 

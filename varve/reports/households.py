@@ -7,6 +7,8 @@ from varve.functions.columns import UNKNOWN_KEY
 from varve.operators.components import connected_components
 from varve.operators.joins import lookup
 
+LINKING_COLUMNS = ("creditcardid", "billtoaddressid")
+
 
 def customer_groups(orders: DataFrame) -> DataFrame:
     """Each buying customer with the smallest id and the size of the group that chains of links put it in.
@@ -14,14 +16,14 @@ def customer_groups(orders: DataFrame) -> DataFrame:
     The users of a card or address are each linked to the smallest of them, never to one another, so a card
     with a million users makes a million links.
     """
+    shared = ["kind", "id"]
     uses = (
-        orders.select("customerid", F.posexplode(F.array("creditcardid", "billtoaddressid")).alias("kind", "id"))
+        orders.select(F.col("customerid").alias("a"), F.posexplode(F.array(*LINKING_COLUMNS)).alias(*shared))
         .where(f"id != {UNKNOWN_KEY}")
         .distinct()
-        .selectExpr("customerid AS a", "struct(kind, id) AS shared")
     )
-    first_users = uses.groupBy("shared").agg(F.min("a").alias("b"), F.count("*").alias("users")).where("users > 1")
-    links = lookup(uses, first_users, "shared", how="inner").where("a != b").select("a", "b")
+    first_users = uses.groupBy(shared).agg(F.min("a").alias("b"), F.count("*").alias("users")).where("users > 1")
+    links = lookup(uses, first_users, shared, how="inner").where("a != b").select("a", "b")
 
     members = connected_components(links)
     groups = members.groupBy("component").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
