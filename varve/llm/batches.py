@@ -1,12 +1,14 @@
 """Ways to walk through the Arrow batches of a task in bounded memory."""
 
-from collections.abc import Iterable, Iterator
+import itertools
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -48,11 +50,15 @@ def rows_of(batches: Batches) -> Iterator[tuple]:
         yield from zip(*map(_values, batch.columns))
 
 
-def batches_of(rows: Iterable[tuple], schema: pa.Schema, size: int = 512) -> Iterator[pa.RecordBatch]:
-    """Tuples as batches of at most ``size`` rows."""
-    rows = iter(rows)
-    while chunk := [row for _, row in zip(range(size), rows)]:
-        yield pa.record_batch([list(column) for column in zip(*chunk)], schema=schema)
+def map_rows(frame: DataFrame, produce: Callable[[Batches], Iterator[tuple]], schema: pa.Schema) -> DataFrame:
+    """``mapInArrow`` for a function that yields its rows as tuples."""
+
+    def in_batches(batches: Batches) -> Iterator[pa.RecordBatch]:
+        rows = produce(batches)
+        while chunk := list(itertools.islice(rows, 512)):
+            yield pa.record_batch([list(column) for column in zip(*chunk)], schema=schema)
+
+    return frame.mapInArrow(in_batches, from_arrow_schema(schema))
 
 
 def _values(column: pa.Array) -> list:

@@ -1,8 +1,9 @@
 """Each operator as a function of ``(spark, data_dir)`` that runs it over the whole of a corpus's tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varve.llm import language, toxicity
 from varve.llm.decontamination import contamination
 from varve.llm.packing import pack
 from varve.llm.passages import repeated_passages
@@ -20,6 +21,15 @@ def fuzzy_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_passages(read_table(spark, data_dir, "documents")).drop("text_hash")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has seen neither text nor label of the quarter that is held out."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _fold(4) == 2
+    model = toxicity.train_from_labels(documents.where(~held_out), labels.where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), model.score_column().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash of four-word shingles, in hex, and its group at a distance of four bits."""
     groups = simhash_groups(read_table(spark, data_dir, "documents"), shingle_words=4, max_distance=4)
@@ -43,7 +53,19 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the third that is held out."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = _fold(3) == 1
+    predicted = language.identify(documents, language.train(documents.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among sequences of 1,024 tokens, with a checksum in place of its ids."""
     pieces = token_pieces(read_table(spark, data_dir, "documents"), tokenizer_file())
     return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from varve.llm.batches import Batches, batches_of, small_batches, text_bytes
+from varve.llm.batches import Batches, map_rows, small_batches, text_bytes
 
 ID_TYPE = np.dtype("<u4")
 PIECES = pa.schema(
@@ -48,9 +48,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, max_tokens: int = 10
                     piece = ids[start : start + max_tokens]
                     yield doc_id, start, len(piece), len(ids), piece.tobytes()
 
-    texts = documents.select(F.col("doc_id").cast("bigint"), text_bytes())
-    schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-    return texts.mapInArrow(lambda batches: batches_of(pieces(batches), PIECES), schema)
+    return map_rows(documents.select(F.col("doc_id").cast("bigint"), text_bytes()), pieces, PIECES)
 
 
 class WordwiseEncoder:
