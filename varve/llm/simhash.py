@@ -30,18 +30,23 @@ HASH_SEED = 42
 CELL_BITS = (12, 24, 36, 48, 64)
 
 
-def simhash_groups(
-    documents: DataFrame, shingle_words: int = 4, max_distance: int = 4, cell_variants: int = 2_000_000
-) -> DataFrame:
+def simhash_groups(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """``doc_id``, bigint ``fingerprint`` and ``component_id`` for every row.
 
     Fingerprints link at ``max_distance`` or fewer differing bits, and a component is named by the smallest id that
     links lead to. Texts without words have fingerprint zero and link like any other. Repeated rows are repeated in the
-    result. A row without an id joins a component but never names it. No task holds a cell of more than
-    ``cell_variants`` variants; the result does not depend on that number.
+    result. A row without an id joins a component but never names it.
     """
-    prints = materialize(fingerprints(documents, shingle_words), "fingerprints")
-    with Draft(shared_folder(documents.sparkSession), "simhash-") as scratch:
+    return fingerprint_groups(materialize(fingerprints(documents, shingle_words), "fingerprints"), max_distance)
+
+
+def fingerprint_groups(prints: DataFrame, max_distance: int = 4, cell_variants: int = 2_000_000) -> DataFrame:
+    """:func:`simhash_groups` for stored :func:`fingerprints`.
+
+    No task holds a cell of more than ``cell_variants`` variants. The result does not depend on that number.
+    """
+    prints = prints.select("doc_id", "fingerprint")
+    with Draft(shared_folder(prints.sparkSession), "simhash-") as scratch:
         distinct = scratch.hold(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
         links = _links(distinct.select("fingerprint"), max_distance, cell_variants, scratch)
         linked = lookup(distinct, connected_components(links), "fingerprint", "node")

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varve.functions.columns import quoted
 from varve.operators.joins import lookup
 from varve.storage import Draft, materialize, shared_folder
 
@@ -88,8 +89,9 @@ class SpotSigs:
             added[f"{name}_fingerprint"] = _in_hex(other)
             added[f"near_{name}"] = jaccard(own, other)
             added[f"{name}_is_near_copy"] = self.are_near_copies(own, other)
-        carried = [F.col("row")[name].alias(name) for name in rows.columns if name not in added]
-        return signed.select(*carried, *(column.alias(name) for name, column in added.items()))
+        carried = [f"row.{quoted(name)}" for name in rows.columns if name not in added]
+        both = signed.select("row", F.struct(*(column.alias(name) for name, column in added.items())).alias("added"))
+        return both.select(F.struct(*carried).alias("row"), "added").select("row.*", "added.*")
 
     def links(self, documents: DataFrame) -> DataFrame:
         """Pairs of near copies, ``doc_id`` above ``other_id``, that connect whatever all such pairs connect.
