@@ -52,8 +52,9 @@ def test_only_one_complete_object_has_members(spark):
     # Broken on purpose; made up for the test.
     broken = ["", "7", "null", "[]", '[{"a":1}]', '{"a":1', '{"a":1}x', '{"a":1},{"b":2}', '{"a":1}]', "{'a':1}"]
     broken += ['{"a":01}', '{"a":1.}', '{"a":NaN}', '{"a":1,}', '{a:1}', '{"a":"\\x"}', None]
+    broken += ["{1:2}", '{"a":-}', '{"a":[1 2]}', '{"a":1},{"\ufdd1":""}']
     texts = literal_rows(spark, [(text,) for text in broken], "text string")
-    parsed = json_objects.with_object(texts, "text", "fields", {"a": "string", "b": "variant"})
+    parsed = json_objects.with_object(texts, "text", "fields", ["a", "b"])
     assert bag(parsed.select("*", json_objects.object_members("text"))) == bag((text, None, None) for text in broken)
 
 
@@ -72,19 +73,22 @@ def test_only_one_complete_object_has_members(spark):
         ('{"a": 1, "a": "last"}', "last", None, None),
         ('{"a": {"b": 1.10}}', '{"b":1.10}', None, None),
         ('{"a": 1, "a": null}', None, None, None),
+        ('{"a": [1.10, 2, [-0]]}', "[1.10,2,[-0]]", None, None),
+        ('{"a": "\ufdd07"}', "\ufdd07", None, None),
+        (f'{{"a": {"9" * 1200}}}', "9" * 1200, "9" * 1200, None),
+        ('{"a": 1e2}', "1e2", "1e2", None),
         ('{"a": true}', "true", None, None),
     ],
 )
 def test_json_values_keep_their_kind_and_digits(spark, text, as_text, as_number, as_integer):
     rows = literal_rows(spark, [(text,)], "text string")
-    for kind in ("string", "variant"):
-        rows = json_objects.with_object(rows, "text", kind, {"a": kind})
+    rows = json_objects.with_object(rows, "text", "fields", ["a"])
     member = json_objects.last_per_key(json_objects.object_members("text"))[0]["value"]
     readings = rows.select(
-        json_objects.value_text(F.col("string.a")),
+        json_objects.value_text(F.col("fields.a")),
         json_objects.value_text(member),
         json_objects.number_text(member),
-        json_objects.integer_value(F.col("variant.a")),
+        json_objects.integer_value(F.col("fields.a")),
     )
     assert readings.first() == (as_text, as_text, as_number, as_integer)
 

@@ -7,29 +7,22 @@ handled where it is read, without a shuffle, and amounts go from their digits st
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varve.functions.exact_sums import rounded_sum
 from varve.functions.json_objects import last_per_key, number_text, object_members
 
 _AMOUNT = "decimal(20,2)"
-# The widest type that Spark adds without rounding: 19 digits before the point and 18 after it.
-_ADDEND = "decimal(37,18)"
 
 
 def order_entries(documents: DataFrame) -> DataFrame:
     """One row per valid document and order number, with the value in cents (null if it is too wide)."""
     entries = _with_orders(documents).select("document_id", F.inline("orders"))
-    return entries.select("document_id", "order_number", F.col("digits").try_cast(_AMOUNT).alias("order_value"))
+    return entries.select("document_id", "order_number", rounded_sum("array(digits)", _AMOUNT).alias("order_value"))
 
 
 def order_totals(documents: DataFrame) -> DataFrame:
     """Each document's number of orders and their sum, rounded to cents only at the end. Null if invalid."""
-    total = F.aggregate(
-        "orders",
-        F.lit(0).cast(_ADDEND),
-        lambda so_far, order: (so_far + order["digits"].try_cast(_ADDEND)).try_cast(_ADDEND),
-    )
-    return _with_orders(documents).select(
-        "document_id", F.array_size("orders").alias("order_count"), total.try_cast(_AMOUNT).alias("total_order_value")
-    )
+    total = rounded_sum("orders.digits", _AMOUNT).alias("total_order_value")
+    return _with_orders(documents).select("document_id", F.array_size("orders").alias("order_count"), total)
 
 
 def _with_orders(documents: DataFrame) -> DataFrame:
