@@ -1,6 +1,7 @@
 """Versions, schemas, merges and upkeep of a versioned table."""
 
 import shutil
+from urllib.parse import unquote
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -13,9 +14,10 @@ from varve.functions.columns import MONTH_KEY, with_month_key
 from varve.operators.merge import MergeRule
 from varve.queries import versions
 from varve.sources.literal import literal_rows
-from varve.tables import inspection, rewrites
+from varve.tables import inspection
 from varve.tables.commits import ConcurrentWriteError, Progress, UnknownVersionError
 from varve.tables.compaction import compact
+from varve.tables.registration import register
 from varve.tables.schemas import SchemaMismatchError
 from varve.tables.upserts import newer_wins
 from varve.tables.versioned import AmbiguousMergeError, VersionedTable
@@ -197,11 +199,36 @@ def test_a_replaced_file_is_not_opened_again(four_files):
     assert four_files.read().agg(F.sum("id")).first()[0] == sum(range(40))
 
 
-def test_a_segment_that_would_lose_too_many_files_is_rewritten_whole(four_files, monkeypatch):
-    monkeypatch.setattr(rewrites, "MAX_RETIRED_FILES", 1)
-    four_files.delete("id IN (0, 10, 20)")
-    assert not any(segment.retired for segment in four_files.snapshot().segments)
-    assert {row.id for row in four_files.read().collect()} == set(range(40)) - {0, 10, 20}
+def test_an_edit_of_over_a_thousand_files_leaves_the_others_untouched(spark, table, configure):
+    configure({"spark.sql.files.maxRecordsPerFile": 2, "spark.sql.sources.parallelPartitionDiscovery.parallelism": 4})
+    table.append(spark.range(0, 2200, numPartitions=4))
+    stored = set(table.read().inputFiles())
+    configure({"spark.sql.files.maxRecordsPerFile": 0})
+    table.delete("id < 2100 AND id % 2 = 0")
+    assert (len(stored), len(stored.intersection(table.read().inputFiles()))) == (1100, 50)
+    assert bag(table.read()) == bag((key,) for key in range(2200) if key >= 2100 or key % 2)
+    assert len(table.snapshot().to_json()) < 1000
+
+
+def test_a_merge_of_neighbouring_keys_rewrites_at_most_two_files_of_a_compacted_month(spark, monthly):
+    def rows(start: int, end: int, value: str):
+        return spark.range(start, end).selectExpr("id", f"{value} AS value", f"'2024-01' AS {MONTH_KEY}")
+
+    monthly.append(rows(0, 100_000, "xxhash64(id)").repartition(60), clustered=True, key=["id"])
+    compact(monthly, target_bytes=inspection.detail(monthly).first().size_bytes // 25 + 1)
+    stored = set(monthly.read().inputFiles())
+    monthly.merge(rows(51_950, 52_050, "0L"), MergeRule(on=["id"]))
+    assert len(stored) == 25 and len(stored.difference(monthly.read().inputFiles())) <= 2
+    assert monthly.read().selectExpr("count(*)", "count_if(value = 0)").first() == (100_000, 100)
+
+
+def test_a_merge_writes_its_files_as_ranges_of_its_key(spark, table, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    table.append(spark.range(1000).selectExpr("id", "0 AS value").repartition(4))
+    table.merge(spark.range(0, 1200, 7).selectExpr("id", "1 AS value"), MergeRule(on=["id"]))
+    files = sorted([row.id for row in spark.read.parquet(unquote(file)).collect()] for file in table.read().inputFiles())
+    keys = [key for file in files for key in file]
+    assert len(files) == 4 and keys == sorted(keys)
 
 
 def test_an_edited_table_can_be_copied_elsewhere_and_compacted(spark, four_files, tmp_path):
@@ -250,6 +277,24 @@ def test_replacing_months_leaves_the_files_of_all_others(monthly, events):
     assert (monthly.snapshot().version, monthly.snapshot().rows_total) == (1, 2)
 
 
+@pytest.mark.parametrize("partition_by", [None, "shelf"])
+def test_a_registered_name_shows_exactly_the_rows_of_the_current_version(spark, tmp_path, four_files, partition_by):
+    table, name = VersionedTable(spark, tmp_path / "a stock", partition_by), f"stock_by_{partition_by}"
+    rows = spark.range(0, 40, numPartitions=4).selectExpr("id", "IF(id % 2 = 0, 'a/b', NULL) AS shelf")
+    for change in (
+        lambda: table.create(rows.schema),
+        lambda: table.append(rows, clustered=True),
+        lambda: table.merge(spark.range(3, 5).selectExpr("id", "'c' AS shelf"), MergeRule(on=["id"])),
+        lambda: table.append(rows.withColumn("units", F.lit(1)), merge_schema=True),
+        lambda: table.restore(1),
+    ):
+        change()
+        register(table, name)
+        assert bag(spark.table(name)) == bag(table.read())
+    with pytest.raises(ValueError, match="already registered"):
+        register(four_files, name)
+
+
 def test_properties_stay_in_force(spark, tmp_path, prices):
     VersionedTable(spark, tmp_path, properties={"layer": "bronze"}).append(prices(FIRST))
     table = VersionedTable(spark, tmp_path)

@@ -41,8 +41,8 @@ class _Event(NamedTuple):
     committed_at: datetime
 
     def scan_key(self) -> tuple:
-        """Equal for events whose segments can be read in one scan. Retired files differ from version to version."""
-        own_scan = (self.version, self.change_type) if self.segment.retired else None
+        """Equal for events whose segments can be read in one scan. The remaining files differ between versions."""
+        own_scan = (self.version, self.change_type) if self.segment.remaining else None
         return self.change_type is None, self.partition_by, own_scan
 
 

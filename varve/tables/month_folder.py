@@ -16,7 +16,7 @@ from varve.operators.watermarks import changed_after, high_watermark
 from varve.sources.literal import literal_rows
 from varve.storage import Folder, is_visible
 from varve.tables.schemas import SchemaMismatchError, schema_after_append
-from varve.tables.writing import NO_SUCCESS_FILE, measured, newest_change, rebalanced
+from varve.tables.writing import NO_SUCCESS_FILE, greatest_time, measured, rebalanced
 
 _MONTH_PREFIX = f"{MONTH_KEY}="
 _NOTE_PREFIX = "_loaded-"
@@ -122,7 +122,7 @@ class MonthFolder:
         rows, figures = measured(
             rebalanced(rows, MONTH_KEY, clustered),
             written=F.count("*"),
-            newest=newest_change(rows),
+            newest=greatest_time(rows),
             months=F.collect_set(MONTH_KEY),
         )
         # Under the default id, this job would also publish the files that a killed one left pending.

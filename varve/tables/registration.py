@@ -1,8 +1,51 @@
 """Making stored tables available to SQL users by name."""
 
-from varve.functions.columns import MONTH_KEY, text_literal
+import hashlib
+
+from pyspark.sql import SparkSession
+
+from varve.functions.columns import MONTH_KEY, quoted, text_literal
 from varve.storage import Folder
+from varve.tables.commits import Commit, Segment
 from varve.tables.month_folder import MonthFolder
+from varve.tables.versioned import VersionedTable
+
+_LOCATION_PROPERTY = "varve.location"
+_SEGMENT = "_segment"
+
+
+def register(table: MonthFolder | VersionedTable, name: str) -> None:
+    """Enter a table of either kind in the catalog, or bring its entry up to date."""
+    (register_folder if isinstance(table, MonthFolder) else register_version)(table, name)
+
+
+def register_version(table: VersionedTable, name: str) -> None:
+    """Make ``name`` a view of the table's current version. No row is copied.
+
+    The view picks that version's files out of an external table over the stored folders, so readers need nothing but
+    the catalog, and a filter on the month still prunes. Calling it again moves the view to the latest version in one step.
+
+    Raises:
+        ValueError: If the name already stands for something else.
+    """
+    spark, commit, location = table.spark, table.snapshot(), Folder(table.spark, table.path).uri()
+    if spark.catalog.tableExists(name) and _property_of(spark, name, _LOCATION_PROPERTY) != location:
+        raise ValueError(f"{name} is already registered for something other than {table.path}")
+
+    def is_among(value: str, texts: list[str]) -> str:
+        return f"{value} IN ({', '.join(map(text_literal, texts))})" if texts else "false"
+
+    whole = [_id_of(segment) for segment in commit.segments if not segment.remaining]
+    files = [f"{_id_of(s)}/{file}" for s in commit.segments if s.remaining for file in table.data.file_names(s)]
+    is_current = is_among(_SEGMENT, list(map(_id_of, commit.segments)))
+    if files:
+        file_id = f"concat({_SEGMENT}, '/', _metadata.file_name)"
+        is_current += f" AND ({is_among(_SEGMENT, whole)} OR {is_among(file_id, files)})"
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('{_LOCATION_PROPERTY}' = {text_literal(location)}) AS "
+        f"SELECT {', '.join(map(quoted, commit.schema.names))} FROM {_stored_folders(table, commit, name)} "
+        f"WHERE {is_current}"
+    )
 
 
 def register_folder(folder: MonthFolder, name: str) -> None:
@@ -29,3 +72,33 @@ def register_folder(folder: MonthFolder, name: str) -> None:
 def _location_of(folder: MonthFolder, name: str) -> str | None:
     described = folder.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
     return described and Folder(folder.spark, described.data_type).uri()
+
+
+def _stored_folders(table: VersionedTable, commit: Commit, view: str) -> str:
+    """The name of an external table that has a partition for each of the commit's segments, and its columns."""
+    columns, partitions = commit.schema.toDDL(), [_SEGMENT, *map(quoted, filter(None, [commit.partition_by]))]
+    name = f"{view}__files_{_digest(f'{commit.table_id} {columns} {partitions}')[:8]}"
+    table.spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}, {_SEGMENT} string) USING parquet "
+        f"PARTITIONED BY ({', '.join(partitions)}) LOCATION {text_literal(Folder(table.spark, table.path).uri())}"
+    )
+    clauses = []
+    for segment in commit.segments:
+        values = [text_literal(_id_of(segment)), "NULL" if segment.value is None else text_literal(segment.value)]
+        partition = ", ".join(f"{column} = {value}" for column, value in zip(partitions, values))
+        clauses.append(f"PARTITION ({partition}) LOCATION {text_literal(table.data.location(segment))}")
+    if clauses:
+        table.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses)}")
+    return name
+
+
+def _id_of(segment: Segment) -> str:
+    return _digest(f"{segment.write}/{segment.partition}")
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:20]
+
+
+def _property_of(spark: SparkSession, name: str, key: str) -> str | None:
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(key)

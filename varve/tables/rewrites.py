@@ -1,7 +1,7 @@
 """Finding the files that a merge, update or delete has to write anew, so that all others can stay."""
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,55 +10,34 @@ from pyspark.sql.types import IntegralType
 from varve.functions.columns import quoted
 from varve.operators.merge import MergeRule, matched_rows
 from varve.storage import Draft
-from varve.tables.commits import Commit, Segment
-from varve.tables.segments import FILE_ID, PARTITION_VALUE, WRITE_ID, SegmentFolder, partition_value
+from varve.tables.commits import Commit
+from varve.tables.segments import PARTITION_VALUE, WRITE_ID, Files, SegmentFolder, partition_value
 from varve.tables.writing import measured
 
-# A segment that would lose more files than this is rewritten whole, which keeps the commit files small.
-MAX_RETIRED_FILES = 1000
 
+def files_to_rewrite(data: SegmentFolder, commit: Commit, affected: Callable[[DataFrame], DataFrame]) -> Files:
+    """The files that hold a row which the filter ``affected`` keeps.
 
-class Rewrite(NamedTuple):
-    """A version cut in two: the ``rows`` to be written anew, and the segments that hold all its other rows."""
-
-    rows: DataFrame
-    kept: Sequence[Segment]
-
-
-def files_to_rewrite(data: SegmentFolder, commit: Commit, affected: Callable[[DataFrame], DataFrame]) -> Rewrite:
-    """Set apart the files that hold a row which the filter ``affected`` keeps.
-
-    The search reads only the columns that the filter needs, and yields one short list of files per segment.
+    The search reads only the columns that the filter needs, and yields one name per file.
     """
-    if _is_single_file(data, commit):
-        return _everything(data, commit)
-    found = _files_with_rows(data, commit, affected)
-    kept, whole, partial, files = [], [], [], []
-    for segment in commit.segments:
-        hit = found.get((segment.write, segment.value), [])
-        retired = (*segment.retired, *hit)
-        if not hit:
-            kept.append(segment)
-        elif len(retired) > MAX_RETIRED_FILES or len(retired) == data.files_written(segment):
-            whole.append(segment)
-        else:
-            kept.append(segment._replace(retired=retired))
-            partial.append(segment)
-            files += hit
-    rows = data.rows(whole, commit.schema)
-    return Rewrite(rows.union(data.rows(partial, commit.schema, files)) if partial else rows, kept)
+    scanned = data.scan(commit.segments, commit.schema)
+    files = defaultdict(list)
+    if commit.segments:
+        segments = {(segment.write, segment.value): segment for segment in commit.segments}
+        located = scanned.select("*", partition_value(commit.partition_by), F.col("_metadata.file_name").alias("_file"))
+        for write, value, name in affected(located).select(WRITE_ID, PARTITION_VALUE, "_file").distinct().collect():
+            files[segments[write, value]].append(name)
+    return files
 
 
 def files_to_merge_into(
     data: SegmentFolder, commit: Commit, source: DataFrame, rule: MergeRule, scratch: Draft
-) -> tuple[Rewrite, DataFrame]:
-    """Set apart the files that hold a row which ``source`` matches. Also returns the source to merge.
+) -> tuple[Files, DataFrame]:
+    """The files that hold a row which ``source`` matches, and the source to merge.
 
-    A source that will be read more than once is stored in ``scratch`` first, so that it is the same each
-    time. The range of its integer keys, measured on the way, lets the search skip Parquet row groups.
+    The source is read more than once, so it is stored in ``scratch`` first and is the same each time. The
+    range of its integer keys, measured on the way, lets the search skip Parquet row groups.
     """
-    if rule.grouped and _is_single_file(data, commit):
-        return _everything(data, commit), source
     integers = [quoted(key) for key in rule.on if isinstance(commit.schema[key].dataType, IntegralType)]
     extents = [f"array(min(bigint({key})), max(bigint({key})))" for key in integers]
     source, figures = measured(source, extents=F.expr(f"array({', '.join(extents)})"))
@@ -70,23 +49,3 @@ def files_to_merge_into(
         return matched_rows(rows, source, rule)
 
     return files_to_rewrite(data, commit, matched), source
-
-
-def _is_single_file(data: SegmentFolder, commit: Commit) -> bool:
-    """Whether a version has at most one file, so that a search for rows cannot spare any."""
-    return len(commit.segments) <= 1 and sum(map(data.files_written, commit.segments)) <= 1
-
-
-def _everything(data: SegmentFolder, commit: Commit) -> Rewrite:
-    return Rewrite(data.rows(commit.segments, commit.schema), ())
-
-
-def _files_with_rows(
-    data: SegmentFolder, commit: Commit, affected: Callable[[DataFrame], DataFrame]
-) -> dict[tuple[str, str | None], list[str]]:
-    """The ids of the files, by write and partition value. A list is cut off once it is over the limit."""
-    scanned = data.scan(commit.segments, commit.schema)
-    located = scanned.select("*", partition_value(commit.partition_by), F.expr(FILE_ID).alias("_file"))
-    files = F.slice(F.collect_set("_file"), 1, MAX_RETIRED_FILES + 1)
-    per_segment = affected(located).groupBy(WRITE_ID, PARTITION_VALUE).agg(files)
-    return {(write, value): sorted(hit) for write, value, hit in per_segment.collect()}

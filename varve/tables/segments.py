@@ -1,24 +1,28 @@
 """The Parquet folders of a versioned table: ``_write=<id>/_kind=<rows or changes>/<partition>/``."""
 
-from collections.abc import Sequence
+import json
+import uuid
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import datetime
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from varve.functions.columns import quoted, text_literal
+from varve.functions.columns import CHANGE_TIME, LOAD_STAMP, quoted
 from varve.operators.merge import CHANGE_TYPE, adds_row, is_present
 from varve.sources.literal import literal_rows
 from varve.storage import Draft, Folder, is_visible
 from varve.tables.commits import Commit, Segment, whole_writes
-from varve.tables.writing import NO_SUCCESS_FILE, measured, newest_change, rebalanced
+from varve.tables.writing import NO_SUCCESS_FILE, greatest_time, measured, rebalanced
 
 WRITE_ID = "_write"
 PARTITION_VALUE = "_partition"
-# A scanned row's file and the folder around it. It is unique in a table and stays true if the table moves.
-FILE_ID = "substring_index(_metadata.file_path, '/', -2)"
+
+# Some of a table's files, as their names by segment.
+Files = Mapping[Segment, Collection[str]]
 
 _KIND, _ROWS, _CHANGES = "_kind", "rows", "changes"
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
@@ -39,83 +43,110 @@ class SegmentFolder:
     def __init__(self, folder: Folder):
         self._folder = folder
         self._spark = folder.spark
+        self._file_list = cache(lambda name: json.loads(folder.read_text(name)))
 
-    def write(self, rows: DataFrame, partition_by: str | None, clustered: bool = False) -> Written:
-        """Store ``rows`` as new segments. Without rows, nothing is left behind."""
+    def write(self, rows: DataFrame, layout: Commit, clustered: bool = False) -> Written:
+        """Store ``rows`` as new segments with the partitions and key of ``layout``. No rows leave nothing behind."""
         write = Draft(self._folder, f"{WRITE_ID}=")
-        rows = rebalanced(rows, partition_by, clustered)
-        rows, figures = measured(rows, added=F.count("*"), newest=newest_change(rows))
-        rows.write.save(f"{write.path}/{_KIND}={_ROWS}", "parquet", partitionBy=partition_by, **NO_SUCCESS_FILE)
-        added, newest = figures.get.values()
+        rows = rebalanced(rows, layout.partition_by, clustered, layout.key)
+        rows, figures = measured(rows, added=F.count("*"), **_times(rows))
+        _save(rows, f"{write.path}/{_KIND}={_ROWS}", layout)
+        added, *times = figures.get.values()
         if not added:
             write.discard()
             return Written()
-        return Written(self._segments(write.id, _ROWS, partition_by, newest), added)
+        return Written(self._segments(write.id, _ROWS, layout, times), added)
 
-    def write_edited(self, edited: DataFrame, partition_by: str | None, clustered: bool, keep_changes: bool) -> Written:
-        """Store the result of a merge, update or delete and, if asked, its changes, both in one job."""
+    def write_edited(self, edited: DataFrame, layout: Commit, clustered: bool) -> Written:
+        """Store the result of a merge, update or delete and, if the table keeps them, its changes, in one job."""
         write = Draft(self._folder, f"{WRITE_ID}=")
         edited, figures = measured(
-            rebalanced(edited, partition_by, clustered),
+            rebalanced(edited, layout.partition_by, clustered, layout.key),
             added=F.count_if(adds_row()),
             removed=F.count_if(~adds_row()),
-            newest=newest_change(edited, is_present()),
+            **_times(edited, is_present()),
         )
-        if keep_changes:
+        if layout.change_feed_on:
             kinds = F.array(F.when(is_present(), _ROWS), F.when(F.col(CHANGE_TYPE).isNotNull(), _CHANGES))
-            stored = edited.withColumn(_KIND, F.explode(kinds)).where(F.col(_KIND).isNotNull())
+            _save(edited.withColumn(_KIND, F.explode(kinds)).where(F.col(_KIND).isNotNull()), write.path, layout, _KIND)
         else:
-            stored = edited.where(is_present()).withColumn(_KIND, F.lit(_ROWS)).drop(CHANGE_TYPE)
-        folders = [_KIND, partition_by] if partition_by else [_KIND]
-        stored.write.save(write.path, "parquet", partitionBy=folders, **NO_SUCCESS_FILE)
-        added, removed, newest = figures.get.values()
+            _save(edited.where(is_present()).drop(CHANGE_TYPE), f"{write.path}/{_KIND}={_ROWS}", layout)
+        added, removed, *times = figures.get.values()
         if not added and not removed:
             write.discard()
             return Written()
-        segments = self._segments(write.id, _ROWS, partition_by, newest)
-        return Written(segments, added, removed, self._segments(write.id, _CHANGES, partition_by, None))
+        segments, changes = (self._segments(write.id, kind, layout, times) for kind in (_ROWS, _CHANGES))
+        return Written(segments, added, removed, changes)
+
+    def rows(self, segments: Sequence[Segment], schema: StructType) -> DataFrame:
+        """The rows of ``segments`` under ``schema``."""
+        return self.scan(segments, schema).selectExpr(*map(quoted, schema.names))
 
-    def rows(self, segments: Sequence[Segment], schema: StructType, files: Sequence[str] = ()) -> DataFrame:
-        """The rows of ``segments`` under ``schema``; with ``files``, only those in the files of these ids."""
-        scanned = self.scan(segments, schema)
-        return (scanned.where(_is_among(files)) if files else scanned).selectExpr(*map(quoted, schema.names))
+    def rows_of_files(self, files: Files, schema: StructType) -> DataFrame:
+        """Like :meth:`rows`, for single files."""
+        paths = (f"{_folder_of(segment)}/{name}" for segment, names in files.items() for name in names)
+        return self._load(paths, "parquet", schema.fields).selectExpr(*map(quoted, schema.names))
 
     def scan(self, segments: Sequence[Segment], schema: StructType) -> DataFrame:
         """Like :meth:`rows`, followed by the id of the write that each row came from."""
-        return self._load(segments, _ROWS, "parquet", schema.fields)
+        return self._load(self._paths(segments), "parquet", schema.fields)
 
     def scan_changes(self, segments: Sequence[Segment], schema: StructType) -> DataFrame:
         """Like :meth:`scan`, for segments that list changes. Each row also has its ``_change_type``."""
-        return self._load(segments, _CHANGES, "parquet", [*schema, StructField(CHANGE_TYPE, StringType())])
+        return self._load(self._paths(segments, _CHANGES), "parquet", [*schema, StructField(CHANGE_TYPE, StringType())])
 
     def files(self, commit: Commit) -> DataFrame:
         """One row per data file of a version: its write, partition value and ``size_bytes``. No file is opened."""
         partition = [commit.schema[commit.partition_by]] if commit.partition_by else []
-        listing = self._load(commit.segments, _ROWS, "binaryFile", [*StructType.fromDDL(_FILE_COLUMNS), *partition])
+        columns = [*StructType.fromDDL(_FILE_COLUMNS), *partition]
+        listing = self._load(self._paths(commit.segments), "binaryFile", columns)
         return listing.select(WRITE_ID, partition_value(commit.partition_by), F.col("length").alias("size_bytes"))
 
-    def files_written(self, segment: Segment) -> int:
-        """How many files a segment has, retired ones included."""
-        return sum(map(is_visible, self._folder.names(f"{_folder_of(segment.write, _ROWS)}/{segment.partition}")))
-
-    def _segments(self, write: str, kind: str, partition_by: str | None, newest: datetime | None) -> list[Segment]:
-        folder = _folder_of(write, kind)
-        if partition_by:
+    def file_names(self, segment: Segment) -> list[str]:
+        """The files of a segment that still count."""
+        if segment.remaining:
+            return self._file_list(segment.remaining)[_folder_of(segment)]
+        return list(filter(is_visible, self._folder.names(_folder_of(segment))))
+
+    def location(self, segment: Segment) -> str:
+        """The absolute path of a segment's folder."""
+        return f"{self._folder.uri()}/{_folder_of(segment)}"
+
+    def without(self, segments: Sequence[Segment], files: Files) -> list[Segment]:
+        """The ``segments`` less some ``files``.
+
+        What remains of the touched segments is listed in one small file, which later commits only name. Readers are
+        given those files, so a replaced one is never opened again.
+        """
+        left = {segment: sorted(set(self.file_names(segment)).difference(names)) for segment, names in files.items()}
+        left, list_name = {segment: names for segment, names in left.items() if names}, f"_lists/{uuid.uuid4().hex}"
+        if left:
+            self._folder.write_text(list_name, json.dumps({_folder_of(s): names for s, names in left.items()}))
+        return [s for s in segments if s not in files] + [s._replace(remaining=list_name) for s in left]
+
+    def _segments(self, write: str, kind: str, layout: Commit, times: Sequence[datetime | None]) -> list[Segment]:
+        folder = _write_folder(write, kind)
+        if layout.partition_by:
             partitions = [name for name in self._folder.names(folder) if "=" in name]
         else:
             partitions = [""] if self._folder.exists(folder) else []
-        return [Segment(write, name, len(partitions), newest and newest.isoformat()) for name in partitions]
+        in_iso = [time and time.isoformat() for time in times]
+        return [Segment(write, name, len(partitions), *in_iso) for name in partitions]
+
+    def _paths(self, segments: Sequence[Segment], kind: str = _ROWS) -> Iterable[str]:
+        whole = whole_writes(segments)
+        for segment in segments:
+            if segment.remaining:
+                yield from (f"{_folder_of(segment)}/{name}" for name in self.file_names(segment))
+            else:
+                yield _write_folder(segment.write, kind) if segment.write in whole else _folder_of(segment, kind)
 
-    def _load(self, segments: Sequence[Segment], kind: str, file_format: str, columns: list[StructField]) -> DataFrame:
+    def _load(self, names: Iterable[str], file_format: str, columns: list[StructField]) -> DataFrame:
         schema = StructType([*columns, StructField(WRITE_ID, StringType())])
-        if not segments:
+        paths = [self._folder.path_of(name) for name in sorted(set(names))]
+        if not paths:
             return literal_rows(self._spark, [], schema)
-        whole = whole_writes(segments)
-        names = {_folder_of(s.write, kind) + ("" if s.write in whole else f"/{s.partition}") for s in segments}
-        paths = [self._folder.path_of(name) for name in sorted(names)]
-        rows = self._spark.read.load(paths, file_format, schema, basePath=self._folder.path)
-        retired = [file for segment in segments for file in segment.retired]
-        return rows.where(~_is_among(retired)) if retired else rows
+        return self._spark.read.load(paths, file_format, schema, basePath=self._folder.path)
 
 
 def partition_value(partition_by: str | None) -> Column:
@@ -123,10 +154,21 @@ def partition_value(partition_by: str | None) -> Column:
     return (F.col(quoted(partition_by)) if partition_by else F.lit(None)).cast("string").alias(PARTITION_VALUE)
 
 
-def _is_among(files: Sequence[str]) -> Column:
-    """A filter that Spark applies to its list of files, so that the others are never opened."""
-    return F.expr(f"{FILE_ID} IN ({', '.join(map(text_literal, files))})")
+def _times(rows: DataFrame, counts: Column | None = None) -> dict[str, Column]:
+    return {"newest": greatest_time(rows, CHANGE_TIME, counts), "stamp": greatest_time(rows, LOAD_STAMP, counts)}
+
+
+def _save(rows: DataFrame, path: str, layout: Commit, *outer_folders: str) -> None:
+    """Write each file in key order, so that a search for a range of keys can skip row groups."""
+    folders = [*outer_folders, *filter(None, [layout.partition_by])]
+    if layout.key:
+        rows = rows.sortWithinPartitions(*map(quoted, [*folders, *layout.key]))
+    rows.write.save(path, "parquet", partitionBy=folders, **NO_SUCCESS_FILE)
 
 
-def _folder_of(write: str, kind: str) -> str:
+def _write_folder(write: str, kind: str) -> str:
     return f"{WRITE_ID}={write}/{_KIND}={kind}"
+
+
+def _folder_of(segment: Segment, kind: str = _ROWS) -> str:
+    return f"{_write_folder(segment.write, kind)}/{segment.partition}".rstrip("/")

@@ -1,6 +1,6 @@
 """A table of Parquet files with numbered versions, all of which stay readable."""
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
 
@@ -14,9 +14,9 @@ from varve.operators.merge import MergeRule
 from varve.operators.watermarks import changed_after, high_watermark
 from varve.storage import Draft, Folder
 from varve.tables.commits import Commit, CommitLog, Progress, Segment, UnknownVersionError
-from varve.tables.rewrites import Rewrite, files_to_merge_into, files_to_rewrite
+from varve.tables.rewrites import files_to_merge_into, files_to_rewrite
 from varve.tables.schemas import SchemaMismatchError, require_same_columns, schema_after_append
-from varve.tables.segments import SegmentFolder
+from varve.tables.segments import Files, SegmentFolder
 
 
 class AmbiguousMergeError(ValueError):
@@ -34,9 +34,10 @@ class VersionedTable:
     by the commit files only, so they never see an unfinished write, and stored files are never changed.
     A table takes one writer at a time.
 
-    ``partition_by`` and ``properties`` describe the table that the first write creates. A write that is
-    given a ``progress`` which the table has already reached does nothing. For ``clustered`` see
-    :func:`varve.tables.writing.rebalanced`.
+    ``partition_by``, ``properties`` and ``key`` describe the table that the first write creates. Each file
+    holds a range of the key, so a merge of a few keys rewrites a few files; a table without a key takes
+    that of its first merge. A write that is given a ``progress`` which the table has already reached does
+    nothing. For ``clustered`` see :func:`varve.tables.writing.rebalanced`.
     """
 
     def __init__(
@@ -45,12 +46,13 @@ class VersionedTable:
         path: str,
         partition_by: str | None = None,
         properties: Mapping[str, str] | None = None,
+        key: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.log = CommitLog(Folder(spark, f"{self.path}/commits"))
         self.data = SegmentFolder(Folder(spark, f"{self.path}/data"))
-        self._unborn = Commit(partition_by=partition_by, properties=dict(properties or {}))
+        self._unborn = Commit(partition_by=partition_by, key=key, properties=dict(properties or {}))
 
     def exists(self) -> bool:
         """Whether the table has a version."""
@@ -100,73 +102,87 @@ class VersionedTable:
         merge_schema: bool = False,
         skip_empty: bool = False,
         clustered: bool = False,
+        key: Sequence[str] = (),
         progress: Progress | None = None,
     ) -> int:
         """Add ``rows`` as one version and return their number. Stored files are not rewritten.
 
         New columns are refused unless ``merge_schema`` is set; older rows then read them as null.
         With ``skip_empty``, no version is made for no rows, unless it would create the table.
+        A table without a key takes ``key``.
         """
-        base = self._base()
+        base = self._base(key)
         if base.has_applied(progress):
             return 0
         base = replace(base, schema=schema_after_append(base.schema, rows.schema, merge_schema or not base.exists))
-        written = self.data.write(rows, base.partition_by, clustered)
+        written = self.data.write(rows, base, clustered)
         if written.rows_added or not skip_empty or not base.exists:
             self.commit(base, "append", [*base.segments, *written.segments], written.rows_added, 0, progress)
         return written.rows_added
 
-    def overwrite(self, rows: DataFrame, *, overwrite_schema: bool = False, clustered: bool = False) -> int:
+    def overwrite(
+        self,
+        rows: DataFrame,
+        *,
+        overwrite_schema: bool = False,
+        clustered: bool = False,
+        progress: Progress | None = None,
+    ) -> int:
         """Replace all rows in one version and return the new number. ``rows`` may read from this table.
 
         Other columns are refused unless ``overwrite_schema`` is set, which also applies ``partition_by`` anew.
         """
         base = self._base()
+        if base.has_applied(progress):
+            return 0
         if overwrite_schema or not base.exists:
             kept_layout = base.partition_by if base.partition_by in rows.columns else None
             base = replace(base, schema=rows.schema, partition_by=self._unborn.partition_by or kept_layout)
+            base = replace(base, key=[name for name in base.key if name in rows.columns])
         require_same_columns(base.schema, rows.schema)
-        written = self.data.write(rows, base.partition_by, clustered)
-        self.commit(base, "overwrite", written.segments, written.rows_added, base.rows_total)
+        written = self.data.write(rows, base, clustered)
+        self.commit(base, "overwrite", written.segments, written.rows_added, base.rows_total, progress)
         return written.rows_added
 
-    def replace_partitions(self, rows: DataFrame, values: Collection[str]) -> int:
+    def replace_partitions(self, rows: DataFrame, values: Collection[str], progress: Progress | None = None) -> int:
         """In one version, make the partitions ``values`` hold exactly their share of ``rows``.
 
         Rows of other partitions are ignored, and those partitions are neither read nor rewritten.
         """
         base = self.snapshot()
+        if base.has_applied(progress):
+            return 0
         if base.partition_by is None:
             raise SchemaMismatchError(f"{self.path} has no partitions")
         schema_after_append(base.schema, rows.schema, may_grow=False)
-        written = self.data.write(rows.where(F.col(base.partition_by).isin(*values)), base.partition_by)
+        written = self.data.write(rows.where(F.col(base.partition_by).isin(*values)), base)
         kept = [segment for segment in base.segments if segment.value not in values]
         removed = self.data.rows([segment for segment in base.segments if segment.value in values], base.schema).count()
-        self.commit(base, "replace_partitions", [*kept, *written.segments], written.rows_added, removed)
+        self.commit(base, "replace_partitions", [*kept, *written.segments], written.rows_added, removed, progress)
         return written.rows_added
 
     def restore(self, version: int) -> None:
         """Make a new version with the rows and schema of an earlier one. No row is read or copied."""
         base, earlier = self.snapshot(), self.snapshot(version)
-        layout = replace(base, schema=earlier.schema, partition_by=earlier.partition_by)
-        self.commit(layout, "restore", earlier.segments, earlier.rows_total, base.rows_total)
+        layout = replace(base, schema=earlier.schema, partition_by=earlier.partition_by, key=earlier.key)
+        self.commit(layout, "restore", earlier.segments, earlier.rows_total, base.rows_total, restored=version)
 
     def set_properties(self, properties: Mapping[str, str]) -> None:
-        """Add or change properties in a new version. The others stay in force."""
-        base = self.snapshot()
-        self.commit(replace(base, properties={**base.properties, **properties}), "set_properties", base.segments)
+        """Add or change properties in a new version, or else with the table's first. The others stay in force."""
+        base = self._base()
+        base = replace(base, properties={**base.properties, **properties})
+        if base.exists:
+            self.commit(base, "set_properties", base.segments)
+        else:
+            self._unborn = base
 
     def delete(self, condition: str) -> None:
         """Remove, in one version, the rows for which the SQL ``condition`` is true."""
-        base = self.snapshot()
-        rewrite = files_to_rewrite(self.data, base, lambda rows: rows.where(condition))
-        self._commit_edit(base, "delete", rewrite, merge.delete_rows(rewrite.rows, condition))
+        self._edit_where("delete", condition, lambda rows: merge.delete_rows(rows, condition))
 
     def update(self, values: Mapping[str, str], condition: str = "true") -> None:
         """Set columns to SQL expressions, in one version, in the rows for which ``condition`` is true."""
-        base = self.snapshot()
-        rewrite = files_to_rewrite(self.data, base, lambda rows: rows.where(condition))
-        self._commit_edit(base, "update", rewrite, merge.update_rows(rewrite.rows, values, condition))
+        self._edit_where("update", condition, lambda rows: merge.update_rows(rows, values, condition))
 
     def merge(self, source: DataFrame, rule: MergeRule, progress: Progress | None = None) -> None:
         """Apply ``source`` by ``rule`` in one version. Only the files that hold a matching row are rewritten.
@@ -174,17 +190,18 @@ class VersionedTable:
         Raises:
             AmbiguousMergeError: If several source rows match one target row.
         """
-        base = self._base()
+        base = self._base(rule.on)
         if base.has_applied(progress):
             return
         if not base.exists:
-            self.append(merge.rows_to_insert(source, rule), progress=progress)
+            self.append(merge.rows_to_insert(source, rule), key=rule.on, progress=progress)
             return
         with Draft(Folder(self.spark, self.path)) as scratch:
-            rewrite, steady = files_to_merge_into(self.data, base, source, rule, scratch)
-            if not rule.grouped and not merge.ambiguous_keys(rewrite.rows, steady, rule).isEmpty():
-                raise AmbiguousMergeError(self.path, merge.ambiguous_keys(rewrite.rows, source, rule))
-            self._commit_edit(base, "merge", rewrite, merge.merge_rows(rewrite.rows, steady, rule), progress)
+            files, steady = files_to_merge_into(self.data, base, source, rule, scratch)
+            target = self.data.rows_of_files(files, base.schema)
+            if not rule.grouped and not merge.ambiguous_keys(target, steady, rule).isEmpty():
+                raise AmbiguousMergeError(self.path, merge.ambiguous_keys(target, source, rule))
+            self._commit_edit(base, "merge", files, merge.merge_rows(target, steady, rule), progress)
 
     def commit(
         self,
@@ -195,6 +212,7 @@ class VersionedTable:
         rows_removed: int = 0,
         progress: Progress | None = None,
         changes: tuple[Segment, ...] | None = None,
+        restored: int | None = None,
     ) -> None:
         """Publish ``segments`` as the version after ``base``."""
         self.log.add(
@@ -209,19 +227,25 @@ class VersionedTable:
                 rows_removed=rows_removed,
                 rows_total=base.rows_total + rows_added - rows_removed,
                 changes=changes,
+                restored=restored,
                 progress={**base.progress, **dict([progress] if progress else [])},
             )
         )
 
-    def _base(self) -> Commit:
+    def _base(self, key: Sequence[str] = ()) -> Commit:
         latest = self.log.latest()
-        return latest if latest.exists else self._unborn
+        base = latest if latest.exists else self._unborn
+        return replace(base, key=base.key or key)
+
+    def _edit_where(self, operation: str, condition: str, edit: Callable[[DataFrame], DataFrame]) -> None:
+        base = self.snapshot()
+        files = files_to_rewrite(self.data, base, lambda rows: rows.where(condition))
+        self._commit_edit(base, operation, files, edit(self.data.rows_of_files(files, base.schema)))
 
     def _commit_edit(
-        self, base: Commit, operation: str, rewrite: Rewrite, edited: DataFrame, progress: Progress | None = None
+        self, base: Commit, operation: str, files: Files, edited: DataFrame, progress: Progress | None = None
     ) -> None:
-        """Commit ``edited`` in place of the rows of ``rewrite``. If no row changes, their files stay."""
-        clustered = operation != "merge"
-        new, added, removed, changes = self.data.write_edited(edited, base.partition_by, clustered, base.change_feed_on)
-        segments = [*rewrite.kept, *new] if added or removed else base.segments
+        """Commit ``edited`` in place of the rows of ``files``. If no row changes, the files stay."""
+        new, added, removed, changes = self.data.write_edited(edited, base, clustered=operation != "merge")
+        segments = [*self.data.without(base.segments, files), *new] if added or removed else base.segments
         self.commit(base, operation, segments, added, removed, progress, tuple(changes))
