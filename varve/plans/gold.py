@@ -5,11 +5,12 @@ row of each table that it is joined to. Each report has the facts' change time i
 lets an incremental load append to it. Rows are grouped by the stored spelling of a name and shown in upper
 case, so two rows may look alike. For figures on current orders see :mod:`varve.reports`.
 
-The facts are summed per key and change time before any join, which shrinks a hot key. Where a table repeats
-its keys, the matches are counted as weights and never spelled out as pairs.
+Facts are summed before a join where its key has few values. By customer, address or card such a sum would
+keep nearly every row, so these are joined first, and Spark splits a hot key. Where a table repeats its keys,
+the matches are counted as weights and never spelled out as pairs.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -33,7 +34,7 @@ def sales_by_country(orders: DataFrame, territories: DataFrame, countries: DataF
 
 def sales_per_customer(orders: DataFrame, customers: DataFrame, persons: DataFrame) -> DataFrame:
     """Value of sales per buying person. Customers without a person, such as stores, drop out."""
-    sales = weighted_join(_summed_per(orders, "customerid"), customers, "customerid", "personid")
+    sales = weighted_join(_one_by_one(orders, "customerid"), customers, "customerid", "personid")
     sales = lookup(sales, _person_names(persons), "personid", "businessentityid", "inner")
     return (
         sales.groupBy("personid", "firstname", "lastname", CHANGE_TIME)
@@ -61,7 +62,7 @@ def sales_per_city_country(
 ) -> DataFrame:
     """Number and value of sales per city and country of the delivery address."""
     places = addresses.select("addressid", "city", "stateprovinceid")
-    sales = lookup(_summed_per(orders, "shiptoaddressid"), places, "shiptoaddressid", "addressid", "inner")
+    sales = lookup(_one_by_one(orders, "shiptoaddressid"), places, "shiptoaddressid", "addressid", "inner")
     sales = weighted_join(sales, states, "stateprovinceid", "countryregioncode")
     sales = weighted_join(sales, countries, "countryregioncode", "name")
     return (
@@ -99,7 +100,7 @@ def sales_per_card_type(orders: DataFrame, cards: DataFrame) -> DataFrame:
 def sales_per_stored_card_type(orders: DataFrame, cards: DataFrame) -> DataFrame:
     """The card report with each type spelled as stored, so that type and change time identify a row."""
     card_types = cards.select("creditcardid", "cardtype")
-    sales = lookup(_summed_per(orders, "creditcardid"), card_types, "creditcardid", how="inner")
+    sales = lookup(_one_by_one(orders, "creditcardid"), card_types, "creditcardid", how="inner")
     return sales.groupBy("cardtype", CHANGE_TIME).agg(F.sum("order_rows").alias("sales_quantity"))
 
 
@@ -140,6 +141,10 @@ def _person_names(persons: DataFrame) -> DataFrame:
     return persons.select("businessentityid", "firstname", "lastname")
 
 
+def _one_by_one(orders: DataFrame, key: str) -> DataFrame:
+    return orders.selectExpr(key, CHANGE_TIME, "1L AS order_rows", "subtotal")
+
+
 def _summed_per(orders: DataFrame, key: str, *extras: Column) -> DataFrame:
     sums = F.count("*").alias("order_rows"), F.sum("subtotal").alias("subtotal")
     return orders.groupBy(key, CHANGE_TIME).agg(*sums, *extras)
@@ -204,8 +209,8 @@ GOLD_REPORTS = {
 GOLD_INPUTS = tuple(dict.fromkeys(name for report in GOLD_REPORTS.values() for name in report.inputs))
 
 
-def gold_report(name: str) -> GoldReport:
+def gold_report(name: str, reports: Mapping[str, GoldReport] = GOLD_REPORTS) -> GoldReport:
     """The report registered under ``name``. An unknown name is an error."""
-    if name not in GOLD_REPORTS:
+    if name not in reports:
         raise ValueError(f"No gold report is registered as {name}")
-    return GOLD_REPORTS[name]
+    return reports[name]

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.functions.columns import quoted
+from varve.functions.columns import LOAD_STAMP, MONTH_KEY, quoted
 from varve.sources import catalog
 from varve.sources.catalog import TableSource
 from varve.sources.literal import literal_rows
@@ -69,14 +69,14 @@ def join_losses(tables: TableSource, links: Sequence[Link] = GOLD_LINKS) -> Data
 def repeated_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, exact counts of its rows, distinct rows and keys. A table's key is its first column.
 
-    Whole rows are compared. Where a few columns are known to identify a row, pass only those.
+    Whole rows are compared, so a version that was sent again with other values counts as a row of its own.
     """
     return reduce(DataFrame.union, (_repeats_in(name, rows) for name, rows in tables.items()))
 
 
 def piled_up_versions(tables: TableSource) -> DataFrame:
-    """:func:`repeated_keys` for the tables that arrive as appended versions, from two columns of each."""
-    return repeated_keys({name: tables.read(name).select(*ids) for name, ids in catalog.VERSION_IDS.items()})
+    """:func:`repeated_keys` for the tables that arrive as appended versions. The lake's own columns do not count."""
+    return repeated_keys({name: tables.read(name).drop(LOAD_STAMP, MONTH_KEY) for name in catalog.VERSION_IDS})
 
 
 def _repeats_in(name: str, rows: DataFrame) -> DataFrame:

@@ -27,6 +27,8 @@ from varve.reports.current import ORDER_KEY, ORDER_REVISION
 from varve.sources import catalog
 from varve.sources.extracts import PRICE_LIST, ExtractFolder, split_by_arrival
 from varve.tables import inspection
+from varve.tables.change_feed import ChangeFeedOffError
+from varve.tables.commits import CHANGE_FEED_PROPERTY
 from varve.tables.compaction import TARGET_FILE_BYTES, compact
 from varve.tables.versioned import VersionedTable
 
@@ -87,12 +89,17 @@ ROLLBACK_SQL = f"""
 
 
 def detail_properties(spark: SparkSession, data_dir: str, first_load: datetime = FIRST_LOAD) -> DataFrame:
-    """The properties that a customer table was created with, beside its details after a later append."""
+    """The properties that a customer table was created with, beside its details after a later append.
+
+    The job fails if looking up the change feed's property shows that the feed is off.
+    """
     customers = with_month_key(ExtractFolder(spark, data_dir).read(catalog.CUSTOMERS))
     first, later = split_by_arrival(customers, first_load)
     table = new_table(spark, catalog.CUSTOMERS, MONTH_KEY, **CHANGE_FEED_ON, layer="bronze")
     table.append(first)
     VersionedTable(spark, table.path).append(later)
+    if inspection.property_value(table, CHANGE_FEED_PROPERTY) != "true":
+        raise ChangeFeedOffError(f"{table.path} does not record its changes")
     return inspection.properties(table).select(
         "property_key", "property_value", "version", "partition_column", "row_count", "size_bytes"
     )

@@ -1,6 +1,6 @@
 """Reports at the level of order lines. Each function takes the rows as delivered."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.columns import CHANGE_TIME, MONTH_KEY, month_of
@@ -33,14 +33,14 @@ def monthly_discount_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
 def sales_line_fact(tables: TableSource) -> DataFrame:
     """Every current order line once, with its order, customer, delivery city, card type and product.
 
-    What belongs to an order is looked up once per order and only then spread over its lines. Persons,
-    addresses, cards and products must have one row per key. A key that matches nothing gives nulls.
+    What belongs to an order is looked up once per order and only then spread over its lines. Every table is
+    joined in its current version, so no line is dropped or multiplied. A key that matches nothing gives nulls.
     """
-    persons = tables.read(catalog.PERSONS).select("businessentityid", display_name().alias("customer_name"))
-    cities = tables.read(catalog.ADDRESSES).selectExpr("addressid", "upper(city) AS city_sale")
-    cards = tables.read(catalog.CARDS).selectExpr("creditcardid", "upper(cardtype) AS card_type")
-    customers = latest_per_key(tables.read(catalog.CUSTOMERS), ["customerid"], [CHANGE_TIME])
-    customers = lookup(customers.select("customerid", "personid"), persons, "personid", "businessentityid")
+    persons = _current(tables.read(catalog.PERSONS), "businessentityid", customer_name=display_name())
+    cities = _current(tables.read(catalog.ADDRESSES), "addressid", city_sale=F.upper("city"))
+    cards = _current(tables.read(catalog.CARDS), "creditcardid", card_type=F.upper("cardtype"))
+    customers = _current(tables.read(catalog.CUSTOMERS), "customerid", personid=F.col("personid"))
+    customers = lookup(customers, persons, "personid", "businessentityid")
 
     orders = current_orders(tables.read(catalog.ORDERS))
     orders = lookup(orders, cards, "creditcardid")
@@ -55,4 +55,10 @@ def sales_line_fact(tables: TableSource) -> DataFrame:
 
 
 def _product_names(products: DataFrame) -> DataFrame:
-    return products.selectExpr("productid", "upper(name) AS product_name")
+    return _current(products, "productid", product_name=F.upper("name"))
+
+
+def _current(versions: DataFrame, key: str, **values: Column) -> DataFrame:
+    """Each key with the ``values`` of its latest version."""
+    needed = versions.withColumns(values).select(key, CHANGE_TIME, *values)
+    return latest_per_key(needed, [key], [CHANGE_TIME]).drop(CHANGE_TIME)
