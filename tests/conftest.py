@@ -59,17 +59,17 @@ def database(spark):
 
 @pytest.fixture(scope="session")
 def small_extracts() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _samples("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_extracts() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_extracts() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _samples("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -77,3 +77,9 @@ def awkward_extracts(small_extracts, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     awkward_data.write_extracts(Path(small_extracts), folder)
     return str(folder)
+
+
+def _samples(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)

@@ -1,10 +1,11 @@
 """Small files, drafts and the shared folder."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
-from varve.storage import Draft, Folder, materialize
+from varve.storage import Draft, Folder, materialize, shared_folder
 
 
 def test_a_text_file_is_written_once(spark, tmp_path):
@@ -26,3 +27,13 @@ def test_a_draft_removes_only_itself(spark, tmp_path):
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     (file,) = materialize(spark.range(0, 3, numPartitions=1), "numbers").inputFiles()
     assert file.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri())
+
+
+def test_only_a_session_on_one_machine_may_lack_a_shared_folder():
+    def session(master: str) -> SimpleNamespace:
+        return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+
+    assert shared_folder(session("local[2]")).path == shared_folder(session("local")).path
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+            shared_folder(session(master))

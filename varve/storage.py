@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from functools import cached_property
+from functools import cache, cached_property
 from typing import Self
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -116,12 +116,16 @@ def shared_folder(spark: SparkSession) -> Folder:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return Folder(spark, configured)
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    return Folder(spark, f"file://{_temporary_folder()}")
+
+
+@cache
+def _temporary_folder() -> str:
     temporary = tempfile.mkdtemp(prefix="varve-")
     atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-    context.setCheckpointDir(temporary)
-    return Folder(spark, context.getCheckpointDir())
+    return temporary
 
 
 def new_work_folder(spark: SparkSession, label: str) -> str:
