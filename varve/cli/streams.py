@@ -3,7 +3,6 @@
 from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from varve.cli.common import Commands, Run, add_command, add_group, configured_database
 from varve.functions.columns import MONTH_KEY
@@ -11,7 +10,7 @@ from varve.plans.lake import Lake
 from varve.sources import catalog
 from varve.streaming import cars, orders
 from varve.streaming.database_sink import DatabaseSink
-from varve.streaming.runner import DEFAULT_INTERVAL, StreamRun, json_lines, parquet_files
+from varve.streaming.runner import DEFAULT_INTERVAL, StreamRun, json_lines, landed_rows, parquet_files
 from varve.tables.versioned import VersionedTable
 
 
@@ -99,9 +98,7 @@ def _country_sales(spark: SparkSession, args: Namespace) -> None:
 
 
 def _landed_orders(spark: SparkSession, args: Namespace) -> DataFrame:
-    folder = Lake(spark, args.lake).landing.table(catalog.ORDERS)
-    in_files = StructType([column for column in folder.schema() if column.name != MONTH_KEY])
-    return parquet_files(spark, folder.path, in_files, args.max_files)
+    return landed_rows(Lake(spark, args.lake).landing.table(catalog.ORDERS), args.max_files)
 
 
 def _run(args: Namespace) -> StreamRun:

@@ -1,12 +1,18 @@
-"""Jobs on the stream of order rows. They go by files and keys, not by a watermark, so they lose no late row."""
+"""Jobs on the stream of landed order files.
 
+They go by files and keys, not by a watermark, so they lose no late row. Nor do they count a row twice when a backfill
+or a full load lands it again.
+"""
+
+import operator
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from varve.functions.columns import CHANGE_TIME, MONTH_KEY, cents, month_of, stamp, with_month_key
+from varve.functions.columns import CHANGE_TIME, MONTH_KEY, cents, month_of, stamp, timestamp_literal, with_month_key
 from varve.functions.months import utc_now
 from varve.functions.sales import whole_amount
 from varve.operators.joins import weighted_sum
@@ -17,6 +23,8 @@ from varve.plans.silver import silver_rule
 from varve.quality.validation import load_validated_orders
 from varve.reports.current import ORDER_KEY, ORDER_REVISION
 from varve.sources import catalog
+from varve.storage import Draft, Folder
+from varve.streaming.replaced_months import LANDING_FILE, prepared_for, with_landing_file, witnesses_of
 from varve.streaming.runner import StreamRun
 from varve.tables.commits import Progress
 from varve.tables.upserts import missing_rows, newer_wins
@@ -28,31 +36,52 @@ def to_silver_orders(
 ) -> StreamingQuery:
     """Append each order revision to ``silver`` once, cleaned and with its revision number.
 
-    A repeat has the change time of its original, so only the keys of the batch's own months are searched.
     Rows are stamped with ``load_time``, by default the time of their batch in UTC.
     """
     key = [*ORDER_KEY, *ORDER_REVISION]
 
     def append_new(batch: DataFrame, progress: Progress) -> None:
-        if silver.exists():
-            months = batch.agg(F.collect_set(month_of(CHANGE_TIME))).first()[0]
-            new_rows = missing_rows(batch, silver.read().where(F.col(MONTH_KEY).isin(months)), key)
-        else:
-            new_rows = any_per_key(batch, key)
-        silver.append(stamp(new_rows, load_time or utc_now()), progress=progress)
+        with Draft(Folder(silver.spark, silver.path)) as scratch:
+            if silver.exists():
+                batch = scratch.hold(batch)
+                new_rows = missing_rows(batch, possible_originals(silver, batch), key)
+            else:
+                new_rows = any_per_key(batch, key)
+            silver.append(stamp(new_rows, load_time or utc_now()), key=ORDER_KEY, progress=progress)
 
     return run.start(silver_rule(catalog.ORDERS).apply(orders, also_keep=ORDER_REVISION), append_new, [silver])
 
 
+def possible_originals(silver: VersionedTable, batch: DataFrame) -> DataFrame:
+    """The stored orders that a batch could repeat.
+
+    A repeat has the id and change time of its original. So each month is searched only within the batch's range of
+    both, which skips the other row groups of files that are in id order.
+    """
+    bounds = (bound(column) for column in (*ORDER_KEY, CHANGE_TIME) for bound in (F.min, F.max))
+    months = batch.groupBy(month_of(CHANGE_TIME)).agg(*bounds).dropna().collect()
+    in_range = (
+        (F.col(MONTH_KEY) == month)
+        & F.col(*ORDER_KEY).between(lowest, highest)
+        & F.col(CHANGE_TIME).between(timestamp_literal(first), timestamp_literal(last))
+        for month, lowest, highest, first, last in months
+    )
+    commit, wanted = silver.snapshot(), {month for month, *_ in months}
+    segments = [segment for segment in commit.segments if commit.partition_by != MONTH_KEY or segment.value in wanted]
+    return silver.data.rows(segments, commit.schema).where(reduce(operator.or_, in_range, F.lit(False)))
+
+
 def to_validated_orders(
     orders: DataFrame, silver: VersionedTable, quarantine: VersionedTable, run: StreamRun
 ) -> StreamingQuery:
     """Append sound order rows, cleaned, to ``silver``, and the others with their reasons to ``quarantine``."""
 
     def route(batch: DataFrame, progress: Progress) -> None:
-        load_validated_orders(batch, silver, quarantine, utc_now(), progress)
+        witnesses = witnesses_of(batch)
+        tables = prepared_for(silver, witnesses), prepared_for(quarantine, witnesses)
+        load_validated_orders(batch.drop(LANDING_FILE), *tables, utc_now(), progress)
 
-    return run.start(orders, route, [silver, quarantine])
+    return run.start(with_landing_file(orders), route, [silver, quarantine])
 
 
 def to_current_orders(orders: DataFrame, table: VersionedTable, run: StreamRun) -> StreamingQuery:
@@ -86,9 +115,10 @@ def to_daily_country_sales(
     rule = MergeRule(on=["country", "modified_day"], update=sums, grouped=True)
 
     def add(batch: DataFrame, progress: Progress) -> None:
-        gold.merge(_daily_country_sales(batch, territories, countries), rule, progress)
+        table = prepared_for(gold, witnesses_of(batch), "modified_day")
+        table.merge(_daily_country_sales(batch, territories, countries), rule, progress)
 
-    return run.start(orders.select("territoryid", "subtotal", CHANGE_TIME), add, [gold])
+    return run.start(with_landing_file(orders.select("territoryid", "subtotal", CHANGE_TIME)), add, [gold])
 
 
 def _daily_country_sales(orders: DataFrame, territories: DataFrame, countries: DataFrame) -> DataFrame:
