@@ -102,6 +102,7 @@ _TABLES = {
     "price_list": _Table(90, "batch_no", "entry_id"),
     "car_feed": _Table(150, "file_name json_line", "line_id"),
     "order_documents": _Table(90, "", "document_id"),
+    "sales_creditcard_later": _Table(12, "", "creditcardid"),
 }
 
 

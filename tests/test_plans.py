@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, final_plan
-from varve.functions.columns import MONTH_KEY
+from varve.functions.columns import MONTH_KEY, with_month_key
 from varve.operators.joins import weighted_join
 from varve.operators.merge import MergeRule, merge_rows
+from varve.plans import gold as gold_plans
 from varve.queries import gold, reports, silver, sql_access
+from varve.streaming.orders import possible_originals
 from varve.tables import inspection
 from varve.tables.versioned import VersionedTable
 
@@ -61,8 +63,32 @@ def test_cleaning_needs_no_shuffle_and_skips_dropped_columns(spark, small_extrac
 
 def test_a_watermark_reaches_the_scan_below_a_sql_report(spark, small_extracts, configure):
     configure({"spark.sql.maxMetadataStringLength": 1000})
-    plan = final_plan(sql_access.report_by_path(spark, small_extracts, at("2024-09-15")))
-    assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(modifieddate,2024-09-15", plan)
+    report = sql_access.report_by_path(spark, small_extracts, at("2024-09-15"))
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(modifieddate,2024-09-15", final_plan(report))
+    assert min(re.findall(r"salesorderdetail\S*month_key=([\d-]+)", " ".join(report.inputFiles()))) == "2024-09"
+
+
+def test_a_batch_searches_silver_only_in_its_months_and_between_its_bounds(spark, tmp_path, configure):
+    configure({"spark.sql.maxMetadataStringLength": 2000})
+    day = "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(int(id)) AS modifieddate"
+    rows, table = spark.range(100).selectExpr("id AS salesorderid", day), VersionedTable(spark, tmp_path, MONTH_KEY)
+    table.append(with_month_key(rows))
+    searched = possible_originals(table, rows.where("salesorderid IN (3, 5, 70)"))
+    pushed = re.search(r"PushedFilters: \[([^\]]*)", final_plan(searched))[1]
+    assert "LessThanOrEqual(salesorderid,5)" in pushed and "GreaterThanOrEqual(modifieddate,2024-03-11" in pushed
+    assert (len(searched.inputFiles()), searched.count()) == (2, 4)
+
+
+@pytest.mark.parametrize("job", [gold.sales_per_customer, gold.sales_per_city_country, gold.sales_per_card_type])
+def test_orders_are_not_summed_before_a_join_on_a_fine_key(spark, small_extracts, as_if_large, job):
+    assert len(re.findall(r"Exchange hashpartitioning\([^\n]*modifieddate", final_plan(job(spark, small_extracts)))) == 1
+
+
+def test_a_hot_customer_is_split_in_the_customer_report(spark, as_if_large, skewed):
+    orders = skewed.selectExpr("key AS customerid", "value AS modifieddate", "1.5 AS subtotal")
+    customers = spark.range(ROWS).selectExpr("id AS customerid", "id AS personid")
+    persons = spark.range(ROWS).selectExpr("id AS businessentityid", "'a' AS firstname", "'b' AS lastname")
+    assert "skew=true" in final_plan(gold_plans.sales_per_customer(orders, customers, persons))
 
 
 def test_a_ranking_is_cut_short_before_its_shuffle(spark, small_extracts):

@@ -6,12 +6,12 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.support import assert_matches_sql
-from varve.queries import gold, loads, merges, quality, reports, silver, sql_access, streams, versions
+from varve.queries import corrections, gold, loads, merges, quality, reports, silver, sql_access, streams, versions
 
 # The statement of the job ``name`` is the constant ``NAME_SQL`` of its module.
 STATEMENTS = {
     job: getattr(module, f"{name.upper()}_SQL", None)
-    for module in (loads, streams, merges, versions, sql_access, quality, reports, gold, silver)
+    for module in (corrections, loads, streams, merges, versions, sql_access, quality, reports, gold, silver)
     for name, job in inspect.getmembers(module, inspect.isfunction)
     if job.__module__ == module.__name__ and not name.startswith("_") and not name.endswith("_sql")
 }

@@ -1,17 +1,22 @@
-"""The commands that load the layers, and those that find and catch late rows."""
+"""The commands that load the layers, those that find and catch late rows, and those that mend a lake."""
 
 import logging
 from argparse import Namespace
 from datetime import timedelta
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from varve.cli.common import Commands, UsageError, add_command, configured_database, moment
 from varve.functions.columns import MONTH_KEY, timestamp_literal
 from varve.functions.months import month_range, utc_now
+from varve.plans.gold import GOLD_REPORTS, GoldReport
 from varve.plans.lake import LANDING, LAYERS, Lake, Layer
 from varve.plans.loads import Load, Mode
 from varve.plans.repairs import load_with_lookback
+from varve.plans.restatement import restate
+from varve.plans.sql_reports import standing_report
+from varve.plans.undo import CannotUndoError, undo_run
 from varve.quality.lateness import differing_months
 from varve.sources.catalog import VERSION_IDS
 from varve.sources.database import Database
@@ -22,7 +27,7 @@ logger = logging.getLogger(__name__)
 
 
 def add_commands(commands: Commands) -> None:
-    """Add ``load``, ``reconcile`` and ``lookback``."""
+    """Add ``load``, ``reconcile``, ``lookback``, ``restate``, ``undo`` and ``register``."""
     load = add_command(commands, "load", _load, lake=True)
     load.add_argument("--mode", required=True, type=Mode, choices=list(Mode))
     load.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS, help="default: all, in order")
@@ -39,9 +44,22 @@ def add_commands(commands: Commands) -> None:
     lookback.add_argument("--table", required=True, help="the path of the versioned table to write")
     lookback.add_argument("--days", type=int, default=30, help="how far to look behind the watermark (default: 30)")
 
-    for parser in (load, reconcile, lookback):
+    restatement = add_command(commands, "restate", _restate, lake=True)
+    restatement.add_argument("name", help="the source table, such as sales_creditcard")
+
+    undo = add_command(commands, "undo", _undo, lake=True)
+    undo.add_argument("--load-time", type=moment, required=True, help="the load time of the run")
+
+    register = add_command(commands, "register", _register, lake=True)
+    register.add_argument("--database", required=True, help="the database of the catalog that gets the names")
+
+    for parser in (load, restatement):
+        parser.add_argument(
+            "--sql-reports", nargs="+", type=Path, default=[], metavar="NAME.sql", help="further standing gold reports"
+        )
+    for parser in (load, reconcile, lookback, restatement):
         parser.add_argument("--extracts", help="a folder of Parquet extracts to read instead of the database")
-    for parser in (load, lookback):
+    for parser in (load, lookback, restatement):
         parser.add_argument("--load-time", type=moment, default=utc_now(), help="the rows' stamp (default: now, UTC)")
 
 
@@ -49,7 +67,7 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     """Take the source tables through landing, bronze and silver to the gold reports."""
     try:
         months = month_range(*args.months) if args.months else ()
-        load = Load(args.mode, args.load_time, months, args.merge_schema, args.parallel_tables)
+        load = Load(args.mode, args.load_time, months, args.merge_schema, args.parallel_tables, _reports(args))
     except ValueError as mistake:
         raise UsageError(str(mistake)) from mistake
     lake = Lake(spark, args.lake)
@@ -80,6 +98,29 @@ def _lookback(spark: SparkSession, args: Namespace) -> None:
     logger.info("%s: %d rows written", args.name, added)
 
 
+def _restate(spark: SparkSession, args: Namespace) -> None:
+    """Bring one table in line with the source, deleted and corrected rows included, and rebuild the reports on it."""
+    restate(Lake(spark, args.lake), args.name, _source(spark, args).read(args.name), args.load_time, _reports(args))
+
+
+def _undo(spark: SparkSession, args: Namespace) -> None:
+    """Take the latest incremental run back out of all layers, so that the next one loads its rows again."""
+    try:
+        undo_run(Lake(spark, args.lake), args.load_time)
+    except CannotUndoError as refusal:
+        raise UsageError(str(refusal)) from refusal
+
+
+def _register(spark: SparkSession, args: Namespace) -> None:
+    """Offer the current rows of all tables to SQL users by name."""
+    for layer in Lake(spark, args.lake).layers:
+        layer.register(args.database)
+
+
+def _reports(args: Namespace) -> dict[str, GoldReport]:
+    return GOLD_REPORTS | {file.stem: standing_report(file.read_text("utf-8")) for file in args.sql_reports}
+
+
 def _first_input(lake: Lake, args: Namespace) -> Database | ExtractFolder | Layer:
     """What the first of the chosen layers reads."""
     if LANDING not in args.layers:

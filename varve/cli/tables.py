@@ -5,11 +5,11 @@ from argparse import ArgumentParser, Namespace
 from pyspark.sql import SparkSession
 
 from varve.cli.common import Commands, Run, add_command, add_group
+from varve.plans.lake import open_table
 from varve.tables import inspection
 from varve.tables.change_feed import read_changes, replicate
 from varve.tables.compaction import TARGET_FILE_BYTES, compact
-from varve.tables.month_folder import MonthFolder
-from varve.tables.registration import register_folder
+from varve.tables.registration import register
 from varve.tables.versioned import VersionedTable
 
 
@@ -68,8 +68,8 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def _register(spark: SparkSession, args: Namespace) -> None:
-    """Enter a landing folder in the catalog, or make its new months visible there."""
-    register_folder(MonthFolder(spark, args.path), args.name)
+    """Enter a table or landing folder in the catalog, or bring its entry up to date."""
+    register(open_table(spark, args.path), args.name)
 
 
 def _set_property(spark: SparkSession, args: Namespace) -> None:

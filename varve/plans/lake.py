@@ -10,6 +10,7 @@ from varve.functions.columns import MONTH_KEY, quoted, stamp
 from varve.sources.catalog import TableSource
 from varve.storage import Folder
 from varve.tables.month_folder import MonthFolder
+from varve.tables.registration import register
 from varve.tables.versioned import VersionedTable
 
 LANDING, BRONZE, SILVER, GOLD = LAYERS = ("landing", "bronze", "silver", "gold")
@@ -66,6 +67,12 @@ class Layer(TableSource):
         """Every file of a layer holds a single month."""
         return True
 
+    def register(self, database: str) -> None:
+        """Offer every table to SQL users as ``database.<folder name>``. Call it again to show later changes."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        for name in self.table_names():
+            register(self.table(name), f"{database}.{self.stored_name(name)}")
+
     def replace(self, name: str, delivery: Delivery) -> int:
         """Make a table hold exactly the delivered rows, under their schema. Returns their number."""
         return self.table(name).overwrite(delivery.stamped(), overwrite_schema=True, clustered=delivery.clustered)

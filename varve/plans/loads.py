@@ -7,9 +7,9 @@ it; a backfill of their months does that.
 """
 
 import logging
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from enum import StrEnum
 from functools import partial
@@ -22,7 +22,7 @@ from varve.functions.columns import MONTH_KEY, with_month_key
 from varve.functions.months import month_range, month_text
 from varve.operators.cleaning import CleaningRule
 from varve.operators.watermarks import changed_in
-from varve.plans.gold import GOLD_REPORTS, gold_report
+from varve.plans.gold import GOLD_REPORTS, GoldReport, gold_report
 from varve.plans.lake import GOLD, LAYERS, SILVER, Delivery, Lake, Layer
 from varve.plans.outcomes import FAILED, OK, SKIPPED, LoadReport, TableOutcome
 from varve.plans.silver import silver_rule
@@ -57,6 +57,7 @@ class Load:
         merge_schema: Whether an incremental load adds columns that are new in its input, or refuses them.
         parallel_tables: How many tables are submitted to Spark at a time, so that small ones fill the
             executors that a large one leaves idle.
+        reports: The standing reports of the gold layer, by name.
     """
 
     mode: Mode
@@ -64,6 +65,7 @@ class Load:
     months: Collection[str] = ()
     merge_schema: bool = False
     parallel_tables: int = 8
+    reports: Mapping[str, GoldReport] = field(default_factory=GOLD_REPORTS.copy)
 
     def __post_init__(self) -> None:
         if (Mode(self.mode) == Mode.BACKFILL) != bool(self.months):
@@ -93,13 +95,13 @@ class Load:
             (source, lake.landing, names),
             (lake.landing, lake.bronze, names),
             (lake.bronze, lake.silver, names),
-            (lake.silver, lake.gold, _reports_reading(names, lake.silver)),
+            (lake.silver, lake.gold, reports_reading(names, lake.silver, self.reports)),
         )
         outcomes, stale = [], set()
         for upstream, layer, wanted in hops:
             if layer.name not in layers:
                 continue
-            missing = {name: stale.intersection(_inputs(layer, name)) for name in wanted}
+            missing = {name: stale.intersection(self._inputs(layer, name)) for name in wanted}
             done = list(self.fill(layer, upstream, [name for name in wanted if not missing[name]]))
             done += [_skipped(layer, name, inputs) for name, inputs in missing.items() if inputs]
             stale = {outcome.table_name for outcome in done if outcome.status != OK}
@@ -116,7 +118,7 @@ class Load:
         return outcome
 
     def _load_table(self, layer: Layer, upstream: TableSource, name: str) -> TableOutcome:
-        build, (facts, *others) = _recipe(layer, name)
+        build, (facts, *others) = self._recipe(layer, name)
 
         def delivery(changed: DataFrame) -> Delivery:
             clustered = not others and upstream.is_clustered(facts)
@@ -134,6 +136,17 @@ class Load:
             written = 0
         return TableOutcome(layer.name, name, OK, written, watermark)
 
+    def _inputs(self, layer: Layer, name: str) -> Sequence[str]:
+        return gold_report(name, self.reports).inputs if layer.name == GOLD else (name,)
+
+    def _recipe(self, layer: Layer, name: str) -> _Recipe:
+        if layer.name == GOLD:
+            report = gold_report(name, self.reports)
+            return _Recipe(report.build, report.inputs)
+        if layer.name == SILVER:
+            return _Recipe(partial(_cleaned_with_month, silver_rule(name)), (name,))
+        return _Recipe(lambda rows: rows, (name,))
+
 
 def _without_gap(months: Collection[str], watermark: datetime | None) -> list[str]:
     """``months``, and all those between the watermark and the last of them, which it would otherwise jump."""
@@ -142,29 +155,16 @@ def _without_gap(months: Collection[str], watermark: datetime | None) -> list[st
     return sorted({*months, *month_range(month_text(watermark), max(months))})
 
 
-def _reports_reading(names: Collection[str], silver: Layer) -> list[str]:
+def reports_reading(names: Collection[str], silver: Layer, reports: Mapping[str, GoldReport]) -> list[str]:
     """The reports that read any of the tables ``names``, and whose other tables silver already holds."""
     return [
         report_name
-        for report_name, report in GOLD_REPORTS.items()
+        for report_name, report in reports.items()
         if any(name in names for name in report.inputs)
         and all(name in names or silver.table(name).exists() for name in report.inputs)
     ]
 
 
-def _inputs(layer: Layer, name: str) -> Sequence[str]:
-    return gold_report(name).inputs if layer.name == GOLD else (name,)
-
-
-def _recipe(layer: Layer, name: str) -> _Recipe:
-    if layer.name == GOLD:
-        report = gold_report(name)
-        return _Recipe(report.build, report.inputs)
-    if layer.name == SILVER:
-        return _Recipe(partial(_cleaned_with_month, silver_rule(name)), (name,))
-    return _Recipe(lambda rows: rows, (name,))
-
-
 def _cleaned_with_month(rule: CleaningRule, rows: DataFrame) -> DataFrame:
     return rule.apply(with_month_key(rows), also_keep=[MONTH_KEY])
 

@@ -1,13 +1,19 @@
-"""Reports that are written as SQL text, over views or straight over a layer's folders."""
+"""Reports that are written as SQL text, over views or straight over a layer's folders.
+
+The first table that a report's text names holds its facts: a report row has their ``modifieddate`` and is made from
+facts of that time only. So for the rows after a watermark, older months of that table are not even listed, and the
+text need not mention a watermark.
+"""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from varve.operators.watermarks import changed_after
-from varve.plans.lake import Lake, open_table
+from varve.plans.gold import GoldReport
+from varve.plans.lake import SILVER, Lake, open_table
 
 LAYER_ROOT_SLOT = "{layer_root}"
 
@@ -40,24 +46,31 @@ def run_sql_report(
 ) -> DataFrame:
     """Run a registered report against the folders under ``layer_root``. An unknown name is an error.
 
-    With ``after``, only the report's rows changed strictly later are returned. The text need not know of
-    this: Spark moves the filter through the report's grouping and joins down to the scan.
+    With ``after``, only the report's rows changed strictly later are returned.
     """
     if name not in reports:
         raise ValueError(f"No SQL report is registered as {name}")
-    text = reports[name].replace(LAYER_ROOT_SLOT, layer_root.rstrip("/"))
-    return changed_after(sql_over_paths(spark, text), after)
+    return sql_over_paths(spark, reports[name].replace(LAYER_ROOT_SLOT, layer_root.rstrip("/")), after)
+
+
+def standing_report(text: str) -> GoldReport:
+    """A gold report, for the loads to keep, from SQL that names tables as lake.`{layer_root}/silver_<name>`.
+
+    Raises:
+        ValueError: If the text names no table, or one outside silver.
+    """
+    paths, prefix = _TABLE_BY_PATH.findall(text), f"{LAYER_ROOT_SLOT}/{SILVER}_"
+    if not paths or not all(path.startswith(prefix) for path in paths):
+        raise ValueError(f"A standing report must name its tables as lake.`{prefix}<name>`")
+    inputs = tuple(path.removeprefix(prefix) for path in paths)
+    return GoldReport(lambda *tables: _sql_over(tables[0].sparkSession, text, tables), inputs)
 
 
-def sql_over_paths(spark: SparkSession, text: str) -> DataFrame:
+def sql_over_paths(spark: SparkSession, text: str, after: datetime | None = None) -> DataFrame:
     """Run SQL in which tables are named by path. No catalog entry is needed or left behind."""
-    pieces = _TABLE_BY_PATH.split(text)
-    tables = {f"table_{index}": open_table(spark, path).read() for index, path in enumerate(pieces[1::2])}
-    if not tables:
-        return spark.sql(text)
-    pieces[0::2] = [piece.replace("{", "{{").replace("}", "}}") for piece in pieces[0::2]]
-    pieces[1::2] = [f"{{{slot}}}" for slot in tables]
-    return spark.sql("".join(pieces), **tables)
+    paths = _TABLE_BY_PATH.findall(text)
+    tables = [open_table(spark, path).read(after=None if place else after) for place, path in enumerate(paths)]
+    return changed_after(_sql_over(spark, text, tables) if tables else spark.sql(text), after)
 
 
 def sql_over_views(spark: SparkSession, text: str, views: Mapping[str, DataFrame]) -> DataFrame:
@@ -74,3 +87,12 @@ def sql_over_lake(lake: Lake, text: str) -> DataFrame:
             if re.search(rf"\b{re.escape(layer.stored_name(name))}\b", text, re.IGNORECASE):
                 layer.read(name).createOrReplaceTempView(layer.stored_name(name))
     return sql_over_paths(lake.spark, text)
+
+
+def _sql_over(spark: SparkSession, text: str, tables: Sequence[DataFrame]) -> DataFrame:
+    """Run ``text`` with ``tables`` in place of those that it names by path."""
+    slots = {f"table_{place}": table for place, table in enumerate(tables)}
+    pieces = _TABLE_BY_PATH.split(text)
+    pieces[0::2] = [piece.replace("{", "{{").replace("}", "}}") for piece in pieces[0::2]]
+    pieces[1::2] = [f"{{{slot}}}" for slot in slots]
+    return spark.sql("".join(pieces), **slots)

@@ -1,27 +1,53 @@
 """The lake as SQL users see it: through views, by path, and by a name in the catalog."""
 
 import uuid
+from collections.abc import Callable
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varve.functions.columns import MONTH_KEY, with_month_key
+from varve.functions.columns import CHANGE_TIME, MONTH_KEY, stamp, text_literal, with_month_key
+from varve.operators.merge import MergeRule
+from varve.plans.gold import gold_report
+from varve.plans.lake import GOLD, SILVER
 from varve.plans.loads import Load, Mode
-from varve.plans.sql_reports import run_sql_report, sql_over_views
+from varve.plans.silver import CleanedSource
+from varve.plans.sql_reports import run_sql_report, sql_over_views, standing_report
 from varve.queries.common import (
     FIRST_LOAD,
     FIRST_LOAD_SQL,
     LAST_LOAD,
+    LAST_LOAD_SQL,
     LINE_TOTALS_SQL,
     MONTH_KEY_SQL,
+    after_run_sql,
+    first_load_sql,
     line_totals,
     new_lake,
     new_table,
+    source_sql,
+    union_sql,
 )
+from varve.queries.gold import report_sql
 from varve.sources import catalog
 from varve.sources.extracts import PRICE_LIST, ExtractFolder, split_by_arrival
+from varve.storage import new_work_folder
 from varve.tables.registration import register_folder
 
+SALES_PER_OFFER = """
+    SELECT sold.specialofferid, offer.offertype, sum(sold.line_rows) AS line_rows,
+           CAST(sum(sold.gross_sales) AS DECIMAL(38,4)) AS gross_sales, sold.modifieddate
+    FROM (
+        SELECT specialofferid, modifieddate, count(*) AS line_rows, sum(orderqty * unitprice) AS gross_sales
+        FROM lake.`{layer_root}/silver_sales_salesorderdetail`
+        GROUP BY specialofferid, modifieddate
+    ) AS sold
+    JOIN lake.`{layer_root}/silver_sales_specialoffer` AS offer ON offer.specialofferid = sold.specialofferid
+    GROUP BY sold.specialofferid, offer.offertype, sold.modifieddate
+"""
+_PRODUCT_REPORT = "quantity_sales_per_product"
+
 EXPENSIVE_PRODUCTS = "SELECT entry_id, product_name, price, department FROM trade_prices WHERE price >= 250"
 
 
@@ -60,3 +86,93 @@ def folder_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FOLDER_BY_NAME_SQL = f"SELECT {MONTH_KEY_SQL}, {LINE_TOTALS_SQL} FROM sales_salesorderdetail GROUP BY ALL"
+
+
+def standing_offer_report(spark: SparkSession, data_dir: str, text: str = SALES_PER_OFFER) -> DataFrame:
+    """The gold table that a full and an incremental load keep for a report given as SQL ``text``."""
+    lake, extracts, report = new_lake(spark), ExtractFolder(spark, data_dir), standing_report(text)
+    reports = {"sales_per_offer": report}
+    for mode, load_time, seen_by in ((Mode.FULL, FIRST_LOAD, FIRST_LOAD), (Mode.INCREMENTAL, LAST_LOAD, None)):
+        Load(Mode.FULL, load_time).fill(lake.silver, extracts.as_of(seen_by), report.inputs).raise_on_problems()
+        Load(mode, load_time, reports=reports).fill(lake.gold, lake.silver, reports).raise_on_problems()
+    return lake.gold.read("sales_per_offer")
+
+
+def _offer_report_sql(table_sql: Callable[[str], str], load_time: str) -> str:
+    return f"""(
+        SELECT specialofferid, offertype, count(*) AS line_rows,
+               sum(orderqty * CAST(unitprice AS DECIMAL(28,4))) AS gross_sales, modifieddate, {MONTH_KEY_SQL},
+               {load_time} AS last_update
+        FROM {table_sql(catalog.ORDER_LINES)}
+        JOIN (SELECT specialofferid, offertype FROM {table_sql(catalog.OFFERS)}) USING (specialofferid)
+        GROUP BY specialofferid, offertype, modifieddate)"""
+
+
+STANDING_OFFER_REPORT_SQL = "SELECT * FROM " + after_run_sql(
+    _offer_report_sql(first_load_sql, FIRST_LOAD_SQL), _offer_report_sql(source_sql, LAST_LOAD_SQL)
+)
+
+
+def layers_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What SQL users see of the order lines and the product report after a load, an append, a merge and a restore."""
+    lake, extracts, report = new_lake(spark), ExtractFolder(spark, data_dir), gold_report(_PRODUCT_REPORT)
+    layers, database = (lake.bronze, lake.silver, lake.gold), f"lake_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION {text_literal(new_work_folder(spark, 'database'))}")
+    units = {f"{layer}_{catalog.ORDER_LINES}": "orderqty" for layer in ("bronze", "silver")}
+    units[f"gold_{_PRODUCT_REPORT}"] = "quantity_sales"
+    seen = []
+
+    def look(stage: str) -> None:
+        for layer in layers:
+            layer.register(database)
+        statements = (
+            f"""SELECT '{stage}' AS stage, '{name}' AS table_name, month_key, count(*) AS row_count,
+                       sum({column}) AS units
+                FROM {database}.{name} GROUP BY month_key"""
+            for name, column in units.items()
+        )
+        seen.append(spark.sql(union_sql(statements)))
+
+    for stage, load, source in (
+        ("full", Load(Mode.FULL, FIRST_LOAD), extracts.as_of(FIRST_LOAD)),
+        ("append", Load(Mode.INCREMENTAL, LAST_LOAD), extracts),
+    ):
+        load.fill(lake.bronze, source, report.inputs).raise_on_problems()
+        load.run(source, lake, report.inputs, [SILVER, GOLD]).raise_on_problems()
+        look(stage)
+
+    rebuilt = report.build(*map(CleanedSource(extracts).read, report.inputs))
+    by_grain = MergeRule(on=["product_id", CHANGE_TIME], grouped=True)
+    lake.gold.table(_PRODUCT_REPORT).merge(stamp(rebuilt, LAST_LOAD), by_grain)
+    look("merge")
+
+    for layer in layers:
+        for name in layer.table_names():
+            layer.table(name).restore(0)
+    look("restore")
+    return reduce(DataFrame.union, seen)
+
+
+def _seen_by_name_sql(stage: str, lines_sql: Callable[[str], str], report: str) -> str:
+    totals = f"{MONTH_KEY_SQL}, count(*) AS row_count, CAST(sum({{}}) AS BIGINT) AS units"
+    return f"""
+        SELECT '{stage}' AS stage, unnest(['bronze', 'silver']) || '_{catalog.ORDER_LINES}' AS table_name, *
+        FROM (SELECT {totals.format("orderqty")} FROM {lines_sql(catalog.ORDER_LINES)} GROUP BY ALL)
+        UNION ALL
+        SELECT '{stage}', 'gold_{_PRODUCT_REPORT}', {totals.format("quantity_sales")} FROM {report} GROUP BY ALL"""
+
+
+def _after_both_loads_sql(name: str) -> str:
+    return after_run_sql(first_load_sql(name), source_sql(name))
+
+
+_FIRST_REPORT_SQL = f"({report_sql(_PRODUCT_REPORT, first_load_sql)})"
+_EXTENDED_REPORT_SQL = after_run_sql(_FIRST_REPORT_SQL, f"({report_sql(_PRODUCT_REPORT, _after_both_loads_sql)})")
+LAYERS_BY_NAME_SQL = union_sql(
+    [
+        _seen_by_name_sql("full", first_load_sql, _FIRST_REPORT_SQL),
+        _seen_by_name_sql("append", _after_both_loads_sql, _EXTENDED_REPORT_SQL),
+        _seen_by_name_sql("merge", _after_both_loads_sql, f"({report_sql(_PRODUCT_REPORT)})"),
+        _seen_by_name_sql("restore", first_load_sql, _FIRST_REPORT_SQL),
+    ]
+)

@@ -1,6 +1,7 @@
 """A folder of Parquet extracts, which stands in for the source database where there is none."""
 
 import threading
+from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 
@@ -50,6 +51,9 @@ PRICE_LIST = "price_list"
 CAR_FEED = "car_feed"
 ORDER_DOCUMENTS = "order_documents"
 
+# A later extract of the whole card table.
+LATER_CARDS = "sales_creditcard_later"
+
 
 def arrived_between(rows: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
     """The rows that a load could first see from ``start`` on and before ``end``. None leaves a side open."""
@@ -67,11 +71,15 @@ def split_by_arrival(rows: DataFrame, *cuts: datetime) -> list[DataFrame]:
 
 @dataclass(frozen=True)
 class ExtractFolder(TableSource):
-    """The tables stored as ``<path>/<name>.parquet``, and those stacked in the lookup file."""
+    """The tables stored as ``<path>/<name>.parquet``, and those stacked in the lookup file.
+
+    ``stored_as`` names the file of a table that was delivered under another name.
+    """
 
     spark: SparkSession
     path: str
     arrived_before: datetime | None = None
+    stored_as: Mapping[str, str] = field(default_factory=dict)
     _files: dict[str, DataFrame] = field(default_factory=dict, repr=False)
     _locks: dict[str, threading.Lock] = field(default_factory=dict, repr=False)
 
@@ -90,7 +98,7 @@ class ExtractFolder(TableSource):
             own_rows = self._file(STACKED_FILE).where(f"source_table = '{table}'")
             rows = own_rows.selectExpr(*STACKED_COLUMNS[table].split(), CHANGE_TIME, ARRIVAL_TIME)
         else:
-            rows = self._file(name)
+            rows = self._file(self.stored_as.get(name, name))
         return changed_after(arrived_between(rows, None, self.arrived_before), after)
 
     def is_clustered(self, name: str) -> bool:
