@@ -13,15 +13,15 @@ from varve.llm.spotsigs import ANCHORS, SpotSigs
 from varve.sources.literal import literal_rows
 
 
-def plain_signatures(text: str | None, length: int = 2, distance: int = 1) -> set[tuple]:
+def plain_signatures(text: str | None, length: int = 2, distance: int = 1) -> set:
     words = re.findall(r"[^\W_]+", (text or "").lower())
     content = [position for position, word in enumerate(words) if word not in ANCHORS]
-    spots = {
-        (words[position - 1], *(words[spot] for spot in content[number + distance - 1 : number + distance * length : distance]))
+    spots = [
+        (words[position - 1], *(words[spot] for spot in content[number : number + distance * length][distance - 1 :: distance]))
         for number, position in enumerate(content)
         if position and words[position - 1] in ANCHORS
-    }
-    return spots or {tuple(words[position : position + 2]) for position in range(len(words))}
+    ]
+    return set(spots if len(spots) >= max(8, len(words) / 20) else spots + words)
 
 
 def plain_jaccard(a: set, b: set) -> float:

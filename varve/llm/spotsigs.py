@@ -29,6 +29,10 @@ ANCHORS = tuple(
     """.split()
 )
 
+# Prose has a chain per four or five words. With fewer than so many, or one per so many words, they describe no text.
+MIN_CHAINS = 8
+MAX_WORDS_PER_CHAIN = 20
+
 # Keeps rounding in products such as 0.8 * 5 from pruning a pair that is exactly at the threshold.
 _TOLERANCE = 1e-9
 
@@ -56,8 +60,8 @@ class SpotSigs:
     def signatures(self, text: Column) -> Column:
         """The sorted set of a text's signatures, as 48-bit hashes.
 
-        A text in which no anchor precedes a content word has each word with its successor instead, so that short texts
-        and other languages are told apart. A text that is null or has no word has the empty set.
+        In a text with too few chains, such as a title, a list or another language, every word is a signature as well.
+        A text that is null or has no word has the empty set.
         """
         words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
         return F.sort_array(F.array_distinct(_once(words, self._hashes)))
@@ -128,10 +132,12 @@ class SpotSigs:
 
             return F.array_compact(F.transform(content, chain))
 
+        def enough(found: Column) -> Column:
+            too_few = F.size(found) < F.greatest(F.lit(MIN_CHAINS), F.size(words) / MAX_WORDS_PER_CHAIN)
+            return F.when(too_few, F.concat(found, F.transform(words, lambda word: _hash(word)))).otherwise(found)
+
         positions = F.transform(words, lambda word, position: F.when(~word.isin(*self.anchors), position))
-        word_pairs = F.transform(words, lambda word, position: _hash(word, F.get(words, position + 1)))
-        anchored = _once(F.array_compact(positions), chains)
-        return _once(anchored, lambda found: F.when(F.size(found) > 0, found).otherwise(word_pairs))
+        return _once(_once(F.array_compact(positions), chains), enough)
 
     def _bucket_entries(self, sets: DataFrame) -> DataFrame:
         """The buckets of each set: its own and the next length class, with each signature of its rarest few."""
