@@ -19,7 +19,7 @@ PIECES = pa.schema(
     {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "doc_tokens": pa.int64(), "ids": pa.binary()}
 )
 
-# A task forgets the words that it has tokenized once they take about this many bytes.
+# A Python worker forgets the words that it has tokenized once they take about this many bytes.
 MEMORY_BYTES = 160 << 20
 
 
@@ -36,11 +36,12 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, max_tokens: int = 10
     if it is repeated or has no id. ``tokenizer_path`` is a file of the ``tokenizers`` library, which only the
     submitting machine has to see.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    # A worker keeps a broadcast value from task to task, and with it the words that the encoder has seen.
+    shared = documents.sparkSession.sparkContext.broadcast(WordwiseEncoder(Path(tokenizer_path).read_text("utf-8")))
     end = np.array([end_id], ID_TYPE).tobytes()
 
     def pieces(batches: Batches) -> Iterator[tuple]:
-        encoder = WordwiseEncoder(definition)
+        encoder = shared.value
         for batch in small_batches(batches, max_bytes=4 << 20, max_rows=8192):
             for doc_id, encoded in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
                 ids = np.frombuffer(encoded + end, ID_TYPE)
@@ -54,8 +55,8 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, max_tokens: int = 10
 class WordwiseEncoder:
     """Gives the ids that a tokenizer gives, but asks it only once for each distinct word.
 
-    A byte-level tokenizer never merges a space with a visible character before it, so texts can be cut there. Any other
-    kind of tokenizer gets whole texts.
+    A byte-level tokenizer splits a text into words before it merges bytes, so texts can be cut wherever it is sure to
+    split. Any other kind of tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -105,12 +106,25 @@ def _splits_at_spaces(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not any(" " in token["content"] or token["rstrip"] for token in definition.get("added_tokens", []))
+        and not any(
+            set(token["content"]) & set(" \n.,") or token["lstrip"] or token["rstrip"]
+            for token in definition.get("added_tokens", [])
+        )
     )
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """For each byte from the third on, whether it is a space after a character that is surely no white space."""
+    """For each byte from the third on, whether a new word surely begins with it.
+
+    That holds for white space after a visible character, for a letter after a lone line break, and for a full stop or
+    comma after a letter.
+    """
+    earlier, before, byte = data[:-2], data[1:-1], data[2:]
     # The last byte but one of every white space character beyond ASCII, in UTF-8.
-    doubtful = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
-    return (data[2:] == 0x20) & (data[1:-1] > 0x20) & ~doubtful[data[:-2]]
+    doubtful = np.logical_or.reduce([earlier == code for code in (0x80, 0x81, 0x9A, 0xA0, 0xC2)])
+    after_visible = (before > ord(" ")) & ~doubtful
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    line_breaks = after_visible & (byte == ord("\n"))
+    starts = line_breaks | after_visible & (byte == ord(" ")) | is_letter[1:-1] & ((byte == ord(".")) | (byte == ord(",")))
+    starts[1:] |= line_breaks[:-1] & is_letter[3:]
+    return starts
