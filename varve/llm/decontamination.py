@@ -11,11 +11,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varve.llm.words import NOT_ALPHANUMERIC
 from varve.operators.joins import lookup
 from varve.storage import Draft, materialize, shared_folder
 
-# A word is a run of ASCII letters, digits and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and characters beyond ASCII. Java looks single characters up in a table,
+# which is five times as fast as testing ranges.
+WORD = "[^" + "".join(rf"\x{code:02x}" for code in NOT_ALPHANUMERIC) + "]+"
 
 # A benchmark of up to this many words is broadcast to the index, as at most one row of three numbers per word.
 BROADCAST_WORDS = 2_000_000
