@@ -36,12 +36,14 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, max_tokens: int = 10
     if it is repeated or has no id. ``tokenizer_path`` is a file of the ``tokenizers`` library, which only the
     submitting machine has to see.
     """
-    # A worker keeps a broadcast value from task to task, and with it the words that the encoder has seen.
-    shared = documents.sparkSession.sparkContext.broadcast(WordwiseEncoder(Path(tokenizer_path).read_text("utf-8")))
+    # A worker keeps its copy of a broadcast value from task to task, so the encoder and its words are kept in that.
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
     end = np.array([end_id], ID_TYPE).tobytes()
 
     def pieces(batches: Batches) -> Iterator[tuple]:
-        encoder = shared.value
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = WordwiseEncoder(shared.value["definition"])
+        encoder = shared.value["encoder"]
         for batch in small_batches(batches, max_bytes=4 << 20, max_rows=8192):
             for doc_id, encoded in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
                 ids = np.frombuffer(encoded + end, ID_TYPE)
@@ -125,6 +127,7 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     after_visible = (before > ord(" ")) & ~doubtful
     is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
     line_breaks = after_visible & (byte == ord("\n"))
-    starts = line_breaks | after_visible & (byte == ord(" ")) | is_letter[1:-1] & ((byte == ord(".")) | (byte == ord(",")))
+    stops = is_letter[1:-1] & ((byte == ord(".")) | (byte == ord(",")))
+    starts = line_breaks | stops | after_visible & (byte == ord(" "))
     starts[1:] |= line_breaks[:-1] & is_letter[3:]
     return starts
