@@ -1,5 +1,6 @@
 """One Spark session for all tests, and the folders of extracts that they read."""
 
+import contextlib
 import os
 import uuid
 from pathlib import Path
@@ -26,8 +27,9 @@ def spark(tmp_path_factory):
         # Far from UTC and with summer time, so that a time which passes through a zone shows up.
         "spark.sql.session.timeZone": "America/Santiago",
     }
-    # A task gets two tries, as it gets several on a cluster.
-    session = SparkSession.builder.master("local[*, 2]").appName("varve-tests").config(map=settings).getOrCreate()
+    # As on a cluster, a task gets more than one try, and its Python does not start in the folder with the package.
+    with contextlib.chdir(home):
+        session = SparkSession.builder.master("local[*, 2]").appName("varve-tests").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

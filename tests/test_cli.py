@@ -134,14 +134,16 @@ def test_all_layers_can_be_registered(spark, root):
 
 
 def test_a_sql_file_is_loaded_restated_and_undone_as_a_gold_report(spark, tmp_path, awkward_extracts, small_extracts):
-    (tmp_path / "cards.sql").write_text("SELECT creditcardid, modifieddate FROM lake.`{layer_root}/silver_sales_creditcard`")
+    text = "SELECT creditcardid, modifieddate FROM lake.`{layer_root}/silver_sales_creditcard`"
+    (tmp_path / "cards.sql").write_text(text)
     lake, reports = f"--lake {tmp_path}/lake", f"--sql-reports {tmp_path}/cards.sql"
     load = f"load {lake} --mode incremental --tables {catalog.CARDS} --extracts {awkward_extracts} {reports}"
     gold = Lake(spark, tmp_path / "lake").gold
     assert varve(f"{load} --load-time 2025-03-02") == varve(f"undo {lake} --load-time 2025-03-02") == 0
     assert gold.read("cards").isEmpty()
     assert varve(f"restate {catalog.CARDS} {lake} --extracts {small_extracts} {reports}") == 0
-    assert_matches_sql(gold.read("cards").select("creditcardid"), "SELECT creditcardid FROM sales_creditcard", small_extracts)
+    cards = gold.read("cards").select("creditcardid")
+    assert_matches_sql(cards, "SELECT creditcardid FROM sales_creditcard", small_extracts)
 
 
 def test_a_stream_runs_on_every_five_seconds_by_default():

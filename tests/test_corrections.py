@@ -63,7 +63,8 @@ def test_a_restatement_changes_only_what_differs_and_is_completed_after_a_stop(s
     restate(lake, CURRENCIES, extract.selectExpr("*", "1 AS ignored"), THIRD, REPORTS)
     assert contents(lake) == {"adx"}
     for layer in lake.layers[:3]:
-        assert bag(layer.read(CURRENCIES).select("code", LOAD_STAMP)) == bag([("a", FIRST), ("d", SECOND), ("x", THIRD)])
+        stamps = layer.read(CURRENCIES).select("code", LOAD_STAMP)
+        assert bag(stamps) == bag([("a", FIRST), ("d", SECOND), ("x", THIRD)])
         assert july.intersection(layer.read(CURRENCIES).inputFiles())
     assert lake.gold.table(CURRENCIES).read(1).count() == 5
 

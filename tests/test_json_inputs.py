@@ -50,7 +50,7 @@ def test_totals_and_entries_are_exact_for_numbers_of_any_width(spark):
 
 
 def test_text_is_never_taken_for_a_number_or_for_the_end_of_a_document(spark):
-    bodies = ['{"a":"﷐12"}', r'{"a":"﷐12"}', '{"a":1},{"﷑":""}', None]
+    bodies = ['{"a":"\ufdd012"}', r'{"a":"\ufdd012"}', '{"a":1},{"\ufdd1":""}', None]
     documents = literal_rows(spark, enumerate(bodies), "document_id bigint, body string")
     assert bag(order_totals(documents)) == bag((number, None, None) for number in range(4))
 
@@ -60,10 +60,10 @@ def test_only_the_id_and_the_syntax_make_a_car_line_bad(spark):
         f'{{"idcar": 1, "price": {"9" * 1200}}}': (1, None, "9" * 1200, None),
         f'{{"idcar": 1, "deep": {"[" * 2000}{"]" * 2000}}}': (1, None, None, None),
         '{"idcar": 1, "name": [1.10, 2]}': (1, "[1.10,2]", None, None),
-        '{"idcar": "﷐7", "name": "﷐x"}': (None, "﷐x", None, "bad_id"),
+        '{"idcar": "\ufdd07", "name": "\ufdd0x"}': (None, "\ufdd0x", None, "bad_id"),
         '{"idcar": {"a": 1, "a": 2}}': (None, None, None, "bad_id"),
         '{"idcar": 1, "idcar": null}': (None, None, None, "missing_id"),
-        '{"idcar": 1},{"﷑": ""}': (None, None, None, "malformed"),
+        '{"idcar": 1},{"\ufdd1": ""}': (None, None, None, "malformed"),
     }
     parsed = parse_listings(literal_rows(spark, [(line,) for line in lines], "json_line string"))
-    assert {row[0]: row[1:] for row in parsed.select("json_line", "idcar", "name", "price", "reason").collect()} == lines
+    assert {row.json_line: (row.idcar, row.name, row.price, row.reason) for row in parsed.collect()} == lines

@@ -81,7 +81,8 @@ def test_a_batch_searches_silver_only_in_its_months_and_between_its_bounds(spark
 
 @pytest.mark.parametrize("job", [gold.sales_per_customer, gold.sales_per_city_country, gold.sales_per_card_type])
 def test_orders_are_not_summed_before_a_join_on_a_fine_key(spark, small_extracts, as_if_large, job):
-    assert len(re.findall(r"Exchange hashpartitioning\([^\n]*modifieddate", final_plan(job(spark, small_extracts)))) == 1
+    plan = final_plan(job(spark, small_extracts))
+    assert len(re.findall(r"Exchange hashpartitioning\(.*modifieddate", plan)) == 1
 
 
 def test_a_hot_customer_is_split_in_the_customer_report(spark, as_if_large, skewed):

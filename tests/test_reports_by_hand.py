@@ -100,7 +100,8 @@ def test_line_reports_show_the_latest_version_of_every_dimension_once(spark, tmp
     Load(Mode.FULL, JUNE).fill(bronze, Tables(spark), names).raise_on_problems()
     Load(Mode.INCREMENTAL, JULY).fill(bronze, Tables(spark, updates), names).raise_on_problems()
 
-    lines = sales_line_fact(bronze).select("salesorderdetailid", "customer_name", "city_sale", "card_type", "product_name")
+    names = "customer_name", "city_sale", "card_type", "product_name"
+    lines = sales_line_fact(bronze).select("salesorderdetailid", *names)
     assert bag(lines) == bag(
         [(1, "ADA FERN", "ELM", None, "GONG"), (2, "ADA FERN", "ELM", "GOLD", "GONG"), (3, None, None, None, "HORN")]
     )

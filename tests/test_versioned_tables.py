@@ -226,7 +226,8 @@ def test_a_merge_writes_its_files_as_ranges_of_its_key(spark, table, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     table.append(spark.range(1000).selectExpr("id", "0 AS value").repartition(4))
     table.merge(spark.range(0, 1200, 7).selectExpr("id", "1 AS value"), MergeRule(on=["id"]))
-    files = sorted([row.id for row in spark.read.parquet(unquote(file)).collect()] for file in table.read().inputFiles())
+    stored = (spark.read.parquet(unquote(file)).collect() for file in table.read().inputFiles())
+    files = sorted([row.id for row in rows] for rows in stored)
     keys = [key for file in files for key in file]
     assert len(files) == 4 and keys == sorted(keys)
 

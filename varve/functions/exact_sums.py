@@ -13,8 +13,8 @@ _EVERYDAY = r"\A-?[0-9]{1,15}(\.[0-9]{1,12})?\z"
 def rounded_sum(numbers: str, result_type: str) -> Column:
     """The sum of the SQL array ``numbers`` of JSON numbers, rounded once, halves away from zero.
 
-    ``result_type`` is a decimal with at most eight decimals and 28 digits before them. The result is null if it does not
-    fit, if the array is null, or if a power of ten is 10**18 or more.
+    ``result_type`` is a decimal with at most eight decimals and 28 digits before them. The result is null if it does
+    not fit, if the array is null, or if an exponent is 10**18 or more.
     """
     addend = "decimal(37,12)"
     everyday = f"""aggregate({numbers}, CAST(0 AS {addend}),

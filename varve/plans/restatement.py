@@ -27,9 +27,9 @@ def restate(
 ) -> None:
     """Make landing, bronze and silver hold each row of ``extract`` once, then rebuild the reports on that table.
 
-    Columns that the lake does not have are ignored. Only months that differ are rewritten, and their unchanged rows keep
-    their load stamp. Each report is restated in one commit. If no row differs nothing is written, and a stopped run is
-    completed by starting it again.
+    Columns that the lake does not have are ignored. Only months that differ are rewritten, and their unchanged rows
+    keep their load stamp. Each report is restated in one commit. If no row differs nothing is written, and a stopped
+    run is completed by starting it again.
     """
     silver = lake.silver.table(name)
     restatements = f"restatement of {silver.snapshot().table_id}"

@@ -50,7 +50,8 @@ def undo_run(lake: Lake, run_time: datetime) -> None:
 
     def remove_landed(name: str) -> None:
         folder = lake.landing.table(name)
-        others = changed_in(folder.read(), landed[name]).where(~F.col(LOAD_STAMP).eqNullSafe(timestamp_literal(run_time)))
+        of_run = F.col(LOAD_STAMP).eqNullSafe(timestamp_literal(run_time))
+        others = changed_in(folder.read(), landed[name]).where(~of_run)
         with Draft(shared_folder(lake.spark), "undo-") as scratch:
             folder.replace_partitions(scratch.hold(others), landed[name])
         logger.info("%s: %d months rewritten", folder.path, len(landed[name]))
@@ -76,7 +77,8 @@ def _state_before(table: VersionedTable, run_time: datetime) -> Commit:
 
 def _landed_months(landing: Layer, run_time: datetime) -> dict[str, list[str]]:
     """The months that hold rows of the run, by table. Parquet's statistics rule out the files of other runs."""
-    stamps = [landing.read(name).select(F.lit(name).alias("name"), MONTH_KEY, LOAD_STAMP) for name in landing.table_names()]
+    names = landing.table_names()
+    stamps = [landing.read(name).select(F.lit(name).alias("name"), MONTH_KEY, LOAD_STAMP) for name in names]
     if not stamps:
         return {}
     recent = reduce(DataFrame.union, stamps).where(F.col(LOAD_STAMP) >= timestamp_literal(run_time))

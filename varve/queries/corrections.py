@@ -119,7 +119,10 @@ def _table_states_sql(stage: str, offered: Callable[[str], str], load_time: str)
         return after_run_sql(first_load_sql(name), offered(name))
 
     tables = [state([n, f"bronze_{n}", f"silver_{n}"], first_load_sql(n), offered(n)) for n in EXTRACTED_TABLES]
-    reports = [state([f"gold_{n}"], f"({report_sql(n, first_load_sql)})", f"({report_sql(n, loaded)})") for n in GOLD_REPORTS]
+    reports = [
+        state([f"gold_{name}"], f"({report_sql(name, first_load_sql)})", f"({report_sql(name, loaded)})")
+        for name in GOLD_REPORTS
+    ]
     return union_sql(tables + reports)
 
 

@@ -23,7 +23,7 @@ def register_version(table: VersionedTable, name: str) -> None:
     """Make ``name`` a view of the table's current version. No row is copied.
 
     The view picks that version's files out of an external table over the stored folders, so readers need nothing but
-    the catalog, and a filter on the month still prunes. Calling it again moves the view to the latest version in one step.
+    the catalog, and a filter on the month still prunes. Calling it again moves the view on in one step.
 
     Raises:
         ValueError: If the name already stands for something else.

@@ -13,7 +13,9 @@ NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _HASHABLE = (NumericType, StringType, DateType, TimestampType, TimestampNTZType)
 
 
-def rebalanced(rows: DataFrame, partition_by: str | None, clustered: bool = False, key: Sequence[str] = ()) -> DataFrame:
+def rebalanced(
+    rows: DataFrame, partition_by: str | None, clustered: bool = False, key: Sequence[str] = ()
+) -> DataFrame:
     """Arrange rows so that they are written as well-sized files.
 
     A small partition gets one file instead of one per task, and a partition that holds much of the table
