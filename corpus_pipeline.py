@@ -3,13 +3,17 @@
 Each stage takes what the one before it kept. ``sf_dir`` is the folder of the corpus's Parquet tables: ``documents``,
 the toxicity ``labels`` of some of them, and the ``benchmark`` that must not be trained on. Documents with a null or
 empty text are near copies of each other, so one of them stays; it is packed as the end-of-text id alone.
+
+As a script, for ``python`` or ``spark-submit``, it takes that folder and a new one for the padded sequences.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.llm.decontamination import drop_contaminated
-from varve.llm.packing import pack
+from varve.llm.packing import pack, sequences
 from varve.llm.passages import cut_passages, repeated_passages
 from varve.llm.queries import read_table
 from varve.llm.simhash import drop_near_duplicates
@@ -62,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = scratch.hold(stage(spark, docs, sf_dir))
         return materialize(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run all stages over a corpus and write its training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    args = parser.parse_args(argv)
+    sequences(run(SparkSession.builder.appName("varve-corpus").getOrCreate(), args.corpus)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
