@@ -11,7 +11,8 @@ from tests.support import bag
 from varve.llm.chat import ChatTemplate, Turn, format_conversations, read_back
 from varve.sources.literal import literal_rows
 
-FRAGMENTS = ["\\", "### ", "#", " ", "</turn>", "</", "\n", ": ", "Assistant", "user", "User", "😀", "<|go|>", "<|stop|>"]
+FRAGMENTS = ["\\", "### ", "#", " ", "</turn>", "</", "\n", ": ", "Assistant", "user", "User", "😀"]
+FRAGMENTS += ["<|go|>", "<|stop|>"]
 HOSTILE = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
 
 
@@ -22,7 +23,8 @@ def conversations(spark, rows):
 def plain_digests(conv_id, *turns) -> tuple:
     spoken = "".join(text for role, text in turns if role == "assistant")
     listed = "".join(f"{role}\n{text}\n" for role, text in turns)
-    return conv_id, len(turns), hashlib.sha256(listed.encode()).hexdigest(), len(spoken), hashlib.sha256(spoken.encode()).hexdigest()
+    of_turns, of_loss = (hashlib.sha256(text.encode()).hexdigest() for text in (listed, spoken))
+    return conv_id, len(turns), of_turns, len(spoken), of_loss
 
 
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<|go|>", "<|stop|>")])
@@ -31,7 +33,8 @@ def plain_digests(conv_id, *turns) -> tuple:
 def test_any_turns_come_back_identical(template, turns):
     text, spans = template.render(turns)
     assert template.parse(text) == turns
-    assert [template.unescape(text[start:end]) for start, end in spans] == [t.text for t in turns if t.role == "assistant"]
+    under_mask = [template.unescape(text[start:end]) for start, end in spans]
+    assert under_mask == [turn.text for turn in turns if turn.role == "assistant"]
 
 
 @pytest.mark.parametrize(
@@ -47,7 +50,7 @@ def test_content_is_escaped_no_more_than_the_round_trip_needs(text, written):
     assert ChatTemplate().render([Turn("user", text)]) == (f"### User: {written}</turn>\n", [])
 
 
-@pytest.mark.parametrize("text", ["stray", "### User: open", "### User: a ### Assistant: b</turn>\n", "### User: a</turn>"])
+@pytest.mark.parametrize("text", ["stray", "### User: open", "### User: a ### Tool: b</turn>\n", "### User: a</turn>"])
 def test_the_parser_refuses_what_breaks_the_grammar(text):
     assert ChatTemplate().parse(text) is None
 
@@ -55,7 +58,7 @@ def test_the_parser_refuses_what_breaks_the_grammar(text):
 def test_odd_rows_have_a_defined_order_and_content(spark):
     long = "😀### " * 200_000
     rows = [(1, 1, "assistant", long), (1, 0, "user", None), (1, None, "user", "last"), (1, -1, None, "")]
-    rows += [(2, 0, "user", "b"), (2, 0, "user", "a"), (2, 0, "assistant", "c"), (2, 0, "assistant", "c"), (None, 0, "x y", "z")]
+    rows += [(2, 0, "user", "b"), (2, 0, "user", "a"), *[(2, 0, "assistant", "c")] * 2, (None, 0, "x y", "z")]
     found = read_back(format_conversations(with_clashes(conversations(spark, rows)))).drop("formatted_chars")
     assert bag(found) == bag(
         [

@@ -39,7 +39,8 @@ def plain_contamination(texts, items) -> list[tuple]:
 
 
 def test_the_sample_corpus_is_judged_as_by_a_scan(spark, medium_extracts):
-    tables = (duck(medium_extracts).execute(f"SELECT #1, text FROM {name}").fetchall() for name in ("documents", "benchmark"))
+    samples = duck(medium_extracts)
+    tables = (samples.execute(f"SELECT #1, text FROM {name}").fetchall() for name in ("documents", "benchmark"))
     expected = [
         (*counts, len(ids), hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), contaminated)
         for *counts, ids, contaminated in plain_contamination(*tables)
@@ -54,7 +55,8 @@ def test_the_sample_corpus_is_judged_as_by_a_scan(spark, medium_extracts):
 def test_odd_documents_and_items_are_judged_as_by_a_scan(spark, monkeypatch, broadcast_words):
     monkeypatch.setattr(decontamination, "BROADCAST_WORDS", broadcast_words)
     window = " ".join(ITEM[3:16])
-    items = [(10, " ".join(ITEM)), (9, window), (9, window), (2, "Élan vital"), (3, "ha " * 14), (4, None), (5, "?!"), (6, "ΟΔΟΣ")]
+    items = [(10, " ".join(ITEM)), (9, window), (9, window), (2, "Élan vital"), (3, "ha " * 14)]
+    items += [(4, None), (5, "?!"), (6, "ΟΔΟΣ")]
     texts = [None, "", "...", "ÉLAN, Vital", "élan vital", "ha " * 40, " ".join(ITEM[:12]), "_".join(ITEM), "ΟΔΟΣ.a"]
     texts += [f"{prose(247, 1)} {window}", f"{prose(248, 2)} {window}", f"{prose(100_000, 3)} {window} {window}"]
     rows = [*enumerate(texts), (7, texts[7]), (7, "the same id with another text")]
@@ -68,12 +70,14 @@ def test_texts_of_very_few_different_words_lose_no_match(spark):
     rows = [(number, " ".join(chance.choices("ab", k=300))) for number in range(20)]
     items = [(number, " ".join(chance.choices("ab", k=number))) for number in range(7, 30)]
     result = contamination(documents(spark, rows), benchmark(spark, items), slop=1).collect()
-    assert bag((*row[:3], tuple(row.item_ids), row.contaminated) for row in result) == bag(plain_contamination(rows, items))
+    found = [(*row[:3], tuple(row.item_ids), row.contaminated) for row in result]
+    assert bag(found) == bag(plain_contamination(rows, items))
 
 
 def test_proximity_matches_allow_moved_words_and_a_stored_index_serves_them(spark, tmp_path):
     window = ITEM[:13]
-    texts = [window, [*window[:6], "um", *window[6:]], [*window[:6], *"abc", *window[6:]], [*window[:11], *window[:10:-1]]]
+    head, tail = window[:6], window[6:]
+    texts = [window, [*head, "um", *tail], [*head, *"abc", *tail], [*window[:11], window[12], window[11]]]
     corpus = documents(spark, [(number, " ".join(["start", *words])) for number, words in enumerate(texts)])
     postings(corpus).write.parquet(f"{tmp_path}/index")
     index = spark.read.parquet(f"{tmp_path}/index")
@@ -83,7 +87,7 @@ def test_proximity_matches_allow_moved_words_and_a_stored_index_serves_them(spar
 
 def test_dropping_keeps_the_clean_rows_with_all_their_columns(spark):
     item = " ".join(ITEM)
-    rows = [(1, item), (1, item), (2, None), (3, ""), (4, f"{item} {prose(381, 4)}"), (None, "nameless"), (5, "x"), (5, "x")]
+    rows = [(1, item), (1, item), (2, None), (3, ""), (4, f"{item} {prose(381, 4)}"), (None, "x"), (5, "x"), (5, "x")]
     given = with_clashes(documents(spark, rows))
     kept = drop_contaminated(given, benchmark(spark, [(1, item)]))
     assert kept.columns == given.columns

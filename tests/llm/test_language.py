@@ -34,7 +34,8 @@ def test_held_out_documents_get_their_language(spark, medium_extracts):
     truth = dict(duck(medium_extracts).execute("SELECT doc_id, lang FROM documents").fetchall())
     result = queries.document_languages(spark, medium_extracts).collect()
     assert len(result) == len(truth)
-    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) and 0 <= row.score <= 1 for row in result)
+    for row in result:
+        assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) and 0 <= row.score <= 1
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in result if row.held_out]) > 0.98
 
 
@@ -47,7 +48,8 @@ def test_a_rare_language_is_learned_and_odd_rows_have_defined_results(spark):
 
     texts = [(1, None), (2, ""), (3, "12 ?!"), (4, speech("ру", 5).upper()), (5, speech("ak", 200_000))]
     texts += [(None, speech("ka", 9))] * 2
-    found = language.identify(with_clashes(documents(spark, texts)), model).selectExpr("doc_id", "lang_pred", "score > 0")
+    found = language.identify(with_clashes(documents(spark, texts)), model)
+    found = found.selectExpr("doc_id", "lang_pred", "score > 0")
     undetermined = [(doc_id, "und", False) for doc_id in (1, 2, 3)]
     assert bag(found) == bag([*undetermined, (4, "ру", True), (5, "ak", True), *[(None, "ka", True)] * 2])
 

@@ -55,5 +55,7 @@ def test_each_stage_takes_effect_and_the_tokens_spell_what_is_left(spark, corpus
     assert spelled == CLEAN | {101: "", 400: f"{prose(90, 400)} "}
 
 
-def test_an_empty_corpus_gives_no_pieces(spark, corpus):
-    assert corpus_pipeline.run(spark, corpus([])).collect() == []
+def test_an_empty_corpus_gives_no_sequences(spark, corpus, tmp_path):
+    corpus_pipeline.main([corpus([]), f"{tmp_path}/sequences"])
+    written = spark.read.parquet(f"{tmp_path}/sequences")
+    assert (written.columns, written.count()) == (["sequence_id", "input_ids", "lengths"], 0)

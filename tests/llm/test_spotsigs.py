@@ -14,10 +14,10 @@ from varve.sources.literal import literal_rows
 
 
 def plain_signatures(text: str | None, length: int = 2, distance: int = 1) -> set:
-    words = re.findall(r"[^\W_]+", (text or "").lower())
+    words, reach = re.findall(r"[^\W_]+", (text or "").lower()), distance * length
     content = [position for position, word in enumerate(words) if word not in ANCHORS]
     spots = [
-        (words[position - 1], *(words[spot] for spot in content[number : number + distance * length][distance - 1 :: distance]))
+        (words[position - 1], *(words[spot] for spot in content[number + distance - 1 : number + reach : distance]))
         for number, position in enumerate(content)
         if position and words[position - 1] in ANCHORS
     ]
@@ -36,7 +36,8 @@ def article(count: int, seed: object) -> list[str]:
 @pytest.mark.parametrize(("length", "distance"), [(2, 1), (3, 2)])
 def test_likeness_is_the_jaccard_of_the_plain_signatures(spark, length, distance):
     story, long = article(300, 1), " ".join(article(60_000, 2))
-    texts = [None, "", "?!", "The", "the of", "Two words", "TWO, words.", "a cat", " ".join(story), " ".join(story[:250])]
+    texts = [None, "", "?!", "The", "the of", "Two words", "TWO, words.", "a cat"]
+    texts += [" ".join(story), " ".join(story[:250]), " ".join(story[:60] + invented_words(400, "list"))]
     pairs = [*itertools.product(texts, repeat=2), (long, long[:200_000]), ("a cat", "a cat")]
     rows = literal_rows(spark, pairs, "text string, other string")
     for row in SpotSigs(chain_length=length, spot_distance=distance).compare(rows, it="other").collect():
@@ -48,9 +49,11 @@ def test_likeness_is_the_jaccard_of_the_plain_signatures(spark, length, distance
 
 def test_menus_do_not_change_a_fingerprint_and_other_columns_are_carried(spark):
     story = f"{' '.join(article(100, 1))} final words"
-    rows = with_clashes(literal_rows(spark, [(story, f"Home | News | Login {story} Imprint")], "text string, page string"))
+    page = f"Home | News | Login {story} Imprint"
+    rows = with_clashes(literal_rows(spark, [(story, page)], "text string, page string"))
     compared = SpotSigs().compare(rows, page="page")
-    assert compared.select("near_page", "own", "row", F.expr("fingerprint = page_fingerprint")).first() == (1, "mine", "mine", True)
+    assert compared.select("near_page", F.expr("fingerprint = page_fingerprint")).first() == (1, True)
+    assert compared.select("own", "row").first() == ("mine", "mine")
     assert not re.findall("Python|Arrow|Pandas|Exchange", final_plan(compared))
 
 

@@ -61,14 +61,17 @@ def test_unconfirmed_toxic_texts_go_and_odd_rows_stay_with_their_columns(spark,
 
 def test_the_end_of_a_long_text_counts_as_much_as_its_start(spark, model):
     calm, rant = prose(50_000, "calm"), f"{INSULT} " * 500
-    first, last, empty, null = scores(documents(spark, enumerate([f"{rant} {calm}", f"{calm} {rant}", "", None])), model)
+    texts = [f"{rant} {calm}", f"{calm} {rant}", "", None]
+    first, last, empty, null = scores(documents(spark, enumerate(texts)), model)
     assert first == last > toxicity.THRESHOLD > empty == null
 
 
 def test_null_and_repeated_labels_and_a_small_sample_still_train(spark):
-    known = [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(200)] + [(0, 1), (5, 0), (201, None), (None, 1), (9999, 1)]
+    known = [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(200)]
+    known += [(0, 1), (5, 0), (201, None), (None, 1), (9999, 1)]
     model = toxicity.train_from_labels(documents(spark, [*ROWS, (500, None)]), labels(spark, known), max_examples=150)
-    assert [score >= toxicity.THRESHOLD for score in scores(documents(spark, ROWS[300:]), model)] == [True, *[False] * 4] * 20
+    rejected = [score >= toxicity.THRESHOLD for score in scores(documents(spark, ROWS[300:]), model)]
+    assert rejected == [doc_id % 5 == 0 for doc_id, _ in ROWS[300:]]
 
 
 @pytest.mark.parametrize(("rows", "known"), [([], []), (ROWS[:5], []), (ROWS[:5], [(1, 0)])])

@@ -22,7 +22,8 @@ def entries(spark, rows):
 
 def replayed(url: str, moment, changes) -> tuple:
     state = {}
-    for name, pattern, action, _ in sorted((c for c in changes if c[3] <= moment), key=lambda c: (c[3], ACTIONS.index(c[2]))):
+    past = (change for change in changes if change[3] <= moment)
+    for name, pattern, action, _ in sorted(past, key=lambda change: (change[3], ACTIONS.index(change[2]))):
         state[name, pattern] = action
     host, *segments = url.removeprefix("https://").split("/")
     active = []
@@ -36,8 +37,10 @@ def replayed(url: str, moment, changes) -> tuple:
 
 def test_verdicts_equal_a_replay_of_the_lists(spark):
     chance = random.Random(1)
-    places = [host + path for host in ("a.test", "b.a.test", "ba.test", "c.b.a.test") for path in ("", "/x", "/x/y", "/xy")]
-    moments = [DAY + timedelta(hours=chance.choice([-1, 1]) * round(chance.lognormvariate(6, 2.5)) % 600_000) for _ in range(40)]
+    hosts = "a.test", "b.a.test", "ba.test", "c.b.a.test"
+    places = [host + path for host in hosts for path in ("", "/x", "/x/y", "/xy")]
+    hours = [chance.choice([-1, 1]) * round(chance.lognormvariate(6, 2.5)) % 600_000 for _ in range(40)]
+    moments = [DAY + timedelta(hours=offset) for offset in hours]
     moments += [at("1969-12-31 23:59"), at("2024-09-08 00:30"), DAY, DAY + timedelta.resolution]
     changes = [tuple(map(chance.choice, ("pq", places, ACTIONS, moments))) for _ in range(150)]
     visits = [(f"https://{place}", moment) for place in places for moment in moments]
@@ -49,20 +52,27 @@ def test_verdicts_equal_a_replay_of_the_lists(spark):
 def test_dated_entries_become_intervals_and_unusable_ones_are_ignored(spark):
     later, last = at("2024-07-01"), at("2024-07-02")
     changes = [("l", "a.test", "block", DAY), ("l", "*.A.test", "BLOCK", DAY), ("l", "a.test/", "remove", later)]
-    changes += [("l", "a.test", "remove", last), ("l", "a.test", "allow", last), (None, "http://b.test//x/?q", "block", DAY)]
-    changes += [("l", None, "block", DAY), ("l", "", "block", DAY), ("l", "c", None, DAY), ("l", "c", "ban", DAY), ("l", "c", "block", None)]
+    changes += [("l", "a.test", "remove", last), ("l", "a.test", "allow", last)]
+    changes += [(None, "http://b.test//x/?q", "block", DAY), ("l", None, "block", DAY), ("l", "", "block", DAY)]
+    changes += [("l", "c", None, DAY), ("l", "c", "ban", DAY), ("l", "c", "block", None)]
     assert bag(validity_intervals(with_clashes(entries(spark, changes)))) == bag(
-        [("l", "a.test", "", "block", DAY, later), ("l", "a.test", "", "allow", last, None), ("", "b.test", "x", "block", DAY, None)]
+        [
+            ("l", "a.test", "", "block", DAY, later),
+            ("l", "a.test", "", "allow", last, None),
+            ("", "b.test", "x", "block", DAY, None),
+        ]
     )
 
 
 def test_odd_captures_keep_their_rows_and_columns(spark):
     blocked = ["HTTPS://user:pw@WWW.Bad.Test.:8080/a?x#y", "bad.test", " //bad.test\\x", "http://[::1]:80/", "bad.test"]
     blocked += [f"http://{'a.' * 50_000}bad.test{'/b' * 50_000}"]
-    passed = [None, "", "::", "http://notbad.test", "http://bad.test.good.test", "http://bad.test@good.test", "good.test/?u=@bad.test"]
+    passed = [None, "", "::", "http://notbad.test", "http://bad.test.good.test"]
+    passed += ["http://bad.test@good.test", "good.test/?u=@bad.test"]
     given = with_clashes(captures(spark, [*((url, DAY) for url in blocked + passed), ("bad.test", None)]))
     lists = entries(spark, [("l", "bad.test", "block", DAY), ("l", "[::1]", "block", DAY)])
-    judged = judge_captures(given.selectExpr("*", "'mine' AS blocked"), lists).select(*given.columns, "blocked").collect()
+    judged = judge_captures(given.selectExpr("*", "'mine' AS blocked"), lists)
+    judged = judged.select(*given.columns, "blocked").collect()
     assert bag(row[:-1] for row in judged) == bag(given)
     assert bag((row.url, row.fetched_at) for row in judged if row.blocked) == bag((url, DAY) for url in blocked)
 

@@ -111,9 +111,9 @@ class ChatTemplate:
 def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate(), max_turns: int = 512) -> DataFrame:
     """Render ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) as ``text``, with the assistant's ``loss_spans``.
 
-    A conversation whose turn numbers stay below ``max_turns`` is one row. A longer one is spread over tasks by ``block``
-    of turn numbers, and no row has more than ``max_turns`` turns; its texts in the order of ``block`` (null last) and
-    ``part`` make up the whole.
+    A conversation whose turn numbers stay below ``max_turns`` is one row. A longer one is spread over tasks by
+    ``block`` of turn numbers, and no row has more than ``max_turns`` turns; its texts in the order of ``block`` (null
+    last) and ``part`` make up the whole.
 
     A null role or text is empty. Rows without a turn number come last, rows that tie are ordered by role and text, and
     repeated rows are all kept. Rows without a conversation form one.

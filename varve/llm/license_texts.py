@@ -42,7 +42,8 @@ distribution."""
 STANDARD_TEXTS = {
     "AGPL-3.0": _GNU_HEADER.format("Affero General", "3"),
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
-        compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0""",
+        compliance with the License. You may obtain a copy of the License at
+        http://www.apache.org/licenses/LICENSE-2.0""",
     "BSD-2-Clause": _BSD_TERMS,
     "BSD-3-Clause": f"""{_BSD_TERMS} Neither the name of the copyright holder nor the names of its contributors may be
         used to endorse or promote products derived from this software without specific prior written permission.""",

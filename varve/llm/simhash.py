@@ -122,7 +122,7 @@ def _links(prints: DataFrame, radius: int, cell_variants: int, scratch: Draft) -
 
 
 def _divide_cells(members: DataFrame, decided: int, depth: int, reach: int) -> DataFrame:
-    """One row for each way to flip the leading bits from ``decided`` to ``depth`` with the flips that a row has left."""
+    """One row for each way to spend a row's remaining flips on the leading bits from ``decided`` to ``depth``."""
     masks = ", ".join(f"{mask}L" for mask in _flip_masks(range(64 - depth, 64 - decided), reach).view(np.int64))
     affordable = f"slice(array({masks}), 1, {_variants_left_sql(depth - decided, reach)})"
     flipped = members.selectExpr("fingerprint", "flips", f"explode({affordable}) AS mask")

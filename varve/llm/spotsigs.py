@@ -19,7 +19,7 @@ from varve.storage import Draft, materialize, shared_folder
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
-# Articles, auxiliaries and the commonest conjunctions, pronouns and prepositions of English, German, French and Spanish.
+# The commonest articles, auxiliaries, conjunctions and prepositions of English, German, French and Spanish.
 ANCHORS = tuple(
     """
     a an and are as be by for from has have in is it of that the this to was were with
@@ -44,7 +44,7 @@ class SpotSigs:
     Attributes:
         anchors: The common words, in lower case. Of several in a row, the last one starts the chain.
         chain_length: The number of content words in a signature; fewer at the end of a text.
-        spot_distance: A chain takes every so-manieth content word.
+        spot_distance: The step from one word of a chain to the next, in content words.
         threshold: The similarity from which texts are near copies.
     """
 
@@ -108,9 +108,11 @@ class SpotSigs:
         """
         signed = documents.where("doc_id IS NOT NULL").select("doc_id", self.signatures(F.col("text")).alias("set"))
         with Draft(shared_folder(documents.sparkSession), "spotsigs-") as scratch:
-            signed = scratch.hold(signed.groupBy("doc_id").agg(F.max("set").alias("set")))
-            sets = scratch.hold(signed.groupBy("set").agg(F.min("doc_id").alias("doc_id")))
-            copies = lookup(signed, sets.withColumnRenamed("doc_id", "other_id"), "set").select("doc_id", "other_id")
+            digest = F.sha2(F.col("set").cast("string"), 256)
+            signed = scratch.hold(signed.groupBy("doc_id").agg(F.max("set").alias("set")).withColumn("digest", digest))
+            originals = signed.groupBy("digest").agg(F.min("doc_id").alias("other_id"))
+            copies = scratch.hold(lookup(signed.drop("set"), originals, "digest").select("doc_id", "other_id"))
+            sets = scratch.hold(signed.drop("digest").join(copies.where("doc_id = other_id"), "doc_id", "left_semi"))
 
             entries = scratch.hold(self._bucket_entries(sets))
             firsts = entries.groupBy("bucket").agg(F.min("doc_id").alias("other_id"))
@@ -118,7 +120,7 @@ class SpotSigs:
             stars = scratch.hold(self._verified(entries, sets))
 
             groups = stars.groupBy("doc_id").agg(F.min("other_id").alias("group"))
-            grouped = lookup(entries, groups, "doc_id").selectExpr("bucket", "doc_id", "coalesce(group, doc_id) AS group")
+            grouped = lookup(entries, groups, "doc_id").selectExpr("bucket", "doc_id", "nvl(group, doc_id) AS group")
             bridges = self._verified(_pairs_across_groups(scratch.hold(grouped)), sets)
             return materialize(copies.where("doc_id > other_id").union(stars).union(bridges).distinct(), "links")
 

@@ -114,7 +114,8 @@ def minimise_risk(
     for step in range(1, steps + 1):
         on_positive, on_unlabelled = (rows @ parameters[:-1] + parameters[-1] for rows in (positive, unlabelled))
         clean_risk = np.logaddexp(0, on_unlabelled).mean() - prior * np.logaddexp(0, on_positive).mean()
-        gradient = gradient_of(unlabelled, _sigmoid(on_unlabelled)) - prior * gradient_of(positive, _sigmoid(on_positive))
+        gradient = gradient_of(unlabelled, _sigmoid(on_unlabelled))
+        gradient -= prior * gradient_of(positive, _sigmoid(on_positive))
         if clean_risk < 0:
             gradient = -gradient
         else:
@@ -163,7 +164,8 @@ def _raised_features(examples: DataFrame, n_toxic: int, n_unlabelled: int, limit
 
     partial_sums = examples.mapInArrow(sums, "feature bigint, excess double, squares double")
     merit = F.expr(f"round(sum(excess) / sqrt(sum(squares) + {VARIANCE_FLOOR}), 10) AS merit")
-    best = partial_sums.groupBy("feature").agg(merit).where("merit > 0").orderBy(F.desc("merit"), "feature").limit(limit)
+    raised = partial_sums.groupBy("feature").agg(merit).where("merit > 0")
+    best = raised.orderBy(F.desc("merit"), "feature").limit(limit)
     return np.sort(np.array([row.feature for row in best.collect()], np.int64))
 
 

@@ -30,8 +30,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     holds until the next one for the same list and pattern. Rows without a time, a known action or a domain are ignored,
     repeated rows count once, and a null list name is empty.
 
-    Returns ``list_name``, ``domain``, ``path``, ``action``, ``valid_from`` and ``valid_to``, which is exclusive and null
-    while the entry is open.
+    Returns ``list_name``, ``domain``, ``path``, ``action``, ``valid_from`` and ``valid_to``, which is exclusive and
+    null while the entry is open.
     """
     strength = F.array_position(F.lit(list(ACTIONS)), F.lower("action")).cast("int")
     parsed = entries.select(
@@ -42,12 +42,13 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         F.trunc("effective_at", "month").alias("month"),
         strength.alias("strength"),
     )
-    usable = parsed.where(f"strength > 0 AND valid_from IS NOT NULL AND length(domain) BETWEEN 1 AND {MAX_DOMAIN_CHARS}")
+    usable = parsed.dropna().where(f"strength > 0 AND length(domain) BETWEEN 1 AND {MAX_DOMAIN_CHARS}")
     changes = usable.groupBy(*ENTRY, "month", "valid_from").agg(F.max("strength").alias("strength"))
 
     # One entry may have very many changes, so the next change is looked for within the month, then among the months.
     months = changes.groupBy(*ENTRY, "month").agg(F.min("valid_from").alias("first"))
-    later = months.select(*ENTRY, "month", F.lead("first").over(Window.partitionBy(*ENTRY).orderBy("month")).alias("later"))
+    next_month = F.lead("first").over(Window.partitionBy(*ENTRY).orderBy("month"))
+    later = months.select(*ENTRY, "month", next_month.alias("later"))
     in_month = F.lead("valid_from").over(Window.partitionBy(*ENTRY, "month").orderBy("valid_from"))
     periods = changes.withColumn("next", in_month).join(later, [*ENTRY, "month"])
     action = F.element_at(F.lit(list(ACTIONS)), F.col("strength")).alias("action")
@@ -71,7 +72,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     labelled = requests.withColumn("labels", F.split(F.right(_host("url"), F.lit(MAX_DOMAIN_CHARS + 1)), r"\."))
     domains = "transform(labels, (label, skipped) -> array_join(slice(labels, skipped + 1, size(labels)), '.'))"
     by_domain = labelled.selectExpr("url", "fetched_at", f"explode({domains}) AS domain")
-    listed = lookup(by_domain, shelves, "domain", how="inner").select("url", "fetched_at", "domain", F.inline("shelves"))
+    listed = lookup(by_domain, shelves, "domain", how="inner").select(*by_domain.columns, F.inline("shelves"))
     probes = listed.withColumns(
         {
             "path": F.array_join(F.slice(_segments("url"), 1, F.col("depth")), "/"),
