@@ -6,8 +6,6 @@ window's rarest words are shifted by the words' offsets in it and intersected. T
 against the document itself, so the long lists of common words are never joined.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +17,8 @@ from varve.storage import Draft, materialize, shared_folder
 # which is five times as fast as testing ranges.
 WORD = "[^" + "".join(rf"\x{code:02x}" for code in NOT_ALPHANUMERIC) + "]+"
 
-# A benchmark of up to this many words is broadcast to the index, as at most one row of three numbers per word.
+# Up to this many distinct words or windows are broadcast to the index, as rows of three numbers at most.
+# A larger benchmark is joined by a shuffle.
 BROADCAST_WORDS = 2_000_000
 
 
@@ -61,8 +60,9 @@ def contamination(
     """How much of each row is benchmark text, by the matches of :func:`phrase_matches`.
 
     Returns ``doc_id``; ``n_words``; ``n_hit``, the words inside exact matches; ``item_ids`` and ``near_item_ids``, the
-    sorted items with an exact match and those with proximity matches only; and ``contaminated``, which holds if at least
-    one word in ``one_in`` is hit. Null and empty texts have no words and are clean, as is all if the benchmark is empty.
+    sorted items with an exact match and those with proximity matches only; and ``contaminated``, which holds if at
+    least one word in ``one_in`` is hit. Null and empty texts have no words and are clean, as is every text if the
+    benchmark is empty.
     """
     matched = _with_matches(documents.select("doc_id", "text"), benchmark, window_words, slop, index)
     exact_items = "array_distinct(flatten(filter(matches, match -> match.exact).item_ids))"
@@ -92,7 +92,8 @@ def _with_matches(
     """Each document as a struct ``row``, with the array of its verified ``matches``."""
     with Draft(shared_folder(documents.sparkSession), "index-") as scratch:
         windows = scratch.hold(_windows(benchmark, window_words))
-        places = _intersect_rarest(scratch.hold(postings(documents)) if index is None else index, windows, slop, scratch)
+        index = scratch.hold(postings(documents)) if index is None else index
+        places = _intersect_rarest(index, windows, slop, scratch)
         starts = places.groupBy("doc_id", "window_id").agg(F.collect_set("start").alias("starts"))
         described = lookup(starts, windows, "window_id", how="inner")
         by_document = described.groupBy("doc_id").agg(F.expr("collect_list(struct(phrase, item_ids, starts)) AS found"))
@@ -126,11 +127,12 @@ def _intersect_rarest(index: DataFrame, windows: DataFrame, slop: int, scratch:
     """``window_id``, ``doc_id`` and ``start`` wherever the two rarest words of a window stand as they do in it."""
     slots = windows.select("window_id", F.posexplode(F.transform("phrase", _term)).alias("offset", "term"))
     terms = scratch.hold(slots.select("term").distinct())
-    small: Callable[[DataFrame], DataFrame] = lambda side: side
-    if max(terms.count(), windows.count()) <= BROADCAST_WORDS:
-        small = F.broadcast
+    fits = max(terms.count(), windows.count()) <= BROADCAST_WORDS
+
+    def postings_of(wanted: DataFrame) -> DataFrame:
+        return lookup(index, F.broadcast(wanted) if fits else wanted, "term", how="inner")
 
-    frequencies = lookup(index.select("term"), small(terms), "term", how="inner").groupBy("term").count()
+    frequencies = postings_of(terms).groupBy("term").count()
     counted = lookup(slots, frequencies, "term").fillna({"count": 0})
     by_rarity = counted.groupBy("window_id").agg(F.expr("sort_array(collect_list(struct(count, offset, term))) AS all"))
     probes = scratch.hold(
@@ -140,8 +142,8 @@ def _intersect_rarest(index: DataFrame, windows: DataFrame, slop: int, scratch:
     )
 
     def shifted_list(slot: str) -> DataFrame:
-        wanted = small(probes.select("window_id", f"{slot}.term", f"{slot}.offset"))
-        return lookup(index, wanted, "term", how="inner").selectExpr("window_id", "doc_id", "position - offset AS start")
+        found = postings_of(probes.select("window_id", f"{slot}.term", f"{slot}.offset"))
+        return found.selectExpr("window_id", "doc_id", "position - offset AS start")
 
     # Starts within ``slop`` of each other meet in a zone, so the lists are joined by equality.
     zone = f"floor((start + {{}}) / {2 * slop + 1})".format
