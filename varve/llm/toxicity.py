@@ -38,7 +38,7 @@ class ToxicityModel:
     bias: float
 
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
-        """The probability that each UTF-8 text is toxic."""
+        """How likely each UTF-8 text is to be toxic, from 0 to 1."""
         text, column, value = _feature_values(texts, self.features)
         return _sigmoid(np.bincount(text, value * self.weights[column], len(texts)) + self.bias)
 
@@ -59,8 +59,8 @@ def train(
     """Fit a model to confirmed ``toxic`` documents and ``unlabelled`` ones, of which a share of ``prior`` is toxic.
 
     Of each kind, ``max_examples`` documents at most are drawn by a hash of their id, and their whole texts are used.
-    The model keeps the ``max_features`` features that are most clearly raised in toxic text. Without documents of
-    either kind, it scores every text as ``prior``.
+    The model keeps the ``max_features`` features that are most clearly raised in toxic text. If there is none, as
+    without examples, it scores every text as ``prior``.
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"The prior must lie between 0 and 1, not {prior}")
@@ -71,9 +71,9 @@ def train(
     with Draft(shared_folder(toxic.sparkSession), "examples-") as scratch:
         examples = scratch.hold(positives.union(others))
         sizes = dict(examples.groupBy("is_toxic").count().collect())
-        if len(sizes) < 2:
+        features = _raised_features(examples, sizes[True], sizes[False], max_features) if len(sizes) == 2 else []
+        if not len(features):
             return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), _logit(prior))
-        features = _raised_features(examples, sizes[True], sizes[False], max_features)
         is_toxic, values = _feature_matrix(examples, features)
     return ToxicityModel(features, *minimise_risk(values[is_toxic], values[~is_toxic], prior))
 
@@ -98,28 +98,27 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
 
 
 def minimise_risk(
-    positive: np.ndarray, unlabelled: np.ndarray, prior: float, penalty: float = 0.1, steps: int = 400
+    positive: np.ndarray, unlabelled: np.ndarray, prior: float, penalty: float = 0.0025, steps: int = 400
 ) -> tuple[np.ndarray, float]:
-    """The weights and bias that minimise the non-negative risk under logistic loss, by Adam on all examples.
+    """The weights and bias that minimise the non-negative risk under sigmoid loss, by Adam on all examples.
 
-    Weights stay at or above zero: a feature is evidence of toxicity, and no padding with other words outweighs it.
+    That loss is bounded, so a prior that is somewhat too high does not force clean texts to score as toxic. Weights
+    stay at or above zero, since each feature was picked as evidence of toxicity.
     """
     parameters = np.append(np.zeros(positive.shape[1]), _logit(prior))
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     shrink = penalty * prior / len(positive)
 
-    def gradient_of(rows: np.ndarray, slopes: np.ndarray) -> np.ndarray:
-        return np.append(slopes @ rows, slopes.sum()) / len(rows)
+    def mean_score(rows: np.ndarray) -> tuple[float, np.ndarray]:
+        """The loss of taking the rows for clean, and its gradient. Taking them for toxic costs one minus that."""
+        scores = _sigmoid(rows @ parameters[:-1] + parameters[-1])
+        slopes = scores * (1 - scores) / len(rows)
+        return scores.mean(), np.append(slopes @ rows, slopes.sum())
 
     for step in range(1, steps + 1):
-        on_positive, on_unlabelled = (rows @ parameters[:-1] + parameters[-1] for rows in (positive, unlabelled))
-        clean_risk = np.logaddexp(0, on_unlabelled).mean() - prior * np.logaddexp(0, on_positive).mean()
-        gradient = gradient_of(unlabelled, _sigmoid(on_unlabelled))
-        gradient -= prior * gradient_of(positive, _sigmoid(on_positive))
-        if clean_risk < 0:
-            gradient = -gradient
-        else:
-            gradient -= prior * gradient_of(positive, _sigmoid(-on_positive))
+        (on_positive, positive_slope), (on_unlabelled, unlabelled_slope) = mean_score(positive), mean_score(unlabelled)
+        clean_risk, clean_slope = on_unlabelled - prior * on_positive, unlabelled_slope - prior * positive_slope
+        gradient = clean_slope - prior * positive_slope if clean_risk >= 0 else -clean_slope
         gradient[:-1] += shrink * (1 + parameters[:-1] / 10)
 
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
