@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.operators.joins import lookup
+from varve.storage import materialize
 
 # Of several changes to one entry at the same moment, the one that comes later here holds.
 ACTIONS = ("remove", "allow", "block")
@@ -65,7 +66,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     ``pattern``, ``valid_from`` and ``valid_to``, replacing columns of these names. A capture without a URL, a host or a
     time matches nothing and is not blocked. Repeated rows stay and get the same verdict.
     """
-    filed = _filed(validity_intervals(entries))
+    # Stored, so that Spark knows the size of the lists and broadcasts them if they are under its threshold.
+    filed = materialize(_filed(validity_intervals(entries)), "intervals")
     shelves = filed.groupBy("domain").agg(F.expr("collect_set(struct(depth, level)) AS shelves"))
 
     requests = captures.select("url", "fetched_at").dropna().distinct()
