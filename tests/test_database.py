@@ -36,6 +36,16 @@ def test_a_split_read_loses_and_changes_nothing(filled):
     assert bag(rows) == bag(ROWS)
 
 
+@pytest.mark.parametrize("key", ["IF(id % 2 = 0, 7, id)", "string(id)"])
+def test_a_hot_key_or_a_table_without_an_integer_is_shared_out_by_change_time(spark, database, key):
+    moment = "IF(id = 4, NULL, TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, 0, int(id)))"
+    stored = spark.range(1000).selectExpr(f"{key} AS code", f"{moment} AS modifieddate")
+    database.append(stored, "visits")
+    rows = database.read("visits")
+    assert bag(rows) == bag(stored)
+    assert max(bag(rows.selectExpr("spark_partition_id()")).values()) < 300
+
+
 def test_the_database_applies_the_watermark(filled):
     rows = filled.read("sales_currency", after=at("2024-09-01 10:00:00.000001"))
     assert bag(rows) == bag(ROWS[2:5])

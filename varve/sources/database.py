@@ -1,6 +1,7 @@
 """Reading from and writing to a relational database over JDBC."""
 
-from collections.abc import Iterator, Mapping
+import itertools
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
@@ -22,18 +23,21 @@ _CATALOGUED = {lake_name(table): table for table in SOURCE_TABLES}
 
 
 class _Extent(NamedTuple):
-    """The range of a relation's split column and its greatest change time, as far as it has them."""
+    """The ranges of a relation's split column and of its change time, as far as it has them."""
 
     low: int | None = None
     high: int | None = None
+    oldest: datetime | None = None
     newest: datetime | None = None
 
-    def ranges(self, column: str | None, connections: int) -> dict[str, object]:
-        """The options that make Spark read the relation in ranges of ``column``."""
-        if self.low == self.high:
-            return {}
-        parts = min(connections, self.high - self.low)
-        return {"partitionColumn": column, "lowerBound": self.low, "upperBound": self.high, "numPartitions": parts}
+    def key_ranges(self, column: str | None, parts: int) -> list[str]:
+        """Conditions that share all rows out by equal ranges of the split column."""
+        return _between(column, [str(cut) for cut in _cuts(self.low, self.high, parts)])
+
+    def time_ranges(self, column: str | None, parts: int) -> list[str]:
+        """Conditions that share all rows out by equal ranges of the change time."""
+        cuts = _cuts(self.oldest, self.newest, parts) if isinstance(self.newest, datetime) else []
+        return _between(column, [_timestamp(cut) for cut in cuts])
 
 
 @dataclass(frozen=True)
@@ -72,7 +76,8 @@ class Database(TableSource):
             name: A catalogued table by its name in the lake, or any table by its name in the database.
             after: Keep only rows changed strictly later. The database applies this filter.
             split_by: The integer column whose range is shared out; by default the table's first one.
-                Rows where it is null are read too.
+                Rows where it is null are read too. A part of the range that holds far more than its share, as
+                one with a hot value does, is divided further by change time.
         """
         table = _CATALOGUED.get(name, name)
         schema = self._load(dbtable=table).schema
@@ -86,7 +91,12 @@ class Database(TableSource):
         extent = self._extent(wanted, key, clock)
         if isinstance(extent.newest, datetime):
             wanted += f" AND ({clock} IS NULL OR {clock} < {_timestamp(extent.newest + timedelta.resolution)})"
-        return self._load(dbtable=f"(SELECT * FROM {wanted}) wanted", **extent.ranges(split_by, self.connections))
+        by_key, by_time = extent.key_ranges(key, self.connections), extent.time_ranges(clock, self.connections)
+        parts = self._parts(wanted, by_key, by_time)
+        properties = {option: str(value) for option, value in {**_DEFAULT_OPTIONS, **self.options}.items()}
+        return self.spark.read.jdbc(
+            properties.pop("url"), f"(SELECT * FROM {wanted}) wanted", predicates=parts, properties=properties
+        )
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Add ``rows`` to a table, which is created if it is missing. A retried task may add its rows twice."""
@@ -120,12 +130,33 @@ class Database(TableSource):
     def _extent(self, relation: str, key: str | None, clock: str | None) -> _Extent:
         figures = {"low": f"MIN({key})", "high": f"MAX({key})"} if key else {}
         if clock:
-            figures["newest"] = f"MAX({clock})"
+            figures |= {"oldest": f"MIN({clock})", "newest": f"MAX({clock})"}
         if not figures:
             return _Extent()
         columns = ", ".join(f"{value} AS {name}" for name, value in figures.items())
         return _Extent(**dict(zip(figures, self._load(query=f"SELECT {columns} FROM {relation}").first())))
 
+    def _parts(self, relation: str, by_key: list[str], by_time: list[str]) -> list[str]:
+        """One condition per connection. Crowded ranges of keys are cut by time, and the pieces dealt out by size."""
+        if len(by_key) == 1 or len(by_time) == 1:
+            return max(by_key, by_time, key=len)
+        sizes = self._sizes(relation, by_key)
+        crowded = [keys for keys, size in sizes.items() if size * self.connections > 2 * sum(sizes.values())]
+        if crowded:
+            sizes = {keys: size for keys, size in sizes.items() if keys not in crowded}
+            sizes |= self._sizes(relation, [f"{keys} AND {times}" for keys in crowded for times in by_time])
+        parts: list[list[str]] = [[] for _ in range(self.connections)]
+        for piece in sorted(sizes, key=sizes.get, reverse=True):
+            min(parts, key=lambda part: (sum(map(sizes.get, part)), len(part))).append(piece)
+        return [" OR ".join(part) for part in parts if part]
+
+    def _sizes(self, relation: str, conditions: list[str]) -> dict[str, int]:
+        counts = ", ".join(f"COUNT(CASE WHEN {condition} THEN 1 END)" for condition in conditions)
+        with self._statement() as statement:
+            result = statement.executeQuery(f"SELECT {counts} FROM {relation}")
+            result.next()
+            return {condition: result.getLong(place) for place, condition in enumerate(conditions, 1)}
+
     @contextmanager
     def _statement(self) -> Iterator[JavaObject]:
         java = self.spark._jvm.java
@@ -142,6 +173,19 @@ class Database(TableSource):
             connection.close()
 
 
+def _cuts(low: int | datetime | None, high: int | datetime | None, parts: int) -> list:
+    """The values at which a range is cut into at most ``parts`` equal ones."""
+    return [] if low == high else sorted({high - (high - low) * step // parts for step in range(1, parts)})
+
+
+def _between(column: str | None, cuts: Sequence[str]) -> list[str]:
+    """A condition for each range between ``cuts``. The outer ones are open, and the first takes the nulls."""
+    if not cuts:
+        return ["1 = 1"]
+    inner = [f"{column} >= {low} AND {column} < {high}" for low, high in itertools.pairwise(cuts)]
+    return [f"({column} < {cuts[0]} OR {column} IS NULL)", *inner, f"{column} >= {cuts[-1]}"]
+
+
 def _timestamp(moment: datetime) -> str:
     """A timestamp in JDBC's escape syntax, which every database accepts."""
     return f"{{ts '{moment.isoformat(sep=' ')}'}}"
