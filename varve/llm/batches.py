@@ -12,12 +12,26 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 Batches = Iterable[pa.RecordBatch]
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 
 def text_bytes() -> Column:
     """The ``text`` column as UTF-8 bytes, empty where it is null."""
     return F.coalesce("text", F.lit("")).cast("binary").alias("text")
 
 
+def for_python(rows: DataFrame, *columns: str) -> DataFrame:
+    """The SQL expressions ``columns`` and then :func:`text_bytes`, ready to be handed to Python.
+
+    Spark's default batch holds 64 MB of long texts, which each task keeps several times over on both sides. So unless
+    the session has a limit of its own, this gives it a lower one.
+    """
+    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return rows.select(*map(F.expr, columns), text_bytes())
+
+
 def small_batches(batches: Batches, max_bytes: int = 1 << 20, max_rows: int = 2048) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most ``max_bytes`` of ``text``, or else a single longer text."""
     for batch in batches:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.llm.batches import Batches, small_batches, text_bytes
+from varve.llm.batches import Batches, for_python, small_batches
 from varve.llm.sampling import draw, lowest_draws
 from varve.storage import Draft, shared_folder
 
@@ -91,7 +91,7 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 }
             )
 
-    texts = documents.select(F.col("doc_id").cast("bigint"), text_bytes())
+    texts = for_python(documents, "bigint(doc_id) AS doc_id")
     return texts.mapInArrow(predict, "doc_id bigint, lang_pred string, score double")
 
 
@@ -113,7 +113,7 @@ def _packed_presence(documents: DataFrame, max_ngram: int) -> np.ndarray:
             rows = np.packbits(presence(_decoded(batch), max_ngram) > 0, axis=1)
             yield pa.record_batch({"bits": [row.tobytes() for row in rows]})
 
-    rows = sorted(row.bits for row in documents.select(text_bytes()).mapInArrow(pack, "bits binary").collect())
+    rows = sorted(row.bits for row in for_python(documents).mapInArrow(pack, "bits binary").collect())
     return np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), 1 << COLUMN_BITS - 3)
 
 
@@ -125,7 +125,7 @@ def _kernel_with_landmarks(examples: DataFrame, landmarks: np.ndarray, max_ngram
             kernel = present @ unit_landmarks.T / np.sqrt(present.sum(axis=1, keepdims=True))
             yield pa.record_batch({"lang": batch["lang"], "kernel": [row.tobytes() for row in kernel]})
 
-    compared = examples.select("lang", text_bytes()).mapInArrow(compare, "lang string, kernel binary")
+    compared = for_python(examples, "lang").mapInArrow(compare, "lang string, kernel binary")
     table = compared.toArrow().sort_by("kernel")
     kernel = np.frombuffer(b"".join(table["kernel"].to_pylist()), np.float32).reshape(table.num_rows, len(landmarks))
     return table["lang"].to_pylist(), kernel

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.llm.batches import Batches, small_batches, text_bytes
+from varve.llm.batches import Batches, for_python, small_batches
 from varve.llm.license_texts import RESERVED, TEMPLATES, UNKNOWN
 from varve.llm.words import NOT_ALPHANUMERIC, Words, tally
 from varve.operators.joins import lookup
@@ -48,7 +48,7 @@ def stated_licenses(
     Of equal matches the earlier template wins. A bare reservation of rights counts only where nothing is granted.
     """
     vocabulary = _Vocabulary(templates)
-    texts = files.select(F.col("doc_id").cast("bigint"), "path", text_bytes())
+    texts = for_python(files, "bigint(doc_id) AS doc_id", "path")
     matcher = _Matcher(vocabulary, _inverse_frequencies(texts.select("text"), vocabulary), templates, min_cosine)
 
     def match(batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.llm.batches import Batches, small_batches, text_bytes, whole_groups
+from varve.llm.batches import Batches, for_python, small_batches, whole_groups
 from varve.llm.words import WHITE_SPACE, Words, owners, steps
 from varve.operators.components import connected_components
 from varve.operators.joins import lookup
@@ -80,7 +80,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
             prints = _simhashes(batch["text"].to_pylist(), shingle_words)
             yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": prints})
 
-    texts = documents.select(F.col("doc_id").cast("bigint"), text_bytes())
+    texts = for_python(documents, "bigint(doc_id) AS doc_id")
     return texts.mapInArrow(fingerprint, "doc_id bigint, fingerprint bigint")
 
 

@@ -8,19 +8,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from varve.llm.batches import Batches, map_rows, small_batches, text_bytes
+from varve.llm.batches import Batches, for_python, map_rows, small_batches
 
 ID_TYPE = np.dtype("<u4")
 PIECES = pa.schema(
     {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "doc_tokens": pa.int64(), "ids": pa.binary()}
 )
 
-# A Python worker forgets the words that it has tokenized once they take about this many bytes.
-MEMORY_BYTES = 160 << 20
+# Once the words that a Python worker has tokenized take this many bytes, it forgets the later half of them.
+MEMORY_BYTES = 24 << 20
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -44,14 +44,14 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, max_tokens: int = 10
         if "encoder" not in shared.value:
             shared.value["encoder"] = WordwiseEncoder(shared.value["definition"])
         encoder = shared.value["encoder"]
-        for batch in small_batches(batches, max_bytes=4 << 20, max_rows=8192):
+        for batch in small_batches(batches, max_bytes=2 << 20):
             for doc_id, encoded in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
                 ids = np.frombuffer(encoded + end, ID_TYPE)
                 for start in range(0, len(ids), max_tokens):
                     piece = ids[start : start + max_tokens]
                     yield doc_id, start, len(piece), len(ids), piece.tobytes()
 
-    return map_rows(documents.select(F.col("doc_id").cast("bigint"), text_bytes()), pieces, PIECES)
+    return map_rows(for_python(documents, "bigint(doc_id) AS doc_id"), pieces, PIECES)
 
 
 class WordwiseEncoder:
@@ -66,8 +66,9 @@ class WordwiseEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._may_cut = _splits_at_spaces(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        # The words seen so far, and an index of their rows by sorted hash. A dict would take four times the memory.
+        self._known = self._tokenized([b""])
+        self._hashes, self._rows = np.zeros(1, np.int64), np.zeros(1, np.int32)
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text."""
@@ -81,24 +82,39 @@ class WordwiseEncoder:
 
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        ids = pa.array(self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        ids = self._look_up(words.dictionary).cast(pa.large_binary())
         _, offsets, values = ids.take(words.indices).buffers()
         bounds = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, text_starts)].tolist()
         return [values[start:end].to_pybytes() for start, end in itertools.pairwise(bounds)]
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if self._known_bytes > MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [word for word in words if word not in self._known]
-        for first in range(0, len(new), 512):
-            group = new[first : first + 512]
-            decoded = [word.decode(errors="replace") for word in group]
-            encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            bounds = (np.searchsorted(encoding.word_ids, range(len(group) + 1)) * ID_TYPE.itemsize).tolist()
-            self._known.update(zip(group, (ids[start:end] for start, end in itertools.pairwise(bounds))))
-            self._known_bytes += len(ids) + sum(map(len, group)) + 130 * len(group)
-        return [self._known[word] for word in words]
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words."""
+        if self._known.nbytes > MEMORY_BYTES:
+            self._known = self._known.slice(0, (len(self._known) + 1) // 2)
+            stays = self._rows < len(self._known)
+            self._hashes, self._rows = self._hashes[stays], self._rows[stays]
+
+        plain = words.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(hash, plain), np.int64, len(plain))
+        places = np.searchsorted(self._hashes, hashes)
+        rows = self._rows.take(places, mode="clip")
+        new = np.flatnonzero(pc.not_equal(self._known["word"].take(rows), words).to_numpy(zero_copy_only=False))
+        new = new[np.argsort(hashes[new])]
+        rows[new] = len(self._known) + np.arange(len(new))
+        self._hashes = np.insert(self._hashes, places[new], hashes[new])
+        self._rows = np.insert(self._rows, places[new], rows[new])
+        groups = (plain[new[first : first + 512]] for first in range(0, len(new), 512))
+        self._known = pa.concat_batches([self._known, *map(self._tokenized, groups)])
+        pa.default_memory_pool().release_unused()
+        return self._known["ids"].take(rows)
+
+    def _tokenized(self, words: Sequence[bytes]) -> pa.RecordBatch:
+        decoded = [word.decode(errors="replace") for word in words]
+        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
+        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
+        buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(np.array(encoding.ids, ID_TYPE))]
+        ids = pa.Array.from_buffers(pa.binary(), len(words), buffers)
+        return pa.record_batch({"word": pa.array(words, pa.binary()), "ids": ids})
 
 
 def _splits_at_spaces(definition: dict) -> bool:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.llm.batches import Batches, small_batches, text_bytes
+from varve.llm.batches import Batches, for_python, small_batches, text_bytes
 from varve.llm.sampling import lowest_draws
 from varve.llm.words import NOT_ALPHANUMERIC, Words, mix, tally
 from varve.storage import Draft, shared_folder
@@ -65,7 +65,7 @@ def train(
     if not 0 <= prior <= 1:
         raise ValueError(f"The prior must lie between 0 and 1, not {prior}")
     positives, others = (
-        lowest_draws(rows, max_examples).select(F.lit(is_toxic).alias("is_toxic"), text_bytes())
+        for_python(lowest_draws(rows, max_examples), f"{is_toxic} AS is_toxic")
         for rows, is_toxic in ((toxic, True), (unlabelled, False))
     )
     with Draft(shared_folder(toxic.sparkSession), "examples-") as scratch:
@@ -154,7 +154,7 @@ def _raised_features(examples: DataFrame, n_toxic: int, n_unlabelled: int, limit
     """The features whose mean in toxic texts exceeds that in unlabelled ones by the most standard errors."""
 
     def sums(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, max_bytes=4 << 20):
+        for batch in small_batches(batches):
             text, feature, value = _feature_values(batch["text"].to_pylist())
             share = np.where(batch["is_toxic"].to_numpy(zero_copy_only=False), 1 / n_toxic, -1 / n_unlabelled)
             distinct, number = np.unique(feature, return_inverse=True)
