@@ -1,7 +1,8 @@
 """Operators that turn raw documents, pages and conversations into training data for language models.
 
 Unless an operator says otherwise, ``documents`` is a frame with a bigint ``doc_id`` and a string ``text``. A null
-text counts as an empty one, and texts of any length are processed whole. Other columns are never read.
+text counts as an empty one, texts of any length are processed whole, and an empty table gives an empty result. Other
+columns may have any name: they are never read, and an operator that keeps rows returns them unchanged.
 """
 
 import sys

@@ -116,7 +116,8 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     last) and ``part`` make up the whole.
 
     A null role or text is empty. Rows without a turn number come last, rows that tie are ordered by role and text, and
-    repeated rows are all kept. Rows without a conversation form one.
+    repeated rows are all kept. Rows without a conversation form one. Other columns are ignored, and no rows give
+    none.
     """
 
     def render(batches: Batches) -> Iterator[tuple]:

@@ -62,7 +62,7 @@ def contamination(
     Returns ``doc_id``; ``n_words``; ``n_hit``, the words inside exact matches; ``item_ids`` and ``near_item_ids``, the
     sorted items with an exact match and those with proximity matches only; and ``contaminated``, which holds if at
     least one word in ``one_in`` is hit. Null and empty texts have no words and are clean, as is every text if the
-    benchmark is empty.
+    benchmark is empty. Repeated rows are repeated, repeated items count once, and other columns are ignored.
     """
     matched = _with_matches(documents.select("doc_id", "text"), benchmark, window_words, slop, index)
     exact_items = "array_distinct(flatten(filter(matches, match -> match.exact).item_ids))"

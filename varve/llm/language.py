@@ -71,7 +71,8 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` for every row, also if it is repeated or has no id.
 
     The score, from 0 to 1, is the best language's share of all positive outputs. A text that is null or has no letter
-    is ``und`` with score 0, and so is every text if the model has learned no language.
+    is ``und`` with score 0, and so is every text if the model has learned no language. A tie goes to the language
+    that sorts first. Other columns are ignored, and no rows give none.
     """
 
     def predict(batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -34,7 +34,8 @@ def scan_licenses(
     states one. A file's own notice comes first. Otherwise the licence file (LICENSE, COPYING and the like) of the
     nearest directory counts, the best-matching one if there are several. A licence file that matches nothing is
     ``NOASSERTION`` and hides those above it. A file with a null or empty text only inherits, and one without a path
-    inherits nothing.
+    inherits nothing. Between licence files that match equally, the greater licence name wins. Other columns are
+    ignored, and no files give no rows.
     """
     stated = materialize(stated_licenses(files, templates, min_cosine), "licenses")
     return inherit_licenses(stated)

@@ -4,9 +4,9 @@ Two fingerprints lie within ``r`` bits of each other only if some variant lies w
 distinct fingerprint emits all its variants within half the radius, and those that emit the same one are compared.
 
 At radius 4 a fingerprint has 2,081 variants. They are shuffled on their leading bits, which make a *cell*: all
-variants that a fingerprint has in one cell travel as a single row, and the receiving task spells them out. A cell with
-too many variants for one task, be it from a large corpus or from a crowd of near copies, is divided by further bits
-before it is shuffled.
+variants that a fingerprint has in one cell travel as a single row, and the receiving task spells them out. A larger
+corpus gets more bits per cell, and a cell that a crowd of near copies overfills is divided by further bits before it is
+shuffled.
 """
 
 import itertools
@@ -27,7 +27,8 @@ from varve.operators.joins import lookup
 from varve.storage import Draft, materialize, shared_folder
 
 HASH_SEED = 42
-CELL_BITS = (12, 24, 36, 48, 64)
+# The fewest leading bits that make a cell, and the number by which a crowded one is divided.
+CELL_BITS = 12
 
 
 def simhash_groups(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -35,7 +36,8 @@ def simhash_groups(documents: DataFrame, shingle_words: int = 4, max_distance: i
 
     Fingerprints link at ``max_distance`` or fewer differing bits, and a component is named by the smallest id that
     links lead to. Texts without words have fingerprint zero and link like any other. Repeated rows are repeated in the
-    result. A row without an id joins a component but never names it.
+    result. A row without an id joins a component but never names it. Other columns are ignored,
+    and no rows give none.
     """
     return fingerprint_groups(materialize(fingerprints(documents, shingle_words), "fingerprints"), max_distance)
 
@@ -107,7 +109,9 @@ def _links(prints: DataFrame, radius: int, cell_variants: int, scratch: Draft) -
     """Pairs ``a`` and ``b`` of distinct fingerprints that connect whatever all pairs within ``radius`` connect."""
     reach = (radius + 1) // 2
     members, found = prints.selectExpr("fingerprint", "0L AS flips"), []
-    for decided, depth in itertools.pairwise((0, *CELL_BITS)):
+    all_variants = prints.count() * sum(math.comb(64, count) for count in range(reach + 1))
+    roomy = max(CELL_BITS, (4 * all_variants // cell_variants).bit_length())
+    for decided, depth in itertools.pairwise((0, *range(roomy, 64, CELL_BITS), 64)):
         members = _divide_cells(members, decided, depth, reach)
         load = members.groupBy("cell").agg(F.expr(f"sum({_variants_left_sql(64 - depth, reach)}) AS variants"))
         crowded = scratch.hold(load.where(f"variants > {cell_variants} AND {depth} < 64").select("cell"))

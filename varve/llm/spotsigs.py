@@ -82,7 +82,8 @@ class SpotSigs:
         """Fingerprint the ``text`` of every row, and compare it with the texts in the columns that ``others`` names.
 
         Adds ``fingerprint`` (the signatures in hex) and ``length_class``, and for each keyword ``x`` the columns
-        ``x_fingerprint``, ``near_x`` (the similarity) and ``x_is_near_copy``. Columns of these names are replaced.
+        ``x_fingerprint``, ``near_x`` (the similarity) and ``x_is_near_copy``. Columns of these names are replaced,
+        and all others are carried along. Rows are handled one by one, so repeated ones stay and no rows give none.
         """
         sets = [self.signatures(F.col(column)).alias(f"of_{name}") for name, column in others.items()]
         signed = rows.select(F.struct("*").alias("row"), self.signatures(F.col("text")).alias("own"), *sets)
@@ -136,7 +137,8 @@ class SpotSigs:
 
         def enough(found: Column) -> Column:
             too_few = F.size(found) < F.greatest(F.lit(MIN_CHAINS), F.size(words) / MAX_WORDS_PER_CHAIN)
-            return F.when(too_few, F.concat(found, F.transform(words, lambda word: _hash(word)))).otherwise(found)
+            single_words = F.transform(words, lambda word: _hash(F.lit(0), word))
+            return F.when(too_few, F.concat(found, single_words)).otherwise(found)
 
         positions = F.transform(words, lambda word, position: F.when(~word.isin(*self.anchors), position))
         return _once(_once(F.array_compact(positions), chains), enough)

@@ -93,7 +93,10 @@ def train_from_labels(documents: DataFrame, labels: DataFrame, max_examples: int
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows, with all their columns, that score below ``threshold``."""
+    """The rows, with all their columns, that score below ``threshold``.
+
+    Each row is scored by its whole text alone, so repeated rows share their fate and a missing id does not matter.
+    """
     return documents.where(model.score_column() < threshold)
 
 
