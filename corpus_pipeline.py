@@ -1,8 +1,10 @@
 """From raw documents to packed training tokens, in five stages.
 
 Each stage takes what the one before it kept. ``sf_dir`` is the folder of the corpus's Parquet tables: ``documents``,
-the toxicity ``labels`` of some of them, and the ``benchmark`` that must not be trained on. Documents with a null or
-empty text are near copies of each other, so one of them stays; it is packed as the end-of-text id alone.
+the toxicity ``labels`` of some of them, and the ``benchmark`` that must not be trained on.
+
+Every stage reads whole texts, takes a null text for an empty one, and turns an empty table into an empty one. All but
+the last pass other columns through, whatever their names.
 
 As a script, for ``python`` or ``spark-submit``, it takes that folder and a new one for the padded sequences.
 """
@@ -23,27 +25,42 @@ from varve.storage import Draft, materialize, shared_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model, trained on the confirmed toxic ones among them, rejects."""
+    """Drop the documents that a model, trained on the confirmed toxic ones among them, rejects.
+
+    Null labels are ignored, and without a toxic label nothing goes. Repeated rows stay or go together.
+    """
     return drop_toxic(docs, train_from_labels(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHashes of four-word shingles link within four bits."""
+    """Keep the first document of each group whose SimHashes of four-word shingles link within four bits.
+
+    Texts without words form one group. Repeated rows become one, and rows without an id go.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut each passage of 50 words or more out of all documents but the first that has it."""
+    """Cut each passage of 50 words or more out of all documents but the first that has it.
+
+    A document of which nothing remains goes. One that was empty before stays, and repeated rows are cut alike.
+    """
     return cut_passages(docs, repeated_passages(docs))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more lies in 13-word windows of the benchmark."""
+    """Drop the documents of which a twentieth or more lies in 13-word windows of the benchmark.
+
+    Texts without words and rows without an id stay. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window_words=13, one_in=20)
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces, with ids and a checksum, in sequences of 1,024 tokens."""
+    """Tokenize the documents and place their pieces, with ids and a checksum, in sequences of 1,024 tokens.
+
+    An empty text is the end-of-text id alone. Every row is packed, also if it is repeated or has no id.
+    """
     pieces = token_pieces(docs, tokenizer_file())
     checked = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
     return pack(checked).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
