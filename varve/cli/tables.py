@@ -27,7 +27,9 @@ def add_commands(commands: Commands) -> None:
     add("detail", _detail)
     add("changes", _changes, shows=True).add_argument("--from-version", type=int, required=True)
     add("restore", _restore).add_argument("--version", type=int, required=True)
-    add("compact", _compact).add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
+    compaction = add("compact", _compact)
+    compaction.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
+    compaction.add_argument("--key", nargs="+", default=(), help="the columns to order files by (default: the table's)")
     add("register", _register).add_argument("name", help="the name in the catalog")
     set_property = add("set", _set_property)
     set_property.add_argument("key")
@@ -64,7 +66,7 @@ def _restore(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge small files without changing any row."""
-    compact(VersionedTable(spark, args.path), args.target_bytes)
+    compact(VersionedTable(spark, args.path), args.target_bytes, args.key)
 
 
 def _register(spark: SparkSession, args: Namespace) -> None:

@@ -23,7 +23,7 @@ from varve.queries.common import (
     new_table,
     price_batches,
 )
-from varve.reports.current import ORDER_KEY, ORDER_REVISION
+from varve.reports.current import LINE_KEY, ORDER_KEY, ORDER_REVISION
 from varve.sources import catalog
 from varve.sources.extracts import PRICE_LIST, ExtractFolder, split_by_arrival
 from varve.tables import inspection
@@ -142,7 +142,7 @@ def compaction(spark: SparkSession, data_dir: str, target_bytes: int = TARGET_FI
     """Compact a table of order lines after three appends. Returns each month's rows and file counts."""
     table = _loaded_in_turn(spark, data_dir, catalog.ORDER_LINES, FIRST_LOAD, SECOND_LOAD)
     before = inspection.partition_files(table).selectExpr(f"partition AS {MONTH_KEY}", "file_count AS files_before")
-    compact(table, target_bytes)
+    compact(table, target_bytes, LINE_KEY)
     after = inspection.partition_files(table).selectExpr(f"partition AS {MONTH_KEY}", "file_count AS files_after")
     return line_totals(table.read(), MONTH_KEY).join(before, MONTH_KEY).join(after, MONTH_KEY)
 
