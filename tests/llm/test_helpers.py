@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents
-from varve.llm.batches import small_batches, whole_groups
+from varve.llm.batches import BATCH_BYTES, BATCH_BYTES_SETTING, for_python, small_batches, whole_groups
 from varve.llm.sampling import lowest_draws
 from varve.llm.words import NOT_ALPHANUMERIC, Words
 
@@ -28,6 +28,14 @@ def test_small_batches_keep_every_row_and_give_a_long_text_its_own():
     assert [part.num_rows for part in small_batches([batch], max_bytes=4, max_rows=3)] == [2, 1, 3, 1]
 
 
+def test_batches_for_python_are_small_unless_the_session_says_otherwise(spark, configure):
+    configure({BATCH_BYTES_SETTING: 12345})
+    for limit in (12345, BATCH_BYTES):
+        for_python(documents(spark, []))
+        assert spark.conf.get(BATCH_BYTES_SETTING) == str(limit)
+        spark.conf.unset(BATCH_BYTES_SETTING)
+
+
 def test_whole_groups_never_divide_a_key():
     batches = [pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in ([1, 2], [], [2], [2, 3, 4], [4])]
     assert [table["key"].to_pylist() for table in whole_groups(batches, "key")] == [[1], [2, 2, 2, 3], [4, 4]]

@@ -74,6 +74,14 @@ def test_null_and_repeated_labels_and_a_small_sample_still_train(spark):
     assert rejected == [doc_id % 5 == 0 for doc_id, _ in ROWS[300:]]
 
 
+def test_a_crowd_of_near_copies_of_one_toxic_text_does_not_hide_other_insults(spark):
+    crowd = [(1000 + number, f"{prose(200, 'rant')} copy{number}") for number in range(200)]
+    known = [(doc_id, int(doc_id % 5 == 0 or doc_id >= 1000)) for doc_id, _ in (ROWS + crowd)[::2]]
+    given = documents(spark, ROWS + crowd)
+    kept = toxicity.drop_toxic(given, toxicity.train_from_labels(given, labels(spark, known)))
+    assert bag(kept) == bag(row for row in ROWS if row[0] % 5)
+
+
 @pytest.mark.parametrize(("rows", "known"), [([], []), (ROWS[:5], []), (ROWS[:5], [(1, 0)])])
 def test_without_toxic_examples_nothing_is_dropped(spark, rows, known):
     given = documents(spark, rows)

@@ -36,8 +36,7 @@ def simhash_groups(documents: DataFrame, shingle_words: int = 4, max_distance: i
 
     Fingerprints link at ``max_distance`` or fewer differing bits, and a component is named by the smallest id that
     links lead to. Texts without words have fingerprint zero and link like any other. Repeated rows are repeated in the
-    result. A row without an id joins a component but never names it. Other columns are ignored,
-    and no rows give none.
+    result. A row without an id joins a component but never names it. Other columns are ignored, and no rows give none.
     """
     return fingerprint_groups(materialize(fingerprints(documents, shingle_words), "fingerprints"), max_distance)
 

@@ -69,11 +69,10 @@ def train(
         for rows, is_toxic in ((toxic, True), (unlabelled, False))
     )
     with Draft(shared_folder(toxic.sparkSession), "examples-") as scratch:
-        examples = scratch.hold(positives.union(others))
-        sizes = dict(examples.groupBy("is_toxic").count().collect())
-        features = _raised_features(examples, sizes[True], sizes[False], max_features) if len(sizes) == 2 else []
+        examples = scratch.hold(positives.union(others).withColumn("family", _min_hash()))
+        features = _raised_features(examples, max_features)
         if not len(features):
-            return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), _logit(prior))
+            return ToxicityModel(features, np.zeros(0), _logit(prior))
         is_toxic, values = _feature_matrix(examples, features)
     return ToxicityModel(features, *minimise_risk(values[is_toxic], values[~is_toxic], prior))
 
@@ -153,18 +152,34 @@ def _feature_values(texts: Sequence[bytes], wanted: np.ndarray | None = None) ->
     return text, feature, np.tanh(100 * counts / (words.counts()[text] + 200))
 
 
-def _raised_features(examples: DataFrame, n_toxic: int, n_unlabelled: int, limit: int) -> np.ndarray:
-    """The features whose mean in toxic texts exceeds that in unlabelled ones by the most standard errors."""
+def _min_hash() -> Column:
+    """The lowest hash among the word triples of ``text``, which copies and most near copies share."""
+    triples = "transform(words, (word, at) -> xxhash64(word, get(words, at + 1), get(words, at + 2)))"
+    return F.expr(f"transform(array(split(string(text), ' ')), words -> array_min({triples}))[0]")
+
+
+def _raised_features(examples: DataFrame, limit: int) -> np.ndarray:
+    """The features whose mean in toxic texts exceeds that in unlabelled ones by the most standard errors.
+
+    A family of copies weighs as much as one text. Otherwise the words of a much-copied one would take all places.
+    """
+    families = examples.groupBy("is_toxic", "family").agg(F.expr("1 / count(*) AS weight"))
+    sizes = dict(families.groupBy("is_toxic").count().collect())
+    if len(sizes) < 2:
+        return np.zeros(0, np.int64)
 
     def sums(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             text, feature, value = _feature_values(batch["text"].to_pylist())
-            share = np.where(batch["is_toxic"].to_numpy(zero_copy_only=False), 1 / n_toxic, -1 / n_unlabelled)
+            weighted = value * batch["weight"].to_numpy()[text]
+            share = np.where(batch["is_toxic"].to_numpy(zero_copy_only=False), 1 / sizes[True], -1 / sizes[False])
             distinct, number = np.unique(feature, return_inverse=True)
-            excess, squares = (np.bincount(number, term).astype(float) for term in (value * share[text], value**2))
+            excess, squares = (np.bincount(number, weighted * factor).astype(float) for factor in (share[text], value))
             yield pa.record_batch({"feature": distinct, "excess": excess, "squares": squares})
 
-    partial_sums = examples.mapInArrow(sums, "feature bigint, excess double, squares double")
+    # There are no more families than examples, whose number is bounded.
+    weighed = examples.join(F.broadcast(families), ["is_toxic", "family"])
+    partial_sums = weighed.mapInArrow(sums, "feature bigint, excess double, squares double")
     merit = F.expr(f"round(sum(excess) / sqrt(sum(squares) + {VARIANCE_FLOOR}), 10) AS merit")
     raised = partial_sums.groupBy("feature").agg(merit).where("merit > 0")
     best = raised.orderBy(F.desc("merit"), "feature").limit(limit)

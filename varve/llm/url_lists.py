@@ -53,9 +53,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     in_month = F.lead("valid_from").over(Window.partitionBy(*ENTRY, "month").orderBy("valid_from"))
     periods = changes.withColumn("next", in_month).join(later, [*ENTRY, "month"])
     action = F.element_at(F.lit(list(ACTIONS)), F.col("strength")).alias("action")
-    return periods.select(*ENTRY, action, "valid_from", F.coalesce("next", "later").alias("valid_to")).where(
-        "action != 'remove'"
-    )
+    intervals = periods.select(*ENTRY, action, "valid_from", F.coalesce("next", "later").alias("valid_to"))
+    return intervals.where("action != 'remove'")
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
@@ -64,8 +63,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     The entry with the longest domain decides, then the one with the longest path; between equals, ``allow`` beats
     ``block``, and then the greater list name. Adds ``blocked``, ``n_active`` and the deciding entry's ``list_name``,
     ``pattern``, ``valid_from`` and ``valid_to``, replacing columns of these names. A capture without a URL, a host or a
-    time matches nothing and is not blocked. Repeated rows stay and get the same verdict. An empty list
-    blocks nothing.
+    time matches nothing and is not blocked. Repeated rows stay and get the same verdict. An empty list blocks nothing.
     """
     # Stored, so that Spark knows the size of the lists and broadcasts them if they are under its threshold.
     filed = materialize(_filed(validity_intervals(entries)), "intervals")
