@@ -2,7 +2,8 @@
 
 A stream sees the new files of such a month as new rows. A job that adds rows up must therefore first take out what the
 month's old files contributed. They all vanish before any new one appears, so the job's table remembers one file per
-month as a witness: when that is gone, the month has been replaced.
+month as a witness. A month has been replaced when other files stand in its witness's place, and all have when no
+witness is left. An old month that was merely removed from landing keeps its share.
 """
 
 import json
@@ -11,7 +12,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.functions.columns import CHANGE_TIME, month_of
+from varve.functions.columns import CHANGE_TIME, MONTH_KEY
 from varve.functions.months import shift_month
 from varve.storage import Folder
 from varve.tables.versioned import VersionedTable
@@ -26,8 +27,9 @@ def with_landing_file(stream: DataFrame) -> DataFrame:
 
 
 def witnesses_of(batch: DataFrame) -> dict[str, str]:
-    """One landing file for each month in a batch."""
-    files = batch.groupBy(month_of(CHANGE_TIME)).agg(F.min(LANDING_FILE)).collect()
+    """One file for each month folder in a batch. Files that lie elsewhere are not replaced by month, and give none."""
+    month = F.regexp_extract(LANDING_FILE, rf"/{MONTH_KEY}=(\d+-\d+)/[^/]+$", 1)
+    files = batch.select(LANDING_FILE).distinct().groupBy(month).agg(F.min(LANDING_FILE)).collect()
     return {month: unquote(path) for month, path in files if month}
 
 
@@ -37,8 +39,11 @@ def prepared_for(table: VersionedTable, witnesses: dict[str, str], time_column:
     ``time_column`` tells the month of a stored row. Repeating this after a crash at any point does no harm.
     """
     known = json.loads(table.log.latest().properties.get(WITNESS_PROPERTY, "{}"))
-    standing = {month: path for month, path in known.items() if Folder(table.spark, path).exists()}
-    if replaced := sorted(known.keys() - standing.keys()):
+    gone = {month for month, path in known.items() if not Folder(table.spark, path).exists()}
+    refilled = {month for month in gone if Folder(table.spark, known[month].rpartition("/")[0]).names()}
+    replaced = sorted(gone if gone == known.keys() else refilled)
+    standing = {month: path for month, path in known.items() if month not in replaced}
+    if replaced:
         ranges = (f"{time_column} >= '{m}-01' AND {time_column} < '{shift_month(m, 1)}-01'" for m in replaced)
         table.delete(" OR ".join(ranges))
     if witnesses | standing != known:
