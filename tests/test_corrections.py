@@ -12,7 +12,7 @@ from varve.plans.sql_reports import standing_report
 from varve.plans.undo import CannotUndoError, undo_run
 
 FIRST, SECOND, THIRD = at("2024-09-15"), at("2024-09-22"), at("2024-10-06")
-REPORTS = {CURRENCIES: standing_report("SELECT code, modifieddate FROM lake.`{layer_root}/silver_sales_currency`")}
+REPORTS = {CURRENCIES: standing_report("SELECT code, modifieddate FROM facts.`{layer_root}/silver_sales_currency`")}
 
 
 @pytest.fixture
@@ -46,6 +46,21 @@ def test_a_sql_report_is_extended_without_opening_older_months(tmp_path, lake, s
     assert codes(lake.gold) == "abcd" and set(tmp_path.rglob("*")) == stored
 
 
+@pytest.mark.parametrize("kind", ["lake", "facts"])
+def test_a_report_that_looks_back_at_older_rows_equals_a_rebuild(lake, source, kind):
+    text = f"""
+        SELECT this.code, count(*) AS rows_so_far, this.modifieddate
+        FROM lake.`{{layer_root}}/silver_sales_currency` AS earlier
+        JOIN {kind}.`{{layer_root}}/silver_sales_currency` AS this ON earlier.modifieddate <= this.modifieddate
+        GROUP BY ALL"""
+    reports = {"running": standing_report(text)}
+    for row, load_time in ((("d", "2024-09-20"), SECOND), (("e", "2024-10-02"), THIRD)):
+        source.rows.append(row)
+        Load(Mode.INCREMENTAL, load_time, reports=reports).run(source, lake, [CURRENCIES]).raise_on_problems()
+    Load(Mode.BACKFILL, THIRD, ["2024-08"], reports=reports).fill(lake.gold, lake.silver, reports).raise_on_problems()
+    assert bag(lake.gold.read("running").select("code", "rows_so_far")) == bag(zip("abcde", range(1, 6)))
+
+
 @pytest.mark.parametrize("text", ["SELECT 1", "SELECT * FROM lake.`{layer_root}/bronze_sales_store`"])
 def test_a_standing_report_must_read_silver(text):
     with pytest.raises(ValueError, match="silver_"):

@@ -158,12 +158,14 @@ class GoldReport(NamedTuple):
         inputs: The silver tables that are its arguments. The first holds the facts.
         quantity: Its column that counts sales or units, if it has one.
         amount: Its column of money, if it has one.
+        follows_facts: Whether its rows of one change time are made from the facts of that time alone.
     """
 
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     quantity: str | None = None
     amount: str | None = None
+    follows_facts: bool = True
 
 
 GOLD_REPORTS = {

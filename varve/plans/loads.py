@@ -21,7 +21,7 @@ from pyspark.util import inheritable_thread_target
 from varve.functions.columns import MONTH_KEY, with_month_key
 from varve.functions.months import month_range, month_text
 from varve.operators.cleaning import CleaningRule
-from varve.operators.watermarks import changed_in
+from varve.operators.watermarks import changed_after, changed_in
 from varve.plans.gold import GOLD_REPORTS, GoldReport, gold_report
 from varve.plans.lake import GOLD, LAYERS, SILVER, Delivery, Lake, Layer
 from varve.plans.outcomes import FAILED, OK, SKIPPED, LoadReport, TableOutcome
@@ -40,10 +40,11 @@ class Mode(StrEnum):
 
 
 class _Recipe(NamedTuple):
-    """How a table is made from tables of the layer before. The first input sets its rows' change times."""
+    """How a table is made from tables of the layer before. See :class:`varve.plans.gold.GoldReport`."""
 
     build: Callable[..., DataFrame]
     inputs: Sequence[str]
+    follows_facts: bool = True
 
 
 @dataclass(frozen=True)
@@ -118,20 +119,26 @@ class Load:
         return outcome
 
     def _load_table(self, layer: Layer, upstream: TableSource, name: str) -> TableOutcome:
-        build, (facts, *others) = self._recipe(layer, name)
+        build, (facts, *others), follows_facts = self._recipe(layer, name)
 
-        def delivery(changed: DataFrame) -> Delivery:
-            clustered = not others and upstream.is_clustered(facts)
-            return Delivery(build(changed, *map(upstream.read, others)), self.load_time, clustered)
+        def delivery(after: datetime | None = None, months: Collection[str] = ()) -> Delivery:
+            def in_months(rows: DataFrame) -> DataFrame:
+                return changed_in(rows, months) if months else rows
+
+            if follows_facts:
+                rows = build(in_months(upstream.read(facts, after)), *map(upstream.read, others))
+            else:
+                rows = in_months(changed_after(build(*map(upstream.read, (facts, *others))), after))
+            return Delivery(rows, self.load_time, layer.name != GOLD and upstream.is_clustered(facts))
 
         watermark = None if self.mode == Mode.FULL else layer.table(name).watermark()
         if self.mode == Mode.FULL:
-            written = layer.replace(name, delivery(upstream.read(facts)))
+            written = layer.replace(name, delivery())
         elif self.mode == Mode.BACKFILL:
             months = _without_gap(self.months, watermark)
-            written = layer.replace_months(name, delivery(changed_in(upstream.read(facts), months)), months)
-        elif watermark is None or upstream.may_have_rows_after(facts, watermark):
-            written = layer.extend(name, delivery(upstream.read(facts, watermark)), self.merge_schema)
+            written = layer.replace_months(name, delivery(months=months), months)
+        elif watermark is None or not follows_facts or upstream.may_have_rows_after(facts, watermark):
+            written = layer.extend(name, delivery(watermark), self.merge_schema)
         else:
             written = 0
         return TableOutcome(layer.name, name, OK, written, watermark)
@@ -142,7 +149,7 @@ class Load:
     def _recipe(self, layer: Layer, name: str) -> _Recipe:
         if layer.name == GOLD:
             report = gold_report(name, self.reports)
-            return _Recipe(report.build, report.inputs)
+            return _Recipe(report.build, report.inputs, report.follows_facts)
         if layer.name == SILVER:
             return _Recipe(partial(_cleaned_with_month, silver_rule(name)), (name,))
         return _Recipe(lambda rows: rows, (name,))

@@ -1,8 +1,8 @@
 """Reports that are written as SQL text, over views or straight over a layer's folders.
 
-The first table that a report's text names holds its facts: a report row has their ``modifieddate`` and is made from
-facts of that time only. So for the rows after a watermark, older months of that table are not even listed, and the
-text need not mention a watermark.
+A text never mentions a watermark: its result is filtered by ``modifieddate``, and Spark moves that filter down as far
+as it can. The text may name one table as facts.`path` instead of lake.`path`, to say that a result row has that table's
+``modifieddate`` and is made from its rows of that time only. Its older months are then not even listed.
 """
 
 import re
@@ -18,13 +18,13 @@ from varve.plans.lake import SILVER, Lake, open_table
 LAYER_ROOT_SLOT = "{layer_root}"
 
 # lake.`path` names the current rows of a versioned table or month folder, as parquet.`path` names files.
-_TABLE_BY_PATH = re.compile(r"\blake\.`([^`]+)`")
+_TABLE_BY_PATH = re.compile(r"\b(?:lake|facts)\.`([^`]+)`")
 
 PRODUCT_LINES_SQL = """
     SELECT sold.productid, sold.modifieddate, product.name, sold.line_rows, sold.units
     FROM (
         SELECT productid, modifieddate, count(*) AS line_rows, sum(orderqty) AS units
-        FROM lake.`{layer_root}/bronze_sales_salesorderdetail`
+        FROM facts.`{layer_root}/bronze_sales_salesorderdetail`
         GROUP BY productid, modifieddate
     ) AS sold
     JOIN (
@@ -57,19 +57,24 @@ def standing_report(text: str) -> GoldReport:
     """A gold report, for the loads to keep, from SQL that names tables as lake.`{layer_root}/silver_<name>`.
 
     Raises:
-        ValueError: If the text names no table, or one outside silver.
+        ValueError: If the text names no table, one outside silver, or facts more than once.
     """
     paths, prefix = _TABLE_BY_PATH.findall(text), f"{LAYER_ROOT_SLOT}/{SILVER}_"
     if not paths or not all(path.startswith(prefix) for path in paths):
         raise ValueError(f"A standing report must name its tables as lake.`{prefix}<name>`")
-    inputs = tuple(path.removeprefix(prefix) for path in paths)
-    return GoldReport(lambda *tables: _sql_over(tables[0].sparkSession, text, tables), inputs)
+    facts = _place_of_facts(text)
+    names, place = [path.removeprefix(prefix) for path in paths], facts or 0
+
+    def build(first: DataFrame, *others: DataFrame) -> DataFrame:
+        return _sql_over(first.sparkSession, text, [*others[:place], first, *others[place:]])
+
+    return GoldReport(build, (names.pop(place), *names), follows_facts=facts is not None)
 
 
 def sql_over_paths(spark: SparkSession, text: str, after: datetime | None = None) -> DataFrame:
     """Run SQL in which tables are named by path. No catalog entry is needed or left behind."""
-    paths = _TABLE_BY_PATH.findall(text)
-    tables = [open_table(spark, path).read(after=None if place else after) for place, path in enumerate(paths)]
+    paths, facts = _TABLE_BY_PATH.findall(text), _place_of_facts(text)
+    tables = [open_table(spark, path).read(after=after if place == facts else None) for place, path in enumerate(paths)]
     return changed_after(_sql_over(spark, text, tables) if tables else spark.sql(text), after)
 
 
@@ -89,6 +94,13 @@ def sql_over_lake(lake: Lake, text: str) -> DataFrame:
     return sql_over_paths(lake.spark, text)
 
 
+def _place_of_facts(text: str) -> int | None:
+    places = [place for place, found in enumerate(_TABLE_BY_PATH.finditer(text)) if found[0].startswith("facts")]
+    if len(places) > 1:
+        raise ValueError("A report has at most one table of facts")
+    return places[0] if places else None
+
+
 def _sql_over(spark: SparkSession, text: str, tables: Sequence[DataFrame]) -> DataFrame:
     """Run ``text`` with ``tables`` in place of those that it names by path."""
     slots = {f"table_{place}": table for place, table in enumerate(tables)}

@@ -40,7 +40,7 @@ SALES_PER_OFFER = """
            CAST(sum(sold.gross_sales) AS DECIMAL(38,4)) AS gross_sales, sold.modifieddate
     FROM (
         SELECT specialofferid, modifieddate, count(*) AS line_rows, sum(orderqty * unitprice) AS gross_sales
-        FROM lake.`{layer_root}/silver_sales_salesorderdetail`
+        FROM facts.`{layer_root}/silver_sales_salesorderdetail`
         GROUP BY specialofferid, modifieddate
     ) AS sold
     JOIN lake.`{layer_root}/silver_sales_specialoffer` AS offer ON offer.specialofferid = sold.specialofferid
