@@ -66,6 +66,11 @@ def test_the_end_of_a_long_text_counts_as_much_as_its_start(spark, model):
     assert first == last > toxicity.THRESHOLD > empty == null
 
 
+def test_a_short_rant_is_not_diluted_by_a_long_text(spark, model):
+    (score,) = scores(documents(spark, [(1, f"{prose(50_000, 'calm')} {INSULT} {INSULT} {INSULT}")]), model)
+    assert score > toxicity.THRESHOLD
+
+
 def test_null_and_repeated_labels_and_a_small_sample_still_train(spark):
     known = [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(200)]
     known += [(0, 1), (5, 0), (201, None), (None, 1), (9999, 1)]

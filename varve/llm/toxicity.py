@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from varve.llm.batches import Batches, for_python, small_batches, text_bytes
 from varve.llm.sampling import lowest_draws
-from varve.llm.words import NOT_ALPHANUMERIC, Words, mix, tally
+from varve.llm.words import NOT_ALPHANUMERIC, Words, mix, owners, steps, tally
 from varve.storage import Draft, shared_folder
 
 THRESHOLD = 0.3
 FEATURE_BITS = 24
 PREFIX_BYTES = (4, 5, 6, 7, 8)
+SECTION_WORDS = 600
 
 # Added to each feature's sum of squares, so that a word which one or two toxic texts happen to hold is not picked.
 VARIANCE_FLOOR = 10
@@ -38,9 +39,17 @@ class ToxicityModel:
     bias: float
 
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
-        """How likely each UTF-8 text is to be toxic, from 0 to 1."""
-        text, column, value = _feature_values(texts, self.features)
-        return _sigmoid(np.bincount(text, value * self.weights[column], len(texts)) + self.bias)
+        """How likely each UTF-8 text is to be toxic, from 0 to 1.
+
+        A long text is cut into equal sections and scores as the worst of them, so harmless pages do not dilute a rant.
+        """
+        words = Words(texts, NOT_ALPHANUMERIC)
+        sections = words.counts() // SECTION_WORDS + 1
+        text = owners(sections)
+        sizes = (words.counts()[text] + steps(sections)) // sections[text]
+        section, column, value = _feature_values(words, sizes, self.features)
+        margins = np.bincount(section, value * self.weights[column], len(sizes)) + self.bias
+        return _sigmoid(np.maximum.reduceat(margins, np.cumsum(sections) - sections))
 
     def score_column(self) -> Column:
         """The score of the ``text`` column, from 0 to 1. Null and empty texts score like any text without evidence."""
@@ -100,7 +109,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
 
 
 def minimise_risk(
-    positive: np.ndarray, unlabelled: np.ndarray, prior: float, penalty: float = 0.0025, steps: int = 400
+    positive: np.ndarray, unlabelled: np.ndarray, prior: float, penalty: float = 0.0025, epochs: int = 400
 ) -> tuple[np.ndarray, float]:
     """The weights and bias that minimise the non-negative risk under sigmoid loss, by Adam on all examples.
 
@@ -117,30 +126,30 @@ def minimise_risk(
         slopes = scores * (1 - scores) / len(rows)
         return scores.mean(), np.append(slopes @ rows, slopes.sum())
 
-    for step in range(1, steps + 1):
+    for step in range(1, epochs + 1):
         (on_positive, positive_slope), (on_unlabelled, unlabelled_slope) = mean_score(positive), mean_score(unlabelled)
         clean_risk, clean_slope = on_unlabelled - prior * on_positive, unlabelled_slope - prior * positive_slope
         gradient = clean_slope - prior * positive_slope if clean_risk >= 0 else -clean_slope
         gradient[:-1] += shrink * (1 + parameters[:-1] / 10)
 
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
-        rate = 0.1 * (1 - step / (steps + 1))
+        rate = 0.1 * (1 - step / (epochs + 1))
         parameters -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
         np.maximum(parameters[:-1], 0, out=parameters[:-1])
     return parameters[:-1], float(parameters[-1])
 
 
-def _feature_values(texts: Sequence[bytes], wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """A sparse matrix as text numbers, features and values; with sorted ``wanted`` features, their positions instead.
+def _feature_values(words: Words, sizes: np.ndarray, wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """A sparse matrix as rows, features and values; with sorted ``wanted`` features, their positions instead.
 
-    A value grows with a feature's rate per hundred words and levels off, so that no single word decides alone.
+    Each row takes as many of the words as ``sizes`` says. A value grows with a feature's rate per hundred words and
+    levels off, so that no single word decides alone.
     """
-    words = Words(texts, NOT_ALPHANUMERIC)
-    lengths, owners, beginnings = words.ends - words.starts, words.owners(), words.read(words.starts, 8)
-    text, hashes = [owners], [words.hashes()]
+    lengths, rows, beginnings = words.ends - words.starts, owners(sizes), words.read(words.starts, 8)
+    text, hashes = [rows], [words.hashes()]
     for size in PREFIX_BYTES:
         long_enough = lengths >= size
-        text.append(owners[long_enough])
+        text.append(rows[long_enough])
         hashes.append(mix((beginnings[long_enough] << 64 - 8 * size) + size))
     text, feature = np.concatenate(text), (np.concatenate(hashes) >> 64 - FEATURE_BITS).view(np.int64)
     if wanted is not None:
@@ -149,7 +158,7 @@ def _feature_values(texts: Sequence[bytes], wanted: np.ndarray | None = None) ->
         kept = is_wanted[feature]
         text, feature = text[kept], np.searchsorted(wanted, feature[kept])
     text, feature, counts = tally(text, feature)
-    return text, feature, np.tanh(100 * counts / (words.counts()[text] + 200))
+    return text, feature, np.tanh(100 * counts / (sizes[text] + 200))
 
 
 def _min_hash() -> Column:
@@ -170,7 +179,8 @@ def _raised_features(examples: DataFrame, limit: int) -> np.ndarray:
 
     def sums(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            text, feature, value = _feature_values(batch["text"].to_pylist())
+            words = Words(batch["text"].to_pylist(), NOT_ALPHANUMERIC)
+            text, feature, value = _feature_values(words, words.counts())
             weighted = value * batch["weight"].to_numpy()[text]
             share = np.where(batch["is_toxic"].to_numpy(zero_copy_only=False), 1 / sizes[True], -1 / sizes[False])
             distinct, number = np.unique(feature, return_inverse=True)
@@ -189,7 +199,8 @@ def _raised_features(examples: DataFrame, limit: int) -> np.ndarray:
 def _feature_matrix(examples: DataFrame, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     def densify(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            text, column, value = _feature_values(batch["text"].to_pylist(), features)
+            words = Words(batch["text"].to_pylist(), NOT_ALPHANUMERIC)
+            text, column, value = _feature_values(words, words.counts(), features)
             rows = np.zeros((batch.num_rows, len(features)), np.float16)
             rows[text, column] = value
             yield pa.record_batch({"is_toxic": batch["is_toxic"], "values": [row.tobytes() for row in rows]})
