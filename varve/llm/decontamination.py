@@ -23,13 +23,15 @@ BROADCAST_WORDS = 2_000_000
 
 
 def postings(documents: DataFrame) -> DataFrame:
-    """The index: ``term``, ``doc_id`` and ``position`` of every word, each shard sorted by term. Store it as Parquet.
+    """The index: ``term``, ``doc_id`` and ``position`` of every word. Store it as Parquet, in any order.
 
-    A term is a hash of the word in lower case. Null texts and rows without an id have no postings.
+    A term is a hash of the word in lower case; words that share one only add places to be checked. All lists that a
+    benchmark needs are picked out in one scan, so sorting the postings would cost memory and save nothing. Null texts
+    and rows without an id have no postings.
     """
     words = F.posexplode(F.regexp_extract_all("text", F.lit(WORD), 0)).alias("position", "word")
     placed = documents.where("doc_id IS NOT NULL").select("doc_id", words)
-    return placed.select(_term(F.col("word")).alias("term"), "doc_id", "position").sortWithinPartitions("term")
+    return placed.select(_term(F.col("word")).alias("term"), "doc_id", "position")
 
 
 def phrase_matches(
@@ -154,7 +156,7 @@ def _intersect_rarest(index: DataFrame, windows: DataFrame, slop: int, scratch:
 
 
 def _term(word: Column) -> Column:
-    return F.xxhash64(F.lower(word))
+    return F.hash(F.lower(word))
 
 
 def _words(text: Column) -> Column:
