@@ -21,7 +21,7 @@ from varve.llm.queries import read_table
 from varve.llm.simhash import drop_near_duplicates
 from varve.llm.tokens import token_pieces, tokenizer_file
 from varve.llm.toxicity import drop_toxic, train_from_labels
-from varve.storage import Draft, materialize, shared_folder
+from varve.storage import Draft, materialize, shared_folder, short_lived_shuffles
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,12 +76,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and read again by the next."""
+    """Apply all stages to ``documents``. Each result stays in the shared folder until the next is written."""
     docs = read_table(spark, sf_dir, "documents")
     *filters, (last_name, last_stage) = STAGES
-    with Draft(shared_folder(spark), "stages-") as scratch:
+    folder = shared_folder(spark)
+    with Draft(folder, "stages-") as current, Draft(folder, "stages-") as previous, short_lived_shuffles(spark):
         for _, stage in filters:
-            docs = scratch.hold(stage(spark, docs, sf_dir))
+            docs = current.hold(stage(spark, docs, sf_dir))
+            previous.discard()
+            current, previous = previous, current
         return materialize(last_stage(spark, docs, sf_dir), last_name)
 
 

@@ -1,6 +1,8 @@
 """The stages in sequence: each takes out its own kind of text and nothing else. All texts are made up for the tests."""
 
 from collections import defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -55,6 +57,19 @@ def test_each_stage_takes_effect_and_the_tokens_spell_what_is_left(spark, corpus
     assert spelled == CLEAN | {101: "", 400: f"{prose(90, 400)} "}
 
 
+def test_only_the_latest_result_of_a_stage_is_kept(spark, corpus, monkeypatch):
+    inputs, kept = [], []
+
+    def stage(spark, docs, folder):
+        inputs.append(Path(urlparse(docs.inputFiles()[0]).path))
+        kept.append([path.exists() for path in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("unchanged", stage)] * 4)
+    assert corpus_pipeline.run(spark, corpus([(1, PASSAGE)])).count() == 1
+    assert kept[-1] == [True, False, False, True]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, corpus, tmp_path):
     corpus_pipeline.main([corpus([]), f"{tmp_path}/sequences"])
     written = spark.read.parquet(f"{tmp_path}/sequences")

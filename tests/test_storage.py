@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from varve.storage import Draft, Folder, materialize, shared_folder
+from varve.storage import SHUFFLE_CLEANUP_SETTING, Draft, Folder, materialize, shared_folder, short_lived_shuffles
 
 
 def test_a_text_file_is_written_once(spark, tmp_path):
@@ -29,6 +29,15 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert file.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri())
 
 
+def test_shuffles_are_freed_early_only_within_the_block_and_if_the_session_allows(spark, configure):
+    with short_lived_shuffles(spark):
+        assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "true"
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+    configure({SHUFFLE_CLEANUP_SETTING: "false"})
+    with short_lived_shuffles(spark):
+        assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+
+
 def test_only_a_session_on_one_machine_may_lack_a_shared_folder():
     def session(master: str) -> SimpleNamespace:
         return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
