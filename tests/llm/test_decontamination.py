@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +12,7 @@ from tests.support import bag, duck, final_plan
 from varve.llm import decontamination, queries
 from varve.llm.decontamination import contamination, drop_contaminated, phrase_matches, postings
 from varve.sources.literal import literal_rows
+from varve.storage import SHUFFLE_CLEANUP_SETTING
 
 ITEM = invented_words(20, "item")
 
@@ -94,6 +96,18 @@ def test_dropping_keeps_the_clean_rows_with_all_their_columns(spark):
     assert bag(kept) == bag(given.where("doc_id IS DISTINCT FROM 1"))
 
 
+def test_texts_without_a_candidate_are_not_shuffled(spark, configure):
+    def shuffle_files() -> set[Path]:
+        folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, SHUFFLE_CLEANUP_SETTING: "false"})
+    item, clean = (-1, " ".join(ITEM)), [(number or None, prose(1000, number)) for number in range(100)]
+    kept, before = drop_contaminated(documents(spark, [item, *clean]), benchmark(spark, [item])), shuffle_files()
+    assert bag(kept) == bag(clean)
+    assert sum(file.stat().st_size for file in shuffle_files() - before) < sum(len(text) for _, text in clean) / 10
+
+
 def test_an_empty_corpus_or_benchmark_is_no_error(spark):
     assert drop_contaminated(documents(spark, []), benchmark(spark, [(1, "a b")])).collect() == []
     assert contamination(documents(spark, [(1, "a b")]), benchmark(spark, [])).first() == (1, 2, 0, [], [], False)

@@ -9,6 +9,7 @@ against the document itself, so the long lists of common words are never joined.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varve.llm.key_filters import sparse_lookup
 from varve.llm.words import NOT_ALPHANUMERIC
 from varve.operators.joins import lookup
 from varve.storage import Draft, materialize, shared_folder
@@ -109,7 +110,7 @@ def _with_matches(
             'start_word', start,
             'n_words', size(window.phrase),
             'exact', start >= 0 AND slice(words, greatest(start, 0) + 1, size(window.phrase)) = window.phrase))))"""
-    rows = lookup(documents.select("doc_id", F.struct("*").alias("row")), candidates, "doc_id")
+    rows = sparse_lookup(documents.select("doc_id", F.struct("*").alias("row")), candidates, "doc_id")
     worded = rows.withColumn("words", F.when(F.col("found").isNotNull(), _words(F.col("row.text"))))
     return worded.select("row", F.expr(verified).alias("matches"))
 
